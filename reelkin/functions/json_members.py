@@ -7,12 +7,15 @@ parsing, each string gets a leading mark and each number becomes a string with a
 null.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.functions.numbers import finite_number, whole_number
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARK = "'"
 _STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
@@ -27,10 +30,20 @@ def utf8_text(payload: Column) -> Column:
 def parse_members(text: Column) -> Column:
     """A map from marked key to token, or null unless ``text`` is exactly one JSON object."""
     marked = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", f'"$2{_MARK}$1"')
-    # The closing object has the only unmarked key. It comes second only if nothing trails the first.
+    # The added object has the only unmarked key. It comes second only if nothing trails the first.
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
-    objects = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.map_contains_key(F.get(objects, 1), "end"), F.get(objects, 0))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
+
+    def first_if_alone(objects: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(objects, 1), "end"), F.get(objects, 0))
+
+    # As the argument of a lambda, the text is parsed once although the result is used twice.
+    return F.get(F.transform(F.array(parsed), first_if_alone), 0)
+
+
+def parse_object(text: Column, schema: StructType | str) -> Column:
+    """``from_json`` that gives null unless ``text`` is exactly one JSON object."""
+    return F.from_json(F.when(parse_members(text).isNotNull(), text), schema, _STRICT)
 
 
 def member_names(members: Column) -> Column:
@@ -40,8 +53,8 @@ def member_names(members: Column) -> Column:
 
 def has_other_keys(members: Column, allowed: list[str]) -> Column:
     """Whether an object has a key outside ``allowed``. Case matters."""
-    marked = F.lit([_MARK + key for key in allowed])
-    return F.size(F.array_except(F.map_keys(members), marked)) > 0
+    others = reduce(F.array_remove, (_MARK + key for key in allowed), F.map_keys(members))
+    return F.size(others) > 0
 
 
 def token_of(members: Column, key: Column | str) -> Column:
@@ -65,17 +78,28 @@ def kind_of(token: Column) -> Column:
 
 def as_identifier(token: Column) -> Column:
     """A string's content or an integer's digits; null for every other kind."""
-    return F.when(token.startswith(_MARK) | _is_integer(token), _scalar_text(token))
+    return F.when(token.startswith(_MARK) | _is_integer(token), as_text(token))
 
 
 def as_whole_number(token: Column) -> Column:
     """A number or quoted decimal with a whole 64-bit value; otherwise null."""
-    return whole_number(_scalar_text(token))
+    return whole_number(as_text(token))
+
+
+def as_plain_int(token: Column) -> Column:
+    """An unquoted 32-bit integer without fraction or exponent; otherwise null."""
+    return F.when(_is_integer(token), as_text(token).try_cast("int"))
 
 
 def as_finite_number(token: Column) -> Column:
     """A finite number or quoted decimal; otherwise null."""
-    return finite_number(_scalar_text(token))
+    return finite_number(as_text(token))
+
+
+def as_text(token: Column) -> Column:
+    """A string's content or a number's spelling; null for every other kind."""
+    spelling = F.when(token.endswith(_MARK), F.substring_index(token, _MARK, 1))
+    return F.when(token.startswith(_MARK), _string_content(token)).otherwise(spelling)
 
 
 def _is_integer(token: Column) -> Column:
@@ -84,10 +108,3 @@ def _is_integer(token: Column) -> Column:
 
 def _string_content(token: Column) -> Column:
     return F.substr(token, F.lit(2))
-
-
-def _scalar_text(token: Column) -> Column:
-    spelling = F.substring_index(token, _MARK, 1)
-    return F.when(token.startswith(_MARK), _string_content(token)).when(
-        token.endswith(_MARK), spelling
-    )

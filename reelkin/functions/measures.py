@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 WEIGHT_SCALE = 1e9
 
+# As an x or y, this value rules out every match that it takes part in.
+VETO = float("nan")
+
 # A variance below this share of the mean square is rounding noise: the values are all alike.
 _NOISE = 1e-13
 
@@ -71,6 +74,33 @@ MEAN_WEIGHTED_BY_X = Measure(("xy", "x"), lambda ops, n, xy, x: xy / x)
 MEAN_WEIGHTED_BY_Y = Measure(("xy", "y"), lambda ops, n, xy, y: xy / y)
 
 
+class Matching(NamedTuple):
+    """How ``operators.matching.match`` scores matches, and which ones it keeps.
+
+    ``keep`` is the number of best matches per source, or None for all in no particular order.
+    Matches over fewer than ``min_common`` vias do not count. Among ``peers``, sources and targets
+    are the same things: nothing matches itself, and equal scores go to the match with more vias,
+    then to the least target. Otherwise they go to the greatest target.
+    """
+
+    measure: Measure
+    keep: int | None
+    min_common: int = 1
+    peers: bool = False
+
+    @property
+    def probed_lists(self) -> int:
+        """How many of a source's lists need only be probed for candidates, at no loss.
+
+        A match over ``min_common`` vias has one besides any ``min_common - 1``. And under a mean
+        weighted by x, a target that only one list reaches scores its y, so just the head of that
+        list can be kept. An account that rated the whole catalog therefore neither pairs every
+        movie with every other nor gives each of its neighbors the catalog to rank.
+        """
+        ranks_by_y = self.measure == MEAN_WEIGHTED_BY_X and self.keep is not None and not self.peers
+        return max(self.min_common - 1, int(ranks_by_y))
+
+
 def similarity_of(weight: Column) -> Column:
     """A whole weight as a similarity between -1 and 1."""
     return weight / WEIGHT_SCALE

@@ -9,7 +9,9 @@ _LAST_SECOND_OF_9999 = 253_402_300_799
 
 def epoch_seconds(moment: Column) -> Column:
     """A timestamp as whole epoch seconds, rounded half to even."""
-    return F.bround(F.unix_micros(moment).cast("decimal(19,0)") / 1_000_000).cast("bigint")
+    seconds, micros = F.unix_seconds(moment), F.pmod(F.unix_micros(moment), F.lit(1_000_000))
+    rounds_up = micros + seconds.bitwiseAND(1) > 500_000
+    return seconds + rounds_up.cast("int")
 
 
 def is_calendar_time(seconds: Column) -> Column:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.workspace import materialize, materialize_with
+
+_PASSES_PER_PLAN = 3
 
 
 def rating_biases(current: DataFrame, ridge: float = 5.0, tolerance: float = 1e-3) -> DataFrame:
@@ -13,7 +15,7 @@ def rating_biases(current: DataFrame, ridge: float = 5.0, tolerance: float = 1e-
     The biases minimize the squared error of ``mean + user bias + movie bias`` plus ``ridge`` times
     their own squares. Every baseline's relative error is at most ``tolerance``.
     """
-    current, overall = checkpoint_and_measure(
+    current, overall = materialize_with(
         current, mean=F.avg("rating"), size=F.avg(F.abs("rating"))
     )
     mean, size = overall["mean"] or 0.0, overall["size"] or 1.0
@@ -24,7 +26,7 @@ def rating_biases(current: DataFrame, ridge: float = 5.0, tolerance: float = 1e-
             movies = graph.solve(surplus, -1.0, ridge, error * F.col("margin"))
             user_bias = (surplus - F.sum("value")) / (F.count("*") + ridge)
             users = graph.send(MOVIE, movies.drop("degree"), degree=F.count("*"), value=user_bias)
-            baselines, found = checkpoint_and_measure(
+            baselines, found = materialize_with(
                 _baselines(users, "user", mean).union(_baselines(movies, "movie", mean)),
                 too_coarse=F.count_if(tolerance * (F.abs("baseline") - error) < error),
             )
@@ -52,15 +54,17 @@ def reputation_weighted_averages(
     """
     rating, weight = F.col("rating"), F.col("weight")
     distance = rating - F.col("quality")
-    with RatingGraph(checkpoint(current)) as graph:
+    with RatingGraph(materialize(current)) as graph:
         plain = {"n_raters": F.count("*"), "plain_average": F.avg(rating)}
         # Exactly the rating, where dividing by the weight again could change its last digit.
         quality = F.when(F.count("*") == 1, F.avg(rating)).otherwise(
             F.try_divide(F.sum(weight * rating), F.sum(weight))
         )
         movies = graph.nodes(MOVIE, **plain, quality=F.avg(rating))
-        for _ in range(passes - 1):
+        for remaining in reversed(range(passes - 1)):
             qualities = movies.select(MOVIE, "quality")
             users = graph.send(MOVIE, qualities, weight=1 / (smoothing + F.avg(distance * distance)))
-            movies = checkpoint(graph.send(USER, users, **plain, quality=quality))
+            movies = graph.send(USER, users, **plain, quality=quality)
+            if remaining % _PASSES_PER_PLAN == 0:
+                movies = materialize(movies)
     return movies

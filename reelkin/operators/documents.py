@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from reelkin.functions import json_members as json
 from reelkin.operators.payloads import LOG_FIELDS, computed_once, with_log_fields
 
+_TYPES = {"boolean": BooleanType(), "integer": LongType(), "float": DoubleType()}
+
 
 def infer_field_kinds(documents: DataFrame) -> DataFrame:
     """How many documents hold each kind of value under each key, and the kind that fits them all.
@@ -29,6 +32,19 @@ def infer_field_kinds(documents: DataFrame) -> DataFrame:
     return counts.withColumn("kinds", kinds).withColumn("merged_kind", merged).drop("kinds")
 
 
+def with_inferred_schema(documents: DataFrame, max_fields: int = 1000) -> DataFrame:
+    """``doc_id`` and a ``document`` struct with a field of the merged kind for every key.
+
+    Arrays, objects and mixed kinds are read as text. More than ``max_fields`` keys are an error.
+    """
+    kinds = infer_field_kinds(documents).select("field", "merged_kind").distinct()
+    fields = kinds.orderBy("field").take(max_fields + 1)
+    if len(fields) > max_fields:
+        raise ValueError(f"The documents have more than {max_fields} different keys.")
+    schema = StructType([StructField(name, _TYPES.get(kind, StringType())) for name, kind in fields])
+    return documents.select("doc_id", json.parse_object(F.col("body"), schema).alias("document"))
+
+
 def convert_documents(documents: DataFrame) -> DataFrame:
     """Add the log's four columns, and ``n_lost``: how many present values could not be converted."""
     converted = with_log_fields(documents, F.col("body"), list(LOG_FIELDS))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelkin.operators.log import PAIR, latest_ratings, rating_triples
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.workspace import materialize, materialize_with
 
 
 class Holdout(NamedTuple):
-    """Current ratings split in two, both checkpointed."""
+    """Current ratings split in two, both materialized."""
 
     training: DataFrame
     held_out: DataFrame
@@ -23,15 +23,15 @@ class Holdout(NamedTuple):
 
 def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> Holdout:
     """Hold out the latest current rating of every user who has at least ``min_ratings``."""
-    latest = checkpoint(latest_ratings(ratings))
+    latest = materialize(latest_ratings(ratings))
     last = (
         latest.groupBy("user_id")
         .agg(F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"))
         .where(F.col("n") >= min_ratings)
         .select("user_id", "last.movie_id", "last.rating")
     )
-    held_out, size = checkpoint_and_measure(last, rows=F.count("*"))
-    training = checkpoint(rating_triples(latest.join(held_out, PAIR, "left_anti")))
+    held_out, size = materialize_with(last, rows=F.count("*"))
+    training = materialize(rating_triples(latest.join(held_out, PAIR, "left_anti")))
     return Holdout(training, held_out, size["rows"])
 
 

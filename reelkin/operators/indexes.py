@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import OrderedGroups
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 
 def movie_raters(current: DataFrame, block_size: int = 500) -> DataFrame:
     """Each movie's raters and their ratings by user id, in blocks so that no row grows unbounded."""
-    raters = OrderedGroups.of(checkpoint(current), ["movie_id"], ["user_id"]).with_number("place")
+    raters = OrderedGroups.of(materialize(current), ["movie_id"], ["user_id"]).with_number("place")
     block_no = F.ceil(F.col("place") / block_size).cast("int")
     return (
         raters.rows.groupBy("movie_id", block_no.alias("block_no"))

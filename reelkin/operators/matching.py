@@ -1,214 +1,192 @@
-"""The step that all neighborhood methods share: follow two sparse tables and score where they lead.
+"""The step that all neighborhood methods share: follow two sparse tables, score where they lead.
 
 ``left`` holds ``(source, via, x)`` and ``right`` holds ``(via, target, y)``. Every ``via`` that
 links a source to a target gives the two a pair of values, and a measure turns their pairs into a
-score. Users are matched to users via movies, users to movies via neighbors, and so on.
+score. Users are matched to users via movies, users to movies via neighbors, and so on. The rows of
+``right`` with the same via are its *list*.
 
 The joined pairs outnumber the ratings a hundredfold, so they are not shuffled if that can be
 avoided:
 
-* Ordinary sources are hashed into blocks of bounded work. Spark sends each block the lists of the
-  vias it needs, once each, and the block's task adds up and ranks its sources' pairs.
-* A source that leads to too many pairs for one task is spread over the cluster instead, by a tiled
-  join and an aggregation.
+* Light sources are hashed into blocks of bounded work. Spark sends each block the lists that it
+  needs, once each, and the block's task adds up and ranks its sources' pairs.
+* A heavy source, which leads to too many pairs for one task, is spread over the cluster instead,
+  by a tiled join and an aggregation.
 
-Both ways give the same matches.
+Both ways are exact and give the same matches.
 """
 
 import math
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.functions.measures import Measure
-from reelkin.operators.ordering import top_per_group
+from reelkin.functions.measures import Matching
+from reelkin.operators.block_product import match_block
+from reelkin.operators.ordering import OrderedGroups, top_per_group
 from reelkin.operators.skew import lookup, tiled_join
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.workspace import materialize
 
-# As an x or y, this value rules out every match that it takes part in.
-VETO = float("nan")
-
-# Limits as multiples of the session's largest group: pairs per source, pairs per block, and the
-# length from which a list is cheaper to probe than to walk through.
+# Limits as multiples of the session's largest group: the pairs of a light source, the pairs of a
+# block, and the length from which a list is long.
 _SOURCE_PAIRS = 4
 _BLOCK_PAIRS = 32
-_LONG_LIST = 0.08
-
-
-class Matching(NamedTuple):
-    """How matches are scored and which ones are kept.
-
-    ``keep`` is the number of best matches per source, or None for all in no particular order.
-    Matches over fewer than ``min_common`` vias do not count. Among ``peers``, sources and targets
-    are the same things: nothing matches itself, and equal scores go to the match with more vias,
-    then to the least target. Otherwise they go to the greatest target.
-    """
-
-    measure: Measure
-    keep: int | None
-    min_common: int = 1
-    peers: bool = False
+_LONG_LIST = 0.02
 
 
 def match(left: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
-    """Rows of ``source`` and ``matches``, an array of ``(target, score, n)`` with the best first.
+    """Rows of a ``source`` with the arrays ``targets``, ``scores`` and ``counts``, the best first.
 
-    ``n`` counts the vias. With ``how.keep`` a source has at most one row; without, it may have
-    many. The inputs' columns are taken by position. Both are read repeatedly, so they should be
-    stored or checkpointed.
+    A count is the number of a match's vias. With ``how.keep`` a source has at most one row;
+    without, it may have many. The inputs' columns are taken by position. Both are read repeatedly,
+    so they should be materialized.
     """
     left, right = left.toDF("source", "via", "x"), right.toDF("via", "target", "y")
     limit = settings.max_group_rows(left.sparkSession)
+    long_from = math.ceil(limit * _LONG_LIST)
     lengths = right.groupBy("via").agg(F.count("*").alias("length"))
-    is_heavy = F.sum("length") > limit * _SOURCE_PAIRS
-    if how.min_common > 1:
-        is_heavy |= F.max("length") > limit * _LONG_LIST
-    loads, load = checkpoint_and_measure(
-        lookup(left, lengths, ["via"])
+    is_long = F.col("length") > long_from
+
+    pairs = F.coalesce(F.sum("length"), F.lit(0))
+    short_pairs = F.sum(F.when(is_long, 0).otherwise(F.col("length")))
+    probes_all = F.count_if(is_long).between(1, how.probed_lists)
+    loads = (
+        lookup(left, lengths, ["via"], "left")
         .groupBy("source")
-        .agg(F.sum("length").alias("pairs"), is_heavy.alias("heavy")),
-        heavy_sources=F.count_if("heavy"),
-        light_pairs=F.coalesce(F.sum(F.when(~F.col("heavy"), F.col("pairs"))), F.lit(0)),
+        .agg(
+            pairs.alias("pairs"),
+            (pairs > limit * _SOURCE_PAIRS).alias("heavy"),
+            F.when(probes_all, 2 * short_pairs + (how.keep or 0)).otherwise(pairs).alias("work"),
+        )
+    )
+    light_totals = (F.sum(F.when(~F.col("heavy"), F.col(name))) for name in ("pairs", "work"))
+    any_heavy, light_pairs, light_work, long_entries = (
+        loads.agg(F.bool_or("heavy"), *light_totals)
+        .withColumn("long_entries", lengths.where(is_long).agg(F.sum("length")).scalar())
+        .first()
     )
-    blocks = math.ceil(load["light_pairs"] / (limit * _BLOCK_PAIRS))
-    if not load["heavy_sources"]:
-        return _match_in_blocks(left, right, how, blocks)
+    # A probed list is little work but still takes room, unless every block can hold them all.
+    volume = light_work if (long_entries or 0) <= limit * _BLOCK_PAIRS else light_pairs
+    blocks = math.ceil((volume or 0) / (limit * _BLOCK_PAIRS))
+    long_lists = materialize(lengths.where(is_long)) if long_entries else lengths.limit(0)
+    if not any_heavy:
+        return _match_in_blocks(left, right, long_lists, long_from, blocks, how)
 
-    heavy = loads.where("heavy").select("source")
-    light_left = checkpoint(lookup(left, heavy, ["source"], "left_anti"))
-    heavy_left = checkpoint(lookup(lookup(left, heavy, ["source"], "left_semi"), lengths, ["via"]))
-    in_blocks = _match_in_blocks(light_left, right, how, blocks)
-    return in_blocks.unionByName(_match_by_join(heavy_left, right, how))
+    links = materialize(lookup(lookup(left, loads.drop("work"), ["source"]), lengths, ["via"]))
+    light = links.where(~F.col("heavy")).select(*left.columns)
+    in_blocks = _match_in_blocks(light, right, long_lists, long_from, blocks, how)
+    return in_blocks.unionByName(_match_by_join(links.where("heavy").drop("heavy"), right, how))
 
 
 def ranked_matches(matches: DataFrame) -> DataFrame:
     """The result of ``match`` as one row per match: ``source, rank, target, score, n``."""
-    entries = matches.select("source", F.posexplode("matches").alias("index", "match"))
-    return entries.select("source", (F.col("index") + 1).alias("rank"), "match.*")
+    index = F.col("index")
+    return matches.select("*", F.posexplode("targets").alias("index", "target")).select(
+        "source",
+        (index + 1).alias("rank"),
+        "target",
+        F.get("scores", index).alias("score"),
+        F.get("counts", index).alias("n"),
+    )
 
 
-def _match_in_blocks(left: DataFrame, right: DataFrame, how: Matching, blocks: int) -> DataFrame:
+def _match_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    long_lists: DataFrame,
+    long_from: int,
+    min_blocks: int,
+    how: Matching,
+) -> DataFrame:
     cores = left.sparkSession.sparkContext.defaultParallelism
-    blocks = cores * max(1, math.ceil(blocks / cores))
+    blocks = cores * max(1, math.ceil(min_blocks / cores))
     left = left.withColumn("block", F.pmod(F.hash("source"), F.lit(blocks)))
-    routes = left.groupBy("via").agg(F.collect_set("block").alias("blocks"))
-    # Only lists that a light source needs are gathered, so none is longer than such a source's load.
-    lists = (
-        lookup(right, routes.select("via"), ["via"], "left_semi")
-        .groupBy("via")
-        .agg(F.collect_list(F.struct("target", "y")).alias("entries"))
+
+    # Lists travel as arrays. A long one is cut into pieces, which different tasks gather and send.
+    pieces = F.coalesce(F.ceil(F.col("length") / long_from), F.lit(1))
+    routes = (
+        left.groupBy("via")
+        .agg(F.collect_set("block").alias("blocks"))
+        .join(long_lists, "via", "left")
+        .select("via", "blocks", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
     )
-    deliveries = lists.join(routes, "via").select(
-        "via", "entries.target", "entries.y", F.explode("blocks").alias("block")
+    deliveries = (
+        lookup(right, long_lists, ["via"], "left")
+        .groupBy("via", F.pmod(F.hash("target"), pieces).alias("piece"))
+        .agg(F.collect_list(F.struct("target", "y")).alias("entries"))
+        .select("via", "piece", "entries.target", "entries.y")
+        .join(routes.hint("merge"), ["via", "piece"])
+        .select("via", "target", "y", F.explode("blocks").alias("block"))
     )
+
     types = dict(left.dtypes + right.dtypes)
     schema = (
-        f"source {types['source']},"
-        f" matches array<struct<target: {types['target']}, score: double, n: bigint>>"
+        f"source {types['source']}, targets array<{types['target']}>,"
+        " scores array<double>, counts array<bigint>"
     )
     sources, needed = (
         side.repartitionById(blocks, "block").groupBy("block") for side in (left, deliveries)
     )
     return sources.cogroup(needed).applyInArrow(
-        lambda links, via_lists: _match_block(links, via_lists, how), schema
+        lambda links, lists: match_block(links, lists, how, long_from), schema
     )
 
 
-def _match_block(links: pa.Table, lists: pa.Table, how: Matching) -> pa.Table:
-    """Match one block's sources, by Gustavson's row-wise sparse matrix product."""
-    list_of = pc.index_in(links["via"], lists["via"].combine_chunks())
-    links = links.append_column("list", list_of).drop_null()
-    links = links.sort_by([("source", "ascending"), ("via", "ascending")])
-    runs = pc.run_end_encode(links["source"].combine_chunks())
-    sources, bounds = runs.values, np.append(0, runs.run_ends.to_numpy())
-
-    entries = pc.list_flatten(lists["target"])
-    targets = pc.unique(entries).sort()
-    codes = pc.index_in(entries, targets).to_numpy().astype(np.intp)
-    own_codes = pc.index_in(sources, targets).fill_null(-1).to_numpy() if how.peers else None
-    x, y = links["x"].to_numpy(), pc.list_flatten(lists["y"]).to_numpy()
-    lengths = pc.list_value_length(lists["y"]).to_numpy()
-    lengths, ends = (of_list[links["list"].to_numpy()] for of_list in (lengths, lengths.cumsum()))
-
-    slots = np.empty(len(targets), np.intp)
-    found = [(codes[:0], y[:0], codes[:0])]
-    for index, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
-        pairs = np.arange(lengths[own].sum())
-        picks = pairs + np.repeat(ends[own] - lengths[own].cumsum(), lengths[own])
-        reached = codes[picks]
-        # All pairs that reach the same target are added up in the slot of one of them.
-        slots[reached] = pairs
-        slot = slots[reached]
-        terms = how.measure.terms(np.repeat(x[own], lengths[own]), y[picks])
-        sums = {name: np.bincount(slot, term) for name, term in {"n": None, **terms}.items()}
-        counts = (sums["n"] >= how.min_common) & ~np.isnan(sums["xy"])
-        if how.peers:
-            counts &= reached[: len(counts)] != own_codes[index]
-        kept = np.flatnonzero(counts)
-        found.append(_best(reached[kept], {name: sums[name][kept] for name in sums}, how))
-
-    code, score, n = (np.concatenate(column) for column in zip(*found))
-    matches = pa.StructArray.from_arrays([targets.take(code), score, n], ["target", "score", "n"])
-    offsets = np.cumsum([len(best[0]) for best in found], dtype=np.int32)
-    table = pa.table({"source": sources, "matches": pa.ListArray.from_arrays(offsets, matches)})
-    return table.filter(np.diff(offsets) > 0)
-
-
-def _best(codes: np.ndarray, sums: dict, how: Matching) -> tuple:
-    """One source's kept targets, scores and counts. Codes are in the order of the targets."""
-    with np.errstate(all="ignore"):
-        score, n = how.measure.formula(np, **sums), sums["n"]
-    if how.keep is None:
-        return codes, score, n
-    if len(score) > how.keep:
-        close = np.flatnonzero(score >= np.partition(score, -how.keep)[-how.keep])
-        codes, score, n = codes[close], score[close], n[close]
-    order = np.lexsort((codes, -n, -score) if how.peers else (-codes, -score))[: how.keep]
-    return codes[order], score[order], n[order]
-
-
-def _match_by_join(left: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
-    names = ["n", *how.measure.moments]
-    score = how.measure.of_sums({name: F.col(name) for name in names}).cast("double")
+def _match_by_join(links: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
+    """Match heavy sources. ``links`` also hold their via's ``length`` and source's ``pairs``."""
+    sums = {name: F.col(name) for name in ["n", *how.measure.moments]}
     matches = (
-        _pair_sums(left, right, how)
+        _pair_sums(links, right, how)
         .where((F.col("n") >= how.min_common) & ~F.isnan("xy"))
-        .select("source", "target", score.alias("score"), "n")
+        .select("source", "target", how.measure.of_sums(sums).cast("double").alias("score"), "n")
     )
     if how.peers:
         matches = matches.where(F.col("source") != F.col("target"))
-    entry = F.struct("target", "score", "n")
+    fields = {"targets": "target", "scores": "score", "counts": "n"}
     if how.keep is None:
-        return matches.select("source", F.array(entry).alias("matches"))
+        return matches.select("source", *(F.array(fields[name]).alias(name) for name in fields))
     ties = [F.desc("n"), F.asc("target")] if how.peers else [F.desc("target")]
     best = top_per_group(matches, ["source"], [F.desc("score"), *ties], how.keep)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))
-    return best.groupBy("source").agg(in_order["entry"].alias("matches"))
-
+    in_order = F.sort_array(F.collect_list(F.struct("rank", *fields.values())))
+    return best.groupBy("source").agg(*(in_order[fields[name]].alias(name) for name in fields))
 
-def _pair_sums(left: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
-    """The count and moments of every match that can have ``min_common`` vias.
 
-    Such a match has a via besides the source's ``min_common - 1`` longest. Those are therefore
-    only probed for targets that the others reach, and an account that rated the whole catalog
-    does not pair every movie with every other.
-    """
+def _pair_sums(links: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
+    """The count and moments of every match that can be kept."""
     terms = {"n": F.lit(1), **how.measure.terms(F.col("x"), F.col("y"))}
 
     def add_up(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
         sums = (F.sum(value).alias(name) for name, value in values.items())
         return rows.groupBy("source", "target").agg(*sums)
 
+    walked = links.select("source", "via", "x")
+    if not how.probed_lists:
+        return add_up(tiled_join(walked, right, "via"), terms)
+
+    by_length = [F.desc("length"), "via"]
+    longest = materialize(top_per_group(links, ["source"], by_length, how.probed_lists))
+    walked = materialize(walked.join(longest, ["source", "via"], "left_anti"))
+    reached = materialize(add_up(tiled_join(walked, right, "via"), terms))
+    lists = materialize(lookup(right, longest.select("via").distinct(), ["via"], "left_semi"))
+    candidates = reached.select("source", "target")
     if how.min_common == 1:
-        return add_up(tiled_join(left, right, "via"), terms)
-    longest = top_per_group(left, ["source"], [F.desc("length"), "via"], how.min_common - 1)
-    others = checkpoint(left.join(longest, ["source", "via"], "left_anti"))
-    reached = checkpoint(add_up(tiled_join(others, right, "via"), terms))
-    probes = lookup(reached.select("source", "target"), longest, ["source"])
-    probed = probes.join(right, ["via", "target"]).withColumns(terms).select(*reached.columns)
-    return add_up(reached.unionByName(probed), {name: F.col(name) for name in terms})
+        candidates = candidates.union(_list_heads(longest, lists, how.keep)).distinct()
+    probed = lookup(lookup(candidates, longest, ["source"]), lists, ["via", "target"])
+    both = reached.unionByName(probed.withColumns(terms).select(*reached.columns))
+    return add_up(both, {name: F.col(name) for name in terms})
+
+
+def _list_heads(longest: DataFrame, lists: DataFrame, keep: int) -> DataFrame:
+    """``source, target`` for the best ``keep`` of a source's longest list that no other reaches.
+
+    Those lie among its first ``keep`` by y, plus as many as the other lists have entries.
+    """
+    order = [F.desc("y"), F.desc("target")]
+    places = OrderedGroups.of(lists, ["via"], order).with_number("place").rows
+    pages = places.withColumn("page", F.ceil(F.col("place") / keep))
+    depth = F.least(keep + F.col("pairs") - F.col("length"), "length")
+    wanted = longest.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / keep))))
+    page = F.struct("via", "page").alias("page")
+    sides = (materialize(wanted.select(page, "source")), materialize(pages.select(page, "target")))
+    return tiled_join(*sides, "page").drop("page")

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.measures import COSINE, Measure, similarity_of
-from reelkin.operators.matching import Matching, match, ranked_matches
+from reelkin.functions.measures import COSINE, Matching, Measure, similarity_of
+from reelkin.operators.matching import match, ranked_matches
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.pairs import MAX_RATERS, SAMPLE_SEED, first_co_rating_pair, sample_raters
-from reelkin.operators.skew import lookup, restrict
-from reelkin.sources.workspace import checkpoint
+from reelkin.operators.skew import lookup, restrict, tiled_join
+from reelkin.sources.workspace import materialize
 
 NEIGHBORS = 100
 
@@ -57,7 +57,7 @@ def nearest_neighbors(
 
     ``users`` limits whose neighbors are found. Anyone can be a neighbor.
     """
-    return neighbor_rows(match_users(checkpoint(rule.sample(current)), rule, users))
+    return neighbor_rows(match_users(materialize(rule.sample(current)), rule, users))
 
 
 def similarity_edges(current: DataFrame, rule: Neighborhood = Neighborhood()) -> DataFrame:
@@ -79,7 +79,7 @@ def with_similarity(rows: DataFrame, name: str = "similarity") -> DataFrame:
 def similar_movies(current: DataFrame, size: int = NEIGHBORS, min_common: int = 3) -> DataFrame:
     """Each movie's most similar movies by cosine over all common raters of a stored ``current``."""
     audiences = current.groupBy("movie_id").count().where(F.col("count") >= min_common)
-    eligible = checkpoint(lookup(current, audiences, ["movie_id"], "left_semi"))
+    eligible = materialize(lookup(current, audiences, ["movie_id"], "left_semi"))
     matches = match(
         eligible.select("movie_id", "user_id", "rating"),
         eligible.select("user_id", "movie_id", "rating"),
@@ -101,6 +101,13 @@ def first_pair_neighbors(current: DataFrame, rule: Neighborhood = Neighborhood()
     return top_per_group(partners, ["user_id"], order, rule.size)
 
 
+def neighbor_histories(neighbors: DataFrame, current: DataFrame) -> DataFrame:
+    """Each row of ``neighbors`` with every rating of the neighbor. Both should be materialized."""
+    histories = current.withColumnRenamed("user_id", "neighbor_id")
+    joined = tiled_join(neighbors, histories, "neighbor_id")
+    return joined.select(*neighbors.columns, "movie_id", "rating")
+
+
 def rank_by_mean_rating(neighbors: DataFrame, current: DataFrame) -> DataFrame:
     """Order each user's neighbors of non-zero weight by how highly those rate on average."""
     means = current.groupBy(F.col("user_id").alias("neighbor_id")).agg(F.avg("rating").alias("score"))

@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelkin import settings
+from reelkin.functions.row_ids import index_of, partition_of
 from reelkin.operators.skew import hot_keys
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id keeps the partition above this many bits and the row's index below.
-ROW_INDEX_BITS = 33
-
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
@@ -48,11 +47,10 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, in
     Ranges of the order are numbered in parallel, and only one count per range is collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, ROW_INDEX_BITS).cast("int")
+    tagged = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    part, index = partition_of(F.col(name)), index_of(F.col(name))
     sizes = dict(tagged.groupBy(part).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1))
-    index = F.col(name).bitwiseAND((1 << ROW_INDEX_BITS) - 1)
     return tagged.withColumn(name, F.get(F.lit(starts), part) + index), sum(sizes.values())
 
 
@@ -66,24 +64,25 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: list[str]
-    _order: list[str]
+    _order: Order
     _sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> OrderedGroups:
-        """Group ``rows`` by non-null ``keys``, ascending by ``order``, which must have no ties."""
+    def of(cls, rows: DataFrame, keys: list[str], order: Order) -> OrderedGroups:
+        """Group ``rows`` by non-null ``keys``, in an ``order`` without ties."""
         spark = rows.sparkSession
         hot = list(hot_keys(rows, keys))
         if not hot:
             return cls(rows, keys, order, False)
-        hot_groups = F.broadcast(spark.createDataFrame(hot, rows.select(*keys).schema))
+        as_table = pa.table(list(map(list, zip(*hot))), keys)
+        hot_groups = F.broadcast(spark.createDataFrame(as_table, rows.select(*keys).schema))
         slices = (
             rows.join(hot_groups, keys, "left_semi")
             .repartitionByRange(settings.task_count(spark), *keys, *order)
             .withColumn("_slice", F.spark_partition_id())
         )
         whole = rows.join(hot_groups, keys, "left_anti")
-        rows = whole.unionByName(checkpoint(slices), allowMissingColumns=True)
+        rows = whole.unionByName(materialize(slices), allowMissingColumns=True)
         return cls(rows, keys, order, True)
 
     @property
@@ -106,7 +105,7 @@ class OrderedGroups:
         return replace(self, _rows=rows.drop("_carry"))
 
     def with_previous(self, name: str, column: str) -> OrderedGroups:
-        """Add the row before's value of a ``column`` without nulls; null for the first row."""
+        """Add the row before's value of a ``column`` without nulls. The order must be ascending."""
         rows = self._rows.withColumn(name, F.lag(column).over(self._within_slice()))
         if self._sliced:
             last = F.max_by(column, F.struct(*self._order))

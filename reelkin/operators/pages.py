@@ -16,7 +16,7 @@ from reelkin.operators.ordering import Order, OrderedGroups, number_rows, top_ov
 from reelkin.operators.requests import names_user, on_routes
 from reelkin.operators.skew import lookup, restrict
 from reelkin.operators.statistics import movie_averages
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 100
 
@@ -50,7 +50,7 @@ def unrated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFra
     slots = _page_slots(_with_rated_count(asked, rated), total - F.col("n_rated"), total)
     # Having no request id, a skip sorts before the slots of the first place that it pushes back.
     skips = _numbered(rated).select("user_id", (F.col("place") - F.col("nth") + 1).alias("place"), "nth")
-    both = checkpoint(slots.unionByName(skips, allowMissingColumns=True))
+    both = materialize(slots.unionByName(skips, allowMissingColumns=True))
     is_skip = F.col("request_id").isNull()
     shifted = (
         OrderedGroups.of(both, ["user_id"], ["place", "request_id", "nth"])
@@ -118,7 +118,7 @@ def _page_slots(asked: DataFrame, length: Column, max_length: int) -> DataFrame:
 def _rated_places(asked: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     seen = seen_pairs(restrict(ratings, asked.select("user_id")))
     places = lookup(seen, catalog.select("movie_id", "place"), ["movie_id"])
-    return checkpoint(places.select("user_id", "place"))
+    return materialize(places.select("user_id", "place"))
 
 
 def _numbered(rated: DataFrame) -> DataFrame:

@@ -3,22 +3,31 @@
 Posts and topic messages share these rules, in batch and in streams.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin import schemas
 from reelkin.functions import json_members as json
 from reelkin.functions.numbers import is_finite
 from reelkin.functions.times import epoch_seconds
 
 OK = "ok"
 
-# Each column of the rating log with its key in a JSON document and how the value is converted.
+
+class Field(NamedTuple):
+    """A column's key in a JSON document, and how the token under it is converted."""
+
+    key: str
+    convert: Callable[[Column], Column]
+
+
 LOG_FIELDS = {
-    "user_id": ("userId", json.as_identifier),
-    "movie_id": ("movieId", json.as_whole_number),
-    "rating": ("rating", json.as_finite_number),
-    "rated_at": ("timestamp", json.as_whole_number),
+    "user_id": Field("userId", json.as_identifier),
+    "movie_id": Field("movieId", json.as_whole_number),
+    "rating": Field("rating", json.as_finite_number),
+    "rated_at": Field("timestamp", json.as_whole_number),
 }
 PAYLOAD_COLUMNS = ["user_id", "movie_id", "rating"]
 
@@ -35,11 +44,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_log_fields(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """Add the named log columns from JSON ``text``, its ``members`` and the columns' ``tokens``."""
-    members = F.col("members")
-    tokens = F.struct(*(json.token_of(members, LOG_FIELDS[name][0]).alias(name) for name in columns))
-    values = {name: LOG_FIELDS[name][1](F.col("tokens")[name]) for name in columns}
+    values = {name: LOG_FIELDS[name].convert(F.col("tokens")[name]) for name in columns}
+    return computed_once(_with_tokens(rows, text, columns), **values)
+
+
+def _with_tokens(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    tokens = [json.token_of(F.col("members"), LOG_FIELDS[name].key).alias(name) for name in columns]
     parsed = computed_once(rows, members=json.parse_members(text))
-    return computed_once(computed_once(parsed, tokens=tokens), **values)
+    return computed_once(parsed, tokens=F.struct(*tokens))
 
 
 def validate(rows: DataFrame, text: Column) -> DataFrame:
@@ -49,7 +61,7 @@ def validate(rows: DataFrame, text: Column) -> DataFrame:
     ``invalid_field`` (missing, null or unfit) and ``ok``. No range is enforced on the rating.
     """
     members = F.col("members")
-    keys = [LOG_FIELDS[name][0] for name in PAYLOAD_COLUMNS]
+    keys = [LOG_FIELDS[name].key for name in PAYLOAD_COLUMNS]
     verdict = (
         F.when(members.isNull(), "malformed")
         .when(json.has_other_keys(members, keys), "unknown_key")
@@ -83,16 +95,18 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 def decode_declared(messages: DataFrame) -> DataFrame:
-    """What a consumer sees that trusts the topic's declared schema: a half star becomes null."""
-    text = json.utf8_text(F.col("payload"))
-    whole_object = F.when(json.parse_members(text).isNotNull(), text)
-    decoded = F.from_json(whole_object, schemas.DECLARED_MESSAGE, json.STRICT_JSON)
-    return computed_once(messages, document=decoded).select(
+    """Messages by the topic's declared schema: ``userId string, movieId int, rating int``.
+
+    This is what a consumer sees that trusts the schema. A half star, for one, becomes null.
+    """
+    text, user = json.utf8_text(F.col("payload")), F.col("tokens.user_id")
+    user_as_json = F.when(user.isNotNull(), F.from_json(text, "userId string")["userId"])
+    return _with_tokens(messages, text, PAYLOAD_COLUMNS).select(
         "partition_id",
         "message_offset",
-        F.col("document.userId").alias("user_id"),
-        F.col("document.movieId").alias("movie_id"),
-        "document.rating",
+        F.coalesce(json.as_identifier(user), user_as_json).alias("user_id"),
+        json.as_plain_int(F.col("tokens.movie_id")).alias("movie_id"),
+        json.as_plain_int(F.col("tokens.rating")).alias("rating"),
     )
 
 

@@ -1,6 +1,6 @@
 """Learned models of the stars that a user will give a movie.
 
-Functions that take training ratings read them more than once, so pass a stored or checkpointed table.
+Functions that take training ratings read them more than once, so pass a materialized table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from reelkin.operators.factors import Factors, best_unseen_movies, factorize
 from reelkin.operators.log import PAIR
 from reelkin.operators.skew import lookup
 from reelkin.operators.vector_search import as_matrix
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 RANK = 8
 LIKE_THRESHOLD = 4.0
@@ -45,9 +45,9 @@ class TasteModel(NamedTuple):
         residuals, biases = ratings.withColumn("rating", F.col("rating") - mean), {}
         for key in ("movie_id", "user_id"):
             bias = F.sum("rating") / (F.count("*") + _BIAS_RIDGE)
-            biases[key] = checkpoint(residuals.groupBy(key).agg(bias.alias("bias")))
+            biases[key] = materialize(residuals.groupBy(key).agg(bias.alias("bias")))
             left_over = (F.col("rating") - F.col("bias")).alias("rating")
-            residuals = checkpoint(lookup(residuals, biases[key], [key]).select(*PAIR, left_over))
+            residuals = materialize(lookup(residuals, biases[key], [key]).select(*PAIR, left_over))
         factors = factorize(residuals, RANK, regParam=_VECTOR_RIDGE, maxIter=passes)
         return cls(mean, *(biases[key].join(side, key) for key, side in zip(PAIR, factors)))
 
@@ -122,7 +122,7 @@ def like_probabilities(training: DataFrame, pairs: DataFrame) -> DataFrame:
         return pairs.withColumn("probability", F.lit(means["likes"] or 0.0))
     surplus = {name: value - means[name] for name, value in signals.items()}
     summary = F.struct(F.count("*").alias("n"), *(F.sum(surplus[name]).alias(name) for name in surplus))
-    totals = {key: checkpoint(training.groupBy(key).agg(summary.alias(f"of_{key}"))) for key in PAIR}
+    totals = {key: materialize(training.groupBy(key).agg(summary.alias(f"of_{key}"))) for key in PAIR}
 
     def with_features(rows: DataFrame, own: dict[str, Column | int]) -> DataFrame:
         features = []
@@ -134,7 +134,7 @@ def like_probabilities(training: DataFrame, pairs: DataFrame) -> DataFrame:
 
     examples = with_features(training, {"n": 1, **surplus})
     examples = examples.select(array_to_vector("features"), signals["likes"]).toDF("features", "label")
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(checkpoint(examples))
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(materialize(examples))
     weights = enumerate(model.coefficients.toArray().tolist())
     log_odds = model.intercept + sum(weight * F.get("features", index) for index, weight in weights)
     unseen = with_features(pairs, dict.fromkeys(["n", *surplus], 0))

@@ -1,18 +1,18 @@
 """Collaborative filtering: score the movies that a user has not rated.
 
 All functions take the current ratings and read them more than once, so pass a stored or
-checkpointed table.
+materialized table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.measures import MEAN_WEIGHTED_BY_X, MEAN_WEIGHTED_BY_Y
+from reelkin.functions.measures import MEAN_WEIGHTED_BY_X, MEAN_WEIGHTED_BY_Y, VETO, Matching
 from reelkin.operators.log import rating_triples
-from reelkin.operators.matching import VETO, Matching, match, ranked_matches
+from reelkin.operators.matching import match, ranked_matches
 from reelkin.operators.neighbors import Neighborhood, match_users, neighbor_rows, similar_movies
 from reelkin.operators.skew import lookup
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 LIST_LENGTH = 500
 
@@ -28,7 +28,7 @@ class UserBasedRecommender:
         self, current: DataFrame, rule: Neighborhood = Neighborhood(), users: DataFrame | None = None
     ):
         self._ratings = rating_triples(current)
-        self._matches = checkpoint(match_users(checkpoint(rule.sample(self._ratings)), rule, users))
+        self._matches = materialize(match_users(materialize(rule.sample(self._ratings)), rule, users))
 
     @property
     def neighbors(self) -> DataFrame:
@@ -42,7 +42,7 @@ class UserBasedRecommender:
 
     def lists(self, length: int = LIST_LENGTH) -> DataFrame:
         """The recommendations as one ``recommendation`` array of ids as text per user."""
-        entries = F.col("matches.target").cast("array<string>")
+        entries = F.col("targets").cast("array<string>")
         return self._scores(length).select("source", entries).toDF("user_id", "recommendation")
 
     def predictions(self) -> DataFrame:
@@ -91,7 +91,7 @@ def item_based_recommendations(current: DataFrame, length: int = LIST_LENGTH) ->
     themselves = current.select("movie_id").distinct().select("movie_id", "movie_id", F.lit(VETO))
     scores = match(
         rating_triples(current),
-        checkpoint(pointers.union(themselves)),
+        materialize(pointers.union(themselves)),
         Matching(MEAN_WEIGHTED_BY_Y, length),
     )
     ranking = ranked_matches(scores).withColumn("n", F.col("n").cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.workspace import materialize, materialize_with
 
 TILE = ["_tile_row", "_tile_column"]
 
@@ -36,7 +36,7 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     read; many are joined by shuffle.
     """
     row_bytes = sum(F.octet_length(F.col(key).cast("string")) + 24 for key in wanted.columns)
-    keys, size = checkpoint_and_measure(wanted.dropna().distinct(), total=F.sum(row_bytes))
+    keys, size = materialize_with(wanted.dropna().distinct(), total=F.sum(row_bytes))
     if (size["total"] or 0) <= settings.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return lookup(rows, keys, keys.columns, "left_semi")
@@ -97,7 +97,7 @@ def tile(left: DataFrame, right: DataFrame, key: str, side: int) -> tuple[DataFr
         )
 
     row, column = TILE
-    grids = checkpoint(bands(left, row).join(bands(right, column), key, "full"))
+    grids = materialize(bands(left, row).join(bands(right, column), key, "full"))
     if grids.isEmpty():
         grids = grids.limit(0)
     tasks = settings.task_count(left.sparkSession)

@@ -10,7 +10,7 @@ from reelkin.operators.catalog import with_details
 from reelkin.operators.log import current_ratings, is_vote, latest_ratings
 from reelkin.operators.ordering import OrderedGroups, top_overall
 from reelkin.operators.skew import lookup, restrict
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 CHART_SIZE = 100
 
@@ -83,7 +83,7 @@ def rating_bursts(
     votes = _dated_votes(ratings)
     movie_day = ["movie_id", "day"]
     before = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-days_before, -1)
-    bursts = checkpoint(
+    bursts = materialize(
         votes.groupBy(*movie_day)
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("average_rating"))
         .withColumn("n_before", F.coalesce(F.sum("n_ratings").over(before), F.lit(0)))
@@ -108,7 +108,7 @@ def rating_bursts(
 
 def user_rating_profiles(ratings: DataFrame) -> DataFrame:
     """How much and how each user rates. ``peer_rating`` is how others rate the same movies."""
-    latest = checkpoint(latest_ratings(ratings))
+    latest = materialize(latest_ratings(ratings))
     audiences = latest.groupBy("movie_id").agg(
         F.count("*").alias("n_raters"), F.sum("rating").alias("stars")
     )

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
 from reelkin.operators.skew import lookup
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.workspace import materialize, materialize_with
 
 
 def graph_components(links: DataFrame) -> DataFrame:
     """Each user's connected component, named by its least movie id, with its users and movies."""
-    links = checkpoint(links)
+    links = materialize(links)
     # Tying each of a user's movies to the least of them connects the same movies as the user does.
-    anchors = checkpoint(links.groupBy(USER).agg(F.min(MOVIE).alias("node")))
+    anchors = materialize(links.groupBy(USER).agg(F.min(MOVIE).alias("node")))
     ties = lookup(links, anchors, [USER]).select("node", F.col(MOVIE).alias("other"))
-    movies = checkpoint(_label_components(ties))
-    users = checkpoint(lookup(anchors, movies, ["node"]))
+    movies = materialize(_label_components(ties))
+    users = materialize(lookup(anchors, movies, ["node"]))
     sizes = (
         movies.groupBy("component")
         .agg(F.min("node").alias("component_id"), F.count("*").alias("n_movies"))
@@ -32,18 +32,18 @@ def _label_components(edges: DataFrame) -> DataFrame:
     (Boegeholz, Brand and Todor, ICDE 2020). The hash is one-to-one on 64-bit integers.
     """
     renamings, remaining = [], True
-    edges = checkpoint(edges.distinct())
+    edges = materialize(edges.distinct())
     while remaining:
         lot = F.least(*(F.xxhash64(F.lit(len(renamings)), end) for end in ("node", "other")))
         ends = edges.select(F.explode(F.array("node", "other")).alias("node"), lot.alias("lot"))
-        names = checkpoint(ends.groupBy("node").agg(F.min("lot").alias("name")))
+        names = materialize(ends.groupBy("node").agg(F.min("lot").alias("name")))
         renamings.append(names)
         for _ in range(2):
             edges = lookup(edges, names, ["node"]).select("other", "name").toDF("node", "other")
         merged = edges.where(F.col("node") != F.col("other")).select(
             F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         )
-        edges, size = checkpoint_and_measure(merged.distinct(), rows=F.count("*"))
+        edges, size = materialize_with(merged.distinct(), rows=F.count("*"))
         remaining = size["rows"] > 0
 
     labels = None
@@ -58,7 +58,7 @@ def _label_components(edges: DataFrame) -> DataFrame:
 
 def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:
     """The largest set of ratings in which all users have ``min_movies`` and all movies ``min_raters``."""
-    current = checkpoint(current)
+    current = materialize(current)
     with RatingGraph(current) as graph:
 
         def users_with_enough(movies: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) ->
         counts, n_movies = graph.nodes(MOVIE, n=F.count("*")), None
         while True:
             strong = counts.where(F.col("n") >= min_raters).select(MOVIE)
-            movies, size = checkpoint_and_measure(strong, rows=F.count("*"))
+            movies, size = materialize_with(strong, rows=F.count("*"))
             if size["rows"] == n_movies:
                 break
             counts, n_movies = graph.send(USER, users_with_enough(movies), n=F.count("*")), size["rows"]
-        users = checkpoint(users_with_enough(movies))
+        users = materialize(users_with_enough(movies))
     core = lookup(lookup(current, movies, [MOVIE], "left_semi"), users, [USER], "left_semi")
     return core.select(*current.columns)
 
@@ -83,7 +83,7 @@ def movie_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 9
     Every score's relative error is at most ``tolerance``.
     """
     # In terms of the score that a node passes down each link, the equations are symmetric.
-    with RatingGraph(checkpoint(links)) as graph:
+    with RatingGraph(materialize(links)) as graph:
         shares = graph.solve(F.lit(1 - damping), damping, 0.0, tolerance * F.col("goal"))
     score = F.col("degree") * F.col("value")
     return shares.select(MOVIE, F.col("degree").alias("n_raters"), score.alias("score"))

@@ -12,7 +12,7 @@ from reelkin.sources import topics
 from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import append_to_log, new_doc_id, read_log
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 RATING_CSV_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 MOVIE_CSV_COLUMNS = ("movie_id", "title", "genres")
@@ -65,7 +65,7 @@ def import_movies_csv(
 
 def screen_posts(spark: SparkSession, posts: Place, rejects: Place, load: str | None = None) -> DataFrame:
     """Keep invalid posts aside with their reason. Returns the valid ones as stamped ratings."""
-    validated = checkpoint(payloads.validate_posts(Location.of(posts).read(spark, schemas.POSTS)))
+    validated = materialize(payloads.validate_posts(Location.of(posts).read(spark, schemas.POSTS)))
     Location.of(rejects).append(payloads.rejected(validated), load)
     return payloads.accepted(validated)
 

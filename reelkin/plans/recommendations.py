@@ -11,10 +11,10 @@ from reelkin.operators.log import current_ratings
 from reelkin.operators.neighbors import Neighborhood, first_pair_neighbors, rank_by_mean_rating
 from reelkin.operators.recommend import LIST_LENGTH, UserBasedRecommender
 from reelkin.plans.imports import import_ratings_csv
-from reelkin.plans.upserts import catalog_table
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import read_log
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.tables import catalog_table
+from reelkin.sources.workspace import materialize
 
 STORED_COLUMNS = {"user_id": "UserId", "recommendation": "Recommendation"}
 
@@ -31,11 +31,11 @@ def read_lists(spark: SparkSession, table: Place) -> DataFrame:
 
 
 def replace_lists(lists: DataFrame, table: Place) -> DataFrame:
-    """Overwrite the recommendations table, unless ``lists`` is empty. Returns them checkpointed.
+    """Overwrite the recommendations table, unless ``lists`` is empty. Returns them materialized.
 
     They are complete before the old table is touched, so a failed computation leaves it as it is.
     """
-    lists = checkpoint(lists)
+    lists = materialize(lists)
     if not lists.isEmpty():
         Location.of(table).overwrite(lists.select(*STORED_COLUMNS).toDF(*STORED_COLUMNS.values()))
     return lists
@@ -49,7 +49,7 @@ def refresh_recommendations(
     rule: Neighborhood = Neighborhood(),
 ) -> None:
     """Recompute every user's movie list from the whole rating log and replace the stored lists."""
-    current = checkpoint(current_ratings(read_log(spark, log)))
+    current = materialize(current_ratings(read_log(spark, log)))
     replace_lists(UserBasedRecommender(current, rule).lists(length), result)
 
 
@@ -58,8 +58,8 @@ def rank_neighbors(spark: SparkSession, log: Place, result: Place) -> DataFrame:
 
     Returns the ranking with its scores.
     """
-    current = checkpoint(current_ratings(read_log(spark, log)))
-    ranking = checkpoint(rank_by_mean_rating(first_pair_neighbors(current), current))
+    current = materialize(current_ratings(read_log(spark, log)))
+    ranking = materialize(rank_by_mean_rating(first_pair_neighbors(current), current))
     replace_lists(ranked_lists(ranking, "neighbor_id"), result)
     return ranking
 
@@ -72,8 +72,8 @@ def prune_recommendations(
     The lists come from ``table`` itself, or else from ``source``. Returns them with ``n_removed``.
     """
     lists = read_lists(spark, source or table)
-    pruned = prune_lists(lists, catalog_table(spark, catalog).read(), read_log(spark, log))
-    return replace_lists(pruned, table)
+    movies = catalog_table(spark, catalog).required().read()
+    return replace_lists(prune_lists(lists, movies, read_log(spark, log)), table)
 
 
 def rebuild_from_csv(
@@ -83,7 +83,8 @@ def rebuild_from_csv(
 
     Returns ``user_id, rank, movie_id, title``. Movies that the catalog lacks leave gaps in the ranks.
     """
+    movies = catalog_table(spark, catalog).required().read()
     import_ratings_csv(spark, csv_folder, log, rejects, load="rebuild")
     refresh_recommendations(spark, log, result)
     entries = list_entries(read_lists(spark, result)).withColumnRenamed("position", "rank")
-    return with_details(entries, catalog_table(spark, catalog).read(), "title")
+    return with_details(entries, movies, "title")

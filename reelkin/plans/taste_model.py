@@ -10,7 +10,7 @@ from reelkin.operators.rating_models import TasteModel
 from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.location import Folder, Place
 from reelkin.sources.rating_log import read_log
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.workspace import materialize
 
 _TASTE = "bias double, vector array<double>, n_ratings bigint, trained boolean"
 
@@ -25,13 +25,13 @@ class ModelStore:
     @property
     def users(self) -> KeyedTable:
         """Each user's bias and vector."""
-        return KeyedTable(self.spark, f"{self.folder}/users", f"user_id string, {_TASTE}", ("user_id",))
+        return KeyedTable(self.spark, f"{self.folder}/users", f"user_id string, {_TASTE}", ["user_id"])
 
     @property
     def movies(self) -> KeyedTable:
         """Each movie's bias and vector."""
         schema = f"movie_id bigint, {_TASTE}"
-        return KeyedTable(self.spark, f"{self.folder}/movies", schema, ("movie_id",))
+        return KeyedTable(self.spark, f"{self.folder}/movies", schema, ["movie_id"])
 
     def exists(self) -> bool:
         """Whether a model has been saved in full."""
@@ -49,9 +49,9 @@ class ModelStore:
 
     @property
     def _mean(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/mean", "mean double", ())
+        return KeyedTable(self.spark, f"{self.folder}/mean", "mean double", [])
 
 
 def train_taste_model(spark: SparkSession, log: Place, model: Folder) -> None:
     """Train the taste model on the current ratings of the whole log and store it."""
-    ModelStore(spark, model).save(TasteModel.train(checkpoint(current_ratings(read_log(spark, log)))))
+    ModelStore(spark, model).save(TasteModel.train(materialize(current_ratings(read_log(spark, log)))))

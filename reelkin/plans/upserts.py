@@ -15,30 +15,13 @@ from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.keyed_table import DELETED, KeyedTable
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import new_doc_id, read_log
-from reelkin.sources.workspace import checkpoint
-
-
-def current_ratings_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """The table with one current rating per user and movie."""
-    schema = "user_id string, movie_id bigint, rating double, rated_at bigint"
-    return KeyedTable(spark, path, schema, tuple(PAIR))
-
-
-def catalog_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """The catalog. This also reads a plain Parquet catalog that no job has changed."""
-    return KeyedTable(spark, path, schemas.MOVIES, ("movie_id",))
-
-
-def neighbor_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """The table with one row per user and neighbor."""
-    schema = "user_id string, neighbor_id string, weight bigint, n_common bigint"
-    return KeyedTable(spark, path, schema, ("user_id", "neighbor_id"))
-
-
-def document_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """A rating collection. A document has a ``body`` before its migration and typed fields after."""
-    schema = f"{schemas.RATINGS}, n_lost int, body string, original_body string"
-    return KeyedTable(spark, path, schema, ("doc_id",))
+from reelkin.sources.tables import (
+    catalog_table,
+    current_ratings_table,
+    document_table,
+    neighbor_table,
+)
+from reelkin.sources.workspace import materialize
 
 
 def store_current_ratings(spark: SparkSession, log: Place, table: Folder) -> None:
@@ -53,8 +36,8 @@ def merge_current_ratings(spark: SparkSession, posts: Place, table: Folder, reje
     """
     posted = latest_ratings(screen_posts(spark, posts, rejects))
     is_later = F.struct("rated_at", "rating") > F.struct("old.rated_at", "old.rating")
-    stored = current_ratings_table(spark, table)
-    changes = checkpoint(_changes(stored, posted, is_later).drop("old"))
+    stored = current_ratings_table(spark, table).required()
+    changes = materialize(_changes(stored, posted, is_later).drop("old"))
     stored.upsert(changes)
     return changes
 
@@ -79,8 +62,8 @@ def upsert_catalog(spark: SparkSession, csv_folder: Folder, catalog: Folder, rej
     )
     differs = F.struct("title", "genres") != F.struct("old.title", "old.genres")
     doc_id = F.coalesce("old.doc_id", new_doc_id(F.unix_timestamp(), F.col("movie_id")))
-    stored = catalog_table(spark, catalog)
-    changes = checkpoint(_changes(stored, delivered, differs).withColumn("doc_id", doc_id).drop("old"))
+    stored = catalog_table(spark, catalog).required()
+    changes = materialize(_changes(stored, delivered, differs).withColumn("doc_id", doc_id).drop("old"))
     stored.upsert(changes)
     return changes
 
@@ -90,14 +73,14 @@ def _changes(table: KeyedTable, incoming: DataFrame, replaces: Column) -> DataFr
     stored = table.read()
     old = stored.select(*table.keys, F.struct(*stored.drop(*table.keys).columns).alias("old"))
     outcome = F.when(F.col("old").isNull(), "inserted").when(replaces, "updated")
-    compared = incoming.join(old, list(table.keys), "left").withColumn("outcome", outcome)
+    compared = incoming.join(old, table.keys, "left").withColumn("outcome", outcome)
     return compared.where(F.col("outcome").isNotNull())
 
 
 def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """A whole table after a merge, with the ``outcome`` of its ``changes`` and otherwise ``kept``."""
     outcomes = changes.select(*table.keys, "outcome")
-    return table.read().join(outcomes, list(table.keys), "left").fillna({"outcome": "kept"})
+    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
 
 
 def migrate_rating_types(spark: SparkSession, collection: Folder, source: Folder | None = None) -> None:
@@ -106,7 +89,7 @@ def migrate_rating_types(spark: SparkSession, collection: Folder, source: Folder
     The text stays as ``original_body``, so neither other keys nor unreadable values are lost. With
     a ``source``, that collection's documents are converted and saved in ``collection`` instead.
     """
-    documents = document_table(spark, source or collection).read()
+    documents = document_table(spark, source or collection).required().read()
     pending = documents.where(F.col("body").isNotNull()).select("doc_id", "body")
     moved = {"original_body": F.col("body"), "body": F.lit(None)}
     document_table(spark, collection).upsert(convert_documents(pending).withColumns(moved))
@@ -133,18 +116,18 @@ def update_neighbors(
     Returns the gained, lost and reweighted neighbors, with ``old_weight`` and ``new_weight``.
     """
     posted = screen_posts(spark, posts, rejects)
-    current = checkpoint(current_ratings(read_log(spark, log).unionByName(posted, True)))
-    sample = checkpoint(rule.sample(current))
+    current = materialize(current_ratings(read_log(spark, log).unionByName(posted, True)))
+    sample = materialize(rule.sample(current))
     changed_movies = sample.join(posted.select(*PAIR).distinct(), PAIR).select("movie_id")
     # Whoever is or was in such a sample without having posted would be in it without the posts.
     unposted = restrict(current, changed_movies).join(posted.select(*PAIR).distinct(), PAIR, "left_anti")
-    affected = checkpoint(rule.sample(unposted).select("user_id").union(posted.select("user_id")).distinct())
+    affected = materialize(rule.sample(unposted).select("user_id").union(posted.select("user_id")).distinct())
 
-    stored = neighbor_table(spark, table)
+    stored = neighbor_table(spark, table).required()
     old = restrict(stored.read(), affected).toDF(*stored.keys, "old_weight", "old_n_common")
     new = neighbor_rows(match_users(sample, rule, affected)).drop("rank")
     same_weight = F.col("weight").eqNullSafe(F.col("old_weight"))
     unchanged = same_weight & (F.col("n_common") == F.col("old_n_common"))
-    changes = checkpoint(old.join(new, list(stored.keys), "full").where(~unchanged))
+    changes = materialize(old.join(new, stored.keys, "full").where(~unchanged))
     stored.upsert(changes.withColumn(DELETED, F.col("weight").isNull()))
     return changes.where(~same_weight).select(*stored.keys, "old_weight", F.col("weight").alias("new_weight"))

@@ -12,6 +12,14 @@ _DATED_VOTES = f"""{sql.VOTES}, dated AS (
 )"""
 
 
+def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User, movie and rating of every row of the log."""
+    return log.rating_triples(Snapshot(spark, data_dir).ratings)
+
+
+RATING_TRIPLES_SQL = "SELECT user_id, movie_id, rating FROM ratings"
+
+
 def current_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log reduced to one current rating per user and movie."""
     return log.current_ratings(Snapshot(spark, data_dir).ratings)

@@ -8,6 +8,7 @@ from reelkin.operators import documents, payloads
 from reelkin.operators.log import PAIR
 from reelkin.plans import imports, upserts
 from reelkin.queries import sql_parts as sql
+from reelkin.sources import tables
 from reelkin.sources.location import Location
 from reelkin.sources.rating_log import read_log
 from reelkin.sources.snapshot import Snapshot
@@ -44,7 +45,7 @@ def merge_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     table, posts = f"{work}/table", data.path("rating_posts")
     upserts.store_current_ratings(spark, data.path("ratings"), table)
     changes = upserts.merge_current_ratings(spark, posts, table, f"{work}/rejects")
-    return upserts.with_outcomes(upserts.current_ratings_table(spark, table), changes)
+    return upserts.with_outcomes(tables.current_ratings_table(spark, table), changes)
 
 
 MERGE_CURRENT_RATINGS_SQL = f"""
@@ -101,12 +102,18 @@ FROM counts LEFT JOIN fields USING (field)
 """
 
 
+def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole schemaless collection as a table with the inferred schema."""
+    typed = documents.with_inferred_schema(Snapshot(spark, data_dir).documents)
+    return typed.select("doc_id", "document.*")
+
+
 def migrate_rating_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schemaless collection as it is stored after its migration to the log's types."""
     collection = new_work_folder(spark, "documents")
     source = Snapshot(spark, data_dir).path("rating_documents")
     upserts.migrate_rating_types(spark, collection, source)
-    return upserts.document_table(spark, collection).read().drop("body", "original_body")
+    return tables.document_table(spark, collection).read().drop("body", "original_body")
 
 
 MIGRATE_RATING_TYPES_SQL = f"""

@@ -13,7 +13,7 @@ from reelkin.queries import sql_parts as sql
 from reelkin.queries.analytics import current_rating_triples
 from reelkin.queries.similarity import SIMILAR_MOVIES_SQL
 from reelkin.sources.snapshot import Snapshot
-from reelkin.sources.workspace import checkpoint, new_work_folder
+from reelkin.sources.workspace import materialize, new_work_folder
 
 _HOLDOUT = f"""{sql.latest()}, held_out AS (
     SELECT * FROM latest
@@ -23,7 +23,7 @@ _HOLDOUT = f"""{sql.latest()}, held_out AS (
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(current_rating_triples(spark, data_dir))
+    return materialize(current_rating_triples(spark, data_dir))
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:

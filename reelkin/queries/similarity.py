@@ -10,7 +10,7 @@ from reelkin.plans import recommendations, upserts
 from reelkin.queries import sql_parts as sql
 from reelkin.queries.analytics import current_rating_triples
 from reelkin.sources.snapshot import Snapshot
-from reelkin.sources.workspace import checkpoint, new_work_folder
+from reelkin.sources.workspace import materialize, new_work_folder
 
 
 def _first_pairs_sql(raters: str) -> str:
@@ -125,7 +125,7 @@ FROM correlated QUALIFY rank <= 100
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's hundred most similar movies by cosine over at least three common raters."""
-    current = checkpoint(current_rating_triples(spark, data_dir))
+    current = materialize(current_rating_triples(spark, data_dir))
     return with_similarity(neighbors.similar_movies(current))
 
 
@@ -144,6 +144,30 @@ FROM partners QUALIFY rank <= 100
 """
 
 
+_FIRST_PAIR_NEIGHBORS = f"""{sql.latest()}, {sql.partners()}, {_first_pairs_sql("sampled")},
+weighted AS (
+    SELECT user_a AS user_id, user_b AS neighbor_id, {sql.COSINE_WEIGHT} AS weight, count(*) AS n
+    FROM (SELECT *, rating_a AS x, rating_b AS y FROM first_pairs) GROUP BY ALL
+), nearest AS (
+    SELECT * FROM weighted QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY weight DESC, n DESC, neighbor_id) <= 100
+)"""
+
+
+def neighbor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first-pair neighbors with their whole, unsampled histories."""
+    current = materialize(current_rating_triples(spark, data_dir))
+    nearest = materialize(neighbors.first_pair_neighbors(current).drop("rank", "n_common"))
+    return with_similarity(neighbors.neighbor_histories(nearest, current))
+
+
+NEIGHBOR_RATINGS_SQL = f"""
+WITH {_FIRST_PAIR_NEIGHBORS}
+SELECT nearest.user_id, neighbor_id, weight / 1e9 AS similarity, movie_id, rating
+FROM nearest JOIN latest ON latest.user_id = neighbor_id
+"""
+
+
 def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first-pair neighbors by their mean rating, also stored as one list per user."""
     log = Snapshot(spark, data_dir).path("ratings")
@@ -151,13 +175,8 @@ def rank_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANK_NEIGHBORS_SQL = f"""
-WITH {sql.latest()}, {sql.partners()}, {_first_pairs_sql("sampled")}, weighted AS (
-    SELECT user_a AS user_id, user_b AS neighbor_id, {sql.COSINE_WEIGHT} AS weight, count(*) AS n
-    FROM (SELECT *, rating_a AS x, rating_b AS y FROM first_pairs) GROUP BY ALL
-), nearest AS (
-    SELECT * FROM weighted QUALIFY row_number() OVER (
-        PARTITION BY user_id ORDER BY weight DESC, n DESC, neighbor_id) <= 100
-), means AS (SELECT user_id AS neighbor_id, avg(rating) AS score FROM latest GROUP BY ALL)
+WITH {_FIRST_PAIR_NEIGHBORS},
+means AS (SELECT user_id AS neighbor_id, avg(rating) AS score FROM latest GROUP BY ALL)
 SELECT user_id, row_number() OVER (
         PARTITION BY user_id ORDER BY score DESC, neighbor_id DESC)::INTEGER AS rank,
     neighbor_id, score

@@ -13,6 +13,3 @@ REQUESTS = (
 
 # Rows that the jobs add to the rating log also say which post or message they came from.
 TRACED_RATINGS = f"{RATINGS}, request_id bigint, partition_id bigint, message_offset bigint"
-
-# The message format that the rating topic declares to its consumers.
-DECLARED_MESSAGE = "movieId int, rating int, userId string"

@@ -1,5 +1,7 @@
 """Upserts on plain Parquet folders, for clusters that have no table format installed."""
 
+from __future__ import annotations
+
 import os
 from dataclasses import dataclass
 
@@ -7,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.sources.location import Folder, matching_paths
+from reelkin.sources.files import matching_paths
+from reelkin.sources.location import Folder
 
 DELETED = "_deleted"
 
@@ -27,15 +30,21 @@ class KeyedTable:
     spark: SparkSession
     path: Folder
     schema: str
-    keys: tuple[str, ...]
+    keys: list[str]
     compact_after: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._commits())
 
+    def required(self) -> KeyedTable:
+        """This table, for a job that must not mistake a wrong path for an empty table."""
+        if not matching_paths(self.spark, os.fspath(self.path)):
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return self
+
     def read(self) -> DataFrame:
-        """The table as of now. Later commits do not change the returned DataFrame."""
+        """The table as of now, empty if new. Later commits do not change the returned DataFrame."""
         base, changes = self._live_commits()
         base = base or matching_paths(self.spark, os.fspath(self.path))
         rows = self.spark.read.schema(self.schema).parquet(*base)
@@ -46,7 +55,7 @@ class KeyedTable:
         if len(changes) > 1:
             newest = F.max_by(F.struct(*latest.drop(*self.keys).columns), "_commit")
             latest = latest.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
-        unchanged = rows.join(latest, list(self.keys), "left_anti").select(*rows.columns)
+        unchanged = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
         return unchanged.union(latest.where(~F.col(DELETED)).select(*rows.columns))
 
     def replace(self, rows: DataFrame) -> None:

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.sources.files import matching_paths
+
 
 @dataclass(frozen=True)
 class Location:
@@ -60,10 +62,3 @@ class Location:
 
 Folder = str | os.PathLike
 Place = Location | Folder
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in statuses or [])

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin import schemas
-from reelkin.sources.location import Location
+from reelkin.sources.location import Folder, Location
+from reelkin.sources.tables import catalog_table
 
 
 @dataclass(frozen=True)
@@ -13,7 +14,7 @@ class Snapshot:
     """The tables in ``folder``, each a file or folder called ``<name>.parquet``."""
 
     spark: SparkSession
-    folder: str
+    folder: Folder
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -31,7 +32,7 @@ class Snapshot:
     @property
     def movies(self) -> DataFrame:
         """The catalog."""
-        return self._read("movies", schemas.MOVIES)
+        return catalog_table(self.spark, self.path("movies")).required().read()
 
     @property
     def stored_lists(self) -> DataFrame:
@@ -59,4 +60,4 @@ class Snapshot:
         return self._read("rating_documents", schemas.DOCUMENTS)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return Location(self.path(table)).read(self.spark, schema)

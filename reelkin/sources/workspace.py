@@ -1,41 +1,79 @@
-"""The shared folder for intermediate results, and checkpoints that survive the loss of executors."""
+"""Intermediate tables in the cluster's shared folder, where they survive the loss of executors.
+
+They are written as Parquet and not with ``checkpoint()``. A checkpoint inherits its plan's size
+estimate, which every join multiplies; a table has a true size by which Spark can decide on a
+broadcast, and its readers skip the columns that they do not need.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelkin.sources.files import hadoop_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelkin-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="reelkin-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in a folder that this application makes for itself and removes when it ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        own_folder = f"{shared_folder(spark)}/reelkin-{uuid.uuid4().hex}"
+        files, path = hadoop_path(spark, own_folder)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _application_folders[application] = own_folder
+    parent = _scope_folder.get() or _application_folders[application]
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends."""
+    own_folder = new_work_folder(spark, "scope")
+    outer = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files, path = hadoop_path(spark, own_folder)
+        files.delete(path, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. Another session can be their ``reader``."""
+    spark = reader or rows.sparkSession
+    folder = new_work_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``checkpoint``, with whole-table aggregates taken in the same pass."""
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates over the whole table taken in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    saved = checkpoint(rows.observe(observation, *named))
-    return saved, observation.get
+    table = materialize(rows.observe(observation, *named))
+    return table, observation.get

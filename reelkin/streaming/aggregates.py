@@ -9,41 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.operators.log import PAIR, is_vote, latest_ratings
+from reelkin.operators.log import is_vote, latest_ratings
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import restrict
-from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.location import Folder, Place
 from reelkin.sources.rating_log import read_log
+from reelkin.sources.tables import averages_table, health_table, latest_table, trending_table
 from reelkin.streaming.deliveries import checked_messages, streamed_ratings, streamed_ratings_with_repeats
-from reelkin.streaming.runner import each_batch, start
-
-
-def averages_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """Each movie's mean. ``logged_stars`` is the sum of the ratings from before the stream."""
-    schema = (
-        "movie_id bigint, n_ratings bigint, n_streamed bigint, average_rating double,"
-        " logged_stars double"
-    )
-    return KeyedTable(spark, path, schema, ("movie_id",))
-
-
-def latest_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """Each user's latest streamed rating of each movie."""
-    schema = "user_id string, movie_id bigint, rating double, sent_at timestamp"
-    return KeyedTable(spark, path, schema, tuple(PAIR))
-
-
-def health_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """Messages per UTC hour and verdict."""
-    schema = "hour_start timestamp, verdict string, n_messages bigint"
-    return KeyedTable(spark, path, schema, ("hour_start", "verdict"))
-
-
-def trending_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """The most-rated movies of each period."""
-    schema = "period_start timestamp, rank int, movie_id bigint, n_ratings bigint, average_rating double"
-    return KeyedTable(spark, path, schema, ("period_start", "rank"))
+from reelkin.streaming.runner import each_batch, start, upsert_stream
 
 
 def stream_movie_averages(
@@ -93,8 +66,7 @@ def stream_current_ratings(
 ) -> StreamingQuery:
     """Keep each user's latest rating per movie current. An older message never replaces a newer."""
     latest = latest_ratings(streamed_ratings_with_repeats(spark, topic), time="sent_at")
-    stored = latest_table(spark, table)
-    return start(each_batch(latest, lambda rows, _: stored.upsert(rows), "update"), progress, interval)
+    return start(upsert_stream(latest, latest_table(spark, table)), progress, interval)
 
 
 def stream_payload_health(
@@ -107,8 +79,7 @@ def stream_payload_health(
         .agg(F.count("*").alias("n_messages"))
         .withColumn("hour_start", F.col("window.start"))
     )
-    stored = health_table(spark, table)
-    return start(each_batch(counts, lambda rows, _: stored.upsert(rows), "update"), progress, interval)
+    return start(upsert_stream(counts, health_table(spark, table)), progress, interval)
 
 
 def stream_trending_movies(

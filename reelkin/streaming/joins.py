@@ -13,10 +13,11 @@ from reelkin.operators.log import PAIR, current_ratings
 from reelkin.operators.requests import RECOMMEND_ROUTE, names_user, on_routes
 from reelkin.operators.skew import lookup, restrict
 from reelkin.plans.recommendations import read_lists
-from reelkin.plans.upserts import catalog_table
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import read_log
+from reelkin.sources.tables import catalog_table
 from reelkin.sources.topics import append_stream, read_feed
+from reelkin.sources.workspace import materialize
 from reelkin.streaming.deliveries import streamed_ratings
 from reelkin.streaming.runner import each_batch, start
 
@@ -35,7 +36,7 @@ def stream_enrich_ratings(
     """Append every streamed rating with its catalog title and the user's rating in the log."""
 
     def enrich(batch: DataFrame, load: str) -> None:
-        movies = restrict(catalog_table(spark, catalog).read(), batch.select("movie_id"))
+        movies = restrict(catalog_table(spark, catalog).required().read(), batch.select("movie_id"))
         titles = catalog_entries(movies).select("movie_id", F.lit(True).alias("in_catalog"), "title")
         logged = current_ratings(restrict(read_log(spark, log), batch.select(*PAIR)))
         rows = lookup(batch, titles, ["movie_id"], "left").fillna({"in_catalog": False})
@@ -58,12 +59,13 @@ def stream_recommendation_conversions(
 ) -> StreamingQuery:
     """Append a row whenever a user rates a listed movie within an hour of asking for their list.
 
-    By default nothing is too late, so the join keeps every request and every rating of a listed
+    The lists are read when the job starts. By default nothing is too late, so the join keeps every request and every rating of a listed
     movie. A ``max_lateness`` such as ``"7 days"`` lets it forget older ones and ignore later ones.
     """
     asked = on_routes(read_feed(spark, requests, schemas.REQUESTS), RECOMMEND_ROUTE).where(names_user())
     asked = asked.select("request_id", "requested_at", F.col("user_id").alias("requester"))
-    followed = streamed_ratings(spark, topic).join(first_positions(read_lists(spark, lists)), PAIR)
+    positions = materialize(first_positions(read_lists(spark, lists)))
+    followed = streamed_ratings(spark, topic).join(positions, PAIR)
     if max_lateness:
         asked = asked.withWatermark("requested_at", max_lateness)
         followed = followed.withWatermark("sent_at", max_lateness)

@@ -6,24 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators.sittings import MAX_PAUSE, rating_sessions
 from reelkin.operators.skew import lookup
-from reelkin.sources.keyed_table import DELETED, KeyedTable
+from reelkin.sources.keyed_table import DELETED
 from reelkin.sources.location import Folder, Location, Place
-from reelkin.sources.workspace import checkpoint, checkpoint_and_measure
+from reelkin.sources.tables import sessions_table
+from reelkin.sources.workspace import materialize, materialize_with
 from reelkin.streaming.deliveries import streamed_ratings
 from reelkin.streaming.runner import each_batch, start
 
 _EVENTS = "user_id string, movie_id bigint, rating double, sent_at timestamp"
 
 
-def sessions_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """One row per sitting, including those that are still open."""
-    schema = (
-        "user_id string, first_at timestamp, last_at timestamp, n_ratings bigint, n_movies bigint,"
-        " average_rating double"
-    )
-    return KeyedTable(spark, path, schema, ("user_id", "first_at"))
-
-
 def stream_rating_sessions(
     spark: SparkSession,
     topic: Place,
@@ -44,17 +36,17 @@ def stream_rating_sessions(
         pause = F.lit(MAX_PAUSE)
         touched = _spans(batch.select("user_id", F.col("sent_at") - pause, F.col("sent_at") + pause))
         overlaps = (F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until"))
-        old = checkpoint(
+        old = materialize(
             lookup(stored.read(), touched, ["user_id"]).where(overlaps).select(*stored.keys, "last_at")
         )
-        spans, earliest = checkpoint_and_measure(
+        spans, earliest = materialize_with(
             _spans(touched.union(old)), micros=F.unix_micros(F.min("since"))
         )
         # As a constant, the earliest time lets the scan skip the files of older batches.
         recent = F.col("sent_at") >= F.timestamp_micros(F.lit(earliest["micros"]).cast("bigint"))
         ratings = lookup(history.read(spark, _EVENTS).where(recent), spans, ["user_id"])
-        new = checkpoint(rating_sessions(ratings.where(F.col("sent_at").between(F.col("since"), F.col("until")))))
-        gone = old.join(new, list(stored.keys), "left_anti").withColumn(DELETED, F.lit(True))
+        new = materialize(rating_sessions(ratings.where(F.col("sent_at").between(F.col("since"), F.col("until")))))
+        gone = old.join(new, stored.keys, "left_anti").withColumn(DELETED, F.lit(True))
         stored.upsert(new.unionByName(gone, allowMissingColumns=True))
 
     ratings = streamed_ratings(spark, topic).select("user_id", "movie_id", "rating", "sent_at")

@@ -7,20 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from reelkin.operators.log import current_ratings
 from reelkin.operators.skew import restrict
 from reelkin.plans.taste_model import ModelStore, train_taste_model
-from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.location import Folder, Place
 from reelkin.sources.rating_log import read_log
-from reelkin.sources.workspace import checkpoint
+from reelkin.sources.tables import picks_table
+from reelkin.sources.workspace import materialize
 from reelkin.streaming.ingest import log_writer
 from reelkin.streaming.runner import start
 
 
-def picks_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """Each streamed user's best unseen movies with their predicted ratings, as of their last rating."""
-    schema = "user_id string, picks array<struct<rank: int, movie_id: bigint, score: double>>"
-    return KeyedTable(spark, path, schema, ("user_id",))
-
-
 def stream_update_factor_model(
     spark: SparkSession,
     topic: Place,
@@ -43,13 +37,13 @@ def stream_update_factor_model(
         train_taste_model(spark, log, model)
 
     def ratings_of(ids: DataFrame) -> DataFrame:
-        return checkpoint(current_ratings(restrict(read_log(spark, log), ids)))
+        return materialize(current_ratings(restrict(read_log(spark, log), ids)))
 
     def fold_in(batch: DataFrame) -> None:
         taste = store.load()
         trained_movies = taste.movies.where("trained")
         histories = ratings_of(batch.select("user_id"))
-        users = checkpoint(taste._replace(movies=trained_movies).fold_in(histories, "user_id"))
+        users = materialize(taste._replace(movies=trained_movies).fold_in(histories, "user_id"))
         store.users.upsert(users.withColumn("trained", F.lit(False)))
 
         new_movies = batch.select("movie_id").distinct().join(trained_movies, "movie_id", "left_anti")
