@@ -31,6 +31,7 @@ class Measure(NamedTuple):
 
     moments: tuple[str, ...]
     formula: Callable
+    one_pair_scores_y: bool = False
 
     def terms(self, x, y) -> dict:
         """What one pair of values adds to each moment."""
@@ -70,7 +71,7 @@ def _pearson(ops, n, xy, xx, yy, x, y):
 COSINE = Measure(("xy", "xx", "yy"), _cosine)
 PEARSON = Measure(("xy", "xx", "yy", "x", "y"), _pearson)
 DOT_PRODUCT = Measure(("xy",), lambda ops, n, xy: xy)
-MEAN_WEIGHTED_BY_X = Measure(("xy", "x"), lambda ops, n, xy, x: xy / x)
+MEAN_WEIGHTED_BY_X = Measure(("xy", "x"), lambda ops, n, xy, x: xy / x, one_pair_scores_y=True)
 MEAN_WEIGHTED_BY_Y = Measure(("xy", "y"), lambda ops, n, xy, y: xy / y)
 
 
@@ -97,7 +98,7 @@ class Matching(NamedTuple):
         list can be kept. An account that rated the whole catalog therefore neither pairs every
         movie with every other nor gives each of its neighbors the catalog to rank.
         """
-        ranks_by_y = self.measure == MEAN_WEIGHTED_BY_X and self.keep is not None and not self.peers
+        ranks_by_y = self.measure.one_pair_scores_y and self.keep is not None and not self.peers
         return max(self.min_common - 1, int(ranks_by_y))
 
 

@@ -63,7 +63,9 @@ def reputation_weighted_averages(
         movies = graph.nodes(MOVIE, **plain, quality=F.avg(rating))
         for remaining in reversed(range(passes - 1)):
             qualities = movies.select(MOVIE, "quality")
-            users = graph.send(MOVIE, qualities, weight=1 / (smoothing + F.avg(distance * distance)))
+            users = graph.send(
+                MOVIE, qualities, weight=1 / (smoothing + F.avg(distance * distance))
+            )
             movies = graph.send(USER, users, **plain, quality=quality)
             if remaining % _PASSES_PER_PLAN == 0:
                 movies = materialize(movies)

@@ -41,12 +41,14 @@ def with_inferred_schema(documents: DataFrame, max_fields: int = 1000) -> DataFr
     fields = kinds.orderBy("field").take(max_fields + 1)
     if len(fields) > max_fields:
         raise ValueError(f"The documents have more than {max_fields} different keys.")
-    schema = StructType([StructField(name, _TYPES.get(kind, StringType())) for name, kind in fields])
+    schema = StructType(
+        [StructField(name, _TYPES.get(kind, StringType())) for name, kind in fields]
+    )
     return documents.select("doc_id", json.parse_object(F.col("body"), schema).alias("document"))
 
 
 def convert_documents(documents: DataFrame) -> DataFrame:
-    """Add the log's four columns, and ``n_lost``: how many present values could not be converted."""
+    """Add the log's four columns, and ``n_lost``: how many present values were unfit."""
     converted = with_log_fields(documents, F.col("body"), list(LOG_FIELDS))
     lost = [F.col("tokens")[name].isNotNull() & F.col(name).isNull() for name in LOG_FIELDS]
     n_lost = sum(is_lost.cast("int") for is_lost in lost)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.log import PAIR, latest_ratings, rating_triples
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
-from reelkin.sources.workspace import materialize, materialize_with
+from reelkin.sources.workspace import materialize, materialize_counted
 
 
 class Holdout(NamedTuple):
@@ -26,13 +26,15 @@ def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> Holdout:
     latest = materialize(latest_ratings(ratings))
     last = (
         latest.groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last")
+        )
         .where(F.col("n") >= min_ratings)
         .select("user_id", "last.movie_id", "last.rating")
     )
-    held_out, size = materialize_with(last, rows=F.count("*"))
+    held_out, n_held_out = materialize_counted(last)
     training = materialize(rating_triples(latest.join(held_out, PAIR, "left_anti")))
-    return Holdout(training, held_out, size["rows"])
+    return Holdout(training, held_out, n_held_out)
 
 
 def rating_error(
@@ -40,7 +42,7 @@ def rating_error(
 ) -> DataFrame:
     """The recommender's error for each neighborhood size ``k`` and overlap minimum ``min_shared``.
 
-    Neighbors are found once per overlap minimum; a smaller neighborhood is the start of the largest.
+    Neighbors are found once per overlap minimum; smaller neighborhoods are heads of the largest.
     """
 
     def errors_for(min_shared: int) -> DataFrame:

@@ -8,7 +8,7 @@ from reelkin.sources.workspace import materialize
 
 
 def movie_raters(current: DataFrame, block_size: int = 500) -> DataFrame:
-    """Each movie's raters and their ratings by user id, in blocks so that no row grows unbounded."""
+    """Each movie's raters and their ratings by user id, in blocks that keep rows small."""
     raters = OrderedGroups.of(materialize(current), ["movie_id"], ["user_id"]).with_number("place")
     block_no = F.ceil(F.col("place") / block_size).cast("int")
     return (

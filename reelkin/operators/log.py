@@ -27,7 +27,7 @@ def rating_triples(ratings: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame, time: str = "rated_at") -> DataFrame:
-    """Each user-movie pair's latest complete row. No time is oldest; ties go to the highest rating."""
+    """Each pair's latest complete row. No time counts as oldest; ties go to the highest rating."""
     latest = F.max(F.struct(time, "rating"))
     return (
         ratings.where(is_complete())

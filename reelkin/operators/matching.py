@@ -17,6 +17,7 @@ Both ways are exact and give the same matches.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,40 +44,14 @@ def match(left: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
     so they should be materialized.
     """
     left, right = left.toDF("source", "via", "x"), right.toDF("via", "target", "y")
-    limit = settings.max_group_rows(left.sparkSession)
-    long_from = math.ceil(limit * _LONG_LIST)
-    lengths = right.groupBy("via").agg(F.count("*").alias("length"))
-    is_long = F.col("length") > long_from
-
-    pairs = F.coalesce(F.sum("length"), F.lit(0))
-    short_pairs = F.sum(F.when(is_long, 0).otherwise(F.col("length")))
-    probes_all = F.count_if(is_long).between(1, how.probed_lists)
-    loads = (
-        lookup(left, lengths, ["via"], "left")
-        .groupBy("source")
-        .agg(
-            pairs.alias("pairs"),
-            (pairs > limit * _SOURCE_PAIRS).alias("heavy"),
-            F.when(probes_all, 2 * short_pairs + (how.keep or 0)).otherwise(pairs).alias("work"),
-        )
-    )
-    light_totals = (F.sum(F.when(~F.col("heavy"), F.col(name))) for name in ("pairs", "work"))
-    any_heavy, light_pairs, light_work, long_entries = (
-        loads.agg(F.bool_or("heavy"), *light_totals)
-        .withColumn("long_entries", lengths.where(is_long).agg(F.sum("length")).scalar())
-        .first()
-    )
-    # A probed list is little work but still takes room, unless every block can hold them all.
-    volume = light_work if (long_entries or 0) <= limit * _BLOCK_PAIRS else light_pairs
-    blocks = math.ceil((volume or 0) / (limit * _BLOCK_PAIRS))
-    long_lists = materialize(lengths.where(is_long)) if long_entries else lengths.limit(0)
-    if not any_heavy:
-        return _match_in_blocks(left, right, long_lists, long_from, blocks, how)
-
-    links = materialize(lookup(lookup(left, loads.drop("work"), ["source"]), lengths, ["via"]))
-    light = links.where(~F.col("heavy")).select(*left.columns)
-    in_blocks = _match_in_blocks(light, right, long_lists, long_from, blocks, how)
-    return in_blocks.unionByName(_match_by_join(links.where("heavy").drop("heavy"), right, how))
+    lengths = right.where(F.col("via").isNotNull()).groupBy("via").agg(F.count("*").alias("length"))
+    links = lookup(left, lengths, ["via"], "left")
+    load = _measure_load(links, lengths, how)
+    if load.heavy_sources is None:
+        return _match_in_blocks(left, right, load, how)
+    light = lookup(left, load.heavy_sources, ["source"], "left_anti")
+    heavy = materialize(lookup(links, load.heavy_sources, ["source"]))
+    return _match_in_blocks(light, right, load, how).unionByName(_match_by_join(heavy, right, how))
 
 
 def ranked_matches(matches: DataFrame) -> DataFrame:
@@ -91,45 +66,79 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-def _match_in_blocks(
-    left: DataFrame,
-    right: DataFrame,
-    long_lists: DataFrame,
-    long_from: int,
-    min_blocks: int,
-    how: Matching,
-) -> DataFrame:
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    blocks = cores * max(1, math.ceil(min_blocks / cores))
-    left = left.withColumn("block", F.pmod(F.hash("source"), F.lit(blocks)))
+class _Load(NamedTuple):
+    """How a match is divided: into blocks, pieces of long lists, and heavy sources, if any."""
+
+    blocks: int
+    long_from: int
+    long_lists: DataFrame
+    heavy_sources: DataFrame | None
 
+
+def _measure_load(links: DataFrame, lengths: DataFrame, how: Matching) -> _Load:
+    """Count the pairs of every source from the lengths of its lists, without making any."""
+    limit = settings.max_group_rows(links.sparkSession)
+    long_from, block_pairs = math.ceil(limit * _LONG_LIST), limit * _BLOCK_PAIRS
+    is_long, pairs = F.col("length") > long_from, F.sum("length")
+    long_pairs = F.sum(F.when(is_long, F.col("length")))
+    probes_all = F.count_if(is_long).between(1, how.probed_lists)
+    work = F.when(probes_all, 2 * (pairs - long_pairs) + (how.keep or 0)).otherwise(pairs)
+    # Every list is also added once under no source, so that group's load is the size of all lists.
+    sources = (
+        links.unionByName(lengths, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(pairs.alias("pairs"), long_pairs.alias("long_pairs"), work.alias("work"))
+    )
+    is_heavy = F.when(F.col("source").isNotNull(), F.col("pairs") > limit * _SOURCE_PAIRS)
+    totals = sources.agg(
+        F.count_if(is_heavy),
+        F.sum(F.when(~is_heavy, F.col("pairs"))),
+        F.sum(F.when(~is_heavy, F.col("work"))),
+        F.max("long_pairs"),
+    )
+    n_heavy, light_pairs, light_work, long_entries = (total or 0 for total in totals.first())
+
+    # A probed list is little work but still takes room, unless every block can hold them all.
+    volume = light_work if long_entries <= block_pairs else light_pairs
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return _Load(
+        blocks=cores * max(1, math.ceil(volume / block_pairs / cores)),
+        long_from=long_from,
+        long_lists=materialize(lengths.where(is_long)) if long_entries else lengths.limit(0),
+        heavy_sources=materialize(sources.where(is_heavy)) if n_heavy else None,
+    )
+
+
+def _match_in_blocks(left: DataFrame, right: DataFrame, load: _Load, how: Matching) -> DataFrame:
+    block = F.pmod(F.hash("source"), F.lit(load.blocks))
     # Lists travel as arrays. A long one is cut into pieces, which different tasks gather and send.
-    pieces = F.coalesce(F.ceil(F.col("length") / long_from), F.lit(1))
+    pieces = F.coalesce(F.ceil(F.col("length") / load.long_from), F.lit(1))
     routes = (
-        left.groupBy("via")
-        .agg(F.collect_set("block").alias("blocks"))
-        .join(long_lists, "via", "left")
-        .select("via", "blocks", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+        left.select("via", block.alias("block"))
+        .distinct()
+        .join(load.long_lists, "via", "left")
+        .select("via", "block", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
     )
     deliveries = (
-        lookup(right, long_lists, ["via"], "left")
+        lookup(right, load.long_lists, ["via"], "left")
         .groupBy("via", F.pmod(F.hash("target"), pieces).alias("piece"))
         .agg(F.collect_list(F.struct("target", "y")).alias("entries"))
         .select("via", "piece", "entries.target", "entries.y")
         .join(routes.hint("merge"), ["via", "piece"])
-        .select("via", "target", "y", F.explode("blocks").alias("block"))
+        .drop("piece")
     )
-
     types = dict(left.dtypes + right.dtypes)
     schema = (
         f"source {types['source']}, targets array<{types['target']}>,"
         " scores array<double>, counts array<bigint>"
     )
-    sources, needed = (
-        side.repartitionById(blocks, "block").groupBy("block") for side in (left, deliveries)
+    links, lists = (
+        side.repartitionById(load.blocks, "block").groupBy("block")
+        for side in (left.withColumn("block", block), deliveries)
     )
-    return sources.cogroup(needed).applyInArrow(
-        lambda links, lists: match_block(links, lists, how, long_from), schema
+    long_from = load.long_from
+    return links.cogroup(lists).applyInArrow(
+        lambda own_links, own_lists: match_block(own_links, own_lists, how, long_from), schema
     )
 
 

@@ -73,7 +73,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def with_similarity(rows: DataFrame, name: str = "similarity") -> DataFrame:
     """Replace the whole ``weight`` by the value between -1 and 1 that it stands for."""
-    return rows.withColumn("weight", similarity_of(F.col("weight"))).withColumnRenamed("weight", name)
+    return rows.withColumnRenamed("weight", name).withColumn(name, similarity_of(F.col(name)))
 
 
 def similar_movies(current: DataFrame, size: int = NEIGHBORS, min_common: int = 3) -> DataFrame:
@@ -85,7 +85,9 @@ def similar_movies(current: DataFrame, size: int = NEIGHBORS, min_common: int =
         eligible.select("user_id", "movie_id", "rating"),
         Matching(COSINE, size, min_common, peers=True),
     )
-    return ranked_matches(matches).toDF("movie_id", "rank", "similar_movie_id", "weight", "n_common")
+    return ranked_matches(matches).toDF(
+        "movie_id", "rank", "similar_movie_id", "weight", "n_common"
+    )
 
 
 def first_pair_neighbors(current: DataFrame, rule: Neighborhood = Neighborhood()) -> DataFrame:
@@ -110,7 +112,9 @@ def neighbor_histories(neighbors: DataFrame, current: DataFrame) -> DataFrame:
 
 def rank_by_mean_rating(neighbors: DataFrame, current: DataFrame) -> DataFrame:
     """Order each user's neighbors of non-zero weight by how highly those rate on average."""
-    means = current.groupBy(F.col("user_id").alias("neighbor_id")).agg(F.avg("rating").alias("score"))
+    means = current.groupBy(F.col("user_id").alias("neighbor_id")).agg(
+        F.avg("rating").alias("score")
+    )
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("neighbor_id"))
     return lookup(neighbors.where(F.col("weight") != 0), means, ["neighbor_id"]).select(
         "user_id", F.row_number().over(by_score).alias("rank"), "neighbor_id", "score"

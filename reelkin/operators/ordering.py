@@ -31,7 +31,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
     spark = rows.sparkSession
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(settings.task_count(spark))))
+        rows = cut(
+            rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(settings.task_count(spark)))
+        )
     return cut(rows, *keys)
 
 

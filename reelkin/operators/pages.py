@@ -14,12 +14,15 @@ from reelkin.operators import requests as routes
 from reelkin.operators.log import seen_pairs
 from reelkin.operators.ordering import Order, OrderedGroups, number_rows, top_overall
 from reelkin.operators.requests import names_user, on_routes
-from reelkin.operators.skew import lookup, restrict
+from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.operators.statistics import movie_averages
 from reelkin.sources.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 100
 
+# Up to this many first rows of a table are found by one pass over it, without a sort.
+_SHORT_HEAD = 2000
+
 
 def movie_pages(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Pages of the catalog in stored order."""
@@ -35,7 +38,9 @@ def rated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFrame
     rated = _rated_places(asked, ratings, catalog)
     slots = _page_slots(_with_rated_count(asked, rated), F.col("n_rated"), total)
     slots = slots.withColumnRenamed("place", "nth")
-    return _catalog_answers(lookup(slots, _numbered(rated), ["user_id", "nth"], "left"), catalog, total)
+    return _catalog_answers(
+        lookup(slots, _numbered(rated), ["user_id", "nth"], "left"), catalog, total
+    )
 
 
 def unrated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -49,7 +54,9 @@ def unrated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFra
     rated = _rated_places(asked, ratings, catalog)
     slots = _page_slots(_with_rated_count(asked, rated), total - F.col("n_rated"), total)
     # Having no request id, a skip sorts before the slots of the first place that it pushes back.
-    skips = _numbered(rated).select("user_id", (F.col("place") - F.col("nth") + 1).alias("place"), "nth")
+    skips = _numbered(rated).select(
+        "user_id", (F.col("place") - F.col("nth") + 1).alias("place"), "nth"
+    )
     both = materialize(slots.unionByName(skips, allowMissingColumns=True))
     is_skip = F.col("request_id").isNull()
     shifted = (
@@ -78,8 +85,9 @@ def top_rated_pages(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 def _heads(asked: DataFrame, rows: DataFrame, order: Order) -> DataFrame:
     """Each request's first rows. The table is sorted only if some request wants many of them."""
     limit = _page_limit()
-    longest, wants_all = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0)).first()
-    if wants_all or longest > settings.max_group_rows(rows.sparkSession) // 100:
+    demand = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0))
+    longest, wants_all = demand.first()
+    if wants_all or longest > _SHORT_HEAD:
         listing, length = number_rows(rows, order, "place")
     else:
         head = top_overall(rows, order, longest)
@@ -116,7 +124,7 @@ def _page_slots(asked: DataFrame, length: Column, max_length: int) -> DataFrame:
 
 
 def _rated_places(asked: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    seen = seen_pairs(restrict(ratings, asked.select("user_id")))
+    seen = seen_pairs(restrict(ratings, key_set(asked, "user_id")))
     places = lookup(seen, catalog.select("movie_id", "place"), ["movie_id"])
     return materialize(places.select("user_id", "place"))
 
@@ -133,4 +141,6 @@ def _with_rated_count(asked: DataFrame, rated: DataFrame) -> DataFrame:
 def _catalog_answers(slots: DataFrame, catalog: DataFrame, total: int) -> DataFrame:
     details = catalog.drop("doc_id", "place").columns
     answers = lookup(slots.select("request_id", "position", "place"), catalog, ["place"], "left")
-    return answers.select("request_id", "position", *details, F.lit(total).cast("bigint").alias("total"))
+    return answers.select(
+        "request_id", "position", *details, F.lit(total).cast("bigint").alias("total")
+    )

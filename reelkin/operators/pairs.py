@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.ordering import top_per_group
+from reelkin.operators.skew import lookup
 
 MAX_RATERS = 500
 SAMPLE_SEED = 42
 
 
-def sample_raters(current: DataFrame, max_raters: int = MAX_RATERS, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_raters(
+    current: DataFrame, max_raters: int = MAX_RATERS, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Up to ``max_raters`` rows per movie, drawn uniformly and the same in every run."""
     lot = F.md5(F.concat_ws(":", F.lit(seed), "movie_id", "user_id"))
     return top_per_group(current, ["movie_id"], [lot, "user_id"], max_raters).drop("rank")
@@ -41,15 +44,20 @@ def multi_rater_movies(links: DataFrame, max_raters: int = MAX_RATERS) -> DataFr
     )
 
 
+def pairs_within(rows: DataFrame, key: str, *fields: str) -> DataFrame:
+    """Every two rows of a group of bounded size, as the structs ``a`` less than ``b``."""
+    groups = (
+        rows.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members"))
+        .repartition(settings.task_count(rows.sparkSession))
+    )
+    with_second = groups.select("*", F.posexplode("members").alias("n_before", "b"))
+    return with_second.select(key, F.explode(F.slice("members", 1, "n_before")).alias("a"), "b")
+
+
 def co_rating_pairs(sample: DataFrame) -> DataFrame:
     """Every two users in a movie's ``sample``, the lesser id first, with both their ratings."""
-    raters = (
-        sample.groupBy("movie_id")
-        .agg(F.sort_array(F.collect_list(F.struct("user_id", "rating"))).alias("raters"))
-        .repartition(settings.task_count(sample.sparkSession))
-    )
-    with_second = raters.select("*", F.posexplode("raters").alias("n_before", "b"))
-    return with_second.withColumn("a", F.explode(F.slice("raters", 1, "n_before"))).select(
+    return pairs_within(sample, "movie_id", "user_id", "rating").select(
         "movie_id",
         F.col("a.user_id").alias("user_a"),
         F.col("b.user_id").alias("user_b"),
@@ -61,3 +69,21 @@ def co_rating_pairs(sample: DataFrame) -> DataFrame:
 def first_co_rating_pair(current: DataFrame) -> DataFrame:
     """One pair per movie: its two raters with the least ids."""
     return co_rating_pairs(top_per_group(current, ["movie_id"], ["user_id"], 2))
+
+
+def history_products(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to pairs of users ``a, n_a, b, n_b`` the dot ``product`` of their entries' ``value``.
+
+    The shorter history is looked up in the longer, so a huge one costs no more than its partner.
+    """
+    a_is_shorter = F.col("n_a") <= F.col("n_b")
+    ordered = candidates.withColumns(
+        {
+            "user_id": F.when(a_is_shorter, F.col("a")).otherwise(F.col("b")),
+            "longer": F.when(a_is_shorter, F.col("b")).otherwise(F.col("a")),
+        }
+    )
+    longer = entries.withColumnsRenamed({"user_id": "longer", "value": "other_value"})
+    shared = lookup(lookup(ordered, entries, ["user_id"]), longer, ["longer", "movie_id"])
+    product = F.sum(F.col("value") * F.col("other_value"))
+    return shared.groupBy(*candidates.columns).agg(product.alias("product"))

@@ -74,7 +74,9 @@ def validate(rows: DataFrame, text: Column) -> DataFrame:
 
 def validate_posts(posts: DataFrame) -> DataFrame:
     """``validate`` posted bodies, and stamp them with their time of receipt as ``rated_at``."""
-    return validate(posts, F.col("body")).withColumn("rated_at", epoch_seconds(F.col("received_at")))
+    return validate(posts, F.col("body")).withColumn(
+        "rated_at", epoch_seconds(F.col("received_at"))
+    )
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Functions that take training ratings read them more than once, so pass a materia
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ _BIAS_RIDGE = 3.0
 _VECTOR_RIDGE = 0.2
 
 
-class TasteModel(NamedTuple):
-    """Predicts ``mean`` plus the user's and the movie's ``bias`` plus the product of their ``vector``.
+@dataclass(frozen=True)
+class TasteModel:
+    """Predicts ``mean`` plus the user's and the movie's bias plus the product of their vectors.
 
     ``users`` and ``movies`` have an id, ``bias``, ``vector`` and ``n_ratings``.
     """
@@ -41,25 +42,26 @@ class TasteModel(NamedTuple):
     @classmethod
     def train(cls, ratings: DataFrame, passes: int = 6) -> TasteModel:
         """Fit the biases to current ratings, then the vectors to what those leave unexplained."""
-        mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-        residuals, biases = ratings.withColumn("rating", F.col("rating") - mean), {}
+        rating = F.col("rating")
+        mean = ratings.agg(F.avg(rating)).first()[0] or 0.0
+        residuals, biases = ratings.withColumn("rating", rating - mean), {}
         for key in ("movie_id", "user_id"):
-            bias = F.sum("rating") / (F.count("*") + _BIAS_RIDGE)
+            bias = F.sum(rating) / (F.count("*") + _BIAS_RIDGE)
             biases[key] = materialize(residuals.groupBy(key).agg(bias.alias("bias")))
-            left_over = (F.col("rating") - F.col("bias")).alias("rating")
-            residuals = materialize(lookup(residuals, biases[key], [key]).select(*PAIR, left_over))
-        factors = factorize(residuals, RANK, regParam=_VECTOR_RIDGE, maxIter=passes)
+            residuals = lookup(residuals, biases[key], [key])
+            residuals = residuals.select(*PAIR, (rating - F.col("bias")).alias("rating"))
+        factors = factorize(materialize(residuals), RANK, regParam=_VECTOR_RIDGE, maxIter=passes)
         return cls(mean, *(biases[key].join(side, key) for key, side in zip(PAIR, factors)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction``. An unknown user or movie counts as an average one."""
-        rows = pairs
-        for key, side in zip(PAIR, (self.users, self.movies)):
-            taste = side.select(key, F.struct("bias", "vector").alias(key.removesuffix("_id")))
-            rows = lookup(rows, taste, [key], "left")
-        product = sum(F.get("user.vector", axis) * F.get("movie.vector", axis) for axis in range(RANK))
+        taste = F.struct("bias", "vector")
+        users = self.users.select("user_id", taste.alias("user"))
+        movies = self.movies.select("movie_id", taste.alias("movie"))
+        rows = lookup(lookup(pairs, users, ["user_id"], "left"), movies, ["movie_id"], "left")
+        product = sum(F.get("user.vector", i) * F.get("movie.vector", i) for i in range(RANK))
         parts = (F.col("user.bias"), F.col("movie.bias"), F.nanvl(product, F.lit(0.0)))
-        prediction = self.mean + sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+        prediction = self.mean + sum(map(F.zeroifnull, parts))
         return rows.select(*pairs.columns, prediction.alias("prediction"))
 
     def recommend(self, ratings: DataFrame, length: int = 10) -> DataFrame:
@@ -75,8 +77,8 @@ class TasteModel(NamedTuple):
         Spark adds up the normal equations, so only one small system per id reaches Python.
         """
         other, side = ("movie_id", self.movies) if key == "user_id" else ("user_id", self.users)
-        inputs = [F.lit(1.0), *(F.coalesce(F.get("vector", axis), F.lit(0.0)) for axis in range(RANK))]
-        target = F.col("rating") - self.mean - F.coalesce("bias", F.lit(0.0))
+        inputs = [F.lit(1.0), *(F.zeroifnull(F.get("vector", i)) for i in range(RANK))]
+        target = F.col("rating") - self.mean - F.zeroifnull("bias")
         products = [F.sum(inputs[i] * inputs[j]) for i, j in zip(*np.triu_indices(RANK + 1))]
         moments = [F.sum(value * target) for value in inputs]
         solve = F.arrow_udf(_solve_normal_equations, "array<double>")
@@ -109,33 +111,39 @@ def _solve_normal_equations(products: pa.Array, moments: pa.Array, counts: pa.Ar
     return pa.ListArray.from_arrays(np.arange(0, len(solutions) + 1, RANK + 1), solutions)
 
 
+def is_like() -> Column:
+    """Whether a row's rating has at least four stars."""
+    return F.col("rating") >= LIKE_THRESHOLD
+
+
 def like_probabilities(training: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add to user-movie ``pairs`` the ``probability`` of a rating of at least four stars.
+    """Add to user-movie ``pairs`` the ``probability`` of a like.
 
     A logistic regression weighs how far the user's and the movie's ratings, and their shares of
     likes, lie from the average. A training rating is left out of its own features, as it would
     otherwise give the answer away.
     """
-    signals = {"stars": F.col("rating"), "likes": (F.col("rating") >= LIKE_THRESHOLD).cast("double")}
+    signals = {"stars": F.col("rating"), "likes": is_like().cast("double")}
     means = training.agg(*(F.avg(value).alias(name) for name, value in signals.items())).first()
     if means["likes"] in (None, 0.0, 1.0):
         return pairs.withColumn("probability", F.lit(means["likes"] or 0.0))
-    surplus = {name: value - means[name] for name, value in signals.items()}
-    summary = F.struct(F.count("*").alias("n"), *(F.sum(surplus[name]).alias(name) for name in surplus))
-    totals = {key: materialize(training.groupBy(key).agg(summary.alias(f"of_{key}"))) for key in PAIR}
+    contribution = {"n": F.lit(1)} | {name: signals[name] - means[name] for name in signals}
+    total = F.struct(*(F.sum(value).alias(name) for name, value in contribution.items()))
+    totals = {key: materialize(training.groupBy(key).agg(total.alias(f"of_{key}"))) for key in PAIR}
 
-    def with_features(rows: DataFrame, own: dict[str, Column | int]) -> DataFrame:
+    def with_features(rows: DataFrame, left_out: dict[str, Column | int]) -> DataFrame:
         features = []
         for key in PAIR:
-            rows, total = lookup(rows, totals[key], [key], "left"), F.col(f"of_{key}")
-            others = total["n"] - own["n"] + _BIAS_RIDGE
-            features += [F.coalesce((total[name] - own[name]) / others, F.lit(0.0)) for name in surplus]
+            rows = lookup(rows, totals[key], [key], "left")
+            rest = {name: F.col(f"of_{key}")[name] - left_out[name] for name in left_out}
+            features += [F.zeroifnull(rest[name] / (rest["n"] + _BIAS_RIDGE)) for name in signals]
         return rows.withColumn("features", F.array(*features))
 
-    examples = with_features(training, {"n": 1, **surplus})
-    examples = examples.select(array_to_vector("features"), signals["likes"]).toDF("features", "label")
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(materialize(examples))
-    weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = model.intercept + sum(weight * F.get("features", index) for index, weight in weights)
-    unseen = with_features(pairs, dict.fromkeys(["n", *surplus], 0))
+    examples = with_features(training, contribution).select(
+        array_to_vector("features").alias("features"), signals["likes"].alias("label")
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(w * F.get("features", i) for i, w in enumerate(weights))
+    unseen = with_features(pairs, dict.fromkeys(contribution, 0))
     return unseen.select(*pairs.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))

@@ -25,10 +25,15 @@ class UserBasedRecommender:
     """
 
     def __init__(
-        self, current: DataFrame, rule: Neighborhood = Neighborhood(), users: DataFrame | None = None
+        self,
+        current: DataFrame,
+        rule: Neighborhood = Neighborhood(),
+        users: DataFrame | None = None,
     ):
         self._ratings = rating_triples(current)
-        self._matches = materialize(match_users(materialize(rule.sample(self._ratings)), rule, users))
+        self._matches = materialize(
+            match_users(materialize(rule.sample(self._ratings)), rule, users)
+        )
 
     @property
     def neighbors(self) -> DataFrame:
@@ -78,9 +83,15 @@ class UserBasedRecommender:
 
     def _scores(self, length: int | None) -> DataFrame:
         # As their own neighbor with a veto, users rule out the movies that they have rated.
-        themselves = self._matches.select("source", "source", F.lit(VETO))
-        voters = self.neighbors.select("user_id", "neighbor_id", F.col("weight").cast("double"))
-        return match(voters.union(themselves), self._ratings, Matching(MEAN_WEIGHTED_BY_X, length))
+        with_themselves = self._matches.withColumns(
+            {
+                "targets": F.array_append("targets", F.col("source")),
+                "scores": F.array_append("scores", VETO),
+            }
+        )
+        voters = ranked_matches(with_themselves).select("source", "target", "score")
+        voters = voters.where((F.col("score") > 0) | F.isnan("score"))
+        return match(voters, self._ratings, Matching(MEAN_WEIGHTED_BY_X, length))
 
 
 def item_based_recommendations(current: DataFrame, length: int = LIST_LENGTH) -> DataFrame:

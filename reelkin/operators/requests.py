@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import restrict
+from reelkin.operators.skew import key_set, restrict
 
 # The routes of the web service.
 CATALOG_ROUTE = "/movie"
@@ -26,18 +26,16 @@ def names_user() -> Column:
 
 
 def requested_users(requests: DataFrame, *routes: str) -> DataFrame:
-    """The distinct users that requests to the routes name."""
-    return on_routes(requests, *routes).where(names_user()).select("user_id").distinct()
+    """The ``key_set`` of the users that requests to the routes name."""
+    return key_set(on_routes(requests, *routes).where(names_user()), "user_id")
 
 
 def ratings_by_user(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every log row of the users whose rated or unrated movies were asked for."""
-    users = requested_users(requests, RATED_ROUTE, UNRATED_ROUTE)
-    return restrict(ratings, users).select(*ratings.columns)
+    return restrict(ratings, requested_users(requests, RATED_ROUTE, UNRATED_ROUTE))
 
 
 def ratings_by_movie(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every log row of the movies whose ratings were asked for, and the log's ``total`` rows."""
-    movies = on_routes(requests, MOVIE_RATINGS_ROUTE).select("movie_id")
-    total = ratings.agg(F.count("*")).scalar()
-    return restrict(ratings, movies).select(*ratings.columns, total.alias("total"))
+    movies = key_set(on_routes(requests, MOVIE_RATINGS_ROUTE), "movie_id")
+    return restrict(ratings, movies).withColumn("total", ratings.agg(F.count("*")).scalar())

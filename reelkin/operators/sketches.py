@@ -53,7 +53,9 @@ def active_users(ratings: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataF
 
 
 def activity_quantiles(
-    current: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 10_000
+    current: DataFrame,
+    percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99),
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Quantiles of history length, audience size and rating, within ``1 / accuracy`` in rank."""
     measures = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.sources.workspace import materialize, materialize_with
+from reelkin.sources.workspace import materialize, materialize_counted
 
 TILE = ["_tile_row", "_tile_column"]
 
@@ -29,17 +29,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose keys occur in ``wanted``, which has key columns only.
+def key_set(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of ``rows``, materialized so that Spark knows their true size."""
+    return materialize(rows.select(*keys).distinct())
 
-    The keys are measured first. Few are broadcast, so that a large table is filtered where it is
-    read; many are joined by shuffle.
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the distinct ``keys``.
+
+    A ``key_set`` within Spark's broadcast limit filters a large table right where it is read. A
+    larger one is joined by shuffle.
     """
-    row_bytes = sum(F.octet_length(F.col(key).cast("string")) + 24 for key in wanted.columns)
-    keys, size = materialize_with(wanted.dropna().distinct(), total=F.sum(row_bytes))
-    if (size["total"] or 0) <= settings.max_broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup(rows, keys, keys.columns, "left_semi")
+    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
@@ -55,33 +56,41 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
 
 
 class Salt:
-    """Splits each hot value of ``key`` into shards that fit a task. Other values have shard 0."""
+    """Splits each hot value of ``key`` into shards that fit a task.
+
+    ``keys`` are the columns to group or join by: with ``_shard``, or without if nothing is hot.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
         limit = settings.max_group_rows(rows.sparkSession)
-        hot = {value: math.ceil(size / limit) for (value,), size in hot_keys(rows, [key]).items()}
-        self._shards = None
-        if hot:
-            counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-            self._shards = F.when(F.col(key).isin(list(hot)), F.element_at(counts, F.col(key)))
-            self._shards = F.coalesce(self._shards, F.lit(1))
+        hot = hot_keys(rows, [key])
+        self._key = F.col(key)
+        self._shards = {value: math.ceil(size / limit) for (value,), size in hot.items()}
+        self.keys = [key, "_shard"] if hot else [key]
+
+    def split(self, rows: DataFrame, by: str) -> DataFrame:
+        """Give each row a shard of its key, chosen by the hash of another column."""
+        if not self._shards:
+            return rows
+        return rows.withColumn("_shard", F.pmod(F.hash(by), self._shard_count()))
 
-    def shard_by(self, column: str) -> Column:
-        """A row's shard, chosen by the hash of another of its columns."""
-        return F.lit(0) if self._shards is None else F.pmod(F.hash(column), self._shards)
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every shard of its key."""
+        if not self._shards:
+            return rows
+        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
 
-    def every_shard(self) -> Column:
-        """Repeats a row once for each shard of its key."""
-        if self._shards is None:
-            return F.lit(0)
-        return F.explode(F.sequence(F.lit(0), self._shards - 1))
+    def _shard_count(self) -> Column:
+        values, counts = list(self._shards), list(self._shards.values())
+        count = F.element_at(F.map_from_arrays(F.lit(values), F.lit(counts)), self._key)
+        return F.when(self._key.isin(values), count).otherwise(1)
 
 
 def tile(left: DataFrame, right: DataFrame, key: str, side: int) -> tuple[DataFrame, DataFrame]:
     """Cut a many-to-many match on ``key`` into tiles of about ``side`` rows by ``side`` rows.
 
     Both results have the ``TILE`` columns. A left and a right row with the same key meet in
-    exactly one tile. Each input is read twice, and its rows must be distinct.
+    exactly one tile. Each input is read twice, and its rows should be distinct.
     """
 
     def bands(rows: DataFrame, name: str) -> DataFrame:
@@ -94,20 +103,15 @@ def tile(left: DataFrame, right: DataFrame, key: str, side: int) -> tuple[DataFr
             lookup(rows, grids, [key], "left")
             .withColumn(own, F.pmod(F.hash(*rows.columns), own_bands))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_bands - 1)))
+            .repartition(settings.task_count(rows.sparkSession), key, *TILE)
         )
 
     row, column = TILE
-    grids = materialize(bands(left, row).join(bands(right, column), key, "full"))
-    if grids.isEmpty():
-        grids = grids.limit(0)
-    tasks = settings.task_count(left.sparkSession)
-    return (
-        place(left, row, column).repartition(tasks, key, *TILE),
-        place(right, column, row).repartition(tasks, key, *TILE),
-    )
+    grids, _ = materialize_counted(bands(left, row).join(bands(right, column), key, "full"))
+    return place(left, row, column), place(right, column, row)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which a key may be hot on both sides, so that its output is what is large."""
+    """An inner join in which a key may be hot on both sides, and so yield far too many rows."""
     left, right = tile(left, right, key, settings.tile_side(left.sparkSession))
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)

@@ -79,7 +79,7 @@ def movie_rating_history(ratings: DataFrame) -> DataFrame:
 def rating_bursts(
     ratings: DataFrame, min_votes: int = 10, factor: int = 5, days_before: int = 28
 ) -> DataFrame:
-    """Days on which a movie got ``min_votes`` or more, at ``factor`` times its recent daily rate."""
+    """Days on which a movie got at least ``min_votes``, at ``factor`` times its recent rate."""
     votes = _dated_votes(ratings)
     movie_day = ["movie_id", "day"]
     before = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-days_before, -1)
@@ -130,10 +130,12 @@ def user_rating_profiles(ratings: DataFrame) -> DataFrame:
         .join(by_rating.rows, ["user_id", "place"])
         .groupBy(*profiles.columns)
         .agg(F.avg("rating").alias("median_rating"))
-        .select("user_id", "n_movies", "mean_rating", "median_rating", "peer_rating", "last_rated_at")
+        .select(
+            "user_id", "n_movies", "mean_rating", "median_rating", "peer_rating", "last_rated_at"
+        )
     )
 
 
 def _dated_votes(ratings: DataFrame) -> DataFrame:
-    rated_at = F.col("rated_at")
-    return ratings.where(is_vote() & is_calendar_time(rated_at)).withColumn("day", epoch_day(rated_at))
+    time = F.col("rated_at")
+    return ratings.where(is_vote() & is_calendar_time(time)).withColumn("day", epoch_day(time))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
-from reelkin.operators.skew import lookup
-from reelkin.sources.workspace import materialize, materialize_with
+from reelkin.operators.skew import lookup, restrict
+from reelkin.sources.workspace import materialize, materialize_counted
 
 
 def graph_components(links: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def _label_components(edges: DataFrame) -> DataFrame:
         merged = edges.where(F.col("node") != F.col("other")).select(
             F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         )
-        edges, size = materialize_with(merged.distinct(), rows=F.count("*"))
-        remaining = size["rows"] > 0
+        edges, remaining = materialize_counted(merged.distinct())
 
     labels = None
     for depth, names in reversed(list(enumerate(renamings))):
@@ -57,7 +56,7 @@ def _label_components(edges: DataFrame) -> DataFrame:
 
 
 def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:
-    """The largest set of ratings in which all users have ``min_movies`` and all movies ``min_raters``."""
+    """The largest set of ratings in which users have ``min_movies`` and movies ``min_raters``."""
     current = materialize(current)
     with RatingGraph(current) as graph:
 
@@ -65,16 +64,16 @@ def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) ->
             counts = graph.send(MOVIE, movies, n=F.count("*"))
             return counts.where(F.col("n") >= min_movies).select(USER)
 
-        counts, n_movies = graph.nodes(MOVIE, n=F.count("*")), None
-        while True:
-            strong = counts.where(F.col("n") >= min_raters).select(MOVIE)
-            movies, size = materialize_with(strong, rows=F.count("*"))
-            if size["rows"] == n_movies:
-                break
-            counts, n_movies = graph.send(USER, users_with_enough(movies), n=F.count("*")), size["rows"]
+        def movies_with_enough(counts: DataFrame) -> tuple[DataFrame, int]:
+            return materialize_counted(counts.where(F.col("n") >= min_raters).select(MOVIE))
+
+        n_before = None
+        movies, n_movies = movies_with_enough(graph.nodes(MOVIE, n=F.count("*")))
+        while n_movies != n_before:
+            n_before, users = n_movies, users_with_enough(movies)
+            movies, n_movies = movies_with_enough(graph.send(USER, users, n=F.count("*")))
         users = materialize(users_with_enough(movies))
-    core = lookup(lookup(current, movies, [MOVIE], "left_semi"), users, [USER], "left_semi")
-    return core.select(*current.columns)
+    return restrict(restrict(current, movies), users)
 
 
 def movie_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:

@@ -10,7 +10,7 @@ _SUMMARIES = "movie_id bigint, n_rows bigint, sketch binary"
 
 
 def summarize_raters(spark: SparkSession, ratings: Place, summaries: Place, load: str) -> None:
-    """Add one summary per movie for a ``load`` of ratings. Repeating a load replaces its summaries."""
+    """Add one summary per movie for a ``load`` of ratings. Repeating a load adds nothing."""
     Location.of(summaries).append(rater_sketches(read_log(spark, ratings)), load)
 
 

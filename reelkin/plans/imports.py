@@ -48,7 +48,7 @@ def import_ratings_csv(
 def screen_lines(
     lines: DataFrame, typed: Column, unfit: Column, rejects: Place, load: str | None = None
 ) -> DataFrame:
-    """Keep misshapen and ``unfit`` CSV lines aside. Returns the others' ``typed`` fields and origin."""
+    """Keep misshapen and ``unfit`` CSV lines aside. Returns the others as ``typed``."""
     reason = F.when(F.col("misshapen_line").isNotNull(), "field_count").when(unfit, "invalid_field")
     screened = payloads.computed_once(lines, typed=typed).withColumn("reason", reason)
     Location.of(rejects).append(screened.where(F.col("reason").isNotNull()).drop("typed"), load)
@@ -58,12 +58,14 @@ def screen_lines(
 def import_movies_csv(
     spark: SparkSession, csv_folder: Folder, collection: Place, load: str | None = None
 ) -> None:
-    """Append the lines of CSV files (movieId, title, genres) to a collection, unchecked, as text."""
+    """Append the lines of CSV files (movieId, title, genres) to a collection, as plain text."""
     lines = read_csv_folder(spark, csv_folder, MOVIE_CSV_COLUMNS)
     Location.of(collection).append(lines.select(*MOVIE_CSV_COLUMNS), load)
 
 
-def screen_posts(spark: SparkSession, posts: Place, rejects: Place, load: str | None = None) -> DataFrame:
+def screen_posts(
+    spark: SparkSession, posts: Place, rejects: Place, load: str | None = None
+) -> DataFrame:
     """Keep invalid posts aside with their reason. Returns the valid ones as stamped ratings."""
     validated = materialize(payloads.validate_posts(Location.of(posts).read(spark, schemas.POSTS)))
     Location.of(rejects).append(payloads.rejected(validated), load)

@@ -20,7 +20,7 @@ STORED_COLUMNS = {"user_id": "UserId", "recommendation": "Recommendation"}
 
 
 def read_lists(spark: SparkSession, table: Place) -> DataFrame:
-    """``user_id, recommendation`` from the recommendations table or from an export of stored lists."""
+    """``user_id, recommendation`` from the recommendations table or an export of it."""
     table = Location.of(table)
     if not table.exists(spark):
         return spark.createDataFrame([], "user_id string, recommendation array<string>")
@@ -77,11 +77,16 @@ def prune_recommendations(
 
 
 def rebuild_from_csv(
-    spark: SparkSession, csv_folder: Folder, catalog: Folder, log: Place, result: Place, rejects: Place
+    spark: SparkSession,
+    csv_folder: Folder,
+    catalog: Folder,
+    log: Place,
+    result: Place,
+    rejects: Place,
 ) -> DataFrame:
     """Set the service up from an export: import it, store recommendations, serve them with titles.
 
-    Returns ``user_id, rank, movie_id, title``. Movies that the catalog lacks leave gaps in the ranks.
+    Returns ``user_id, rank, movie_id, title``. Movies outside the catalog leave gaps in the ranks.
     """
     movies = catalog_table(spark, catalog).required().read()
     import_ratings_csv(spark, csv_folder, log, rejects, load="rebuild")

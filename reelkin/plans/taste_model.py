@@ -25,7 +25,9 @@ class ModelStore:
     @property
     def users(self) -> KeyedTable:
         """Each user's bias and vector."""
-        return KeyedTable(self.spark, f"{self.folder}/users", f"user_id string, {_TASTE}", ["user_id"])
+        return KeyedTable(
+            self.spark, f"{self.folder}/users", f"user_id string, {_TASTE}", ["user_id"]
+        )
 
     @property
     def movies(self) -> KeyedTable:
@@ -41,7 +43,9 @@ class ModelStore:
         """Replace the stored model. Stop a stream that updates it first."""
         self.users.replace(model.users.withColumn("trained", F.lit(True)))
         self.movies.replace(model.movies.withColumn("trained", F.lit(True)))
-        self._mean.replace(self.spark.range(1, numPartitions=1).select(F.lit(model.mean).alias("mean")))
+        self._mean.replace(
+            self.spark.range(1, numPartitions=1).select(F.lit(model.mean).alias("mean"))
+        )
 
     def load(self) -> TasteModel:
         """The stored model, with everything that has been folded in."""
@@ -54,4 +58,6 @@ class ModelStore:
 
 def train_taste_model(spark: SparkSession, log: Place, model: Folder) -> None:
     """Train the taste model on the current ratings of the whole log and store it."""
-    ModelStore(spark, model).save(TasteModel.train(materialize(current_ratings(read_log(spark, log)))))
+    ModelStore(spark, model).save(
+        TasteModel.train(materialize(current_ratings(read_log(spark, log))))
+    )

@@ -9,7 +9,7 @@ from reelkin.operators.catalog import catalog_entries
 from reelkin.operators.documents import convert_documents
 from reelkin.operators.log import PAIR, current_ratings, latest_ratings
 from reelkin.operators.neighbors import Neighborhood, match_users, nearest_neighbors, neighbor_rows
-from reelkin.operators.skew import restrict
+from reelkin.operators.skew import key_set, restrict
 from reelkin.plans.imports import MOVIE_CSV_COLUMNS, screen_lines, screen_posts
 from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.keyed_table import DELETED, KeyedTable
@@ -29,7 +29,9 @@ def store_current_ratings(spark: SparkSession, log: Place, table: Folder) -> Non
     current_ratings_table(spark, table).replace(latest_ratings(read_log(spark, log)))
 
 
-def merge_current_ratings(spark: SparkSession, posts: Place, table: Folder, rejects: Place) -> DataFrame:
+def merge_current_ratings(
+    spark: SparkSession, posts: Place, table: Folder, rejects: Place
+) -> DataFrame:
     """Merge valid posts into the table of current ratings, where they are the later rating.
 
     Returns the changed rows, with ``inserted`` or ``updated`` as their ``outcome``.
@@ -48,7 +50,9 @@ def store_catalog(spark: SparkSession, movies: Place, catalog: Folder) -> None:
     catalog_table(spark, catalog).replace(entries)
 
 
-def upsert_catalog(spark: SparkSession, csv_folder: Folder, catalog: Folder, rejects: Place) -> DataFrame:
+def upsert_catalog(
+    spark: SparkSession, csv_folder: Folder, catalog: Folder, rejects: Place
+) -> DataFrame:
     """Merge CSV deliveries (movieId, title, genres) into the catalog. A movie's last line wins.
 
     Returns the changed rows, with ``inserted`` or ``updated`` as their ``outcome``.
@@ -63,7 +67,9 @@ def upsert_catalog(spark: SparkSession, csv_folder: Folder, catalog: Folder, rej
     differs = F.struct("title", "genres") != F.struct("old.title", "old.genres")
     doc_id = F.coalesce("old.doc_id", new_doc_id(F.unix_timestamp(), F.col("movie_id")))
     stored = catalog_table(spark, catalog).required()
-    changes = materialize(_changes(stored, delivered, differs).withColumn("doc_id", doc_id).drop("old"))
+    changes = materialize(
+        _changes(stored, delivered, differs).withColumn("doc_id", doc_id).drop("old")
+    )
     stored.upsert(changes)
     return changes
 
@@ -78,12 +84,14 @@ def _changes(table: KeyedTable, incoming: DataFrame, replaces: Column) -> DataFr
 
 
 def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """A whole table after a merge, with the ``outcome`` of its ``changes`` and otherwise ``kept``."""
+    """A table after a merge, with the ``outcome`` of its ``changes`` and otherwise ``kept``."""
     outcomes = changes.select(*table.keys, "outcome")
     return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
 
 
-def migrate_rating_types(spark: SparkSession, collection: Folder, source: Folder | None = None) -> None:
+def migrate_rating_types(
+    spark: SparkSession, collection: Folder, source: Folder | None = None
+) -> None:
     """Replace every schemaless document of a collection by one with the rating log's types.
 
     The text stays as ``original_body``, so neither other keys nor unreadable values are lost. With
@@ -99,7 +107,9 @@ def store_neighbors(
     spark: SparkSession, log: Place, table: Folder, rule: Neighborhood = Neighborhood()
 ) -> None:
     """Start the neighbor table from the whole rating log."""
-    neighbor_table(spark, table).replace(nearest_neighbors(current_ratings(read_log(spark, log)), rule))
+    neighbor_table(spark, table).replace(
+        nearest_neighbors(current_ratings(read_log(spark, log)), rule)
+    )
 
 
 def update_neighbors(
@@ -110,7 +120,7 @@ def update_neighbors(
     rejects: Place,
     rule: Neighborhood = Neighborhood(),
 ) -> DataFrame:
-    """Bring the neighbor table up to date after a load of posts, whether or not they are in the log.
+    """Bring the neighbor table up to date after a load of posts, be they in the log yet or not.
 
     Only users who are or were in the sample of a movie that the posts change are matched again.
     Returns the gained, lost and reweighted neighbors, with ``old_weight`` and ``new_weight``.
@@ -118,10 +128,11 @@ def update_neighbors(
     posted = screen_posts(spark, posts, rejects)
     current = materialize(current_ratings(read_log(spark, log).unionByName(posted, True)))
     sample = materialize(rule.sample(current))
-    changed_movies = sample.join(posted.select(*PAIR).distinct(), PAIR).select("movie_id")
+    posted_pairs = key_set(posted, *PAIR)
+    changed_movies = key_set(restrict(sample, posted_pairs), "movie_id")
     # Whoever is or was in such a sample without having posted would be in it without the posts.
-    unposted = restrict(current, changed_movies).join(posted.select(*PAIR).distinct(), PAIR, "left_anti")
-    affected = materialize(rule.sample(unposted).select("user_id").union(posted.select("user_id")).distinct())
+    unposted = restrict(current, changed_movies).join(posted_pairs, PAIR, "left_anti")
+    affected = key_set(rule.sample(unposted).select(*PAIR).union(posted_pairs), "user_id")
 
     stored = neighbor_table(spark, table).required()
     old = restrict(stored.read(), affected).toDF(*stored.keys, "old_weight", "old_n_common")
@@ -130,4 +141,6 @@ def update_neighbors(
     unchanged = same_weight & (F.col("n_common") == F.col("old_n_common"))
     changes = materialize(old.join(new, stored.keys, "full").where(~unchanged))
     stored.upsert(changes.withColumn(DELETED, F.col("weight").isNull()))
-    return changes.where(~same_weight).select(*stored.keys, "old_weight", F.col("weight").alias("new_weight"))
+    return changes.where(~same_weight).select(
+        *stored.keys, "old_weight", F.col("weight").alias("new_weight")
+    )

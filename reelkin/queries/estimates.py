@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators import lookalikes, sketches
+from reelkin.operators import lookalikes, sketches, twins
 from reelkin.operators.log import rating_links
 from reelkin.plans import audiences
 from reelkin.queries.analytics import current_rating_triples
@@ -34,7 +34,7 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that rated nearly the same movies and would sway recommendations twice."""
-    return lookalikes.twin_accounts(rating_links(Snapshot(spark, data_dir).ratings))
+    return twins.twin_accounts(rating_links(Snapshot(spark, data_dir).ratings))
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ WITH {sql.CHECKED_POSTS} SELECT request_id, user_id, movie_id, rating, rated_at
 
 
 def merge_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of current ratings after the posts are merged in, with what happened to each row."""
+    """The table of current ratings after the posts are merged in, with each row's outcome."""
     data, work = Snapshot(spark, data_dir), new_work_folder(spark, "merge")
     table, posts = f"{work}/table", data.path("rating_posts")
     upserts.store_current_ratings(spark, data.path("ratings"), table)

@@ -19,7 +19,17 @@ from reelkin.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (serving, analytics, ingestion, similarity, recommender, streams, graph, estimates, models)
+_MODULES = (
+    serving,
+    analytics,
+    ingestion,
+    similarity,
+    recommender,
+    streams,
+    graph,
+    estimates,
+    models,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -137,7 +137,9 @@ UNION ALL SELECT 'ratings', count(*) FROM ratings
 def recommendations_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every recommendation request: the user's stored list."""
     data = Snapshot(spark, data_dir)
-    return lists.answer_recommendation_requests(data.requests, lists.served_lists(data.stored_lists))
+    return lists.answer_recommendation_requests(
+        data.requests, lists.served_lists(data.stored_lists)
+    )
 
 
 RECOMMENDATIONS_BY_USER_SQL = f"""
@@ -165,7 +167,9 @@ FROM listed JOIN entries ON entry = movie_id::VARCHAR WHERE user_id <> ''
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-rated movies that they have not rated, for users who asked for a list and have none."""
     data = Snapshot(spark, data_dir)
-    return lists.cold_start_lists(data.requests, lists.served_lists(data.stored_lists), data.ratings)
+    return lists.cold_start_lists(
+        data.requests, lists.served_lists(data.stored_lists), data.ratings
+    )
 
 
 COLD_START_RECOMMENDATIONS_SQL = f"""

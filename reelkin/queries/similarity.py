@@ -117,8 +117,8 @@ WITH {sql.latest()}, {sql.partners()}, correlated AS (
     FROM shared GROUP BY user_id, neighbor_id HAVING count(*) >= 3
 )
 SELECT user_id, row_number() OVER (
-        PARTITION BY user_id ORDER BY correlation DESC, n_common DESC, neighbor_id)::INTEGER AS rank,
-    neighbor_id, correlation, n_common
+        PARTITION BY user_id ORDER BY correlation DESC, n_common DESC, neighbor_id
+    )::INTEGER AS rank, neighbor_id, correlation, n_common
 FROM correlated QUALIFY rank <= 100
 """
 

@@ -43,7 +43,7 @@ def latest(log: str = "ratings", name: str = "latest") -> str:
 
 
 def partners(current: str = "latest") -> str:
-    """``sampled`` ratings, ``shared`` pairs of them and weighted ``partners``, in both directions."""
+    """``sampled`` ratings, ``shared`` pairs of them and weighted ``partners``, both ways."""
     return f"""sampled AS (
     SELECT * FROM {current}
     QUALIFY row_number() OVER (
@@ -67,7 +67,7 @@ def neighbors(current: str = "latest", min_common: int = 1) -> str:
 
 
 def recommended(current: str = "latest", min_common: int = 1) -> str:
-    """``neighbors``, their ratings as ``evidence``, ``scores``, and the best 500 as ``recommended``."""
+    """``neighbors``, their ratings as ``evidence``, ``scores``, and 500 ``recommended`` each."""
     return f"""{neighbors(current, min_common)}, evidence AS (
     SELECT n.user_id, r.movie_id, n.neighbor_id, n.weight, r.rating
     FROM neighbors n JOIN {current} r ON r.user_id = n.neighbor_id WHERE n.weight > 0
@@ -97,7 +97,8 @@ def finite_number(text: str) -> str:
 
 def json_object(text: str) -> str:
     """Text as JSON if it is an object, or null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    value = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({value}) = 'OBJECT' THEN {value} END"
 
 
 RATING_FIELDS = f"""
@@ -129,8 +130,8 @@ MESSAGES = """messages AS (
 
 # Both give every row as ``checked``, with its verdict, and the valid ones as ``accepted``.
 CHECKED_POSTS = _checked("rating_posts", "body", "received_at")
-CHECKED_MESSAGES = (
-    f"{MESSAGES}, {_checked('(SELECT DISTINCT * FROM messages)', 'try(decode(payload))', 'sent_at')}"
+CHECKED_MESSAGES = f"{MESSAGES}, " + _checked(
+    "(SELECT DISTINCT * FROM messages)", "try(decode(payload))", "sent_at"
 )
 
 EXTENDED_LOG = """(

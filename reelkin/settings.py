@@ -7,30 +7,24 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.reelkin.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-MAX_BROADCAST_BYTES = "spark.reelkin.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot and is split over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a set of keys is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
-
-
 def tile_side(spark: SparkSession) -> int:
     """Rows per side of a tile in a many-to-many match, so that a tile yields one group's worth."""
     return math.isqrt(max_group_rows(spark))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that multiplies its rows.
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """Partitions for a stage whose work is far greater than its input, of ``rows`` rows if known.
 
     Adaptive execution sizes partitions by their input, so it would run such a stage in too few
     tasks. Repartitioning to an explicit count prevents that.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is not None:
+        tasks = min(tasks, math.ceil(rows / max_group_rows(spark)))
+    return max(tasks, spark.sparkContext.defaultParallelism)

@@ -26,8 +26,10 @@ def read_csv_folder(spark: SparkSession, folder: Folder, columns: Sequence[str])
     too many fields. ``origin`` sorts the lines by file path, then by their place in the file.
     """
     schema = ", ".join(f"{name} string" for name in [*columns, "misshapen_line"])
+    # The path comes as a URI, in which a plus sign is not an encoded space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     origin = F.struct(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
+        path.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )

@@ -65,7 +65,9 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace one row per key. Where a ``DELETED`` column is true, remove the key."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        self._commit(changes.select(*self._columns(), deleted.eqNullSafe(True).alias(DELETED)), _CHANGES)
+        self._commit(
+            changes.select(*self._columns(), deleted.eqNullSafe(True).alias(DELETED)), _CHANGES
+        )
         if len(self._live_commits()[1]) >= self.compact_after:
             self.replace(self.read())
 
@@ -91,5 +93,7 @@ class KeyedTable:
     def _live_commits(self) -> tuple[list[str], list[str]]:
         """The last full commit, if any, and the changes after it."""
         commits = self._commits()
-        after = max((i + 1 for i, commit in enumerate(commits) if commit.endswith(_FULL)), default=0)
+        after = max(
+            (i + 1 for i, commit in enumerate(commits) if commit.endswith(_FULL)), default=0
+        )
         return commits[:after][-1:], commits[after:]

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelkin.sources.files import matching_paths
 
+# What the service's documents call the columns.
+DOCUMENT_NAMES = {
+    "doc_id": "_id",
+    "user_id": "userId",
+    "movie_id": "movieId",
+    "rated_at": "timestamp",
+}
+
 
 @dataclass(frozen=True)
 class Location:
     """A Spark format with its options, and a path if the format keeps files.
 
-    >>> Location("/lake/ratings")
-    >>> Location(format="mongodb", options={"database": "films", "collection": "ratings"})
+    ``names`` gives the stored name of every column that the store calls something else.
     """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, place: Place) -> Location:
@@ -36,20 +46,28 @@ class Location:
         """All rows, including those of named loads. Without a schema the format infers one."""
         reader = spark.read.format(self.format)
         if schema:
-            reader = reader.schema(schema)
+            stored = StructType()
+            for column in StructType.fromDDL(schema):
+                stored.add(self.names.get(column.name, column.name), column.dataType)
+            reader = reader.schema(stored)
         if self.path:
             reader = reader.option("recursiveFileLookup", "true")
-        return reader.options(**self.options).load(self.path)
+        rows = reader.options(**self.options).load(self.path)
+        ours = {stored_name: name for name, stored_name in self.names.items()}
+        return rows.toDF(*(ours.get(name, name) for name in rows.columns)) if ours else rows
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows and leave earlier ones as they are.
 
-        In a folder, a named ``load`` gets a subfolder of its own, so that repeating it, even after
-        a crash halfway, adds nothing twice. A connector has to ensure that by the rows' key.
+        In a folder, a named ``load`` gets a subfolder of its own. It is skipped if that is complete
+        and redone if not, so repeating it adds nothing twice. A connector has to ensure the same
+        by the rows' key.
         """
         if load is None or self.path is None:
             self._write(rows, "append", self.path)
-        else:
+        elif not re.fullmatch(r"[\w.-]+", load):
+            raise ValueError(f"A load's name must be a plain file name, not {load!r}.")
+        elif not matching_paths(rows.sparkSession, f"{self.path}/load-{load}/_SUCCESS"):
             self._write(rows, "overwrite", f"{self.path}/load-{load}")
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -57,8 +75,15 @@ class Location:
         self._write(rows, "overwrite", self.path)
 
     def _write(self, rows: DataFrame, mode: str, path: str | None) -> None:
-        rows.write.format(self.format).options(**self.options).mode(mode).save(path)
+        writer = rows.toDF(*(self.names.get(name, name) for name in rows.columns)).write
+        writer.format(self.format).options(**self.options).mode(mode).save(path)
 
 
 Folder = str | os.PathLike
 Place = Location | Folder
+
+
+def mongo_collection(uri: str, database: str, collection: str) -> Location:
+    """A MongoDB collection. MongoDB's Spark connector must be on the class path."""
+    options = {"connection.uri": uri, "database": database, "collection": collection}
+    return Location(format="mongodb", options=options, names=DOCUMENT_NAMES)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.sources.files import hadoop_path
 
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in a folder that this application makes for itself and removes when it ends."""
+    """An unused path in a folder that this application makes for itself and removes at its end."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         own_folder = f"{shared_folder(spark)}/reelkin-{uuid.uuid4().hex}"
@@ -77,3 +78,9 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     table = materialize(rows.observe(observation, *named))
     return table, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows. If there are none, later plans leave it out."""
+    table, found = materialize_with(rows, count=F.count("*"))
+    return (table if found["count"] else table.limit(0)), found["count"]

@@ -11,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators.log import is_vote, latest_ratings
 from reelkin.operators.ordering import top_per_group
-from reelkin.operators.skew import restrict
+from reelkin.operators.skew import key_set, restrict
 from reelkin.sources.location import Folder, Place
 from reelkin.sources.rating_log import read_log
 from reelkin.sources.tables import averages_table, health_table, latest_table, trending_table
-from reelkin.streaming.deliveries import checked_messages, streamed_ratings, streamed_ratings_with_repeats
+from reelkin.streaming.deliveries import (
+    checked_messages,
+    streamed_ratings,
+    streamed_ratings_with_repeats,
+)
 from reelkin.streaming.runner import each_batch, start, upsert_stream
 
 
@@ -50,7 +54,9 @@ def stream_movie_averages(
             streamed.join(logged, "movie_id", "left")
             .fillna(0, ["logged_stars", "n_logged"])
             .withColumn("n_ratings", F.col("n_logged") + F.col("n_streamed"))
-            .withColumn("average_rating", (F.col("logged_stars") + F.col("stars")) / F.col("n_ratings"))
+            .withColumn(
+                "average_rating", (F.col("logged_stars") + F.col("stars")) / F.col("n_ratings")
+            )
         )
 
     totals = (
@@ -97,7 +103,7 @@ def stream_trending_movies(
 
     def update(changed: DataFrame, load: str) -> None:
         # Counts only grow, so a movie enters a chart only in a batch that changes its count.
-        holders = restrict(stored.read().drop("rank"), changed.select("period_start"))
+        holders = restrict(stored.read().drop("rank"), key_set(changed, "period_start"))
         unchanged = holders.join(changed, ["period_start", "movie_id"], "left_anti")
         order = [F.desc("n_ratings"), "movie_id"]
         stored.upsert(top_per_group(unchanged.unionByName(changed), ["period_start"], order, size))

@@ -11,7 +11,7 @@ from reelkin.operators.catalog import catalog_entries
 from reelkin.operators.lists import first_positions
 from reelkin.operators.log import PAIR, current_ratings
 from reelkin.operators.requests import RECOMMEND_ROUTE, names_user, on_routes
-from reelkin.operators.skew import lookup, restrict
+from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.plans.recommendations import read_lists
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import read_log
@@ -36,12 +36,15 @@ def stream_enrich_ratings(
     """Append every streamed rating with its catalog title and the user's rating in the log."""
 
     def enrich(batch: DataFrame, load: str) -> None:
-        movies = restrict(catalog_table(spark, catalog).required().read(), batch.select("movie_id"))
-        titles = catalog_entries(movies).select("movie_id", F.lit(True).alias("in_catalog"), "title")
-        logged = current_ratings(restrict(read_log(spark, log), batch.select(*PAIR)))
+        movies = catalog_table(spark, catalog).required().read()
+        entries = catalog_entries(restrict(movies, key_set(batch, "movie_id")))
+        titles = entries.select("movie_id", F.lit(True).alias("in_catalog"), "title")
+        logged = current_ratings(restrict(read_log(spark, log), key_set(batch, *PAIR)))
         rows = lookup(batch, titles, ["movie_id"], "left").fillna({"in_catalog": False})
         rows = lookup(rows, logged.withColumnRenamed("rating", "logged_rating"), PAIR, "left")
-        Location.of(output).append(rows.select(*batch.columns, "in_catalog", "title", "logged_rating"), load)
+        Location.of(output).append(
+            rows.select(*batch.columns, "in_catalog", "title", "logged_rating"), load
+        )
 
     ratings = streamed_ratings(spark, topic).drop("sent_at", "rated_at")
     return start(each_batch(ratings, enrich), progress, interval)
@@ -59,11 +62,13 @@ def stream_recommendation_conversions(
 ) -> StreamingQuery:
     """Append a row whenever a user rates a listed movie within an hour of asking for their list.
 
-    The lists are read when the job starts. By default nothing is too late, so the join keeps every request and every rating of a listed
-    movie. A ``max_lateness`` such as ``"7 days"`` lets it forget older ones and ignore later ones.
+    The lists are read when the job starts. By default nothing is too late, so the join keeps every
+    request and every rating of a listed movie. A ``max_lateness`` such as ``"7 days"`` lets it
+    forget older ones, at the price of missing those that come later still.
     """
-    asked = on_routes(read_feed(spark, requests, schemas.REQUESTS), RECOMMEND_ROUTE).where(names_user())
-    asked = asked.select("request_id", "requested_at", F.col("user_id").alias("requester"))
+    asked = on_routes(read_feed(spark, requests, schemas.REQUESTS), RECOMMEND_ROUTE)
+    requester = F.col("user_id").alias("requester")
+    asked = asked.where(names_user()).select("request_id", "requested_at", requester)
     positions = materialize(first_positions(read_lists(spark, lists)))
     followed = streamed_ratings(spark, topic).join(positions, PAIR)
     if max_lateness:
@@ -72,7 +77,9 @@ def stream_recommendation_conversions(
 
     # With the hour in the join key, a busy user's ratings meet only the requests around them.
     requested_at, sent_at = F.col("requested_at"), F.col("sent_at")
-    asked = asked.withColumn("slot", F.explode(F.array(_slot(requested_at), _slot(requested_at) + 1)))
+    asked = asked.withColumn(
+        "slot", F.explode(F.array(_slot(requested_at), _slot(requested_at) + 1))
+    )
     matches = followed.join(
         asked,
         (F.col("user_id") == F.col("requester"))

@@ -1,11 +1,13 @@
 """The stream that keeps the taste model current between full trainings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators.log import current_ratings
-from reelkin.operators.skew import restrict
+from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.plans.taste_model import ModelStore, train_taste_model
 from reelkin.sources.location import Folder, Place
 from reelkin.sources.rating_log import read_log
@@ -36,21 +38,22 @@ def stream_update_factor_model(
     if not store.exists():
         train_taste_model(spark, log, model)
 
-    def ratings_of(ids: DataFrame) -> DataFrame:
-        return materialize(current_ratings(restrict(read_log(spark, log), ids)))
+    def ratings_of(rows: DataFrame, key: str) -> DataFrame:
+        return materialize(current_ratings(restrict(read_log(spark, log), key_set(rows, key))))
 
     def fold_in(batch: DataFrame) -> None:
         taste = store.load()
         trained_movies = taste.movies.where("trained")
-        histories = ratings_of(batch.select("user_id"))
-        users = materialize(taste._replace(movies=trained_movies).fold_in(histories, "user_id"))
+        histories = ratings_of(batch, "user_id")
+        users = materialize(replace(taste, movies=trained_movies).fold_in(histories, "user_id"))
         store.users.upsert(users.withColumn("trained", F.lit(False)))
 
-        new_movies = batch.select("movie_id").distinct().join(trained_movies, "movie_id", "left_anti")
-        movies = taste._replace(users=store.users.read()).fold_in(ratings_of(new_movies), "movie_id")
+        of_new_movies = lookup(batch, trained_movies, ["movie_id"], "left_anti")
+        audiences = ratings_of(of_new_movies, "movie_id")
+        movies = replace(taste, users=store.users.read()).fold_in(audiences, "movie_id")
         store.movies.upsert(movies.withColumn("trained", F.lit(False)))
 
-        best = taste._replace(users=users, movies=store.movies.read()).recommend(histories, length)
+        best = replace(taste, users=users, movies=store.movies.read()).recommend(histories, length)
         entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
         lists = best.groupBy("user_id").agg(entries.alias("picks"))
         picks_table(spark, picks).upsert(users.join(lists, "user_id", "left"))

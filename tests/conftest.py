@@ -35,11 +35,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def tight_limits(spark):
     """Makes a few dozen rows a hot key, and nothing small enough for a broadcast."""
-    limits = {
-        settings.MAX_GROUP_ROWS: "16",
-        settings.MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
+    limits = {settings.MAX_GROUP_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
         yield
 

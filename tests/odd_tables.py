@@ -1,4 +1,4 @@
-"""Small service tables full of edge cases. All of it, the corrupt JSON too, is made up for tests."""
+"""Small service tables full of edge cases. All, the corrupt JSON too, is made up for tests."""
 
 import math
 import random

@@ -1,4 +1,4 @@
-"""What the batch jobs store, keep aside and leave alone. The broken lines are made up for the tests."""
+"""What the batch jobs store and keep aside. The broken lines are made up for the tests."""
 
 import pytest
 
@@ -66,12 +66,17 @@ def test_rating_exports_are_typed_and_bad_lines_kept_aside(spark, tmp_path, reje
         ('a,"b"', 17, -1.0, None),
     ]
     assert log.select("doc_id").where("doc_id RLIKE '^[0-9a-f]{24}$'").distinct().count() == 5
-    assert rows_of(rejects.read(spark).groupBy("reason").count()) == [("field_count", 3), ("invalid_field", 4)]
+    assert rows_of(rejects.read(spark).groupBy("reason").count()) == [
+        ("field_count", 3),
+        ("invalid_field", 4),
+    ]
 
 
 def test_movie_files_are_imported_as_they_are(spark, tmp_path):
     lines = [MOVIE_HEADER, '1,"A ""B"", The",X|Y', "m2, C\\ ", '3,"",,surplus', "", ",,"]
-    imports.import_movies_csv(spark, write_csv(tmp_path / "csv", {"a.csv": lines}), tmp_path / "movies")
+    imports.import_movies_csv(
+        spark, write_csv(tmp_path / "csv", {"a.csv": lines}), tmp_path / "movies"
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "movies"))) == [
         (None, None, None),
         ("1", 'A "B", The', "X|Y"),
@@ -83,7 +88,9 @@ def test_movie_files_are_imported_as_they_are(spark, tmp_path):
 def test_the_last_delivered_line_wins_across_files_and_splits(spark, tmp_path, rejects):
     movies = [(1, "One", None), (1, "Later row", None), (2, "Two", "X"), (None, "No id", None)]
     catalog = tmp_path / "catalog"
-    upserts.store_catalog(spark, write_file(tmp_path / "movies", stored(movies), schemas.MOVIES), catalog)
+    upserts.store_catalog(
+        spark, write_file(tmp_path / "movies", stored(movies), schemas.MOVIES), catalog
+    )
     files = {
         "a b.csv": [MOVIE_HEADER, "1,Replaced later,X", *(f"3,Draft {i}," for i in range(400))],
         "a!+.csv": [MOVIE_HEADER, " 1.0 ,One,", "2,,", "3,Too short", "x,No id,"],
@@ -94,7 +101,11 @@ def test_the_last_delivered_line_wins_across_files_and_splits(spark, tmp_path, r
     assert rows_of(changes, "movie_id", "outcome") == [(2, "updated"), (3, "inserted")]
     assert rejects.read(spark).count() == 2
     merged = rows_of(tables.catalog_table(spark, catalog).read())
-    assert [row[1:] for row in merged] == [(1, "One", None), (2, None, None), (3, "Draft 399", None)]
+    assert [row[1:] for row in merged] == [
+        (1, "One", None),
+        (2, None, None),
+        (3, "Draft 399", None),
+    ]
     assert upserts.upsert_catalog(spark, folder, catalog, rejects).isEmpty()
     assert rows_of(tables.catalog_table(spark, catalog).read()) == merged
 
@@ -108,21 +119,32 @@ def test_ingest_appends_or_rejects_every_post_and_keeps_earlier_rows(spark, tmp_
         ("old", 1, 1.0, None),
         *[("7", 17, 4.0, NOW)] * 2,
     ]
-    assert rows_of(rejects.read(spark), "body", "reason") == [("{", "malformed"), ("{}", "invalid_field")]
+    assert rows_of(rejects.read(spark), "body", "reason") == [
+        ("{", "malformed"),
+        ("{}", "invalid_field"),
+    ]
 
 
 def test_published_messages_hold_the_logs_values(spark, odd_dir):
-    expected = "SELECT user_id, movie_id, CASE WHEN isfinite(rating) THEN rating END AS rating FROM ratings"
-    assert_same_rows(ingestion.publish_ratings(spark, odd_dir).drop("payload"), run_sql(expected, odd_dir))
+    expected = "SELECT user_id, movie_id, if(isfinite(rating), rating, NULL) AS rating FROM ratings"
+    assert_same_rows(
+        ingestion.publish_ratings(spark, odd_dir).drop("payload"), run_sql(expected, odd_dir)
+    )
 
 
 def test_merging_the_same_posts_again_changes_nothing(spark, tmp_path, rejects):
     log = [("a", 1, 5.0, None), ("a", 2, 5.0, NOW), ("a", 3, 1.0, NOW), ("a", 4, 1.0, NOW + 1)]
     table = tmp_path / "table"
     upserts.store_current_ratings(spark, write_log(tmp_path / "log", log), table)
-    posts = write_posts(tmp_path / "posts", [None, *(payload("a", movie, 3) for movie in range(1, 6))])
+    posts = write_posts(
+        tmp_path / "posts", [None, *(payload("a", movie, 3) for movie in range(1, 6))]
+    )
     changes = upserts.merge_current_ratings(spark, posts, table, rejects)
-    assert rows_of(changes, "movie_id", "outcome") == [(1, "updated"), (3, "updated"), (5, "inserted")]
+    assert rows_of(changes, "movie_id", "outcome") == [
+        (1, "updated"),
+        (3, "updated"),
+        (5, "inserted"),
+    ]
     assert rejects.read(spark).count() == 1
     assert upserts.merge_current_ratings(spark, posts, table, rejects).isEmpty()
     merged = tables.current_ratings_table(spark, table).read()
@@ -142,7 +164,9 @@ def test_a_collection_is_migrated_in_place_once(spark, tmp_path):
 @pytest.mark.parametrize("ingested_first", [False, True])
 def test_updated_neighbors_equal_a_full_recomputation(spark, tmp_path, rejects, ingested_first):
     rule = Neighborhood(size=3, max_raters=4)
-    log = write_log(tmp_path / "log", [(*t, 1) for t in random_triples(1, users=60, movies=40, count=200)])
+    log = write_log(
+        tmp_path / "log", [(*t, 1) for t in random_triples(1, users=60, movies=40, count=200)]
+    )
     bodies = [payload(user, movie, 2) for user in ["7", "3", *"uvwxyz"] for movie in (100, 101)]
     posts, table = write_posts(tmp_path / "posts", bodies), tmp_path / "table"
     upserts.store_neighbors(spark, log, table, rule)
@@ -156,7 +180,9 @@ def test_updated_neighbors_equal_a_full_recomputation(spark, tmp_path, rejects,
 
 
 def test_a_refresh_replaces_the_table_unless_it_has_nothing_to_store(spark, tmp_path):
-    table = write_file(tmp_path / "table", [("former", ["1"])], "UserId string, Recommendation array<string>")
+    table = write_file(
+        tmp_path / "table", [("former", ["1"])], "UserId string, Recommendation array<string>"
+    )
     lonely = write_log(tmp_path / "lonely", [("1", 10, 5.0, 1)])
     for job in (recommendations.refresh_recommendations, recommendations.rank_neighbors):
         job(spark, lonely, table)
@@ -172,7 +198,9 @@ def test_a_refresh_replaces_the_table_unless_it_has_nothing_to_store(spark, tmp_
 def test_pruning_in_place_leaves_nothing_for_a_second_run(spark, tmp_path):
     lists = [("a", ["3", "1", "3", None, "2.0", "9", "2"]), ("a", ["1"]), ("b", None)]
     table = write_file(tmp_path / "table", stored(lists), schemas.STORED_LISTS)
-    catalog = write_file(tmp_path / "movies", stored((i, "", "") for i in (1, 2, 3)), schemas.MOVIES)
+    catalog = write_file(
+        tmp_path / "movies", stored((i, "", "") for i in (1, 2, 3)), schemas.MOVIES
+    )
     log = write_log(tmp_path / "log", [("a", 1, None, None)])
     for n_removed in (5, 0):
         pruned = recommendations.prune_recommendations(spark, table, catalog, log)
@@ -181,10 +209,18 @@ def test_pruning_in_place_leaves_nothing_for_a_second_run(spark, tmp_path):
 
 
 def test_a_rebuild_serves_titles_and_leaves_gaps_for_unknown_movies(spark, tmp_path, rejects):
-    lines = [RATING_HEADER, "broken", *(f"{user},{movie},{stars}," for user, movie, stars in WORKED_EXAMPLE)]
-    catalog = write_file(tmp_path / "movies", stored([(30, "Thirty", None), (10, "Ten", None)]), schemas.MOVIES)
+    lines = [
+        RATING_HEADER,
+        "broken",
+        *(f"{user},{movie},{stars}," for user, movie, stars in WORKED_EXAMPLE),
+    ]
+    catalog = write_file(
+        tmp_path / "movies", stored([(30, "Thirty", None), (10, "Ten", None)]), schemas.MOVIES
+    )
     folder, table = write_csv(tmp_path / "csv", {"a.csv": lines}), tmp_path / "table"
-    served = recommendations.rebuild_from_csv(spark, folder, catalog, tmp_path / "log", table, rejects)
+    served = recommendations.rebuild_from_csv(
+        spark, folder, catalog, tmp_path / "log", table, rejects
+    )
     assert rows_of(served) == [("1", 2, 30, "Thirty"), ("4", 1, 10, "Ten")]
     assert stored_lists(spark, table) == WORKED_LISTS
     assert rows_of(rejects.read(spark), "misshapen_line") == [("broken",)]

@@ -41,7 +41,9 @@ def test_single_requests(spark, worked_dir, route, parameters, movies):
 def test_every_job_gets_all_it_needs_from_the_command_line(job):
     signature = inspect.signature(job)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty][1:]
-    words = [word.replace("_", "-") for word in (job.__name__, *(f"--{name}=x" for name in required))]
+    words = [
+        word.replace("_", "-") for word in (job.__name__, *(f"--{name}=x" for name in required))
+    ]
     options = vars(cli.build_parser().parse_args(words))
     assert options.pop("job") is job
     options.pop("save_to", None)
@@ -51,9 +53,15 @@ def test_every_job_gets_all_it_needs_from_the_command_line(job):
 def test_publish_consume_and_query(spark, worked_dir, tmp_path, capsys):
     topic = json.dumps({"path": f"{tmp_path}/topic", "format": "json"})
     cli.main(["publish-ratings", f"--source={worked_dir}/ratings.parquet", f"--topic={topic}"])
-    folders = [f"--log={tmp_path}/ratings.parquet", f"--rejects={tmp_path}/bad", f"--progress={tmp_path}/progress"]
+    folders = [
+        f"--log={tmp_path}/ratings.parquet",
+        f"--rejects={tmp_path}/bad",
+        f"--progress={tmp_path}/progress",
+    ]
     cli.main(["stream-append-ratings", f"--topic={topic}", *folders])
-    cli.main(["query", "--name=rating_triples", f"--data-dir={tmp_path}", f"--save-to={tmp_path}/out"])
+    cli.main(
+        ["query", "--name=rating_triples", f"--data-dir={tmp_path}", f"--save-to={tmp_path}/out"]
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == WORKED_EXAMPLE
     cli.main(["ask", f"--data-dir={worked_dir}", "--route=/movie", "--limit=1"])
     assert "Title 10" in capsys.readouterr().out

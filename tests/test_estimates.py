@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 
 from reelkin import schemas
-from reelkin.operators.lookalikes import twin_accounts
 from reelkin.operators.sketches import heavy_movies
+from reelkin.operators.twins import twin_accounts
 from reelkin.plans import audiences
 from reelkin.queries import estimates
 from tests.comparison import run_sql
@@ -41,7 +41,9 @@ def test_distinct_raters(spark, data_dir):
 
 def test_summaries_of_overlapping_loads_merge_and_a_repeated_load_counts_once(spark, tmp_path):
     for load, users in {"first": range(30_000), "second": range(20_000, 50_000)}.items():
-        write_file(tmp_path / load, stored((str(user), 17, None, None) for user in users), schemas.RATINGS)
+        write_file(
+            tmp_path / load, stored((str(user), 17, None, None) for user in users), schemas.RATINGS
+        )
     for load in ("first", "second", "second"):
         audiences.summarize_raters(spark, tmp_path / load, tmp_path / "summaries", load)
     found = audiences.read_audiences(spark, tmp_path / "summaries")
@@ -82,7 +84,8 @@ def test_heavy_movies(spark, data_dir):
     counts = dict(exact_rows(exact, data_dir))
     total = sum(counts.values())
     found = rows_of(estimates.approx_heavy_movies(spark, data_dir))
-    assert {movie for movie in counts if counts[movie] >= 0.002 * total} <= {row[0] for row in found}
+    heavy = {movie for movie in counts if counts[movie] >= 0.002 * total}
+    assert heavy <= {row[0] for row in found}
     for movie, estimate, n_total in found:
         assert n_total == total and counts[movie] >= 0.001 * total
         assert abs(estimate - counts[movie]) <= 0.001 * total
@@ -101,7 +104,10 @@ def test_twins_among_strangers_who_all_rated_the_same_hits(spark, any_limits):
         base = [17, 18, *draw.sample(range(100, 400), draw.choice([2, 3, 5, 8, 40]))]
         for copy in range(draw.choice([1, 2, 3])):
             changed = draw.randrange(len(base) // 4 + 1)
-            sets[f"{number}-{copy}"] = {*base[changed:], *draw.sample(range(400, 500), draw.randrange(3))}
+            sets[f"{number}-{copy}"] = {
+                *base[changed:],
+                *draw.sample(range(400, 500), draw.randrange(3)),
+            }
     sets |= dict.fromkeys(["", "\U0001f3ac", "￮", *"abcdefgh"], {1, 2, 3, 4, 5})
     sets |= dict.fromkeys("xyz", {1, 2, 3, 4, 5, 6, 7})
     expected = {
@@ -115,6 +121,13 @@ def test_twins_among_strangers_who_all_rated_the_same_hits(spark, any_limits):
     assert {pair for pair in expected if pair[3] == 1} < set(found) <= expected
 
 
+def test_strangers_in_one_bucket_are_not_all_compared(spark):
+    """Comparing these users, who differ in one movie each, would take billions of pairs."""
+    movies = "explode(array(1, 2, 3, 4, 10 + greatest(id, 1))) AS movie_id"
+    links = spark.range(60_000).selectExpr("string(id) AS user_id", movies)
+    assert rows_of(twin_accounts(links)) == [("0", "1", 5, 1.0)]
+
+
 def test_approximate_neighbors_are_nearly_as_close_as_the_true_ones(spark, data_dir):
     stars = current_ratings_of(data_dir).pivot(index="user_id", columns="movie_id", values="rating")
     vectors = stars.fillna(0).to_numpy()
@@ -127,5 +140,7 @@ def test_approximate_neighbors_are_nearly_as_close_as_the_true_ones(spark, data_
     assert found["similarity"].min() > 0 and not found.duplicated(["user_id", "neighbor_id"]).any()
     by_user = found.groupby("user_id")["similarity"]
     assert by_user.is_monotonic_decreasing.all() and by_user.size().max() <= 10
-    pd.testing.assert_series_equal(by_user.cumcount() + 1, found["rank"], check_dtype=False, check_names=False)
+    pd.testing.assert_series_equal(
+        by_user.cumcount() + 1, found["rank"], check_dtype=False, check_names=False
+    )
     assert found["similarity"].sum() >= 0.95 * np.sort(cosines.clip(0))[:, -10:].sum()

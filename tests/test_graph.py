@@ -97,18 +97,24 @@ def test_reputation_weighted_averages(spark, triples, any_limits):
 
 def test_communities_are_the_planted_groups(spark):
     groups = [[f"{letter}{number}" for number in range(8)] for letter in "abcd"]
-    edges = [(user, other, 0.8) for group in groups for user in group for other in group if user < other]
+    edges = [
+        (user, other, 0.8) for group in groups for user in group for other in group if user < other
+    ]
     edges += [("a7", "b7", 0.3), ("b6", "c6", 0.3), ("c5", "d5", 0.3)]
     users = frame(spark, [("",), *zip(sum(groups, []))], "user_id string")
     found = communities.taste_communities(
         frame(spark, edges, "user_id string, neighbor_id string, similarity double"), users
     )
-    assert rows_of(found) == [("", "", 1)] + [(user, group[0], 8) for group in groups for user in group]
+    assert rows_of(found) == [("", "", 1)] + [
+        (user, group[0], 8) for group in groups for user in group
+    ]
 
 
 def test_members_of_a_community_rate_more_alike_than_strangers(spark, sample_dir):
     members = graph.taste_communities(spark, sample_dir).toPandas().set_index("user_id")
-    stars = current_ratings_of(sample_dir).pivot(index="user_id", columns="movie_id", values="rating")
+    stars = current_ratings_of(sample_dir).pivot(
+        index="user_id", columns="movie_id", values="rating"
+    )
     assert sorted(members.index) == sorted(stars.index)
     assert 5 < members["n_members"].median() and members["n_members"].max() < len(members) / 3
     vectors = stars.fillna(0).loc[members.index].to_numpy()

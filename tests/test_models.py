@@ -7,16 +7,27 @@ import pandas as pd
 import pytest
 
 from reelkin.operators import factors
+from reelkin.operators.communities import user_segments
 from reelkin.operators.rating_models import RANK, TasteModel
 from reelkin.operators.vector_search import best_candidates
 from reelkin.queries import models
-from tests.helpers import TRIPLES, current_ratings_of, frame, random_triples, rows_of, stored, write_snapshot
+from tests.helpers import (
+    TRIPLES,
+    current_ratings_of,
+    frame,
+    random_triples,
+    rows_of,
+    stored,
+    write_snapshot,
+)
 
 PAIR = ["user_id", "movie_id"]
 
 
 def split(data_dir):
-    current = current_ratings_of(data_dir).sort_values(["rated_at", "movie_id"], na_position="first")
+    current = current_ratings_of(data_dir).sort_values(
+        ["rated_at", "movie_id"], na_position="first"
+    )
     by_user = current.groupby("user_id")
     is_last = (by_user.cumcount(ascending=False) == 0) & (by_user.transform("size") >= 5)
     return current[~is_last], current[is_last]
@@ -31,7 +42,8 @@ def with_truth(result, held_out):
 def test_factors_predict_better_than_the_mean(spark, sample_dir):
     training, held_out = split(sample_dir)
     found = with_truth(models.factor_rating_predictions(spark, sample_dir), held_out)
-    assert found["rating_reported"].equals(found["rating"]) and np.isfinite(found["prediction"]).all()
+    assert found["rating_reported"].equals(found["rating"])
+    assert np.isfinite(found["prediction"]).all()
     errors = [found["rating"] - guess for guess in (found["prediction"], training["rating"].mean())]
     assert np.linalg.norm(errors[0]) < 0.85 * np.linalg.norm(errors[1])
 
@@ -58,7 +70,8 @@ def test_implicit_lists_are_full_unseen_and_better_than_chance(spark, request, s
     assert by_user["score"].is_monotonic_decreasing.all() and np.isfinite(found["score"]).all()
     off_the_charts = held_out[~held_out["movie_id"].isin(audiences.index[:20])]
     if len(off_the_charts) >= 500:
-        assert len(found.merge(off_the_charts, on=PAIR)) / len(off_the_charts) > 100 / len(audiences)
+        hits = found.merge(off_the_charts, on=PAIR)
+        assert len(hits) / len(off_the_charts) > 100 / len(audiences)
 
 
 @pytest.mark.parametrize(
@@ -74,7 +87,9 @@ def test_held_out_ratings_do_not_influence_the_model(spark, tmp_path_factory, qu
     results = []
     for stars in (1.0, 5.0):
         latest = [(user, 900 + int(stars), stars, 1) for user in {row[0] for row in training}]
-        data_dir = write_snapshot(tmp_path_factory.mktemp("data"), {"ratings": stored(training + latest)})
+        data_dir = write_snapshot(
+            tmp_path_factory.mktemp("data"), {"ratings": stored(training + latest)}
+        )
         results.append([row[-1] for row in rows_of(query(spark, data_dir), *PAIR, output)])
     assert results[0] and results[0] == pytest.approx(results[1], abs=1e-4)
 
@@ -83,7 +98,8 @@ def test_segments_are_tight_and_stable(spark, sample_dir):
     stars = current_ratings_of(sample_dir).groupby("user_id")["rating"]
     points = pd.concat([np.log(stars.size()), stars.mean(), stars.std(ddof=0)], axis=1, keys="abc")
     points = (points - points.mean()) / points.std(ddof=0)
-    found = models.user_segments(spark, sample_dir).toPandas().set_index("user_id").loc[points.index]
+    found = models.user_segments(spark, sample_dir).toPandas().set_index("user_id")
+    found = found.loc[points.index]
     assert (found["n_movies"] == stars.size()).all() and set(found["segment"]) == set(range(8))
     centers = points.groupby(found["segment"]).mean().to_numpy()
     distances = ((points.to_numpy()[:, None] - centers) ** 2).sum(axis=2)
@@ -91,10 +107,18 @@ def test_segments_are_tight_and_stable(spark, sample_dir):
     assert distances[np.arange(len(points)), found["segment"]].sum() < 0.33 * points.size
 
 
+def test_fewer_kinds_of_users_than_segments(spark):
+    stars = {"a": 1.0, "b": 1.0, "c": 3.7, "d": 3.7, "e": 5.0}
+    ratings = frame(spark, [(user, 17, stars[user]) for user in stars], TRIPLES)
+    a, b, c, d, e = (row[-1] for row in rows_of(user_segments(ratings)))
+    assert a == b and c == d and len({a, c, e}) == 3
+
+
 def test_close_movies_are_of_the_same_taste_even_without_a_common_rater(spark, any_limits):
     draw = random.Random(9)
     histories = {
-        str(user): [-1, *draw.sample(range(user % 3 * 100, user % 3 * 100 + 60), 8)] for user in range(300)
+        str(user): [-1, *draw.sample(range(user % 3 * 100, user % 3 * 100 + 60), 8)]
+        for user in range(300)
     }
     triples = [(user, movie, 4.0) for user in histories for movie in histories[user]]
     vectors = factors.choice_factors(frame(spark, triples, TRIPLES), rank=4).movies
@@ -116,7 +140,8 @@ def test_a_search_of_all_cells_is_exact_and_a_narrow_one_still_finds_enough(spar
 
 def test_folding_in_solves_the_users_ridge_regression(spark):
     draw = np.random.default_rng(1)
-    biases, vectors, stars = draw.normal(size=20), draw.normal(size=(20, RANK)), draw.uniform(1, 5, 21)
+    biases, vectors = draw.normal(size=20), draw.normal(size=(20, RANK))
+    stars = draw.uniform(1, 5, 21)
     schema = "movie_id bigint, bias double, vector array<double>"
     model = TasteModel(3.0, None, frame(spark, zip(range(20), biases, vectors.tolist()), schema))
     ratings = frame(spark, [("new", movie, stars[movie]) for movie in range(21)], TRIPLES)

@@ -29,7 +29,9 @@ def bodies() -> list[str | None]:
     draw = random.Random(3)
     whole = []
     for _ in range(1500):
-        keys = draw.sample(KEYS, 3) + draw.choice([[]] * 6 + [["rating"], ["end"], ["\\u0075serId"]])
+        keys = draw.sample(KEYS, 3) + draw.choice(
+            [[]] * 6 + [["rating"], ["end"], ["\\u0075serId"]]
+        )
         space = draw.choice(["", " ", "\n\t"])
         pool = draw.choice([VALUES, VALUES[:11]])
         members = (f'"{key}"{space}:{space}{draw.choice(pool)}{space}' for key in keys)
@@ -37,8 +39,17 @@ def bodies() -> list[str | None]:
     damaged = []
     for body in whole:
         cut = draw.randrange(len(body) + 1)
-        damaged.append(body[:cut] + draw.choice(["", *"\"'\\{}[],:0."]) + body[cut + draw.randrange(2) :])
-    trailing = ['{"a": 1}{"a": 1}', '{},{"end": ""}]', '{},{"\\u0065nd": ""}]', "{}]", "{},", "{1: 2}"]
+        damaged.append(
+            body[:cut] + draw.choice(["", *"\"'\\{}[],:0."]) + body[cut + draw.randrange(2) :]
+        )
+    trailing = [
+        '{"a": 1}{"a": 1}',
+        '{},{"end": ""}]',
+        '{},{"\\u0065nd": ""}]',
+        "{}]",
+        "{},",
+        "{1: 2}",
+    ]
     long_text = json.dumps({"userId": 'x"' * 100_000, "movieId": 1, "rating": 1})
     return [*whole, *damaged, *trailing, *BAD_BODIES, '{"rating": NaN}', long_text]
 
@@ -78,7 +89,9 @@ def judged(body):
 def test_verdicts_and_values(spark):
     texts = bodies()
     posts = frame(spark, [(i, START, body) for i, body in enumerate(texts)], schemas.POSTS)
-    found = rows_of(payloads.validate_posts(posts), "request_id", *payloads.PAYLOAD_COLUMNS, "verdict")
+    found = rows_of(
+        payloads.validate_posts(posts), "request_id", *payloads.PAYLOAD_COLUMNS, "verdict"
+    )
     assert [(texts[row[0]], row[1:]) for row in found] == [(body, judged(body)) for body in texts]
     assert min(Counter(row[-1] for row in found).values()) > 100
 
@@ -109,10 +122,19 @@ def test_field_kinds(spark):
 
 
 def test_a_collection_is_read_with_the_kinds_that_fit_all_documents(spark):
-    texts = ['{"n": 1, "x": 1, "mixed": 1, "flag": true}', '{"n": null, "x": 2.5, "mixed": [2]}', "{"]
+    texts = [
+        '{"n": 1, "x": 1, "mixed": 1, "flag": true}',
+        '{"n": null, "x": 2.5, "mixed": [2]}',
+        "{",
+    ]
     collection = frame(spark, stored(zip(texts)), schemas.DOCUMENTS)
     typed = documents.with_inferred_schema(collection).select("document.*")
-    assert typed.dtypes == [("flag", "boolean"), ("mixed", "string"), ("n", "bigint"), ("x", "double")]
+    assert typed.dtypes == [
+        ("flag", "boolean"),
+        ("mixed", "string"),
+        ("n", "bigint"),
+        ("x", "double"),
+    ]
     assert rows_of(typed) == [(None,) * 4, (None, "[2]", None, 2.5), (True, "1", 1, 1.0)]
     with pytest.raises(ValueError, match="more than 3"):
         documents.with_inferred_schema(collection, max_fields=3)
@@ -121,7 +143,9 @@ def test_a_collection_is_read_with_the_kinds_that_fit_all_documents(spark):
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(
-        st.tuples(st.text(), st.integers(-(2**63), 2**63 - 1), st.floats()), min_size=40, max_size=60
+        st.tuples(st.text(), st.integers(-(2**63), 2**63 - 1), st.floats()),
+        min_size=40,
+        max_size=60,
     )
 )
 def test_encoded_ratings_are_accepted_unchanged_if_finite(spark, triples):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import OrderedGroups, number_rows, top_per_group
-from reelkin.operators.skew import TILE, Salt, hot_keys, lookup, restrict, tile, tiled_join
+from reelkin.operators.skew import TILE, Salt, hot_keys, key_set, lookup, restrict, tile, tiled_join
 from tests.helpers import executed_plan, frame, rows_of, session_settings
 
 
@@ -16,7 +16,9 @@ def rows(spark):
     """A third of the rows have one key and a sixth another; the other keys are small."""
     draw = random.Random(1)
     keys = ["hot"] * 200 + [""] * 100 + [str(number // 3) for number in range(300)]
-    values = [(key, i, draw.choice([None, 1, 2, 3]), draw.randrange(3)) for i, key in enumerate(keys)]
+    values = [
+        (key, i, draw.choice([None, 1, 2, 3]), draw.randrange(3)) for i, key in enumerate(keys)
+    ]
     return frame(spark, draw.sample(values, 600), "key string, id int, time int, value int")
 
 
@@ -27,8 +29,8 @@ def test_hot_keys_are_found_from_a_probe(spark):
 
 def test_salt_splits_only_hot_keys(rows, tight_limits):
     salt = Salt(rows, "key")
-    sizes = rows_of(rows.groupBy("key", salt.shard_by("id")).count())
-    copies = rows_of(rows.select("key").distinct().withColumn("shard", salt.every_shard()))
+    sizes = rows_of(salt.split(rows, "id").groupBy(*salt.keys).count())
+    copies = rows_of(salt.copy(rows.select("key").distinct()))
     assert max(size for _, _, size in sizes) < 32
     assert {key for key, shard in copies if shard} == {"hot", ""}
     assert {(key, shard) for key, shard, _ in sizes} <= set(copies)
@@ -48,7 +50,7 @@ def test_a_lookup_between_aggregations_is_split(spark, tight_limits):
 
 
 def test_restrict_broadcasts_only_keys_that_measure_small(spark, rows, request):
-    wanted = frame(spark, [("hot",), ("hot",), ("3",), (None,)], "key string")
+    wanted = key_set(frame(spark, [("hot",), ("hot",), ("3",), (None,)], "key string"), "key")
     assert "BroadcastHashJoin" in executed_plan(restrict(rows, wanted))
     assert restrict(rows, wanted).count() == 203
     request.getfixturevalue("tight_limits")

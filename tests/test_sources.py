@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelkin import schemas
 from reelkin.sources import topics
 from reelkin.sources.keyed_table import DELETED, KeyedTable
-from reelkin.sources.location import Location
+from reelkin.sources.location import DOCUMENT_NAMES, Location
+from reelkin.sources.rating_log import read_log
 from reelkin.sources.workspace import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from tests.helpers import START, frame, rows_of, write_file
 
@@ -25,6 +26,23 @@ def test_appends_add_and_a_named_load_adds_once(spark, tmp_path):
     assert rows_of(table.read(spark)) == [("a", 1), ("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_a_load_that_broke_off_is_redone(spark, tmp_path):
+    write_file(tmp_path / "load-monday", [("half written", 0)], ROWS)
+    table, rows = Location.of(tmp_path), frame(spark, [("a", 1)], ROWS)
+    table.append(rows, "monday")
+    assert rows_of(table.read(spark)) == [("a", 1)]
+    with pytest.raises(ValueError, match="plain file name"):
+        table.append(rows, "monday/..")
+
+
+def test_a_store_keeps_its_own_column_names(spark, tmp_path):
+    log = Location(str(tmp_path / "log"), format="json", names=DOCUMENT_NAMES)
+    ratings = frame(spark, [("key", "7", 17, 4.5, 100)], schemas.RATINGS)
+    log.append(ratings)
+    assert spark.read.json(log.path).columns == ["_id", "movieId", "rating", "timestamp", "userId"]
+    assert read_log(spark, log).first().asDict() == ratings.first().asDict()
+
+
 def test_a_keyed_table_adopts_plain_files_and_compacts(spark, tmp_path):
     write_file(tmp_path, [("a", 1), ("b", 1), ("c", 1)], ROWS)
     table = KeyedTable(spark, tmp_path, ROWS, ["key"], compact_after=3)
@@ -78,7 +96,9 @@ def test_a_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     session = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_DIR: "hdfs:///shared"})

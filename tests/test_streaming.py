@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelkin import schemas
 from reelkin.operators import neighbors
 from reelkin.operators.lists import list_entries
-from reelkin.operators.log import current_ratings, latest_ratings
+from reelkin.operators.log import latest_ratings
 from reelkin.operators.payloads import accepted, validate_messages
 from reelkin.plans.recommendations import read_lists
 from reelkin.plans.taste_model import ModelStore
@@ -77,13 +77,24 @@ def test_every_message_is_appended_or_rejected_once(spark, service):
     log = read_log(spark, service.log, traced=True)
     service.check(log, streams.STREAM_APPEND_RATINGS_SQL)
     rejects = Location.of(service.rejects).read(spark)
-    assert log.select("doc_id").distinct().count() + rejects.count() == service.data.messages.distinct().count()
-    assert {row.reason for row in rejects.collect()} == {"malformed", "unknown_key", "invalid_field"}
+    n_messages = service.data.messages.distinct().count()
+    assert log.select("doc_id").distinct().count() + rejects.count() == n_messages
+    assert {row.reason for row in rejects.collect()} == {
+        "malformed",
+        "unknown_key",
+        "invalid_field",
+    }
 
 
 def test_recommendations_cover_the_old_log_and_all_batches(spark, service):
     Location.of(service.log).append(service.data.ratings)
-    service.run(ingest.stream_refresh_recommendations, service.topic, service.log, service.result, service.rejects)
+    service.run(
+        ingest.stream_refresh_recommendations,
+        service.topic,
+        service.log,
+        service.result,
+        service.rejects,
+    )
     entries = list_entries(read_lists(spark, service.result)).withColumnRenamed("position", "rank")
     service.check(entries, streams.STREAM_REFRESH_RECOMMENDATIONS_SQL)
 
@@ -95,16 +106,31 @@ def test_the_relay_keeps_every_copy(spark, service):
 
 
 def test_averages_start_from_the_log_once(spark, service):
-    service.run(aggregates.stream_movie_averages, service.topic, service.data.path("ratings"), service.result)
-    service.check(tables.averages_table(spark, service.result).read(), streams.STREAM_MOVIE_AVERAGES_SQL)
+    service.run(
+        aggregates.stream_movie_averages,
+        service.topic,
+        service.data.path("ratings"),
+        service.result,
+    )
+    service.check(
+        tables.averages_table(spark, service.result).read(), streams.STREAM_MOVIE_AVERAGES_SQL
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
-        (aggregates.stream_current_ratings, tables.latest_table, streams.STREAM_CURRENT_RATINGS_SQL),
+        (
+            aggregates.stream_current_ratings,
+            tables.latest_table,
+            streams.STREAM_CURRENT_RATINGS_SQL,
+        ),
         (aggregates.stream_payload_health, tables.health_table, streams.STREAM_PAYLOAD_HEALTH_SQL),
-        (aggregates.stream_trending_movies, tables.trending_table, streams.STREAM_TRENDING_MOVIES_SQL),
+        (
+            aggregates.stream_trending_movies,
+            tables.trending_table,
+            streams.STREAM_TRENDING_MOVIES_SQL,
+        ),
     ],
     ids=["current ratings", "payload health", "trending movies"],
 )
@@ -115,7 +141,9 @@ def test_aggregates(spark, service, job, table, statement):
 
 def test_late_messages_extend_and_unite_sessions(spark, service):
     service.run(sittings.stream_rating_sessions, service.topic, service.state, service.result)
-    service.check(tables.sessions_table(spark, service.result).read(), streams.STREAM_RATING_SESSIONS_SQL)
+    service.check(
+        tables.sessions_table(spark, service.result).read(), streams.STREAM_RATING_SESSIONS_SQL
+    )
 
 
 def test_enriched_ratings(spark, service):
@@ -128,7 +156,9 @@ def test_enriched_ratings(spark, service):
 def test_conversions_whichever_side_arrives_first(spark, service, max_lateness):
     locations = (service.requests, service.topic, service.data.path("stored_lists"), service.result)
     service.run(joins.stream_recommendation_conversions, *locations, max_lateness=max_lateness)
-    service.check(spark.read.parquet(str(service.result)), streams.STREAM_RECOMMENDATION_CONVERSIONS_SQL)
+    service.check(
+        spark.read.parquet(str(service.result)), streams.STREAM_RECOMMENDATION_CONVERSIONS_SQL
+    )
 
 
 def test_raters_pushed_out_of_a_sample_leave_no_trace_despite_a_crash(spark, service, monkeypatch):
@@ -160,10 +190,13 @@ def test_new_users_and_movies_enter_the_model_without_a_retraining(spark, servic
     batches = [[("fan", 17, 10), ("critic", 17, 0), ("fan", 4242, 10)], [("fan", 100, 10)]]
     store, trained = ModelStore(spark, service.state), []
     for partition, ratings in enumerate(batches):
-        messages = [(partition, i, at(), payload(*rating).encode()) for i, rating in enumerate(ratings)]
+        messages = [
+            (partition, i, at(), payload(*rating).encode()) for i, rating in enumerate(ratings)
+        ]
         write_file(service.topic, messages, schemas.MESSAGES)
         locations = (service.topic, service.log, service.state, service.result, service.rejects)
-        taste_model.stream_update_factor_model(spark, *locations, service.folder / "progress").awaitTermination()
+        progress = service.folder / "progress"
+        taste_model.stream_update_factor_model(spark, *locations, progress).awaitTermination()
         trained.append(rows_of(store.movies.read().where("trained")))
 
     model = store.load()
@@ -173,5 +206,5 @@ def test_new_users_and_movies_enter_the_model_without_a_retraining(spark, servic
     assert rows_of(newcomers) == [("critic", 1, False), ("fan", 3, True)]
     picks = tables.picks_table(spark, service.result).read().select("user_id", F.inline("picks"))
     assert rows_of(picks.groupBy("user_id").count()) == [("critic", 10), ("fan", 10)]
-    assert picks.join(current_ratings(read_log(spark, service.log)), ["user_id", "movie_id"]).isEmpty()
+    assert picks.join(read_log(spark, service.log), ["user_id", "movie_id"]).isEmpty()
     assert model.predict(picks).where("abs(score - prediction) > 1e-9").isEmpty()
