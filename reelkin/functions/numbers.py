@@ -37,7 +37,7 @@ def whole_number(text: Column) -> Column:
 
 def exact_integer(text: Column) -> Column:
     """The integer whose decimal form is exactly ``text``: ``17``, but not ``017`` or ``17.0``."""
-    value = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    value = text.try_cast("bigint")
     return F.when(value.cast("string") == text, value)
 
 

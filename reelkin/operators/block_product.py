@@ -27,9 +27,11 @@ def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int)
 
     @lru_cache(maxsize=8)
     def index_list(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        entry_of_code = np.full(len(targets), -1)
-        entry_of_code[codes[start:end]] = np.arange(start, end)
-        return entry_of_code, start + np.lexsort((-codes[start:end], -y[start:end]))
+        """A long list's entries from best to worst, and each target's place among them or -1."""
+        best_first = start + np.lexsort((-codes[start:end], -y[start:end]))
+        place_of_code = np.full(len(targets), -1, np.int32)
+        place_of_code[codes[best_first]] = np.arange(end - start)
+        return best_first, place_of_code
 
     def pairs_of(own: slice) -> tuple[np.ndarray, np.ndarray]:
         """The list entries that one source's links lead to, and the x that goes with each."""
@@ -39,10 +41,11 @@ def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int)
         picks = np.arange(lengths.sum()) + np.repeat(ends[own] - lengths.cumsum(), lengths)
         xs, reached = np.repeat(x[own], lengths), codes[picks] if probed else None
         for link in np.add(probed, own.start):
-            entry_of_code, best_first = index_list(starts[link], ends[link])
-            hits = np.setdiff1d(entry_of_code[reached], -1)
-            if how.min_common == 1:
-                hits = np.union1d(hits, best_first[: how.keep + len(hits)])
+            best_first, place_of_code = index_list(starts[link], ends[link])
+            places = np.sort(place_of_code[reached])
+            places = places[np.diff(places, prepend=-1) > 0]
+            head = how.keep + len(places) if how.min_common == 1 else 0
+            hits = np.append(best_first[:head], best_first[places[places >= head]])
             picks, xs = np.append(picks, hits), np.append(xs, np.full(len(hits), x[link]))
         return picks, xs
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from reelkin.functions import json_members as json
 from reelkin.operators.payloads import LOG_FIELDS, computed_once, with_log_fields
+from reelkin.operators.skew import spread
 
 _TYPES = {"boolean": BooleanType(), "integer": LongType(), "float": DoubleType()}
 
@@ -17,7 +18,7 @@ def infer_field_kinds(documents: DataFrame) -> DataFrame:
     """
     members = F.col("members")
     counts = (
-        computed_once(documents, members=json.parse_members(F.col("body")))
+        computed_once(spread(documents), members=json.parse_members(F.col("body")))
         .select(members, F.explode(json.member_names(members)).alias("field"))
         .groupBy("field", json.kind_of(json.token_of(members, F.col("field"))).alias("kind"))
         .agg(F.count("*").alias("n_documents"))
@@ -44,12 +45,13 @@ def with_inferred_schema(documents: DataFrame, max_fields: int = 1000) -> DataFr
     schema = StructType(
         [StructField(name, _TYPES.get(kind, StringType())) for name, kind in fields]
     )
-    return documents.select("doc_id", json.parse_object(F.col("body"), schema).alias("document"))
+    document = json.parse_object(F.col("body"), schema)
+    return spread(documents).select("doc_id", document.alias("document"))
 
 
 def convert_documents(documents: DataFrame) -> DataFrame:
     """Add the log's four columns, and ``n_lost``: how many present values were unfit."""
-    converted = with_log_fields(documents, F.col("body"), list(LOG_FIELDS))
+    converted = with_log_fields(spread(documents), F.col("body"), list(LOG_FIELDS))
     lost = [F.col("tokens")[name].isNotNull() & F.col(name).isNull() for name in LOG_FIELDS]
     n_lost = sum(is_lost.cast("int") for is_lost in lost)
     return converted.withColumn("n_lost", n_lost).drop("members", "tokens")

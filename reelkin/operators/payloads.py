@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.functions import json_members as json
 from reelkin.functions.numbers import is_finite
 from reelkin.functions.times import epoch_seconds
+from reelkin.operators.skew import spread
 
 OK = "ok"
 
@@ -74,9 +75,8 @@ def validate(rows: DataFrame, text: Column) -> DataFrame:
 
 def validate_posts(posts: DataFrame) -> DataFrame:
     """``validate`` posted bodies, and stamp them with their time of receipt as ``rated_at``."""
-    return validate(posts, F.col("body")).withColumn(
-        "rated_at", epoch_seconds(F.col("received_at"))
-    )
+    checked = validate(spread(posts), F.col("body"))
+    return checked.withColumn("rated_at", epoch_seconds(F.col("received_at")))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def decode_declared(messages: DataFrame) -> DataFrame:
     """
     text, user = json.utf8_text(F.col("payload")), F.col("tokens.user_id")
     user_as_json = F.when(user.isNotNull(), F.from_json(text, "userId string")["userId"])
-    return _with_tokens(messages, text, PAYLOAD_COLUMNS).select(
+    return _with_tokens(spread(messages), text, PAYLOAD_COLUMNS).select(
         "partition_id",
         "message_offset",
         F.coalesce(json.as_identifier(user), user_as_json).alias("user_id"),

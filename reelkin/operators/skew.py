@@ -43,6 +43,14 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows before costly work on each, if they come from a stream or from few files."""
+    spark = rows.sparkSession
+    if rows.isStreaming or len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return rows.repartition(settings.task_count(spark))
+    return rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
     """The keys that are too large for one task, at most a thousand, with their estimated rows.
 
