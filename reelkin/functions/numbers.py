@@ -1,4 +1,4 @@
-"""Strict conversions from text to numbers. Unfit text gives null, never an error."""
+"""Numbers, and strict conversions to them. Unfit text gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def is_finite(value: Column) -> Column:
     return (value > float("-inf")) & (value < float("inf"))
 
 
+def clipped(value: Column, bound: float) -> Column:
+    """A value that is not null, kept between ``-bound`` and ``bound``."""
+    return F.least(F.greatest(value, F.lit(-bound)), F.lit(bound))
+
+
 def finite_number(text: Column) -> Column:
     """The double that a decimal number stands for. ``NaN``, ``4,5`` and ``1e999`` give null."""
     value = text.try_cast("double")

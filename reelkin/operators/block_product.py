@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from reelkin.functions.measures import Matching
 
 
+@np.errstate(all="ignore")
 def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int) -> pa.Table:
     """The matches of the sources in ``links``, given the pieces of the ``lists`` that they need."""
     lists = lists.sort_by("via")
@@ -77,8 +78,7 @@ def _runs(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 
 def _best(codes: np.ndarray, sums: dict, how: Matching) -> tuple:
     """One source's kept targets, scores and counts. Codes are in the order of the targets."""
-    with np.errstate(all="ignore"):
-        score, n = how.measure.formula(np, **sums), sums["n"]
+    score, n = how.measure.formula(np, **sums), sums["n"]
     if how.keep is None:
         return codes, score, n
     if len(score) > how.keep:

@@ -38,9 +38,8 @@ def rated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFrame
     rated = _rated_places(asked, ratings, catalog)
     slots = _page_slots(_with_rated_count(asked, rated), F.col("n_rated"), total)
     slots = slots.withColumnRenamed("place", "nth")
-    return _catalog_answers(
-        lookup(slots, _numbered(rated), ["user_id", "nth"], "left"), catalog, total
-    )
+    placed = lookup(slots, _numbered(rated), ["user_id", "nth"], "left")
+    return _catalog_answers(placed, catalog, total)
 
 
 def unrated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -124,6 +123,7 @@ def _page_slots(asked: DataFrame, length: Column, max_length: int) -> DataFrame:
 
 
 def _rated_places(asked: DataFrame, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``place`` of every catalog row that a user of the requests has rated."""
     seen = seen_pairs(restrict(ratings, key_set(asked, "user_id")))
     places = lookup(seen, catalog.select("movie_id", "place"), ["movie_id"])
     return materialize(places.select("user_id", "place"))

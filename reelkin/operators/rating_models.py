@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.numbers import clipped
 from reelkin.operators.factors import Factors, best_unseen_movies, factorize
 from reelkin.operators.log import PAIR
 from reelkin.operators.skew import lookup
@@ -27,6 +28,9 @@ LIKE_THRESHOLD = 4.0
 _BIAS_RIDGE = 3.0
 _VECTOR_RIDGE = 0.2
 
+# The log enforces no range. Models learn from ratings cut to this size, so one cannot wreck them.
+_MAX_STARS = 100.0
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -43,8 +47,8 @@ class TasteModel:
     def train(cls, ratings: DataFrame, passes: int = 6) -> TasteModel:
         """Fit the biases to current ratings, then the vectors to what those leave unexplained."""
         rating = F.col("rating")
-        mean = ratings.agg(F.avg(rating)).first()[0] or 0.0
-        residuals, biases = ratings.withColumn("rating", rating - mean), {}
+        mean = ratings.agg(F.avg(_stars())).first()[0] or 0.0
+        residuals, biases = ratings.withColumn("rating", _stars() - mean), {}
         for key in ("movie_id", "user_id"):
             bias = F.sum(rating) / (F.count("*") + _BIAS_RIDGE)
             biases[key] = materialize(residuals.groupBy(key).agg(bias.alias("bias")))
@@ -78,7 +82,7 @@ class TasteModel:
         """
         other, side = ("movie_id", self.movies) if key == "user_id" else ("user_id", self.users)
         inputs = [F.lit(1.0), *(F.zeroifnull(F.get("vector", i)) for i in range(RANK))]
-        target = F.col("rating") - self.mean - F.zeroifnull("bias")
+        target = _stars() - self.mean - F.zeroifnull("bias")
         products = [F.sum(inputs[i] * inputs[j]) for i, j in zip(*np.triu_indices(RANK + 1))]
         moments = [F.sum(value * target) for value in inputs]
         solve = F.arrow_udf(_solve_normal_equations, "array<double>")
@@ -96,6 +100,10 @@ class TasteModel:
         )
 
 
+def _stars() -> Column:
+    return clipped(F.col("rating"), _MAX_STARS)
+
+
 def _extended(side: DataFrame, *values: Column) -> DataFrame:
     return side.withColumn("vector", F.concat("vector", F.array(*values)))
 
@@ -123,7 +131,7 @@ def like_probabilities(training: DataFrame, pairs: DataFrame) -> DataFrame:
     likes, lie from the average. A training rating is left out of its own features, as it would
     otherwise give the answer away.
     """
-    signals = {"stars": F.col("rating"), "likes": is_like().cast("double")}
+    signals = {"stars": _stars(), "likes": is_like().cast("double")}
     means = training.agg(*(F.avg(value).alias(name) for name, value in signals.items())).first()
     if means["likes"] in (None, 0.0, 1.0):
         return pairs.withColumn("probability", F.lit(means["likes"] or 0.0))

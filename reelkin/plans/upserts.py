@@ -57,6 +57,9 @@ def upsert_catalog(
 
     Returns the changed rows, with ``inserted`` or ``updated`` as their ``outcome``.
     """
+    stored = catalog_table(spark, catalog).required()
+    if not stored.exists():
+        store_catalog(spark, catalog, catalog)
     lines = read_csv_folder(spark, csv_folder, MOVIE_CSV_COLUMNS)
     typed = F.struct(whole_number(F.trim("movie_id")).alias("movie_id"), "title", "genres")
     delivered = (
@@ -66,10 +69,8 @@ def upsert_catalog(
     )
     differs = F.struct("title", "genres") != F.struct("old.title", "old.genres")
     doc_id = F.coalesce("old.doc_id", new_doc_id(F.unix_timestamp(), F.col("movie_id")))
-    stored = catalog_table(spark, catalog).required()
-    changes = materialize(
-        _changes(stored, delivered, differs).withColumn("doc_id", doc_id).drop("old")
-    )
+    changes = _changes(stored, delivered, differs).withColumn("doc_id", doc_id)
+    changes = materialize(changes.drop("old"))
     stored.upsert(changes)
     return changes
 
@@ -107,9 +108,8 @@ def store_neighbors(
     spark: SparkSession, log: Place, table: Folder, rule: Neighborhood = Neighborhood()
 ) -> None:
     """Start the neighbor table from the whole rating log."""
-    neighbor_table(spark, table).replace(
-        nearest_neighbors(current_ratings(read_log(spark, log)), rule)
-    )
+    current = current_ratings(read_log(spark, log))
+    neighbor_table(spark, table).replace(nearest_neighbors(current, rule))
 
 
 def update_neighbors(
@@ -126,7 +126,8 @@ def update_neighbors(
     Returns the gained, lost and reweighted neighbors, with ``old_weight`` and ``new_weight``.
     """
     posted = screen_posts(spark, posts, rejects)
-    current = materialize(current_ratings(read_log(spark, log).unionByName(posted, True)))
+    extended_log = read_log(spark, log).unionByName(posted, allowMissingColumns=True)
+    current = materialize(current_ratings(extended_log))
     sample = materialize(rule.sample(current))
     posted_pairs = key_set(posted, *PAIR)
     changed_movies = key_set(restrict(sample, posted_pairs), "movie_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,15 +39,14 @@ class KeyedTable:
 
     def required(self) -> KeyedTable:
         """This table, for a job that must not mistake a wrong path for an empty table."""
-        if not matching_paths(self.spark, os.fspath(self.path)):
+        if not self._root():
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return self
 
     def read(self) -> DataFrame:
         """The table as of now, empty if new. Later commits do not change the returned DataFrame."""
         base, changes = self._live_commits()
-        base = base or matching_paths(self.spark, os.fspath(self.path))
-        rows = self.spark.read.schema(self.schema).parquet(*base)
+        rows = self.spark.read.schema(self.schema).parquet(*(base or self._root()))
         if not changes:
             return rows
         schema = f"{self.schema}, {DELETED} boolean, _commit int"
@@ -64,10 +63,11 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace one row per key. Where a ``DELETED`` column is true, remove the key."""
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        self._commit(
-            changes.select(*self._columns(), deleted.eqNullSafe(True).alias(DELETED)), _CHANGES
-        )
+        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
+        if not self._root():
+            self.replace(changes.where(~deleted))
+            return
+        self._commit(changes.select(*self._columns(), deleted.alias(DELETED)), _CHANGES)
         if len(self._live_commits()[1]) >= self.compact_after:
             self.replace(self.read())
 
@@ -76,11 +76,14 @@ class KeyedTable:
         base, changes = self._live_commits()
         return [commit for commit in self._commits() if commit not in base + changes]
 
-    def _columns(self) -> list:
+    def _root(self) -> list[str]:
+        return matching_paths(self.spark, os.fspath(self.path))
+
+    def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
-        attempts = matching_paths(self.spark, f"{self.path}/_commits/*")
+        attempts = matching_paths(self.spark, f"{self.path}/_commits/[0-9]*")
         number = int(os.path.basename(attempts[-1]).partition("-")[0]) + 1 if attempts else 0
         folder = f"{self.path}/_commits/{number:010d}-{kind}"
         writer = rows.withColumn("_commit", F.lit(number)).write
@@ -93,7 +96,5 @@ class KeyedTable:
     def _live_commits(self) -> tuple[list[str], list[str]]:
         """The last full commit, if any, and the changes after it."""
         commits = self._commits()
-        after = max(
-            (i + 1 for i, commit in enumerate(commits) if commit.endswith(_FULL)), default=0
-        )
-        return commits[:after][-1:], commits[after:]
+        base = [commit for commit in commits if commit.endswith(_FULL)][-1:]
+        return base, commits[commits.index(base[0]) + 1 :] if base else commits

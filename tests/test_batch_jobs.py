@@ -1,5 +1,8 @@
 """What the batch jobs store and keep aside. The broken lines are made up for the tests."""
 
+import csv
+import itertools
+
 import pytest
 
 from reelkin import schemas
@@ -85,12 +88,20 @@ def test_movie_files_are_imported_as_they_are(spark, tmp_path):
     ]
 
 
+def test_any_well_quoted_field_survives_the_import(spark, tmp_path):
+    letters = ["", '"', ",", " ", "\\", "#", "é"]
+    titles = sorted({"".join(parts) for parts in itertools.product(letters, repeat=4)})
+    (tmp_path / "csv").mkdir()
+    with open(tmp_path / "csv/a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([MOVIE_HEADER.split(","), *([title] * 3 for title in titles)])
+    imports.import_movies_csv(spark, tmp_path / "csv", tmp_path / "movies")
+    imported = rows_of(spark.read.parquet(str(tmp_path / "movies")))
+    assert imported == [(title or None,) * 3 for title in titles]
+
+
 def test_the_last_delivered_line_wins_across_files_and_splits(spark, tmp_path, rejects):
     movies = [(1, "One", None), (1, "Later row", None), (2, "Two", "X"), (None, "No id", None)]
-    catalog = tmp_path / "catalog"
-    upserts.store_catalog(
-        spark, write_file(tmp_path / "movies", stored(movies), schemas.MOVIES), catalog
-    )
+    catalog = write_file(tmp_path / "catalog", stored(movies), schemas.MOVIES)
     files = {
         "a b.csv": [MOVIE_HEADER, "1,Replaced later,X", *(f"3,Draft {i}," for i in range(400))],
         "a!+.csv": [MOVIE_HEADER, " 1.0 ,One,", "2,,", "3,Too short", "x,No id,"],

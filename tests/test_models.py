@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from reelkin.operators import factors
-from reelkin.operators.communities import user_segments
-from reelkin.operators.rating_models import RANK, TasteModel
+from reelkin.operators.rating_models import RANK, TasteModel, like_probabilities
+from reelkin.operators.segments import user_segments
 from reelkin.operators.vector_search import best_candidates
 from reelkin.queries import models
 from tests.helpers import (
@@ -94,6 +94,15 @@ def test_held_out_ratings_do_not_influence_the_model(spark, tmp_path_factory, qu
     assert results[0] and results[0] == pytest.approx(results[1], abs=1e-4)
 
 
+def test_an_absurd_rating_wrecks_no_model(spark):
+    absurd = [("vandal", 17, 1e300), ("vandal", 100, -1.7e308)]
+    ratings = frame(spark, random_triples(7, users=12, movies=30, count=200) + absurd, TRIPLES)
+    predictions = TasteModel.train(ratings).predict(ratings).toPandas()["prediction"]
+    assert predictions.abs().max() < 200
+    assert like_probabilities(ratings, ratings).toPandas()["probability"].between(0, 1).all()
+    assert user_segments(ratings).select("segment").distinct().count() > 1
+
+
 def test_segments_are_tight_and_stable(spark, sample_dir):
     stars = current_ratings_of(sample_dir).groupby("user_id")["rating"]
     points = pd.concat([np.log(stars.size()), stars.mean(), stars.std(ddof=0)], axis=1, keys="abc")
