@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from reelkin.functions.measures import Matching
 
 
-@np.errstate(all="ignore")
 def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int) -> pa.Table:
     """The matches of the sources in ``links``, given the pieces of the ``lists`` that they need."""
     lists = lists.sort_by("via")

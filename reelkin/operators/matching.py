@@ -19,6 +19,8 @@ Both ways are exact and give the same matches.
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,9 +139,13 @@ def _match_in_blocks(left: DataFrame, right: DataFrame, load: _Load, how: Matchi
         for side in (left.withColumn("block", block), deliveries)
     )
     long_from = load.long_from
-    return links.cogroup(lists).applyInArrow(
-        lambda own_links, own_lists: match_block(own_links, own_lists, how, long_from), schema
-    )
+
+    def match_one(own_links: pa.Table, own_lists: pa.Table) -> pa.Table:
+        # The measures deal with zero norms and overflow themselves.
+        with np.errstate(all="ignore"):
+            return match_block(own_links, own_lists, how, long_from)
+
+    return links.cogroup(lists).applyInArrow(match_one, schema)
 
 
 def _match_by_join(links: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
