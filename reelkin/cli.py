@@ -76,6 +76,13 @@ _CONVERTERS = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result has the ``job`` and its arguments."""
     parser = argparse.ArgumentParser("reelkin", description="Rating analytics on Spark.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; this is how to override a recommended one",
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         name, doc = job.__name__.replace("_", "-"), inspect.getdoc(job)
@@ -103,7 +110,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job to its end."""
     options = vars(build_parser().parse_args(arguments))
     job, target = options.pop("job"), options.pop("save_to", None)
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(SparkSession.getActiveSession() or build_session(settings=settings), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif target:

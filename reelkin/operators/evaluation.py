@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.measures import MEAN_WEIGHTED_BY_X
 from reelkin.operators.log import PAIR, latest_ratings, rating_triples
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
@@ -24,15 +25,13 @@ class Holdout(NamedTuple):
 def hold_out_latest(ratings: DataFrame, min_ratings: int = 5) -> Holdout:
     """Hold out the latest current rating of every user who has at least ``min_ratings``."""
     latest = materialize(latest_ratings(ratings))
-    last = (
+    last = F.max(F.struct("rated_at", "movie_id", "rating"))
+    held_out, n_held_out = materialize_counted(
         latest.groupBy("user_id")
-        .agg(
-            F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last")
-        )
-        .where(F.col("n") >= min_ratings)
+        .agg(F.count("*").alias("n_ratings"), last.alias("last"))
+        .where(F.col("n_ratings") >= min_ratings)
         .select("user_id", "last.movie_id", "last.rating")
     )
-    held_out, n_held_out = materialize_counted(last)
     training = materialize(rating_triples(latest.join(held_out, PAIR, "left_anti")))
     return Holdout(training, held_out, n_held_out)
 
@@ -44,49 +43,52 @@ def rating_error(
 
     Neighbors are found once per overlap minimum; smaller neighborhoods are heads of the largest.
     """
+    prediction = MEAN_WEIGHTED_BY_X.aggregate(F.col("weight"), F.col("neighbor_rating"))
 
     def errors_for(min_shared: int) -> DataFrame:
         rule = Neighborhood(size=max(sizes), min_common=min_shared)
         recommender = UserBasedRecommender(holdout.training, rule, holdout.held_out)
-        errors, summaries = [], []
-        for k in sizes:
-            weight = F.when(F.col("neighbor_rank") <= k, F.col("weight"))
-            prediction = F.sum(weight * F.col("neighbor_rating")) / F.sum(weight)
-            errors.append((prediction - F.col("rating")).alias(f"error_{k}"))
-            error = F.col(f"error_{k}")
-            summaries.append(
-                F.struct(
-                    F.lit(k).alias("k"),
-                    F.lit(min_shared).alias("min_shared"),
-                    F.lit(holdout.n_held_out).cast("bigint").alias("n_held_out"),
-                    F.count(error).alias("n_predicted"),
-                    F.sqrt(F.avg(error * error)).alias("rmse"),
-                    F.avg(F.abs(error)).alias("mae"),
-                )
-            )
-        votes = recommender.neighbor_ratings(holdout.held_out)
-        per_rating = votes.groupBy("user_id", "rating").agg(*errors)
-        return per_rating.agg(F.array(*summaries).alias("rows")).select(F.inline("rows"))
-
-    return reduce(DataFrame.unionByName, map(errors_for, overlaps))
+        return (
+            _for_each(recommender.neighbor_ratings(holdout.held_out), k=sizes)
+            .where(F.col("neighbor_rank") <= F.col("k"))
+            .groupBy("k", "user_id", "rating")
+            .agg((prediction - F.col("rating")).alias("error"))
+            .withColumn("min_shared", F.lit(min_shared))
+        )
+
+    error = F.col("error")
+    errors = reduce(DataFrame.unionByName, map(errors_for, overlaps))
+    summary = errors.groupBy("k", "min_shared").agg(
+        F.count("*").alias("n_predicted"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+    )
+    return _report(holdout, summary, k=sizes, min_shared=overlaps).fillna({"n_predicted": 0})
 
 
 def ranking_quality(holdout: Holdout, cutoffs: Sequence[int] = (10, 100, 500)) -> DataFrame:
     """Per cutoff: how many held-out movies the recommender lists, and the NDCG of their ranks."""
     recommender = UserBasedRecommender(holdout.training, users=holdout.held_out)
     hits = recommender.recommendations(max(cutoffs)).join(holdout.held_out, PAIR, "left_semi")
-    n_held_out = F.lit(holdout.n_held_out).cast("bigint")
-    gain = 1 / F.log2(F.col("rank") + 1)
-    summaries = []
-    for cutoff in cutoffs:
-        within = F.col("rank") <= cutoff
-        gains = F.coalesce(F.sum(F.when(within, gain)), F.lit(0.0))
-        summaries.append(
-            F.struct(
-                F.lit(cutoff).alias("cutoff"),
-                n_held_out.alias("n_held_out"),
-                F.count_if(within).alias("n_hits"),
-                F.try_divide(gains, n_held_out).alias("ndcg"),
-            )
-        )
-    return hits.agg(F.array(*summaries).alias("rows")).select(F.inline("rows"))
+    summary = (
+        _for_each(hits, cutoff=cutoffs)
+        .where(F.col("rank") <= F.col("cutoff"))
+        .groupBy("cutoff")
+        .agg(F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("rank") + 1)).alias("gain"))
+    )
+    report = _report(holdout, summary, cutoff=cutoffs).fillna(0)
+    return report.withColumn("ndcg", F.try_divide("gain", "n_held_out")).drop("gain")
+
+
+def _for_each(rows: DataFrame, **settings: Sequence[int]) -> DataFrame:
+    """Every row once for each combination of the settings' values."""
+    for name, values in settings.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+    return rows
+
+
+def _report(holdout: Holdout, summary: DataFrame, **settings: Sequence[int]) -> DataFrame:
+    """The ``summary`` with ``n_held_out``, and with a row also for settings that gave nothing."""
+    grid = _for_each(summary.sparkSession.range(1, numPartitions=1), **settings).drop("id")
+    grid = grid.withColumn("n_held_out", F.lit(holdout.n_held_out).cast("bigint"))
+    return grid.join(summary, list(settings), "left")

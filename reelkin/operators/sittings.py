@@ -14,7 +14,7 @@ def rating_sessions(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> Data
     """One row per user and run of ratings at most ``max_pause`` apart by ``sent_at``.
 
     No session can end within a time slot of that length. So sessions are found among a user's
-    slots, whose number the calendar bounds, and not among their ratings, which a bot does not.
+    slots, of which the calendar allows only so many however often the user rates.
     """
     slot = F.floor(F.unix_micros("sent_at") / (max_pause // timedelta(microseconds=1)))
     events = events.withColumn("slot", slot)

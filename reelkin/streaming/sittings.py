@@ -30,25 +30,22 @@ def stream_rating_sessions(
     the ratings in ``events`` instead, and redoes the sittings in the stretch that a batch touches.
     """
     stored, history = sessions_table(spark, table), Location.of(events)
+    sent_at, since, until = map(F.col, ("sent_at", "since", "until"))
+    pause = F.lit(MAX_PAUSE)
 
     def update(batch: DataFrame, load: str) -> None:
         history.append(batch, load)
-        pause = F.lit(MAX_PAUSE)
-        touched = _spans(
-            batch.select("user_id", F.col("sent_at") - pause, F.col("sent_at") + pause)
-        )
-        overlaps = (F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until"))
+        touched = _spans(batch.select("user_id", sent_at - pause, sent_at + pause))
+        overlaps = (F.col("last_at") >= since) & (F.col("first_at") <= until)
         old = lookup(stored.read(), touched, ["user_id"]).where(overlaps)
         old = materialize(old.select("user_id", "first_at", "last_at"))
         spans, earliest = materialize_with(
-            _spans(touched.union(old)), micros=F.unix_micros(F.min("since"))
+            _spans(touched.union(old)), micros=F.unix_micros(F.min(since))
         )
         # As a constant, the earliest time lets the scan skip the files of older batches.
-        recent = F.col("sent_at") >= F.timestamp_micros(F.lit(earliest["micros"]).cast("bigint"))
+        recent = sent_at >= F.timestamp_micros(F.lit(earliest["micros"]).cast("bigint"))
         ratings = lookup(history.read(spark, _EVENTS).where(recent), spans, ["user_id"])
-        new = materialize(
-            rating_sessions(ratings.where(F.col("sent_at").between(F.col("since"), F.col("until"))))
-        )
+        new = materialize(rating_sessions(ratings.where(sent_at.between(since, until))))
         gone = old.join(new, stored.keys, "left_anti").withColumn(DELETED, F.lit(True))
         stored.upsert(new.unionByName(gone, allowMissingColumns=True))
 

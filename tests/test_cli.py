@@ -46,8 +46,7 @@ def test_every_job_gets_all_it_needs_from_the_command_line(job):
     ]
     options = vars(cli.build_parser().parse_args(words))
     assert options.pop("job") is job
-    options.pop("save_to", None)
-    signature.bind("spark", **options)
+    signature.bind("spark", **{name: options[name] for name in set(options) - {"conf", "save_to"}})
 
 
 def test_publish_consume_and_query(spark, worked_dir, tmp_path, capsys):
