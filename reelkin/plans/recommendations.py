@@ -18,12 +18,14 @@ from reelkin.sources.workspace import materialize
 
 STORED_COLUMNS = {"user_id": "UserId", "recommendation": "Recommendation"}
 
+_LISTS = "user_id string, recommendation array<string>"
+
 
 def read_lists(spark: SparkSession, table: Place) -> DataFrame:
     """``user_id, recommendation`` from the recommendations table or an export of it."""
     table = Location.of(table)
     if not table.exists(spark):
-        return spark.createDataFrame([], "user_id string, recommendation array<string>")
+        return spark.createDataFrame([], _LISTS)
     rows = table.read(spark)
     if "doc_id" in rows.columns:
         return served_lists(rows)
@@ -34,13 +36,23 @@ def replace_lists(lists: DataFrame, table: Place) -> DataFrame:
     """Overwrite the recommendations table, unless ``lists`` is empty. Returns them materialized.
 
     They are complete before the old table is touched, so a failed computation leaves it as it is.
+    A folder that holds some other table, such as the log, is refused.
     """
+    table = Location.of(table)
+    if _holds_other_data(lists.sparkSession, table):
+        raise ValueError(f"{table.path} is not a recommendations table and is left alone.")
     lists = materialize(lists)
     if not lists.isEmpty():
-        Location.of(table).overwrite(lists.select(*STORED_COLUMNS).toDF(*STORED_COLUMNS.values()))
+        table.overwrite(lists.select(*STORED_COLUMNS).toDF(*STORED_COLUMNS.values()))
     return lists
 
 
+def _holds_other_data(spark: SparkSession, table: Location) -> bool:
+    if not (table.path and table.exists(spark) and table.read(spark, _LISTS).inputFiles()):
+        return False
+    return "recommendation" not in map(str.lower, table.read(spark).columns)
+
+
 def refresh_recommendations(
     spark: SparkSession,
     log: Place,

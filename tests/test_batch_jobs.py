@@ -206,6 +206,15 @@ def test_a_refresh_replaces_the_table_unless_it_has_nothing_to_store(spark, tmp_
     assert stored_lists(spark, table) == {"1": ["2", "4"], "2": ["3"]}
 
 
+def test_a_refresh_fills_an_empty_folder_but_does_not_overwrite_the_log(spark, tmp_path):
+    log = write_log(tmp_path / "log", [(*triple, 1) for triple in WORKED_EXAMPLE])
+    with pytest.raises(ValueError, match="not a recommendations table"):
+        recommendations.refresh_recommendations(spark, log, log)
+    (tmp_path / "table").mkdir()
+    recommendations.refresh_recommendations(spark, log, tmp_path / "table")
+    assert stored_lists(spark, tmp_path / "table") == WORKED_LISTS
+
+
 def test_pruning_in_place_leaves_nothing_for_a_second_run(spark, tmp_path):
     lists = [("a", ["3", "1", "3", None, "2.0", "9", "2"]), ("a", ["1"]), ("b", None)]
     table = write_file(tmp_path / "table", stored(lists), schemas.STORED_LISTS)

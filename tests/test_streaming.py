@@ -199,6 +199,9 @@ def test_new_users_and_movies_enter_the_model_without_a_retraining(spark, servic
         taste_model.stream_update_factor_model(spark, *locations, progress).awaitTermination()
         trained.append(rows_of(store.movies.read().where("trained")))
 
+    replay = without_last_commit(progress)
+    taste_model.stream_update_factor_model(spark, *locations, replay).awaitTermination()
+    assert read_log(spark, service.log).count() == service.data.ratings.count() + 4
     model = store.load()
     assert trained[0] == trained[1]
     assert rows_of(model.movies.where("NOT trained AND bias > 0"), "movie_id") == [(4242,)]
