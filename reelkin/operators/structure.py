@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.components import label_components
 from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
 from reelkin.operators.skew import lookup, restrict
 from reelkin.sources.workspace import materialize, materialize_counted
@@ -14,7 +15,7 @@ def graph_components(links: DataFrame) -> DataFrame:
     # Tying each of a user's movies to the least of them connects the same movies as the user does.
     anchors = materialize(links.groupBy(USER).agg(F.min(MOVIE).alias("node")))
     ties = lookup(links, anchors, [USER]).select("node", F.col(MOVIE).alias("other"))
-    movies = materialize(_label_components(ties))
+    movies = label_components(ties)
     users = materialize(lookup(anchors, movies, ["node"]))
     sizes = (
         movies.groupBy("component")
@@ -24,37 +25,6 @@ def graph_components(links: DataFrame) -> DataFrame:
     return lookup(users, sizes, ["component"]).select(USER, "component_id", "n_users", "n_movies")
 
 
-def _label_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for edges ``node, other``, by randomized contraction.
-
-    Each pass renames every node to the least hash among itself and its neighbors and merges equal
-    names. That removes a constant share of the nodes, however long the graph's paths are
-    (Boegeholz, Brand and Todor, ICDE 2020). The hash is one-to-one on 64-bit integers.
-    """
-    renamings, remaining = [], True
-    edges = materialize(edges.distinct())
-    while remaining:
-        lot = F.least(*(F.xxhash64(F.lit(len(renamings)), end) for end in ("node", "other")))
-        ends = edges.select(F.explode(F.array("node", "other")).alias("node"), lot.alias("lot"))
-        names = materialize(ends.groupBy("node").agg(F.min("lot").alias("name")))
-        renamings.append(names)
-        for _ in range(2):
-            edges = lookup(edges, names, ["node"]).select("other", "name").toDF("node", "other")
-        merged = edges.where(F.col("node") != F.col("other")).select(
-            F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        )
-        edges, remaining = materialize_counted(merged.distinct())
-
-    labels = None
-    for depth, names in reversed(list(enumerate(renamings))):
-        component = F.struct(F.lit(depth).alias("depth"), "name")
-        if labels is not None:
-            names = lookup(names, labels.withColumnRenamed("node", "name"), ["name"], "left")
-            component = F.coalesce("component", component)
-        labels = names.select("node", component.alias("component"))
-    return labels
-
-
 def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:
     """The largest set of ratings in which users have ``min_movies`` and movies ``min_raters``."""
     current = materialize(current)

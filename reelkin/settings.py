@@ -1,6 +1,8 @@
 """Session settings that decide how work is divided. None of them changes an exact result."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,19 @@ def task_count(spark: SparkSession, rows: int | None = None) -> int:
     if rows is not None:
         tasks = min(tasks, math.ceil(rows / max_group_rows(spark)))
     return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,18 +7,29 @@ broadcast, and its readers skip the columns that they do not need.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.settings import session_settings
 from reelkin.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_WRITE_SETTINGS = {
+    # Once a table is written, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+# Row groups stay small even if rows are huge, so that readers can split them and hold them.
+_WRITE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _application_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -52,12 +63,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are materialized inside the block when it ends."""
-    own_folder = new_work_folder(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    Yields ``keep``, a ``materialize`` for the results that have to outlive the block.
+    """
+    own_folder, outside = new_work_folder(spark, "scope"), copy_context()
     outer = _scope_folder.set(own_folder)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scope_folder.reset(outer)
         files, path = hadoop_path(spark, own_folder)
@@ -68,8 +82,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once and cut their lineage. Another session can be their ``reader``."""
     spark = reader or rows.sparkSession
     folder = new_work_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more. Others are left."""
+    for table in tables:
+        if table is not None and (own_folder := _table_folders.pop(table, None)):
+            files, path = hadoop_path(table.sparkSession, own_folder)
+            files.delete(path, True)
 
 
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -83,4 +108,7 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows. If there are none, later plans leave it out."""
     table, found = materialize_with(rows, count=F.count("*"))
-    return (table if found["count"] else table.limit(0)), found["count"]
+    if found["count"]:
+        return table, found["count"]
+    release(table)
+    return table.limit(0), 0

@@ -8,7 +8,7 @@ import pytest
 from reelkin import settings
 from reelkin.session import build_session
 from tests import odd_tables
-from tests.helpers import session_settings, write_snapshot
+from tests.helpers import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,7 @@ def odd_dir(tmp_path_factory):
 def tight_limits(spark):
     """Makes a few dozen rows a hot key, and nothing small enough for a broadcast."""
     limits = {settings.MAX_GROUP_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with settings.session_settings(spark, limits):
         yield
 
 

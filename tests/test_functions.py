@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import exact_integer, finite_number, whole_number
 from reelkin.functions.times import epoch_seconds
-from tests.helpers import frame, session_settings
+from reelkin.settings import session_settings
+from tests.helpers import frame
 
 NOT_NUMBERS = [None, "", " 1", "1\n", "+", ".", "1e", "4,5", "NaN", "inf", "0x10", "1d", "1f", "１"]
 NUMBERS = [

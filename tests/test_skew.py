@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import OrderedGroups, number_rows, top_per_group
 from reelkin.operators.skew import TILE, Salt, hot_keys, key_set, lookup, restrict, tile, tiled_join
-from tests.helpers import executed_plan, frame, rows_of, session_settings
+from reelkin.settings import session_settings
+from tests.helpers import executed_plan, frame, rows_of
 
 
 @pytest.fixture
