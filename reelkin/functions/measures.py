@@ -81,13 +81,15 @@ class Matching(NamedTuple):
     ``keep`` is the number of best matches per source, or None for all in no particular order.
     Matches over fewer than ``min_common`` vias do not count. Among ``peers``, sources and targets
     are the same things: nothing matches itself, and equal scores go to the match with more vias,
-    then to the least target. Otherwise they go to the greatest target.
+    then to the least target. Otherwise they go to the greatest target. Peers that are matched
+    ``one_way`` meet only those with a greater id, so each pair is worked out once.
     """
 
     measure: Measure
     keep: int | None
     min_common: int = 1
     peers: bool = False
+    one_way: bool = False
 
     @property
     def probed_lists(self) -> int:

@@ -53,6 +53,9 @@ def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int)
     found = [(codes[:0], y[:0], codes[:0])]
     for index, own in enumerate(map(slice, link_bounds[:-1], link_bounds[1:])):
         picks, xs = pairs_of(own)
+        if how.one_way:
+            greater = codes[picks] > own_codes[index]
+            picks, xs = picks[greater], xs[greater]
         reached = codes[picks]
         # All pairs that reach the same target are added up in the slot of one of them.
         slots[reached] = np.arange(len(reached))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
-from reelkin.sources.workspace import materialize, materialize_with
+from reelkin.sources.workspace import materialize, materialize_with, release
 
 _PASSES_PER_PLAN = 3
 
@@ -60,7 +60,7 @@ def reputation_weighted_averages(
         quality = F.when(F.count("*") == 1, F.avg(rating)).otherwise(
             F.try_divide(F.sum(weight * rating), F.sum(weight))
         )
-        movies = graph.nodes(MOVIE, **plain, quality=F.avg(rating))
+        movies, stored = graph.nodes(MOVIE, **plain, quality=F.avg(rating)), None
         for remaining in reversed(range(passes - 1)):
             qualities = movies.select(MOVIE, "quality")
             users = graph.send(
@@ -69,4 +69,6 @@ def reputation_weighted_averages(
             movies = graph.send(USER, users, **plain, quality=quality)
             if remaining % _PASSES_PER_PLAN == 0:
                 movies = materialize(movies)
+                release(stored)
+                stored = movies
     return movies

@@ -5,11 +5,13 @@ links a source to a target gives the two a pair of values, and a measure turns t
 score. Users are matched to users via movies, users to movies via neighbors, and so on. The rows of
 ``right`` with the same via are its *list*.
 
-The joined pairs outnumber the ratings a hundredfold, so they are not shuffled if that can be
+The joined pairs outnumber the ratings a hundredfold, so they do not become rows if that can be
 avoided:
 
 * Light sources are hashed into blocks of bounded work. Spark sends each block the lists that it
-  needs, once each, and the block's task adds up and ranks its sources' pairs.
+  needs, once each and as arrays, and a task adds up and ranks the block's pairs. The more blocks
+  there are, the fewer of a block's sources share a list, so the entries sent approach the number of
+  pairs. They still cross the network once, with no key, sort or aggregation buffer of their own.
 * A heavy source, which leads to too many pairs for one task, is spread over the cluster instead,
   by a tiled join and an aggregation.
 
@@ -36,6 +38,8 @@ from reelkin.sources.workspace import materialize
 _SOURCE_PAIRS = 4
 _BLOCK_PAIRS = 32
 _LONG_LIST = 0.02
+# How many copies of a list are made in one place.
+_FAN_OUT = 64
 
 
 def match(left: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
@@ -68,6 +72,31 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
     )
 
 
+def relay(lists: DataFrame, routes: DataFrame, n_blocks: int) -> list[DataFrame]:
+    """Copy each ``via, piece`` of the ``lists`` to every ``block`` that the ``routes`` name for it.
+
+    A popular list is wanted by all blocks, which is too many copies for one task. So it goes first
+    to wide bands of blocks and from each to narrower ones. Returns the copies after each such hop.
+    """
+    keys, widths = ["via", "piece", "block"], [1]
+    while widths[0] * _FAN_OUT < n_blocks:
+        widths.insert(0, widths[0] * _FAN_OUT)
+    hops = [lists.withColumn("block", F.lit(0))]
+    for width in widths:
+        band, within = (F.floor(F.col("block") / n).cast("int") for n in (width * _FAN_OUT, width))
+        onward = routes.select("via", "piece", band.alias("block"), within.alias("next"))
+        held, onward = hops[-1], onward.distinct() if width > 1 else onward
+        if len(hops) == 1:
+            held, onward, shared = held.drop("block"), onward.drop("block"), keys[:2]
+        else:
+            # Adaptive execution sees only the small input of a hop, and would run it in few tasks.
+            tasks, shared = settings.task_count(lists.sparkSession), keys
+            held, onward = held.repartition(tasks, *keys), onward.repartition(tasks, *keys)
+        copies = held.join(onward.hint("merge"), shared).drop("block")
+        hops.append(copies.withColumnRenamed("next", "block"))
+    return hops[1:]
+
+
 class _Load(NamedTuple):
     """How a match is divided: into blocks, pieces of long lists, and heavy sources, if any."""
 
@@ -121,21 +150,21 @@ def _match_in_blocks(left: DataFrame, right: DataFrame, load: _Load, how: Matchi
         .join(load.long_lists, "via", "left")
         .select("via", "block", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
     )
-    deliveries = (
+    gathered = (
         lookup(right, load.long_lists, ["via"], "left")
         .groupBy("via", F.pmod(F.hash("target"), pieces).alias("piece"))
         .agg(F.collect_list(F.struct("target", "y")).alias("entries"))
         .select("via", "piece", "entries.target", "entries.y")
-        .join(routes.hint("merge"), ["via", "piece"])
-        .drop("piece")
     )
+    deliveries = relay(gathered, routes, load.blocks)[-1].drop("piece")
     types = dict(left.dtypes + right.dtypes)
     schema = (
         f"source {types['source']}, targets array<{types['target']}>,"
         " scores array<double>, counts array<bigint>"
     )
+    tasks = min(load.blocks, settings.task_count(left.sparkSession))
     links, lists = (
-        side.repartitionById(load.blocks, "block").groupBy("block")
+        side.repartitionById(tasks, F.col("block") % tasks).groupBy("block")
         for side in (left.withColumn("block", block), deliveries)
     )
     long_from = load.long_from
@@ -172,6 +201,8 @@ def _pair_sums(links: DataFrame, right: DataFrame, how: Matching) -> DataFrame:
     terms = {"n": F.lit(1), **how.measure.terms(F.col("x"), F.col("y"))}
 
     def add_up(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        if how.one_way:
+            rows = rows.where(F.col("source") < F.col("target"))
         sums = (F.sum(value).alias(name) for name, value in values.items())
         return rows.groupBy("source", "target").agg(*sums)
 

@@ -65,10 +65,15 @@ def similarity_edges(current: DataFrame, rule: Neighborhood = Neighborhood()) ->
     return nearest_neighbors(current, replace(rule, size=None)).drop("rank")
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Each pair of the similarity graph once, as ``user_a`` less than ``user_b``."""
-    ascending = edges.where(F.col("user_id") < F.col("neighbor_id"))
-    return ascending.withColumnsRenamed({"user_id": "user_a", "neighbor_id": "user_b"})
+def similar_pairs(current: DataFrame, rule: Neighborhood = Neighborhood()) -> DataFrame:
+    """Every two users who share a movie, as ``user_a`` less than ``user_b``, worked out once."""
+    sample = materialize(rule.sample(current))
+    matches = match(
+        sample.select("user_id", "movie_id", "rating"),
+        sample.select("movie_id", "user_id", "rating"),
+        Matching(rule.measure, None, rule.min_common, peers=True, one_way=True),
+    )
+    return neighbor_rows(matches).drop("rank").toDF("user_a", "user_b", "weight", "n_common")
 
 
 def with_similarity(rows: DataFrame, name: str = "similarity") -> DataFrame:

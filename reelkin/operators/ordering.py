@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.functions.row_ids import index_of, partition_of
-from reelkin.operators.skew import hot_keys
+from reelkin.operators.skew import hot_keys, lookup
 from reelkin.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# How many of a table's first rows each task hands on to a single one.
+_SAMPLED_HEAD = 2000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
@@ -43,6 +45,24 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
+def first_rows(rows: DataFrame, key: Column, limit: int, name: str) -> DataFrame:
+    """A table of the ``limit`` rows with the least unique ``key``, numbered from 1, for any limit.
+
+    If one task cannot gather that many, a sample tells up to which key they reach, and only the
+    rows before it are sorted.
+    """
+    if limit <= _SAMPLED_HEAD:
+        head = top_overall(rows, [key], limit)
+        return materialize(head.withColumn(name, F.col("rank").cast("bigint")).drop("rank"))
+    sample = rows.select(key.alias("key")).sample(_SAMPLED_HEAD / limit, seed=0)
+    for depth in count(int(1.2 * _SAMPLED_HEAD), _SAMPLED_HEAD):
+        last = materialize(sample.orderBy("key").offset(depth).limit(1))
+        reached = F.coalesce(key <= last.scalar(), F.lit(True))
+        head, length = number_rows(rows.where(reached), [key], name)
+        if length >= limit or last.isEmpty():
+            return head.where(F.col(name) <= limit)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in a total order. Returns the numbered rows and their count.
 
@@ -72,18 +92,17 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: Order) -> OrderedGroups:
         """Group ``rows`` by non-null ``keys``, in an ``order`` without ties."""
-        spark = rows.sparkSession
-        hot = list(hot_keys(rows, keys))
-        if not hot:
+        spark, hot = rows.sparkSession, hot_keys(rows, keys)
+        if hot is None:
             return cls(rows, keys, order, False)
-        as_table = pa.table(list(map(list, zip(*hot))), keys)
-        hot_groups = F.broadcast(spark.createDataFrame(as_table, rows.select(*keys).schema))
+        slice_bits = settings.max_group_rows(spark).bit_length() - 1
         slices = (
-            rows.join(hot_groups, keys, "left_semi")
+            lookup(rows, hot, keys, "left_semi")
             .repartitionByRange(settings.task_count(spark), *keys, *order)
-            .withColumn("_slice", F.spark_partition_id())
+            .sortWithinPartitions(*keys, *order)
+            .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), slice_bits))
         )
-        whole = rows.join(hot_groups, keys, "left_anti")
+        whole = lookup(rows, hot, keys, "left_anti").select(*rows.columns)
         rows = whole.unionByName(materialize(slices), allowMissingColumns=True)
         return cls(rows, keys, order, True)
 
@@ -123,8 +142,7 @@ class OrderedGroups:
         return Window.partitionBy(*self._keys).orderBy("_slice")
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        # There are at most as many slices as hot keys and tasks together.
         slices = [*self._keys, "_slice"]
         hot_rows = self._rows.where(F.col("_slice").isNotNull())
         carries = hot_rows.groupBy(*slices).agg(summary.alias("_carry")).withColumn("_carry", carry)
-        return rows.join(F.broadcast(carries), slices, "left")
+        return lookup(rows, materialize(carries), slices, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin import settings
 from reelkin.operators import requests as routes
 from reelkin.operators.log import seen_pairs
-from reelkin.operators.ordering import Order, OrderedGroups, number_rows, top_overall
+from reelkin.operators.ordering import OrderedGroups, first_rows, number_rows
 from reelkin.operators.requests import names_user, on_routes
 from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.operators.statistics import movie_averages
@@ -20,9 +20,6 @@ from reelkin.sources.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 100
 
-# Up to this many first rows of a table are found by one pass over it, without a sort.
-_SHORT_HEAD = 2000
-
 
 def movie_pages(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Pages of the catalog in stored order."""
@@ -70,7 +67,7 @@ def unrated_movie_pages(requests: DataFrame, ratings: DataFrame, movies: DataFra
 def ratings_head(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """The first rows of the log in stored order. A limit of 0 asks for all of them."""
     asked = on_routes(requests, routes.LOG_ROUTE)
-    return _heads(asked, ratings, ["doc_id"]).drop("doc_id")
+    return _heads(asked, ratings, F.col("doc_id")).drop("doc_id")
 
 
 def top_rated_pages(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -78,21 +75,19 @@ def top_rated_pages(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     asked = on_routes(requests, routes.CHART_ROUTE)
     asked = asked.withColumn("page_limit", F.nullif("page_limit", F.lit(0)))
     averages = movie_averages(ratings).drop("n_ratings")
-    return _heads(asked, averages, [F.desc("average_rating"), "movie_id"])
+    return _heads(asked, averages, F.struct(-F.col("average_rating"), "movie_id"))
 
 
-def _heads(asked: DataFrame, rows: DataFrame, order: Order) -> DataFrame:
-    """Each request's first rows. The table is sorted only if some request wants many of them."""
+def _heads(asked: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
+    """Each request's rows with the least ``key``. Only as many are sorted as any request wants."""
     limit = _page_limit()
-    demand = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0))
-    longest, wants_all = demand.first()
-    if wants_all or longest > _SHORT_HEAD:
-        listing, length = number_rows(rows, order, "place")
+    length, wants_all = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0)).first()
+    if wants_all:
+        listing, length = number_rows(rows, [key], "place")
     else:
-        head = top_overall(rows, order, longest)
-        listing, length = head.withColumn("place", F.col("rank").cast("bigint")), longest
+        listing = first_rows(rows, key, length, "place")
     slots = _page_slots(asked.withColumn("page_offset", F.lit(0)), F.lit(length), length)
-    answers = lookup(slots.drop("user_id"), listing.hint("merge"), ["place"])
+    answers = lookup(slots.drop("user_id"), listing, ["place"])
     return answers.select("request_id", "position", *rows.columns)
 
 

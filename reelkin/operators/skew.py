@@ -1,7 +1,6 @@
 """Joins and salts that keep one hot key, such as a blockbuster or a bot, out of a single task."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,6 @@ from reelkin.sources.workspace import materialize, materialize_counted
 
 TILE = ["_tile_row", "_tile_column"]
 
-# A key outside the thousand largest holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
 # How many rows of a key right at the limit are seen when group sizes are estimated.
 _PROBES_PER_GROUP = 200
 
@@ -51,16 +48,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
-    """The keys that are too large for one task, at most a thousand, with their estimated rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A table of all keys that are too large for one task and the ``_shards`` they need, if any.
 
-    The estimate only decides how a key's rows are spread; all of them are processed either way.
+    Sizes are estimates, which only decide how rows are spread; all are processed either way.
     """
     limit = settings.max_group_rows(rows.sparkSession)
     share = min(1.0, _PROBES_PER_GROUP / limit)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"), *keys)
-    return {tuple(row[:-1]): math.ceil(row[-1] / share) for row in largest.take(_MAX_HOT_KEYS)}
+    shards = F.ceil(F.count("*") / (limit * share)).cast("int").alias("_shards")
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(shards)
+    hot, n_hot = materialize_counted(sizes.where(F.col("_shards") > 1))
+    return hot if n_hot else None
 
 
 class Salt:
@@ -70,28 +68,22 @@ class Salt:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        limit = settings.max_group_rows(rows.sparkSession)
-        hot = hot_keys(rows, [key])
-        self._key = F.col(key)
-        self._shards = {value: math.ceil(size / limit) for (value,), size in hot.items()}
-        self.keys = [key, "_shard"] if hot else [key]
+        self._hot = hot_keys(rows, [key])
+        self.keys = [key] if self._hot is None else [key, "_shard"]
 
     def split(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row a shard of its key, chosen by the hash of another column."""
-        if not self._shards:
-            return rows
-        return rows.withColumn("_shard", F.pmod(F.hash(by), self._shard_count()))
+        return self._with_shard(rows, lambda count: F.pmod(F.hash(by), count))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every shard of its key."""
-        if not self._shards:
-            return rows
-        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
+        return self._with_shard(rows, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
 
-    def _shard_count(self) -> Column:
-        values, counts = list(self._shards), list(self._shards.values())
-        count = F.element_at(F.map_from_arrays(F.lit(values), F.lit(counts)), self._key)
-        return F.when(self._key.isin(values), count).otherwise(1)
+    def _with_shard(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        if self._hot is None:
+            return rows
+        counted = lookup(rows, self._hot, self.keys[:1], "left").select(*rows.columns, "_shards")
+        return counted.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1)))).drop("_shards")
 
 
 def tile(left: DataFrame, right: DataFrame, key: str, side: int) -> tuple[DataFrame, DataFrame]:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.buckets import BucketedTable
 from reelkin.operators.components import label_components
-from reelkin.operators.rating_graph import MOVIE, USER, RatingGraph
+from reelkin.operators.rating_graph import MOVIE, OPPOSITE, USER, RatingGraph
 from reelkin.operators.skew import lookup, restrict
-from reelkin.sources.workspace import materialize, materialize_counted
+from reelkin.sources.workspace import materialize, materialize_with, release, scratch_scope
 
 
 def graph_components(links: DataFrame) -> DataFrame:
@@ -26,24 +27,44 @@ def graph_components(links: DataFrame) -> DataFrame:
 
 
 def dense_core(current: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:
-    """The largest set of ratings in which users have ``min_movies`` and movies ``min_raters``."""
-    current = materialize(current)
-    with RatingGraph(current) as graph:
-
-        def users_with_enough(movies: DataFrame) -> DataFrame:
-            counts = graph.send(MOVIE, movies, n=F.count("*"))
-            return counts.where(F.col("n") >= min_movies).select(USER)
-
-        def movies_with_enough(counts: DataFrame) -> tuple[DataFrame, int]:
-            return materialize_counted(counts.where(F.col("n") >= min_raters).select(MOVIE))
-
-        n_before = None
-        movies, n_movies = movies_with_enough(graph.nodes(MOVIE, n=F.count("*")))
-        while n_movies != n_before:
-            n_before, users = n_movies, users_with_enough(movies)
-            movies, n_movies = movies_with_enough(graph.send(USER, users, n=F.count("*")))
-        users = materialize(users_with_enough(movies))
-    return restrict(restrict(current, movies), users)
+    """The largest set of ratings in which users have ``min_movies`` and movies ``min_raters``.
+
+    Users and movies with too few are peeled off in layers. A layer reads only the links of the
+    nodes that have just gone, and losses are kept only for the nodes that those links lead to.
+    """
+    current, limits = materialize(current), {USER: min_movies, MOVIE: min_raters}
+    with scratch_scope(current.sparkSession) as keep:
+        # The first layer is by far the largest, so the links shrink by it before they are laid out.
+        links = current
+        for side, least in limits.items():
+            enough = links.groupBy(side).count().where(F.col("count") >= least)
+            links = materialize(restrict(links, materialize(enough.select(side))))
+        leads_to, states = {}, {}
+        for side, least in limits.items():
+            spare = materialize(links.groupBy(side).agg((F.count("*") - least).alias("spare")))
+            rated = lookup(links.select(USER, MOVIE), spare, [side])
+            leads_to[side] = BucketedTable(rated, [OPPOSITE[side]])
+            short = spare.where(F.col("spare") < 0)
+            states[side] = short.withColumns({"lost": F.lit(0), "just_gone": F.lit(True)})
+
+        side, n_gone, gone = MOVIE, 1, F.col("lost") > F.col("spare")
+        while n_gone:
+            leaving = states[OPPOSITE[side]].where("just_gone").select(OPPOSITE[side])
+            losses = leads_to[side].rows_for(leaving).select(side, "spare", F.lit(1).alias("lost"))
+            state, found = materialize_with(
+                losses.withColumn("before", F.lit(False))
+                .union(states[side].select(side, "spare", "lost", gone))
+                .groupBy(side, "spare")
+                .agg(F.sum("lost").alias("lost"), F.bool_or("before").alias("before"))
+                .select(side, "spare", "lost", (gone & ~F.col("before")).alias("just_gone")),
+                n_gone=F.count_if("just_gone"),
+            )
+            release(states[side])
+            states[side], side, n_gone = state, OPPOSITE[side], found["n_gone"]
+
+        for side, state in states.items():
+            links = lookup(links, state.where(gone), [side], "left_anti")
+        return keep(links.select(*current.columns))
 
 
 def movie_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:

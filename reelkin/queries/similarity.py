@@ -81,7 +81,7 @@ SELECT user_id, neighbor_id, weight / 1e9 AS similarity, n_common FROM partners
 
 def user_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two users over the movies that they share."""
-    return neighbors.undirected(similarity_edges(spark, data_dir))
+    return with_similarity(neighbors.similar_pairs(current_rating_triples(spark, data_dir)))
 
 
 USER_COSINE_SIMILARITY_SQL = f"""

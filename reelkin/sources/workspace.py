@@ -7,7 +7,7 @@ broadcast, and its readers skip the columns that they do not need.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
@@ -78,12 +78,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Another session can be their ``reader``."""
     spark = reader or rows.sparkSession
     folder = new_work_folder(spark, "table")
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=partition_by or None)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table

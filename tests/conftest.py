@@ -23,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A snapshot that is large enough for movies to outgrow their sample of raters."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

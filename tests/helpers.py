@@ -118,3 +118,14 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution leaves it after a run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_read(result: DataFrame) -> int:
+    """How many files the scans of a plan open, once partitions have been pruned."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(
+        scan.selectedPartitions().totalNumberOfFiles()
+        for scan in scans
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+    )

@@ -24,3 +24,8 @@ def test_samples_are_cut_and_repeats_merged_before_their_shuffles(spark, sample_
 
 def test_the_log_is_not_shuffled_to_serve_a_few_users(spark, sample_dir):
     assert "hashpartitioning" not in executed_plan(serving.ratings_by_user(spark, sample_dir))
+
+
+def test_the_head_of_the_log_is_broadcast_to_its_requests(spark, sample_dir):
+    plan = executed_plan(serving.ratings_head(spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -16,7 +16,7 @@ def worked(spark):
 
 
 def test_cosines_cover_shared_movies_only(worked):
-    assert rows_of(neighbors.undirected(neighbors.similarity_edges(worked))) == [
+    assert rows_of(neighbors.similar_pairs(worked)) == [
         ("1", "2", 997054486, 2),
         ("1", "3", 672672794, 2),
         ("1", "4", 1000000000, 1),

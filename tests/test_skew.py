@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelkin.operators.ordering import OrderedGroups, number_rows, top_per_group
+from reelkin.operators.ordering import OrderedGroups, first_rows, number_rows, top_per_group
 from reelkin.operators.skew import TILE, Salt, hot_keys, key_set, lookup, restrict, tile, tiled_join
 from reelkin.settings import session_settings
 from tests.helpers import executed_plan, frame, rows_of
@@ -25,7 +25,18 @@ def rows(spark):
 
 def test_hot_keys_are_found_from_a_probe(spark):
     many = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    assert hot_keys(many.toDF("key"), ["key"]) == {(-1,): pytest.approx(1_000_000, rel=0.15)}
+    assert rows_of(hot_keys(many.toDF("key"), ["key"])) in ([(-1, 4)], [(-1, 5)])
+
+
+def test_every_one_of_very_many_hot_keys_is_split(spark, tight_limits):
+    many = spark.range(1500 * 64).withColumn("key", F.col("id") % 1500)
+    salt = Salt(many, "key")
+    shards = salt.split(many, "id").groupBy("key").agg(F.count_distinct("_shard").alias("n"))
+    assert shards.where("n > 1").count() == 1500
+    groups = OrderedGroups.of(many, ["key"], ["id"])
+    assert groups._rows.groupBy("key", "_slice").count().where("count > 16").isEmpty()
+    numbered = groups.with_number("place").rows
+    assert numbered.where("place = id DIV 1500 + 1").count() == many.count()
 
 
 def test_salt_splits_only_hot_keys(rows, tight_limits):
@@ -82,6 +93,13 @@ def test_rows_are_numbered_across_ranges(spark, rows):
     assert rows_of(numbered, "id", "place") == [(i, 600 - i) for i in range(600)]
 
 
+@pytest.mark.parametrize("limit", [0, 7, 5000, 199_999, 300_000])
+def test_the_first_rows_are_found_without_sorting_the_rest(spark, limit):
+    head = first_rows(spark.range(200_000), -F.col("id"), limit, "place")
+    assert head.count() == head.where("id + place = 200000").count() == min(limit, 200_000)
+    assert spark.read.parquet(*head.inputFiles()).count() <= 1.5 * limit
+
+
 def test_ordered_groups_equal_plain_windows(rows, any_limits):
     found = (
         OrderedGroups.of(rows, ["key"], ["time", "id"])
