@@ -1,5 +1,7 @@
 """Numbers, and strict conversions to them. Unfit text gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def clipped(value: Column, bound: float) -> Column:
     return F.least(F.greatest(value, F.lit(-bound)), F.lit(bound))
 
 
+def binary_unit(size: float | None) -> float:
+    """A power of two near ``size``. Dividing by it is exact, and keeps squares from overflowing."""
+    return math.ldexp(0.5, math.frexp(size or 1.0)[1])
+
+
 def finite_number(text: Column) -> Column:
     """The double that a decimal number stands for. ``NaN``, ``4,5`` and ``1e999`` give null."""
     value = text.try_cast("double")

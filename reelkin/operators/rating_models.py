@@ -5,7 +5,8 @@ Functions that take training ratings read them more than once, so pass a materia
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.numbers import clipped
+from reelkin.functions.numbers import binary_unit, clipped
 from reelkin.operators.factors import Factors, best_unseen_movies, factorize
 from reelkin.operators.log import PAIR
 from reelkin.operators.skew import lookup
-from reelkin.operators.vector_search import as_matrix
+from reelkin.operators.vector_search import as_matrix, fit_cells
 from reelkin.sources.workspace import materialize
 
 RANK = 8
@@ -28,34 +29,39 @@ LIKE_THRESHOLD = 4.0
 _BIAS_RIDGE = 3.0
 _VECTOR_RIDGE = 0.2
 
-# The log enforces no range. Models learn from ratings cut to this size, so one cannot wreck them.
-_MAX_STARS = 100.0
-
 
 @dataclass(frozen=True)
 class TasteModel:
     """Predicts ``mean`` plus the user's and the movie's bias plus the product of their vectors.
 
-    ``users`` and ``movies`` have an id, ``bias``, ``vector`` and ``n_ratings``.
+    ``users`` and ``movies`` have an id, ``bias``, ``vector`` and ``n_ratings``. The log enforces no
+    range, so these are learned in units of ``scale``, the ratings' standard deviation. ``centers``
+    are those of the cells by which movies are searched, if they have been fitted.
     """
 
     mean: float
     users: DataFrame
     movies: DataFrame
+    scale: float = 1.0
+    centers: np.ndarray | None = None
 
     @classmethod
     def train(cls, ratings: DataFrame, passes: int = 6) -> TasteModel:
         """Fit the biases to current ratings, then the vectors to what those leave unexplained."""
         rating = F.col("rating")
-        mean = ratings.agg(F.avg(_stars())).first()[0] or 0.0
-        residuals, biases = ratings.withColumn("rating", _stars() - mean), {}
+        mean, scale = _mean_and_scale(ratings)
+        residuals, biases = ratings.withColumn("rating", _standardized(mean, scale)), {}
         for key in ("movie_id", "user_id"):
             bias = F.sum(rating) / (F.count("*") + _BIAS_RIDGE)
             biases[key] = materialize(residuals.groupBy(key).agg(bias.alias("bias")))
             residuals = lookup(residuals, biases[key], [key])
             residuals = residuals.select(*PAIR, (rating - F.col("bias")).alias("rating"))
         factors = factorize(materialize(residuals), RANK, regParam=_VECTOR_RIDGE, maxIter=passes)
-        return cls(mean, *(biases[key].join(side, key) for key, side in zip(PAIR, factors)))
+        return cls(mean, *(biases[key].join(side, key) for key, side in zip(PAIR, factors)), scale)
+
+    def with_cells(self) -> TasteModel:
+        """The model with ``centers``, so that recommending does not cluster the movies again."""
+        return replace(self, centers=fit_cells(materialize(self._searchable_movies())))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction``. An unknown user or movie counts as an average one."""
@@ -65,15 +71,15 @@ class TasteModel:
         rows = lookup(lookup(pairs, users, ["user_id"], "left"), movies, ["movie_id"], "left")
         product = sum(F.get("user.vector", i) * F.get("movie.vector", i) for i in range(RANK))
         parts = (F.col("user.bias"), F.col("movie.bias"), F.nanvl(product, F.lit(0.0)))
-        prediction = self.mean + sum(map(F.zeroifnull, parts))
+        prediction = self._as_stars(sum(map(F.zeroifnull, parts)))
         return rows.select(*pairs.columns, prediction.alias("prediction"))
 
     def recommend(self, ratings: DataFrame, length: int = 10) -> DataFrame:
         """For each of the model's users, the movies outside their ``ratings`` predicted highest."""
-        one = F.lit(1.0)
-        users = _extended(self.users, self.mean + F.col("bias"), one)
-        movies = _extended(self.movies, one, F.col("bias"))
-        return best_unseen_movies(Factors(users, movies), ratings, length)
+        users = _extended(self.users, F.col("bias"), F.lit(1.0))
+        factors = Factors(users, self._searchable_movies())
+        best = best_unseen_movies(factors, ratings, length, self.centers)
+        return best.withColumn("score", self._as_stars(F.col("score")))
 
     def fold_in(self, ratings: DataFrame, key: str) -> DataFrame:
         """Fit bias and vector of each user or movie (``key``) in ``ratings`` to the other side's.
@@ -82,7 +88,7 @@ class TasteModel:
         """
         other, side = ("movie_id", self.movies) if key == "user_id" else ("user_id", self.users)
         inputs = [F.lit(1.0), *(F.zeroifnull(F.get("vector", i)) for i in range(RANK))]
-        target = _stars() - self.mean - F.zeroifnull("bias")
+        target = _standardized(self.mean, self.scale) - F.zeroifnull("bias")
         products = [F.sum(inputs[i] * inputs[j]) for i, j in zip(*np.triu_indices(RANK + 1))]
         moments = [F.sum(value * target) for value in inputs]
         solve = F.arrow_udf(_solve_normal_equations, "array<double>")
@@ -99,9 +105,22 @@ class TasteModel:
             )
         )
 
+    def _searchable_movies(self) -> DataFrame:
+        return _extended(self.movies, F.lit(1.0), F.col("bias"))
+
+    def _as_stars(self, standardized: Column) -> Column:
+        return clipped(self.mean + self.scale * standardized, sys.float_info.max)
+
+
+def _mean_and_scale(ratings: DataFrame) -> tuple[float, float]:
+    unit = binary_unit(ratings.agg(F.max(F.abs("rating"))).first()[0])
+    relative = F.col("rating") / unit
+    mean, deviation = ratings.agg(F.avg(relative), F.stddev_pop(relative)).first()
+    return (mean or 0.0) * unit, (deviation or 0.0) * unit or unit
+
 
-def _stars() -> Column:
-    return clipped(F.col("rating"), _MAX_STARS)
+def _standardized(mean: float, scale: float) -> Column:
+    return F.col("rating") / scale - mean / scale
 
 
 def _extended(side: DataFrame, *values: Column) -> DataFrame:
@@ -115,7 +134,9 @@ def _solve_normal_equations(products: pa.Array, moments: pa.Array, counts: pa.Ar
     axes = np.arange(1, RANK + 1)
     systems[:, 0, 0] += _BIAS_RIDGE
     systems[:, axes, axes] += _VECTOR_RIDGE * counts.to_numpy()[:, None]
-    solutions = np.linalg.solve(systems, as_matrix(moments)[:, :, None]).ravel()
+    # A rating far off the model's scale can overflow a system or swamp its ridge.
+    inverses = np.linalg.pinv(np.nan_to_num(systems, posinf=0.0, neginf=0.0), hermitian=True)
+    solutions = np.nan_to_num(inverses @ as_matrix(moments)[:, :, None]).ravel()
     return pa.ListArray.from_arrays(np.arange(0, len(solutions) + 1, RANK + 1), solutions)
 
 
@@ -131,7 +152,8 @@ def like_probabilities(training: DataFrame, pairs: DataFrame) -> DataFrame:
     likes, lie from the average. A training rating is left out of its own features, as it would
     otherwise give the answer away.
     """
-    signals = {"stars": _stars(), "likes": is_like().cast("double")}
+    stars = _standardized(*_mean_and_scale(training))
+    signals = {"stars": stars, "likes": is_like().cast("double")}
     means = training.agg(*(F.avg(value).alias(name) for name, value in signals.items())).first()
     if means["likes"] in (None, 0.0, 1.0):
         return pairs.withColumn("probability", F.lit(means["likes"] or 0.0))

@@ -5,23 +5,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.numbers import clipped
+from reelkin.functions.numbers import binary_unit
 from reelkin.sources.workspace import materialize_with
 
-# Beyond this size, a coordinate's variance would overflow.
-_MAX_COORDINATE = 1e100
-
 
 def user_segments(current: DataFrame, segments: int = 8, seed: int = 42) -> DataFrame:
     """Cluster users by k-means on the standardized log count, mean and spread of their ratings."""
+    current, extent = materialize_with(current, size=F.max(F.abs("rating")))
+    unit = binary_unit(extent["size"])
     habits = current.groupBy("user_id").agg(
         F.count("*").alias("n_movies"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("spread"),
+        (F.avg(F.col("rating") / unit) * unit).alias("mean_rating"),
+        F.stddev_pop(F.col("rating") / unit).alias("spread"),
     )
-    coordinates = (F.log("n_movies"), F.col("mean_rating"), F.col("spread"))
+    coordinates = (F.log("n_movies"), F.col("mean_rating") / unit, F.col("spread"))
     # In whole billionths, users with the same habits are the same point despite rounding errors.
-    axes = [F.rint(1e9 * clipped(value, _MAX_COORDINATE)) for value in coordinates]
+    axes = [F.rint(1e9 * value) for value in coordinates]
     habits, overall = materialize_with(
         habits, means=F.array(*map(F.avg, axes)), deviations=F.array(*map(F.stddev_pop, axes))
     )

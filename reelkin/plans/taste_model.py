@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +39,25 @@ class ModelStore:
 
     def exists(self) -> bool:
         """Whether a model has been saved in full."""
-        return self._mean.exists()
+        return self._constants.exists()
 
     def save(self, model: TasteModel) -> None:
         """Replace the stored model. Stop a stream that updates it first."""
         self.users.replace(model.users.withColumn("trained", F.lit(True)))
         self.movies.replace(model.movies.withColumn("trained", F.lit(True)))
-        self._mean.replace(
-            self.spark.range(1, numPartitions=1).select(F.lit(model.mean).alias("mean"))
-        )
+        centers = pa.array([model.with_cells().centers.tolist()], pa.list_(pa.list_(pa.float64())))
+        constants = pa.table({"mean": [model.mean], "scale": [model.scale], "centers": centers})
+        self._constants.replace(self.spark.createDataFrame(constants))
 
     def load(self) -> TasteModel:
         """The stored model, with everything that has been folded in."""
-        return TasteModel(self._mean.read().first()["mean"], self.users.read(), self.movies.read())
+        mean, scale, centers = self._constants.read().first()
+        return TasteModel(mean, self.users.read(), self.movies.read(), scale, np.array(centers))
 
     @property
-    def _mean(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/mean", "mean double", [])
+    def _constants(self) -> KeyedTable:
+        schema = "mean double, scale double, centers array<array<double>>"
+        return KeyedTable(self.spark, f"{self.folder}/constants", schema, [])
 
 
 def train_taste_model(spark: SparkSession, log: Place, model: Folder) -> None:

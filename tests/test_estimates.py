@@ -9,12 +9,13 @@ import pandas as pd
 import pytest
 
 from reelkin import schemas
+from reelkin.operators.lookalikes import approximate_neighbors
 from reelkin.operators.sketches import heavy_movies
 from reelkin.operators.twins import twin_accounts
 from reelkin.plans import audiences
 from reelkin.queries import estimates
 from tests.comparison import run_sql
-from tests.helpers import current_ratings_of, frame, rows_of, stored, write_file
+from tests.helpers import TRIPLES, current_ratings_of, frame, rows_of, stored, write_file
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -144,3 +145,16 @@ def test_approximate_neighbors_are_nearly_as_close_as_the_true_ones(spark, data_
         by_user.cumcount() + 1, found["rank"], check_dtype=False, check_names=False
     )
     assert found["similarity"].sum() >= 0.95 * np.sort(cosines.clip(0))[:, -10:].sum()
+
+
+def test_the_search_for_neighbors_widens_on_a_dense_log(spark):
+    draw, stars = np.random.default_rng(0), np.zeros((6000, 1500), np.float32)
+    popularity = 1 / np.arange(1, 1501)
+    for history in stars:
+        seen = draw.choice(1500, 20 + draw.poisson(5), False, popularity / popularity.sum())
+        history[seen] = draw.integers(1, 11, len(seen)) / 2
+    triples = [(str(user), movie, float(stars[user, movie])) for user, movie in np.argwhere(stars)]
+    stars /= np.linalg.norm(stars, axis=1, keepdims=True)
+    best = np.sort(stars @ stars.T)[:, -11:-1].sum()
+    found = approximate_neighbors(frame(spark, triples, TRIPLES))
+    assert 0.9 * best <= found.groupBy().sum("similarity").first()[0] <= 1.0001 * best

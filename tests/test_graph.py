@@ -1,12 +1,15 @@
 """The iterative graph algorithms against direct solutions."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from reelkin.operators import communities, consensus, structure
 from reelkin.queries import graph
+from reelkin.sources.workspace import new_work_folder, scratch_scope
 from tests.helpers import TRIPLES, current_ratings_of, frame, random_triples, rows_of
 
 ISLANDS = [("17", 900, 4.0), ("island", 900, 2.0), ("alone", 901, 3.7)]
@@ -122,3 +125,27 @@ def test_members_of_a_community_rate_more_alike_than_strangers(spark, sample_dir
     labels = members["community_id"].to_numpy()
     together, cosines = labels[:, None] == labels, vectors @ vectors.T
     assert cosines[np.triu(together, 1)].mean() > 2 * cosines[~together].mean()
+
+
+def test_communities_are_as_modular_as_the_planted_ones(spark):
+    draw = np.random.default_rng(2)
+    ends = np.repeat(np.arange(1200), 6)
+    others = np.where(draw.random(7200) < 0.7, ends // 60 * 60, 60 * draw.integers(20, size=7200))
+    others += (ends + draw.integers(1, 60, 7200)) % 60
+
+    def modularity(labels: np.ndarray) -> float:
+        volumes = np.bincount(labels[np.append(ends, others)]) / (2 * len(ends))
+        return (labels[ends] == labels[others]).mean() - (volumes**2).sum()
+
+    edges = [(f"{end:04d}", f"{other:04d}", 0.5) for end, other in zip(ends, others)]
+    neighbors = frame(spark, edges, "user_id string, neighbor_id string, similarity double")
+    found = communities.taste_communities(neighbors, neighbors.select("user_id").distinct())
+    labels = np.array([int(community) for _, community, _ in rows_of(found)])
+    assert modularity(labels) > 0.8 * modularity(np.arange(1200) // 60)
+
+
+def test_a_loop_keeps_only_the_tables_that_it_still_needs(spark, triples):
+    with scratch_scope(spark):
+        scope = Path(urlparse(new_work_folder(spark, "probe")).path).parent
+        structure.movie_pagerank(frame(spark, triples, TRIPLES).drop("rating"), tolerance=1e-7)
+        assert len(list(scope.iterdir())) == 2

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators import factors
@@ -11,6 +13,7 @@ from reelkin.operators.rating_models import RANK, TasteModel, like_probabilities
 from reelkin.operators.segments import user_segments
 from reelkin.operators.vector_search import best_candidates
 from reelkin.queries import models
+from reelkin.settings import MAX_GROUP_ROWS, session_settings
 from tests.helpers import (
     TRIPLES,
     current_ratings_of,
@@ -39,9 +42,13 @@ def with_truth(result, held_out):
     return held_out.merge(found, "left", PAIR, suffixes=("", "_reported"), validate="one_to_one")
 
 
-def test_factors_predict_better_than_the_mean(spark, sample_dir):
-    training, held_out = split(sample_dir)
-    found = with_truth(models.factor_rating_predictions(spark, sample_dir), held_out)
+@pytest.mark.parametrize("factor", [0.01, 1, 100])
+def test_factors_predict_better_than_the_mean_on_any_scale(spark, sample_dir, tmp_path, factor):
+    log = pq.read_table(f"{sample_dir}/ratings.parquet")
+    scaled = log.drop_columns("rating").append_column("rating", pc.multiply(log["rating"], factor))
+    pq.write_table(scaled, tmp_path / "ratings.parquet")
+    training, held_out = split(tmp_path)
+    found = with_truth(models.factor_rating_predictions(spark, tmp_path), held_out)
     assert found["rating_reported"].equals(found["rating"])
     assert np.isfinite(found["prediction"]).all()
     errors = [found["rating"] - guess for guess in (found["prediction"], training["rating"].mean())]
@@ -94,11 +101,11 @@ def test_held_out_ratings_do_not_influence_the_model(spark, tmp_path_factory, qu
     assert results[0] and results[0] == pytest.approx(results[1], abs=1e-4)
 
 
-def test_an_absurd_rating_wrecks_no_model(spark):
+def test_an_absurd_rating_overflows_no_model(spark):
     absurd = [("vandal", 17, 1e300), ("vandal", 100, -1.7e308)]
     ratings = frame(spark, random_triples(7, users=12, movies=30, count=200) + absurd, TRIPLES)
     predictions = TasteModel.train(ratings).predict(ratings).toPandas()["prediction"]
-    assert predictions.abs().max() < 200
+    assert np.isfinite(predictions).all()
     assert like_probabilities(ratings, ratings).toPandas()["probability"].between(0, 1).all()
     assert user_segments(ratings).select("segment").distinct().count() > 1
 
@@ -137,14 +144,18 @@ def test_close_movies_are_of_the_same_taste_even_without_a_common_rater(spark, a
     assert any(all({row[0], row[2]} - set(seen) for seen in histories.values()) for row in found)
 
 
-def test_a_search_of_all_cells_is_exact_and_a_narrow_one_still_finds_enough(spark, any_limits):
-    vectors = np.random.default_rng(0).normal(size=(300, 4))
+@pytest.mark.parametrize("clustering", [0, 10])
+def test_the_vector_search_equals_brute_force(spark, clustering):
+    draw = np.random.default_rng(clustering)
+    vectors = draw.normal(size=(3000, 16)) * draw.lognormal(0, 0.5, (3000, 1))
+    vectors += clustering * draw.normal(size=(12, 16))[draw.integers(12, size=3000)]
     items = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    queries = items.where("id < 20").selectExpr("*", "IF(id = 0, 290, 3) AS wanted")
-    exact = best_candidates(queries, items, probes=100).toPandas().sort_values("score")
-    best = exact.groupby("query")["item"].apply(lambda found: list(found[-3:])).to_list()
-    assert best == (vectors[:20] @ vectors.T).argsort()[:, -3:].tolist()
-    assert best_candidates(queries, items, probes=1).where("query = 0").count() >= 290
+    queries = items.where("id < 200").selectExpr("*", "IF(id = 0, 2900, 10) AS wanted")
+    with session_settings(spark, {MAX_GROUP_ROWS: "1000"}):
+        found = best_candidates(queries, items).toPandas().sort_values("score")
+    best = found.groupby("query")["item"].apply(lambda items: list(items[-10:])).to_list()
+    assert best == (vectors[:200] @ vectors.T).argsort()[:, -10:].tolist()
+    assert 2900 <= (found["query"] == 0).sum() and len(found) < 20_000
 
 
 def test_folding_in_solves_the_users_ridge_regression(spark):
