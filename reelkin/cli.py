@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.plans import answers, audiences, imports, recommendations, upserts
+from reelkin.plans import answers, audiences, imports, log_upkeep, recommendations, upserts
 from reelkin.plans.taste_model import train_taste_model
 from reelkin.queries.registry import all_queries
 from reelkin.session import build_session
 from reelkin.sources.location import Folder, Location, Place
+from reelkin.sources.rating_log import read_by_month
 from reelkin.streaming import aggregates, ingest, joins, similarity, sittings, taste_model
 
 
@@ -31,6 +32,9 @@ JOBS = (
     imports.import_movies_csv,
     imports.ingest_ratings,
     imports.publish_ratings,
+    log_upkeep.backfill_rating_log,
+    log_upkeep.compact_rating_log,
+    read_by_month,
     upserts.migrate_rating_types,
     upserts.store_current_ratings,
     upserts.merge_current_ratings,
@@ -39,6 +43,8 @@ JOBS = (
     upserts.store_neighbors,
     upserts.update_neighbors,
     recommendations.refresh_recommendations,
+    recommendations.serve_recommendations,
+    recommendations.serve_refreshed_recommendations,
     recommendations.prune_recommendations,
     recommendations.rank_neighbors,
     recommendations.rebuild_from_csv,
@@ -48,6 +54,7 @@ JOBS = (
     ingest.stream_append_ratings,
     ingest.stream_refresh_recommendations,
     ingest.stream_relay,
+    ingest.stream_refresh_and_relay,
     aggregates.stream_movie_averages,
     aggregates.stream_current_ratings,
     aggregates.stream_payload_health,

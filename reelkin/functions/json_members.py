@@ -102,6 +102,21 @@ def as_text(token: Column) -> Column:
     return F.when(token.startswith(_MARK), _string_content(token)).otherwise(spelling)
 
 
+def as_json(token: Column) -> Column:
+    """A value as JSON again, without the marks."""
+    marked = rf'(?s)("){_MARK}((?:[^"\\]++|\\.)*+")|"([^"]*){_MARK}"'
+    return (
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_MARK), quoted(_string_content(token)))
+        .otherwise(F.coalesce(as_text(token), F.regexp_replace(token, marked, "$1$2$3")))
+    )
+
+
+def quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
+
+
 def _is_integer(token: Column) -> Column:
     return token.rlike(rf"\A-?\d++{_MARK}")
 

@@ -1,14 +1,13 @@
 """Collections without a schema: one JSON ``body`` per ``doc_id``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from reelkin.functions import json_members as json
+from reelkin.operators.log import is_complete
 from reelkin.operators.payloads import LOG_FIELDS, computed_once, with_log_fields
-from reelkin.operators.skew import spread
-
-_TYPES = {"boolean": BooleanType(), "integer": LongType(), "float": DoubleType()}
+from reelkin.operators.skew import lookup, spread
+from reelkin.sources.workspace import materialize
 
 
 def infer_field_kinds(documents: DataFrame) -> DataFrame:
@@ -33,25 +32,75 @@ def infer_field_kinds(documents: DataFrame) -> DataFrame:
     return counts.withColumn("kinds", kinds).withColumn("merged_kind", merged).drop("kinds")
 
 
-def with_inferred_schema(documents: DataFrame, max_fields: int = 1000) -> DataFrame:
-    """``doc_id`` and a ``document`` struct with a field of the merged kind for every key.
+def document_fields(documents: DataFrame) -> DataFrame:
+    """``doc_id, field, kind, value``: a row for every key of every document, however many differ.
 
-    Arrays, objects and mixed kinds are read as text. More than ``max_fields`` keys are an error.
+    A value is a string's content, a number as it is spelled, null, or else its JSON. A document
+    without keys, or one that is no JSON object, has one row of nulls.
     """
-    kinds = infer_field_kinds(documents).select("field", "merged_kind").distinct()
-    fields = kinds.orderBy("field").take(max_fields + 1)
-    if len(fields) > max_fields:
-        raise ValueError(f"The documents have more than {max_fields} different keys.")
-    schema = StructType(
-        [StructField(name, _TYPES.get(kind, StringType())) for name, kind in fields]
+    members, token = F.col("members"), F.col("token")
+    parsed = computed_once(spread(documents), members=json.parse_members(F.col("body")))
+    fields = parsed.withColumn("field", F.explode_outer(json.member_names(members)))
+    value = F.coalesce(json.as_text(token), json.as_json(token))
+    return computed_once(fields, token=json.token_of(members, F.col("field"))).select(
+        "doc_id",
+        "field",
+        F.when(F.col("field").isNotNull(), json.kind_of(token)).alias("kind"),
+        F.when(token.isNotNull(), value).alias("value"),
     )
-    document = json.parse_object(F.col("body"), schema)
-    return spread(documents).select("doc_id", document.alias("document"))
 
 
 def convert_documents(documents: DataFrame) -> DataFrame:
-    """Add the log's four columns, and ``n_lost``: how many present values were unfit."""
+    """Documents with the log's types: as four columns, and in a new ``body`` with the other keys.
+
+    ``n_lost`` counts the present values that were unfit. They remain in the ``original_body``.
+    """
     converted = with_log_fields(spread(documents), F.col("body"), list(LOG_FIELDS))
+    members = F.col("members")
     lost = [F.col("tokens")[name].isNotNull() & F.col(name).isNull() for name in LOG_FIELDS]
-    n_lost = sum(is_lost.cast("int") for is_lost in lost)
-    return converted.withColumn("n_lost", n_lost).drop("members", "tokens")
+
+    def member(key: Column) -> Column:
+        return F.concat_ws(":", json.quoted(key), json.as_json(json.token_of(members, key)))
+
+    keys = {name: field.key for name, field in LOG_FIELDS.items()}
+    typed = F.to_json(F.struct(*(F.col(name).alias(key) for name, key in keys.items())))
+    other_keys = F.array_except(json.member_names(members), F.lit(list(keys.values())))
+    inner = F.nullif(F.substr(typed, F.lit(2), F.length(typed) - 2), F.lit(""))
+    body = F.format_string("{%s}", F.concat_ws(",", inner, F.transform(other_keys, member)))
+    return converted.select(
+        "doc_id",
+        *LOG_FIELDS,
+        sum(is_lost.cast("int") for is_lost in lost).alias("n_lost"),
+        body.alias("body"),
+        F.col("body").alias("original_body"),
+    )
+
+
+def backfill_outcomes(documents: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each document's rating, and its ``outcome`` when the documents are added to a log.
+
+    It is ``rejected`` without a user, movie or rating, and then keeps its ``body``. Otherwise it is
+    ``present`` if the log has the same values, ``repeated`` if an earlier document has, or else
+    ``appended``.
+    """
+    typed = with_log_fields(spread(documents), F.col("body"), list(LOG_FIELDS))
+    body = F.when(~is_complete().eqNullSafe(True), F.col("body")).alias("body")
+    # As fields of a struct, null times are equal.
+    values = F.struct(*LOG_FIELDS).alias("values")
+    typed = materialize(typed.select("doc_id", *LOG_FIELDS, body)).select("*", values)
+    logged = ratings.select(values, F.lit(True).alias("present"))
+    firsts = (
+        typed.where(is_complete())
+        .unionByName(logged, allowMissingColumns=True)
+        .groupBy("values")
+        .agg(F.min("doc_id").alias("first"), F.bool_or("present").alias("present"))
+        .where(F.col("first").isNotNull())
+    )
+    outcome = (
+        F.when(F.col("first").isNull(), "rejected")
+        .when(F.col("present"), "present")
+        .when(F.col("first") < F.col("doc_id"), "repeated")
+        .otherwise("appended")
+    )
+    compared = lookup(typed, firsts, ["values"], "left")
+    return compared.select("doc_id", *LOG_FIELDS, outcome.alias("outcome"), "body")

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators import lists, pages
+from reelkin.operators import pages
 from reelkin.operators import requests as routes
-from reelkin.operators.skew import restrict
-from reelkin.sources.location import Folder
+from reelkin.operators.lists import detailed_answers
+from reelkin.plans.recommendations import read_lists
+from reelkin.sources.location import Folder, Place
 from reelkin.sources.snapshot import Snapshot
 
 
-def answer_requests(route: str, requests: DataFrame, data: Snapshot) -> DataFrame:
-    """The rows that answer all ``requests`` to one route."""
+def answer_requests(
+    route: str, requests: DataFrame, data: Snapshot, lists: Place | None = None
+) -> DataFrame:
+    """The rows that answer all ``requests`` to one route.
+
+    Recommendations come from the snapshot, or from the table at ``lists`` that a refresh wrote.
+    """
     match route:
         case routes.CATALOG_ROUTE:
             return pages.movie_pages(requests, data.movies)
@@ -26,8 +32,14 @@ def answer_requests(route: str, requests: DataFrame, data: Snapshot) -> DataFram
         case routes.MOVIE_RATINGS_ROUTE:
             return routes.ratings_by_movie(requests, data.ratings)
         case routes.RECOMMEND_ROUTE:
-            stored = restrict(data.stored_lists, routes.requested_users(requests, route))
-            return lists.listed_movie_details(lists.served_lists(stored), data.movies)
+            stored = read_lists(data.spark, lists or data.path("stored_lists"))
+            entries = F.posexplode(F.arrays_zip("movie_ids", "titles", "genres"))
+            return (
+                detailed_answers(requests, stored, data.movies)
+                .select("request_id", entries, "total")
+                .select("request_id", F.col("pos") + 1, "col.*", "total")
+                .toDF("request_id", "position", "movie_id", "title", "genres", "total")
+            )
     raise ValueError(f"There is no route {route}.")
 
 
@@ -39,6 +51,7 @@ def ask(
     movie_id: int | None = None,
     offset: int | None = None,
     limit: int | None = None,
+    lists: Place | None = None,
 ) -> DataFrame:
     """Answer a single read request, such as a page of the movies that a user has not rated."""
     request = spark.range(1, numPartitions=1).select(
@@ -49,5 +62,5 @@ def ask(
         F.lit(offset).cast("int").alias("page_offset"),
         F.lit(limit).cast("int").alias("page_limit"),
     )
-    answer = answer_requests(route, request, Snapshot(spark, data_dir)).drop("request_id")
+    answer = answer_requests(route, request, Snapshot(spark, data_dir), lists).drop("request_id")
     return answer.orderBy("position" if "position" in answer.columns else "doc_id")

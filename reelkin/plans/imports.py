@@ -45,12 +45,19 @@ def import_ratings_csv(
     append_to_log(usable, log, doc_id, load)
 
 
+def export_name(spark: SparkSession, csv_folder: Folder) -> str:
+    """A name for a load of rating exports that follows from their lines, wherever those lie."""
+    lines = read_csv_folder(spark, csv_folder, RATING_CSV_COLUMNS).drop("origin")
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+    return "export-{}-{}".format(*lines.agg(F.count("*"), checksum).first())
+
+
 def screen_lines(
     lines: DataFrame, typed: Column, unfit: Column, rejects: Place, load: str | None = None
 ) -> DataFrame:
     """Keep misshapen and ``unfit`` CSV lines aside. Returns the others as ``typed``."""
     reason = F.when(F.col("misshapen_line").isNotNull(), "field_count").when(unfit, "invalid_field")
-    screened = payloads.computed_once(lines, typed=typed).withColumn("reason", reason)
+    screened = materialize(payloads.computed_once(lines, typed=typed).withColumn("reason", reason))
     Location.of(rejects).append(screened.where(F.col("reason").isNotNull()).drop("typed"), load)
     return screened.where(F.col("reason").isNull()).select("typed.*", "origin")
 

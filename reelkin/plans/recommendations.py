@@ -5,16 +5,23 @@ The table has one row per user: ``UserId``, and ``Recommendation`` with ids as t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin import schemas
 from reelkin.operators.catalog import with_details
-from reelkin.operators.lists import list_entries, prune_lists, ranked_lists, served_lists
+from reelkin.operators.lists import (
+    detailed_answers,
+    list_entries,
+    prune_lists,
+    ranked_lists,
+    served_lists,
+)
 from reelkin.operators.log import current_ratings
 from reelkin.operators.neighbors import Neighborhood, first_pair_neighbors, rank_by_mean_rating
 from reelkin.operators.recommend import LIST_LENGTH, UserBasedRecommender
-from reelkin.plans.imports import import_ratings_csv
+from reelkin.plans.imports import export_name, import_ratings_csv
 from reelkin.sources.location import Folder, Location, Place
 from reelkin.sources.rating_log import read_log
-from reelkin.sources.tables import catalog_table
-from reelkin.sources.workspace import materialize
+from reelkin.sources.tables import read_catalog
+from reelkin.sources.workspace import materialize, scratch_scope
 
 STORED_COLUMNS = {"user_id": "UserId", "recommendation": "Recommendation"}
 
@@ -61,8 +68,25 @@ def refresh_recommendations(
     rule: Neighborhood = Neighborhood(),
 ) -> None:
     """Recompute every user's movie list from the whole rating log and replace the stored lists."""
-    current = materialize(current_ratings(read_log(spark, log)))
-    replace_lists(UserBasedRecommender(current, rule).lists(length), result)
+    with scratch_scope(spark):
+        current = materialize(current_ratings(read_log(spark, log)))
+        replace_lists(UserBasedRecommender(current, rule).lists(length), result)
+
+
+def serve_recommendations(
+    spark: SparkSession, lists: Place, requests: Place, catalog: Place
+) -> DataFrame:
+    """Answer every recommendation request from the stored lists, with details from the catalog."""
+    asked = Location.of(requests).read(spark, schemas.REQUESTS)
+    return detailed_answers(asked, read_lists(spark, lists), read_catalog(spark, catalog))
+
+
+def serve_refreshed_recommendations(
+    spark: SparkSession, log: Place, lists: Place, requests: Place, catalog: Place
+) -> DataFrame:
+    """Refresh the stored lists, then answer every recommendation request from the new table."""
+    refresh_recommendations(spark, log, lists)
+    return serve_recommendations(spark, lists, requests, catalog)
 
 
 def rank_neighbors(spark: SparkSession, log: Place, result: Place) -> DataFrame:
@@ -77,21 +101,21 @@ def rank_neighbors(spark: SparkSession, log: Place, result: Place) -> DataFrame:
 
 
 def prune_recommendations(
-    spark: SparkSession, table: Place, catalog: Folder, log: Place, source: Place | None = None
+    spark: SparkSession, table: Place, catalog: Place, log: Place, source: Place | None = None
 ) -> DataFrame:
     """Clear the stored lists of withdrawn, already rated, repeated and unreadable entries.
 
     The lists come from ``table`` itself, or else from ``source``. Returns them with ``n_removed``.
     """
     lists = read_lists(spark, source or table)
-    movies = catalog_table(spark, catalog).required().read()
+    movies = read_catalog(spark, catalog)
     return replace_lists(prune_lists(lists, movies, read_log(spark, log)), table)
 
 
 def rebuild_from_csv(
     spark: SparkSession,
     csv_folder: Folder,
-    catalog: Folder,
+    catalog: Place,
     log: Place,
     result: Place,
     rejects: Place,
@@ -99,9 +123,13 @@ def rebuild_from_csv(
     """Set the service up from an export: import it, store recommendations, serve them with titles.
 
     Returns ``user_id, rank, movie_id, title``. Movies outside the catalog leave gaps in the ranks.
+    The log must be new, or be one that this very export has started; any other is refused.
     """
-    movies = catalog_table(spark, catalog).required().read()
-    import_ratings_csv(spark, csv_folder, log, rejects, load="rebuild")
+    movies = read_catalog(spark, catalog)
+    log, load = Location.of(log), export_name(spark, csv_folder)
+    if log.exists(spark) and not log.has_load(spark, load) and not read_log(spark, log).isEmpty():
+        raise ValueError("The log holds other ratings already. A rebuild needs a new one.")
+    import_ratings_csv(spark, csv_folder, log, rejects, load)
     refresh_recommendations(spark, log, result)
     entries = list_entries(read_lists(spark, result)).withColumnRenamed("position", "rank")
     return with_details(entries, movies, "title")

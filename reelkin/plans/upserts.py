@@ -1,4 +1,4 @@
-"""Jobs that change stored tables by key. Each writes only what changes and is safe to run again."""
+"""Jobs that change stored tables by key. Each is safe to run again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from reelkin.sources.rating_log import new_doc_id, read_log
 from reelkin.sources.tables import (
     catalog_table,
     current_ratings_table,
-    document_table,
     neighbor_table,
+    with_bodies,
 )
 from reelkin.sources.workspace import materialize
 
@@ -90,18 +90,21 @@ def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
 
 
-def migrate_rating_types(
-    spark: SparkSession, collection: Folder, source: Folder | None = None
-) -> None:
+def migrate_rating_types(spark: SparkSession, collection: Place) -> None:
     """Replace every schemaless document of a collection by one with the rating log's types.
 
-    The text stays as ``original_body``, so neither other keys nor unreadable values are lost. With
-    a ``source``, that collection's documents are converted and saved in ``collection`` instead.
+    The old text stays as ``original_body``, so no unreadable value is lost, and a second run starts
+    from it and stores the same again.
     """
-    documents = document_table(spark, source or collection).required().read()
-    pending = documents.where(F.col("body").isNotNull()).select("doc_id", "body")
-    moved = {"original_body": F.col("body"), "body": F.lit(None)}
-    document_table(spark, collection).upsert(convert_documents(pending).withColumns(moved))
+    collection = Location.of(collection)
+
+    def convert(stored: DataFrame) -> DataFrame:
+        documents = with_bodies(stored, collection)
+        if "original_body" in documents.columns:
+            documents = documents.withColumn("body", F.coalesce("original_body", "body"))
+        return convert_documents(documents.select("doc_id", "body"))
+
+    collection.rewrite(spark, convert)
 
 
 def store_neighbors(

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reelkin import schemas
 from reelkin.operators import documents, payloads
 from reelkin.operators.log import PAIR
-from reelkin.plans import imports, upserts
+from reelkin.plans import imports, log_upkeep, upserts
 from reelkin.queries import sql_parts as sql
 from reelkin.sources import tables
 from reelkin.sources.location import Location
-from reelkin.sources.rating_log import read_log
+from reelkin.sources.rating_log import read_by_month, read_log
 from reelkin.sources.snapshot import Snapshot
 from reelkin.sources.workspace import new_work_folder
 
@@ -103,17 +103,16 @@ FROM counts LEFT JOIN fields USING (field)
 
 
 def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole schemaless collection as a table with the inferred schema."""
-    typed = documents.with_inferred_schema(Snapshot(spark, data_dir).documents)
-    return typed.select("doc_id", "document.*")
+    """The whole schemaless collection as a table, with a row for each field of each document."""
+    return documents.document_fields(Snapshot(spark, data_dir).documents)
 
 
 def migrate_rating_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schemaless collection as it is stored after its migration to the log's types."""
-    collection = new_work_folder(spark, "documents")
-    source = Snapshot(spark, data_dir).path("rating_documents")
-    upserts.migrate_rating_types(spark, collection, source)
-    return tables.document_table(spark, collection).read().drop("body", "original_body")
+    """A copy of the schemaless collection as it is stored after its migration in place."""
+    collection = Location(new_work_folder(spark, "documents"))
+    collection.append(Snapshot(spark, data_dir).documents)
+    upserts.migrate_rating_types(spark, collection)
+    return collection.read(spark, f"{schemas.RATINGS}, n_lost int")
 
 
 MIGRATE_RATING_TYPES_SQL = f"""
@@ -123,3 +122,39 @@ SELECT doc_id, {sql.RATING_FIELDS}, {sql.whole_number("(doc ->> 'timestamp')")}
         - list_count([len(user_id), movie_id, rating, rated_at]))::INTEGER AS n_lost
 FROM objects
 """
+
+
+def backfill_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each schemaless document when all are added to a copy of the log."""
+    data, work = Snapshot(spark, data_dir), new_work_folder(spark, "backfill")
+    log, collection = Location(f"{work}/log"), data.path("rating_documents")
+    log.append(data.ratings)
+    return log_upkeep.backfill_rating_log(spark, collection, log, f"{work}/rejects")
+
+
+BACKFILL_RATING_LOG_SQL = f"""
+SELECT * EXCLUDE (n_lost), CASE
+    WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL THEN 'rejected'
+    WHEN EXISTS (
+        FROM ratings r WHERE r.user_id = d.user_id AND r.movie_id = d.movie_id
+            AND r.rating = d.rating AND r.rated_at IS NOT DISTINCT FROM d.rated_at) THEN 'present'
+    WHEN doc_id > min(doc_id) OVER (PARTITION BY user_id, movie_id, rating, rated_at)
+        THEN 'repeated'
+    ELSE 'appended' END AS outcome
+FROM ({MIGRATE_RATING_TYPES_SQL}) d
+"""
+
+
+def compact_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the log as it is read after its compaction, with each row's month."""
+    log = Location(new_work_folder(spark, "log"))
+    log.append(Snapshot(spark, data_dir).ratings)
+    log_upkeep.compact_rating_log(spark, log)
+    return read_by_month(spark, log)
+
+
+COMPACT_RATING_LOG_SQL = """
+SELECT *, CASE WHEN rated_at BETWEEN 0 AND 253402300799
+    THEN strftime(make_timestamp(rated_at * 1000000), '%Y-%m') ELSE 'undated' END AS rated_month
+FROM ratings
+"""

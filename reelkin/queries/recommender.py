@@ -102,6 +102,26 @@ FROM recommended GROUP BY ALL
 """
 
 
+def serve_refreshed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recommendation request, answered with titles from a newly refreshed table."""
+    data, table = Snapshot(spark, data_dir), new_work_folder(spark, "recommendations")
+    return recommendations.serve_refreshed_recommendations(
+        spark, data.path("ratings"), table, data.path("api_requests"), data.path("movies")
+    )
+
+
+SERVE_REFRESHED_RECOMMENDATIONS_SQL = f"""
+WITH {sql.latest()}, {sql.recommended()}, {sql.ENTRIES}, served AS (
+    SELECT user_id, list(movie_id ORDER BY rank) AS ids, list(title ORDER BY rank) AS names,
+        list(genres ORDER BY rank) AS kinds
+    FROM recommended JOIN entries USING (movie_id) WHERE user_id <> '' GROUP BY ALL
+)
+SELECT request_id, coalesce(ids, []) AS movie_ids, coalesce(names, []) AS titles,
+    coalesce(kinds, []) AS genres, len(movie_ids)::INTEGER AS total
+FROM api_requests LEFT JOIN served USING (user_id) WHERE route = '/user/recommend'
+"""
+
+
 def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 500 best unseen movies among those that resemble what they rated."""
     return recommend.item_based_recommendations(_current(spark, data_dir))

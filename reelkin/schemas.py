@@ -4,6 +4,7 @@ RATINGS = "doc_id string, user_id string, movie_id bigint, rating double, rated_
 MOVIES = "doc_id string, movie_id bigint, title string, genres string"
 STORED_LISTS = "doc_id string, user_id string, recommendation array<string>"
 MESSAGES = "partition_id bigint, message_offset bigint, sent_at timestamp, payload binary"
+RECORDS = f"{MESSAGES}, key binary"
 POSTS = "request_id bigint, received_at timestamp, body string"
 DOCUMENTS = "doc_id string, body string"
 REQUESTS = (

@@ -1,31 +1,29 @@
 """Folders of CSV files with a header line and one record per line."""
 
 import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.sources.location import Folder
 
-_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "misshapen_line",
-    # A parser that skips columns cannot tell how many a line has.
-    "columnPruning": "false",
-    "recursiveFileLookup": "true",
-}
+# A quoted, a plain or an empty field with its comma, right after the field before.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"][^,]*+|),'
 
 
 def read_csv_folder(spark: SparkSession, folder: Folder, columns: Sequence[str]) -> DataFrame:
     """Every line after the headers that is not blank, with its first fields as text ``columns``.
 
     Empty and missing fields are null. ``misshapen_line`` holds the text of a line with too few or
-    too many fields. ``origin`` sorts the lines by file path, then by their place in the file.
+    too many fields, however many, or with broken quoting. ``origin`` sorts the lines by file path,
+    then by their place in the file.
     """
-    schema = ", ".join(f"{name} string" for name in [*columns, "misshapen_line"])
+    # Spark's parser fails on a line beyond a fixed width. So it only skips the headers, with a
+    # separator that no line holds, and the fields are cut by a pattern.
+    whole_lines = {"header": "true", "sep": f"\1{uuid.uuid4().hex}", "quote": ""}
+    reader = spark.read.schema("line string").options(**whole_lines, recursiveFileLookup="true")
     # The path comes as a URI, in which a plus sign is not an encoded space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     origin = F.struct(
@@ -33,5 +31,16 @@ def read_csv_folder(spark: SparkSession, folder: Folder, columns: Sequence[str])
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = spark.read.schema(schema).options(**_OPTIONS).csv(os.fspath(folder))
-    return lines.withColumn("origin", origin)
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD))
+    lines = reader.csv(os.fspath(folder)).withColumns({"fields": fields, "origin": origin})
+    in_shape = (F.size("fields") == len(columns)) & (F.array_join("fields", ",") == F.col("line"))
+    return lines.select(
+        *(_unquoted(F.get("fields", index)).alias(name) for index, name in enumerate(columns)),
+        F.when(~in_shape, F.col("line")).alias("misshapen_line"),
+        "origin",
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -13,4 +15,24 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     files, path = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
+    if not (found := files.globStatus(path)):
+        return []
+    # As one string, any number of paths cross from the JVM in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    (files, final), (_, draft) = hadoop_path(spark, path), hadoop_path(spark, f"{path}.draft")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not files.rename(draft, final):
+        raise OSError(f"{path} could not be written.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, parsed = hadoop_path(spark, path)
+    with closing(files.open(parsed)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.sources.files import matching_paths
-from reelkin.sources.location import Folder
+from reelkin.sources.location import Folder, Location
 
 DELETED = "_deleted"
 
@@ -46,7 +46,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as of now, empty if new. Later commits do not change the returned DataFrame."""
         base, changes = self._live_commits()
-        rows = self.spark.read.schema(self.schema).parquet(*(base or self._root()))
+        if base or not self._root():
+            rows = self.spark.read.schema(self.schema).parquet(*base)
+        else:
+            rows = Location.of(self.path).read(self.spark, self.schema)
         if not changes:
             return rows
         schema = f"{self.schema}, {DELETED} boolean, _commit int"

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelkin.sources.files import matching_paths
+from reelkin.sources.folders import LOAD, Contents
+from reelkin.sources.workspace import materialize
 
 # What the service's documents call the columns.
 DOCUMENT_NAMES = {
@@ -42,24 +46,34 @@ class Location:
         """Whether the path exists. A connector's table is taken to exist."""
         return self.path is None or bool(matching_paths(spark, self.path))
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All rows, including those of named loads. Without a schema the format infers one."""
-        reader = spark.read.format(self.format)
-        if schema:
-            stored = StructType()
-            for column in StructType.fromDDL(schema):
-                stored.add(self.names.get(column.name, column.name), column.dataType)
-            reader = reader.schema(stored)
-        if self.path:
-            reader = reader.option("recursiveFileLookup", "true")
-        rows = reader.options(**self.options).load(self.path)
+    def read(
+        self, spark: SparkSession, schema: str | None = None, scans: list[tuple] | None = None
+    ) -> DataFrame:
+        """All rows, or those of some of a folder's ``Contents.scans``.
+
+        Partition columns are read like any other. Without a schema the format infers one.
+        """
+        stored = StructType()
+        for column in StructType.fromDDL(schema) if schema else []:
+            stored.add(self.names.get(column.name, column.name), column.dataType)
+
+        def scan(paths: list[str] | None, layout: Mapping[str, str]) -> DataFrame:
+            reader = spark.read.format(self.format).options(**{**layout, **self.options})
+            rows = reader.load(paths, schema=stored or None)
+            if schema:
+                return rows.select(*stored.names)
+            return rows.drop(LOAD) if "basePath" in layout else rows
+
+        scans = scans or (Contents.of(spark, self.path).scans() if self.path else [(None, {})])
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(union, starmap(scan, scans))
         ours = {stored_name: name for name, stored_name in self.names.items()}
         return rows.toDF(*(ours.get(name, name) for name in rows.columns)) if ours else rows
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows and leave earlier ones as they are.
 
-        In a folder, a named ``load`` gets a subfolder of its own. It is skipped if that is complete
+        In a folder, a named ``load`` gets a partition of its own. It is skipped if that is complete
         and redone if not, so repeating it adds nothing twice. A connector has to ensure the same
         by the rows' key.
         """
@@ -67,16 +81,49 @@ class Location:
             self._write(rows, "append", self.path)
         elif not re.fullmatch(r"[\w.-]+", load):
             raise ValueError(f"A load's name must be a plain file name, not {load!r}.")
-        elif not matching_paths(rows.sparkSession, f"{self.path}/load-{load}/_SUCCESS"):
-            self._write(rows, "overwrite", f"{self.path}/load-{load}")
+        elif not self.has_load(rows.sparkSession, load):
+            self._write(rows, "overwrite", f"{self.path}/{LOAD}={load}")
+
+    def has_load(self, spark: SparkSession, load: str) -> bool:
+        """Whether a folder holds all of a named load, as it came or since rewritten."""
+        entry = f"{LOAD}={load}"
+        return self.path is not None and (
+            bool(matching_paths(spark, f"{self.path}/{entry}/_SUCCESS"))
+            or entry in Contents.of(spark, self.path).replaced
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. Readers of a plain folder can see it incomplete meanwhile."""
         self._write(rows, "overwrite", self.path)
 
-    def _write(self, rows: DataFrame, mode: str, path: str | None) -> None:
+    def rewrite(
+        self,
+        spark: SparkSession,
+        change: Callable[[DataFrame], DataFrame],
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Replace the rows by what ``change`` makes of them.
+
+        In a folder, readers see the rows either before or after, and appends made meanwhile stay.
+        A connector is sent the changed rows, and has to replace the old ones by their key.
+        """
+        if self.path is None:
+            self._write(materialize(change(self.read(spark, schema))), "append", None)
+            return
+        contents = Contents.of(spark, self.path).without_unfinished_loads(spark)
+        if not contents.live:
+            raise FileNotFoundError(f"{self.path} is not a folder with a table in it.")
+        rows = self.read(spark, schema, contents.scans(contents.live))
+        folder = contents.next_rewrite(spark)
+        self._write(change(rows), "errorifexists", folder, partition_by)
+        contents.replace_by(spark, folder)
+
+    def _write(
+        self, rows: DataFrame, mode: str, path: str | None, partition_by: Sequence[str] = ()
+    ) -> None:
         writer = rows.toDF(*(self.names.get(name, name) for name in rows.columns)).write
-        writer.format(self.format).options(**self.options).mode(mode).save(path)
+        writer.options(**self.options).save(path, self.format, mode, partition_by or None)
 
 
 Folder = str | os.PathLike

@@ -7,12 +7,34 @@ from pyspark.sql.types import StructType
 from reelkin import schemas
 from reelkin.sources.location import Location, Place
 
+MONTH, UNDATED = "rated_month", "undated"
+
+_DAY, _END_OF_9999 = 86_400, 253_402_300_799
+
 
 def read_log(spark: SparkSession, log: Place, traced: bool = False) -> DataFrame:
     """The whole log. ``traced`` adds the post or message that a row came from, where known."""
     return Location.of(log).read(spark, schemas.TRACED_RATINGS if traced else schemas.RATINGS)
 
 
+def read_by_month(spark: SparkSession, log: Place, month: str | None = None) -> DataFrame:
+    """The log with its ``rated_month``, or just one month of it, such as 2021-03 or undated.
+
+    Of a compacted log only that month's partition is read, and what has been appended since.
+    """
+    rows = Location.of(log).read(spark, f"{schemas.RATINGS}, {MONTH} string")
+    stored, actual = F.col(MONTH), F.coalesce(MONTH, month_of(F.col("rated_at")))
+    if month is not None:
+        rows = rows.where((stored == month) | stored.isNull()).where(actual == month)
+    return rows.withColumn(MONTH, actual)
+
+
+def month_of(seconds: Column) -> Column:
+    """The UTC month of epoch seconds, or ``UNDATED`` if null or outside the years 1970 to 9999."""
+    month = F.date_from_unix_date(F.floor(seconds / _DAY)).cast("string").substr(1, 7)
+    return F.when(seconds.between(0, _END_OF_9999), month).otherwise(UNDATED)
+
+
 def new_doc_id(seconds: Column, serial: Column) -> Column:
     """A key like the store's own: 24 hex digits that ascend with time, then with ``serial``."""
     return F.lower(F.concat(F.lpad(F.hex(seconds), 8, "0"), F.lpad(F.hex(serial), 16, "0")))

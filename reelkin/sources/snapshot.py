@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin import schemas
 from reelkin.sources.location import Folder, Location
-from reelkin.sources.tables import catalog_table
+from reelkin.sources.tables import read_catalog
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Snapshot:
     @property
     def movies(self) -> DataFrame:
         """The catalog."""
-        return catalog_table(self.spark, self.path("movies")).required().read()
+        return read_catalog(self.spark, self.path("movies"))
 
     @property
     def stored_lists(self) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The keyed tables that the jobs maintain, with their columns and keys."""
+"""The tables that the jobs read and maintain, with their columns and keys."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin import schemas
 from reelkin.sources.keyed_table import KeyedTable
-from reelkin.sources.location import Folder
+from reelkin.sources.location import Folder, Location, Place
 
 
 def catalog_table(spark: SparkSession, path: Folder) -> KeyedTable:
@@ -12,10 +13,27 @@ def catalog_table(spark: SparkSession, path: Folder) -> KeyedTable:
     return KeyedTable(spark, path, schemas.MOVIES, ["movie_id"])
 
 
-def document_table(spark: SparkSession, path: Folder) -> KeyedTable:
-    """A rating collection. A document has a ``body`` before its migration, typed fields after."""
-    schema = f"{schemas.RATINGS}, n_lost int, body string, original_body string"
-    return KeyedTable(spark, path, schema, ["doc_id"])
+def read_catalog(spark: SparkSession, catalog: Place) -> DataFrame:
+    """The catalog from any store, with all changes if it is a ``catalog_table``."""
+    catalog = Location.of(catalog)
+    if catalog.path and (table := catalog_table(spark, catalog.path)).exists():
+        return table.read()
+    return catalog.read(spark, schemas.MOVIES)
+
+
+def read_documents(spark: SparkSession, collection: Place) -> DataFrame:
+    """A schemaless collection from any store, as ``doc_id`` and a JSON ``body``."""
+    collection = Location.of(collection)
+    return with_bodies(collection.read(spark), collection).select("doc_id", "body")
+
+
+def with_bodies(rows: DataFrame, collection: Location) -> DataFrame:
+    """A collection's rows with their ``body``, made up of the columns if the store keeps it so."""
+    if "body" in rows.columns:
+        return rows
+    keys = {name: key for name, key in collection.names.items() if name != "doc_id"}
+    body = F.to_json(F.struct("*").dropFields("doc_id"))
+    return rows.withColumnsRenamed(keys).select(F.col("doc_id").cast("string"), body.alias("body"))
 
 
 def current_ratings_table(spark: SparkSession, path: Folder) -> KeyedTable:

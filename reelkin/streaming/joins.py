@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin import schemas
+from reelkin.operators.buckets import BucketedTable
 from reelkin.operators.catalog import catalog_entries
 from reelkin.operators.lists import first_positions
 from reelkin.operators.log import PAIR, current_ratings
@@ -14,11 +15,10 @@ from reelkin.operators.requests import RECOMMEND_ROUTE, names_user, on_routes
 from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.plans.recommendations import read_lists
 from reelkin.sources.location import Folder, Location, Place
-from reelkin.sources.rating_log import read_log
-from reelkin.sources.tables import catalog_table
-from reelkin.sources.topics import append_stream, read_feed
-from reelkin.sources.workspace import materialize
+from reelkin.sources.tables import read_catalog
+from reelkin.sources.topics import read_feed
 from reelkin.streaming.deliveries import streamed_ratings
+from reelkin.streaming.log_index import LogIndex
 from reelkin.streaming.runner import each_batch, start
 
 CONVERSION_WINDOW = timedelta(hours=1)
@@ -27,19 +27,20 @@ CONVERSION_WINDOW = timedelta(hours=1)
 def stream_enrich_ratings(
     spark: SparkSession,
     topic: Place,
-    catalog: Folder,
+    catalog: Place,
     log: Place,
     output: Place,
     progress: Folder,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append every streamed rating with its catalog title and the user's rating in the log."""
+    earlier = LogIndex(spark, log, PAIR)
 
     def enrich(batch: DataFrame, load: str) -> None:
-        movies = catalog_table(spark, catalog).required().read()
+        movies = read_catalog(spark, catalog)
         entries = catalog_entries(restrict(movies, key_set(batch, "movie_id")))
         titles = entries.select("movie_id", F.lit(True).alias("in_catalog"), "title")
-        logged = current_ratings(restrict(read_log(spark, log), key_set(batch, *PAIR)))
+        logged = current_ratings(earlier.ratings_of(batch))
         rows = lookup(batch, titles, ["movie_id"], "left").fillna({"in_catalog": False})
         rows = lookup(rows, logged.withColumnRenamed("rating", "logged_rating"), PAIR, "left")
         Location.of(output).append(
@@ -62,15 +63,15 @@ def stream_recommendation_conversions(
 ) -> StreamingQuery:
     """Append a row whenever a user rates a listed movie within an hour of asking for their list.
 
-    The lists are read when the job starts. By default nothing is too late, so the join keeps every
-    request and every rating of a listed movie. A ``max_lateness`` such as ``"7 days"`` lets it
-    forget older ones, at the price of missing those that come later still.
+    The lists are read when the job starts, and a batch looks up only those of its own users. By
+    default nothing is too late, so the join keeps every request and rating. A ``max_lateness`` such
+    as ``"7 days"`` lets it forget older ones, at the price of missing those that come later still.
     """
     asked = on_routes(read_feed(spark, requests, schemas.REQUESTS), RECOMMEND_ROUTE)
     requester = F.col("user_id").alias("requester")
     asked = asked.where(names_user()).select("request_id", "requested_at", requester)
-    positions = materialize(first_positions(read_lists(spark, lists)))
-    followed = streamed_ratings(spark, topic).join(positions, PAIR)
+    served = BucketedTable(read_lists(spark, lists), ["user_id"])
+    followed = streamed_ratings(spark, topic)
     if max_lateness:
         asked = asked.withWatermark("requested_at", max_lateness)
         followed = followed.withWatermark("sent_at", max_lateness)
@@ -85,8 +86,14 @@ def stream_recommendation_conversions(
         (F.col("user_id") == F.col("requester"))
         & (_slot(sent_at) == F.col("slot"))
         & sent_at.between(requested_at, requested_at + F.lit(CONVERSION_WINDOW)),
-    ).select("request_id", "partition_id", "message_offset", *PAIR, "position", "rating")
-    return start(append_stream(matches, output), progress, interval)
+    ).select("request_id", "partition_id", "message_offset", *PAIR, "rating")
+
+    def store_listed(batch: DataFrame, load: str) -> None:
+        positions = first_positions(served.rows_for(key_set(batch, "user_id")))
+        columns = [*batch.drop("rating").columns, "position", "rating"]
+        Location.of(output).append(lookup(batch, positions, PAIR).select(*columns), load)
+
+    return start(each_batch(matches, store_listed), progress, interval)
 
 
 def _slot(moment: Column) -> Column:

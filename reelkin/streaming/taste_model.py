@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.operators.log import current_ratings
+from reelkin.operators.log import PAIR, current_ratings
 from reelkin.operators.skew import key_set, lookup, restrict
 from reelkin.plans.taste_model import ModelStore, train_taste_model
 from reelkin.sources.location import Folder, Place
-from reelkin.sources.rating_log import read_log
 from reelkin.sources.tables import picks_table
 from reelkin.sources.workspace import materialize
 from reelkin.streaming.ingest import log_writer
+from reelkin.streaming.log_index import LogIndex
 from reelkin.streaming.runner import start
 
 
@@ -37,21 +37,21 @@ def stream_update_factor_model(
     store = ModelStore(spark, model)
     if not store.exists():
         train_taste_model(spark, log, model)
-
-    def ratings_of(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(current_ratings(restrict(read_log(spark, log), key_set(rows, key))))
+    by_user, by_movie = (LogIndex(spark, log, [key]) for key in PAIR)
 
     def fold_in(batch: DataFrame) -> None:
         taste = store.load()
         trained_movies = taste.movies.where("trained")
-        histories = ratings_of(batch, "user_id")
+        histories = materialize(current_ratings(by_user.ratings_of(batch)))
         users = materialize(replace(taste, movies=trained_movies).fold_in(histories, "user_id"))
         store.users.upsert(users.withColumn("trained", F.lit(False)))
 
         of_new_movies = lookup(batch, trained_movies, ["movie_id"], "left_anti")
-        audiences = ratings_of(of_new_movies, "movie_id")
-        movies = replace(taste, users=store.users.read()).fold_in(audiences, "movie_id")
-        store.movies.upsert(movies.withColumn("trained", F.lit(False)))
+        if not of_new_movies.isEmpty():
+            audiences = materialize(current_ratings(by_movie.ratings_of(of_new_movies)))
+            raters = restrict(store.users.read(), key_set(audiences, "user_id"))
+            movies = replace(taste, users=raters).fold_in(audiences, "movie_id")
+            store.movies.upsert(movies.withColumn("trained", F.lit(False)))
 
         best = replace(taste, users=users, movies=store.movies.read()).recommend(histories, length)
         entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))

@@ -9,10 +9,13 @@ from reelkin import schemas
 from reelkin.operators.log import current_ratings
 from reelkin.operators.neighbors import Neighborhood, nearest_neighbors
 from reelkin.plans import imports, recommendations, upserts
+from reelkin.plans.answers import ask
 from reelkin.queries import ingestion
+from reelkin.settings import session_settings
 from reelkin.sources import tables
-from reelkin.sources.location import Location
+from reelkin.sources.location import DOCUMENT_NAMES, Location
 from reelkin.sources.rating_log import read_log
+from reelkin.sources.snapshot import Snapshot
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import (
     START,
@@ -21,9 +24,9 @@ from tests.helpers import (
     payload,
     random_triples,
     rows_of,
-    session_settings,
     stored,
     write_file,
+    write_snapshot,
 )
 
 RATING_HEADER = "userId,movieId,rating,timestamp"
@@ -75,6 +78,23 @@ def test_rating_exports_are_typed_and_bad_lines_kept_aside(spark, tmp_path, reje
     ]
 
 
+def test_a_line_of_any_width_stops_no_job(spark, tmp_path, rejects):
+    lines = [",".join(["1"] * 100_000), "2,3,4", "2,3,4,5", '2,3,4,5,"6']
+    folder = write_csv(tmp_path / "csv", {"a.csv": [",".join(["name"] * 30_000), *lines]})
+    catalog = write_file(tmp_path / "catalog", [], schemas.MOVIES)
+    imports.import_movies_csv(spark, folder, tmp_path / "movies")
+    movies = rows_of(Location.of(tmp_path / "movies").read(spark))
+    assert movies == [("1", "1", "1"), *[("2", "3", "4")] * 3]
+    changes = upserts.upsert_catalog(spark, folder, catalog, tmp_path / "bad movies")
+    assert rows_of(changes, "movie_id") == [(2,)]
+    log = tmp_path / "log"
+    recommendations.rebuild_from_csv(spark, folder, catalog, log, tmp_path / "lists", rejects)
+    imports.import_ratings_csv(spark, folder, log, rejects)
+    assert rows_of(read_log(spark, log).drop("doc_id")) == [("2", 3, 4.0, 5)] * 2
+    misshapen = rows_of(rejects.read(spark), "misshapen_line")
+    assert misshapen == [(lines[n],) for n in (0, 0, 1, 1, 3, 3)]
+
+
 def test_movie_files_are_imported_as_they_are(spark, tmp_path):
     lines = [MOVIE_HEADER, '1,"A ""B"", The",X|Y', "m2, C\\ ", '3,"",,surplus', "", ",,"]
     imports.import_movies_csv(
@@ -162,14 +182,23 @@ def test_merging_the_same_posts_again_changes_nothing(spark, tmp_path, rejects):
     assert rows_of(merged, "movie_id", "rating") == [(1, 3), (2, 5), (3, 3), (4, 1), (5, 3)]
 
 
-def test_a_collection_is_migrated_in_place_once(spark, tmp_path):
-    bodies = ['{"userId": 7, "movieId": "17.0", "rating": "five", "note": "kept"}', "[]"]
-    collection = write_file(tmp_path / "collection", stored(zip(bodies)), schemas.DOCUMENTS)
+def test_every_reader_sees_a_collection_that_was_migrated_in_place(spark, tmp_path):
+    bodies = ['{"userId": 7, "movieId": "17.0", "rating": "five", "note": ["kept", 1.50]}', "[]"]
+    collection = tmp_path / "rating_documents.parquet"
+    write_file(collection, stored(zip(bodies)), schemas.DOCUMENTS)
+    converted = '{"userId":"7","movieId":17,"note":["kept",1.50]}'
+    expected = stored(
+        [("7", 17, None, None, 1, converted, bodies[0]), (None, None, None, None, 0, "{}", "[]")]
+    )
     for _ in range(2):
         upserts.migrate_rating_types(spark, collection)
-        assert rows_of(tables.document_table(spark, collection).read()) == stored(
-            [("7", 17, None, None, 1, None, bodies[0]), (None, None, None, None, 0, None, "[]")]
-        )
+        assert rows_of(Location.of(collection).read(spark)) == expected
+    assert rows_of(read_log(spark, collection)) == [row[:5] for row in expected]
+    assert rows_of(ingestion.scan_collection(spark, tmp_path).dropna(), "field", "kind") == [
+        ("movieId", "integer"),
+        ("note", "array"),
+        ("userId", "string"),
+    ]
 
 
 @pytest.mark.parametrize("ingested_first", [False, True])
@@ -215,6 +244,29 @@ def test_a_refresh_fills_an_empty_folder_but_does_not_overwrite_the_log(spark, t
     assert stored_lists(spark, tmp_path / "table") == WORKED_LISTS
 
 
+def test_requests_are_answered_from_the_refreshed_table(spark, tmp_path):
+    users = ["1", "4", "unknown", None]
+    asked = [(n, START, "/user/recommend", user, None, None, None) for n, user in enumerate(users)]
+    movies = stored([(30, "Thirty", None), (40, None, "X"), (40, "Later", "Y"), (20, "Twenty", "")])
+    log = stored((*triple, 1) for triple in WORKED_EXAMPLE)
+    given = {"ratings": log, "movies": movies, "api_requests": asked}
+    data, lists = Snapshot(spark, write_snapshot(tmp_path, given)), tmp_path / "lists"
+    catalog = Location(str(tmp_path / "catalog"), format="json", names=DOCUMENT_NAMES)
+    catalog.append(data.movies)
+    places = (lists, data.path("api_requests"), catalog)
+    expected = [
+        (0, [40, 30], [None, "Thirty"], ["X", None], 2),
+        (1, [20], ["Twenty"], [""], 1),
+        (2, [], [], [], 0),
+        (3, [], [], [], 0),
+    ]
+    served = recommendations.serve_refreshed_recommendations(spark, data.path("ratings"), *places)
+    assert rows_of(served) == expected
+    assert rows_of(recommendations.serve_recommendations(spark, *places)) == expected
+    answer = ask(spark, tmp_path, "/user/recommend", user_id="1", lists=lists)
+    assert rows_of(answer) == [(1, 40, None, "X", 2), (2, 30, "Thirty", None, 2)]
+
+
 def test_pruning_in_place_leaves_nothing_for_a_second_run(spark, tmp_path):
     lists = [("a", ["3", "1", "3", None, "2.0", "9", "2"]), ("a", ["1"]), ("b", None)]
     table = write_file(tmp_path / "table", stored(lists), schemas.STORED_LISTS)
@@ -238,9 +290,12 @@ def test_a_rebuild_serves_titles_and_leaves_gaps_for_unknown_movies(spark, tmp_p
         tmp_path / "movies", stored([(30, "Thirty", None), (10, "Ten", None)]), schemas.MOVIES
     )
     folder, table = write_csv(tmp_path / "csv", {"a.csv": lines}), tmp_path / "table"
-    served = recommendations.rebuild_from_csv(
-        spark, folder, catalog, tmp_path / "log", table, rejects
-    )
-    assert rows_of(served) == [("1", 2, 30, "Thirty"), ("4", 1, 10, "Ten")]
+    places = (catalog, tmp_path / "log", table, rejects)
+    for _ in range(2):
+        served = recommendations.rebuild_from_csv(spark, folder, *places)
+        assert rows_of(served) == [("1", 2, 30, "Thirty"), ("4", 1, 10, "Ten")]
+    other = write_csv(tmp_path / "other", {"a.csv": [*lines[:-1], "5,60,4.0,"]})
+    with pytest.raises(ValueError, match="other ratings"):
+        recommendations.rebuild_from_csv(spark, other, *places)
     assert stored_lists(spark, table) == WORKED_LISTS
     assert rows_of(rejects.read(spark), "misshapen_line") == [("broken",)]

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from decimal import Decimal
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -121,23 +120,26 @@ def test_field_kinds(spark):
     assert {(row.field, row.kind): row.n_documents for row in kinds.collect()} == expected
 
 
-def test_a_collection_is_read_with_the_kinds_that_fit_all_documents(spark):
+def test_a_scan_keeps_every_key_and_value_and_can_be_written(spark, tmp_path):
     texts = [
-        '{"n": 1, "x": 1, "mixed": 1, "flag": true}',
-        '{"n": null, "x": 2.5, "mixed": [2]}',
+        '{"userId": 12345678901234567890, "userID": "it\'s", "doc_id": null, "x": 1, "x": 2.50}',
+        '{"flag": true, "nested": {"a\'": [1, "\\"2\'", null]}}',
         "{",
+        *(f'{{"key{number}": {number}}}' for number in range(2000)),
     ]
     collection = frame(spark, stored(zip(texts)), schemas.DOCUMENTS)
-    typed = documents.with_inferred_schema(collection).select("document.*")
-    assert typed.dtypes == [
-        ("flag", "boolean"),
-        ("mixed", "string"),
-        ("n", "bigint"),
-        ("x", "double"),
+    documents.document_fields(collection).write.parquet(str(tmp_path / "fields"))
+    found = [row[1:] for row in rows_of(spark.read.parquet(str(tmp_path / "fields")))]
+    assert found == [
+        ("doc_id", "null", None),
+        ("userID", "string", "it's"),
+        ("userId", "integer", "12345678901234567890"),
+        ("x", "float", "2.50"),
+        ("flag", "boolean", "true"),
+        ("nested", "object", '{"a\'":[1,"\\"2\'",null]}'),
+        (None, None, None),
+        *((f"key{number}", "integer", str(number)) for number in range(2000)),
     ]
-    assert rows_of(typed) == [(None,) * 4, (None, "[2]", None, 2.5), (True, "1", 1, 1.0)]
-    with pytest.raises(ValueError, match="more than 3"):
-        documents.with_inferred_schema(collection, max_fields=3)
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))

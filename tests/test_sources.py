@@ -8,12 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import schemas
+from reelkin.queries import serving
 from reelkin.sources import topics
 from reelkin.sources.keyed_table import DELETED, KeyedTable
 from reelkin.sources.location import DOCUMENT_NAMES, Location
 from reelkin.sources.rating_log import read_log
-from reelkin.sources.workspace import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from tests.helpers import START, frame, rows_of, write_file
+from reelkin.sources.snapshot import Snapshot
+from reelkin.sources.workspace import (
+    CHECKPOINT_DIR,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
+from tests.comparison import assert_same_rows
+from tests.helpers import START, executed_plan, frame, rows_of, write_file
 
 ROWS = "key string, value int"
 
@@ -27,7 +36,7 @@ def test_appends_add_and_a_named_load_adds_once(spark, tmp_path):
 
 
 def test_a_load_that_broke_off_is_redone(spark, tmp_path):
-    write_file(tmp_path / "load-monday", [("half written", 0)], ROWS)
+    write_file(tmp_path / "load=monday", [("half written", 0)], ROWS)
     table, rows = Location.of(tmp_path), frame(spark, [("a", 1)], ROWS)
     table.append(rows, "monday")
     assert rows_of(table.read(spark)) == [("a", 1)]
@@ -35,6 +44,21 @@ def test_a_load_that_broke_off_is_redone(spark, tmp_path):
         table.append(rows, "monday/..")
 
 
+def test_partitioned_tables_give_the_answers_of_flat_ones(spark, odd_dir, tmp_path):
+    flat, split = Snapshot(spark, odd_dir), Snapshot(spark, tmp_path)
+    flat.requests.write.partitionBy("route").parquet(split.path("api_requests"))
+    flat.ratings.write.partitionBy("movie_id").parquet(split.path("ratings"))
+    flat.movies.write.partitionBy("movie_id").parquet(split.path("movies"))
+    for query in (serving.movie_pages, serving.ratings_by_movie):
+        assert_same_rows(query(spark, tmp_path), query(spark, odd_dir).toArrow())
+    one_route = split.requests.where("route = '/movie'")
+    assert "PartitionFilters: [isnotnull(route" in executed_plan(one_route)
+
+    for load in (None, "monday"):
+        Location(split.path("ratings")).append(flat.ratings, load)
+    assert_same_rows(split.ratings, flat.ratings.union(flat.ratings).union(flat.ratings).toArrow())
+
+
 def test_a_store_keeps_its_own_column_names(spark, tmp_path):
     log = Location(str(tmp_path / "log"), format="json", names=DOCUMENT_NAMES)
     ratings = frame(spark, [("key", "7", 17, 4.5, 100)], schemas.RATINGS)
@@ -81,17 +105,28 @@ def test_publishing_twice_gives_every_message_its_own_offset(spark, tmp_path):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = topics.from_kafka_records(frame(spark, [(None, b"{}", 2, 9, START)], schema))
-    assert messages.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
-    assert topics.to_kafka_records(messages).first().asDict() == {"value": b"{}"}
+    messages = topics.from_kafka_records(frame(spark, [(b"k", b"{}", 2, 9, START)], schema))
+    assert messages.dtypes == frame(spark, [], schemas.RECORDS).dtypes
+    relayed = topics.to_kafka_records(messages)
+    assert relayed.first().asDict() == {"value": b"{}", "key": b"k", "partition": 2}
+    assert dict(relayed.dtypes)["partition"] == "int"
+    assert topics.to_kafka_records(messages.select("payload")).columns == ["value"]
 
 
 def test_a_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
-        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+    with scratch_scope(spark) as keep:
+        inside, kept = Path(urlparse(materialize(outside).inputFiles()[0]).path), keep(outside)
         assert inside.exists()
-    assert not inside.exists() and outside.count() == 3
+    assert not inside.exists() and outside.count() == kept.count() == 3
+
+
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    stored = spark.read.parquet(str(write_file(tmp_path, [("a", 1)], ROWS)))
+    copy = materialize(stored)
+    file = Path(urlparse(copy.inputFiles()[0]).path)
+    release(stored, copy, None)
+    assert not file.exists() and stored.count() == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():

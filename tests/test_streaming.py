@@ -22,7 +22,7 @@ from reelkin.sources.snapshot import Snapshot
 from reelkin.streaming import aggregates, ingest, joins, similarity, sittings, taste_model
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import at, payload, rows_of, write_file
+from tests.helpers import WORKED_EXAMPLE, WORKED_LISTS, at, payload, rows_of, write_file
 
 
 class Service:
@@ -105,6 +105,23 @@ def test_the_relay_keeps_every_copy(spark, service):
     service.check(relayed, streams.STREAM_RELAY_SQL)
 
 
+def test_one_command_refreshes_and_relays_with_keys_and_resumes(spark, service):
+    records = [
+        (number % 2, number, at(), payload(*rating).encode(), rating[0].encode())
+        for number, rating in enumerate(WORKED_EXAMPLE)
+    ]
+    later = [*records[5:], (1, 99, at(), b"\xff", None)]
+    locations = (service.topic, service.result, service.log, service.state, service.rejects)
+    for batch in (records[:6], later):
+        write_file(service.topic, batch, schemas.RECORDS)
+        ingest.stream_refresh_and_relay(spark, *locations, service.folder / "progress")
+    source, relayed = (Location.of(topic).read(spark) for topic in locations[:2])
+    assert rows_of(relayed) == rows_of(source) and relayed.count() == 14
+    assert read_log(spark, service.log).count() == 12
+    assert Location.of(service.rejects).read(spark).count() == 1
+    assert dict(read_lists(spark, service.state).collect()) == WORKED_LISTS
+
+
 def test_averages_start_from_the_log_once(spark, service):
     service.run(
         aggregates.stream_movie_averages,
@@ -157,7 +174,7 @@ def test_conversions_whichever_side_arrives_first(spark, service, max_lateness):
     locations = (service.requests, service.topic, service.data.path("stored_lists"), service.result)
     service.run(joins.stream_recommendation_conversions, *locations, max_lateness=max_lateness)
     service.check(
-        spark.read.parquet(str(service.result)), streams.STREAM_RECOMMENDATION_CONVERSIONS_SQL
+        Location.of(service.result).read(spark), streams.STREAM_RECOMMENDATION_CONVERSIONS_SQL
     )
 
 
@@ -180,8 +197,8 @@ def test_raters_pushed_out_of_a_sample_leave_no_trace_despite_a_crash(spark, ser
     monkeypatch.setattr(KeyedTable, "upsert", fail_between_the_second_batchs_commits)
     service.run(restarting, service.topic, service.state, service.result)
     latest = latest_ratings(accepted(validate_messages(service.data.messages)), time="sent_at")
-    edges = neighbors.similarity_edges(latest, neighbors.Neighborhood(max_raters=3))
-    expected = rows_of(neighbors.undirected(neighbors.with_similarity(edges)))
+    pairs = neighbors.similar_pairs(latest, neighbors.Neighborhood(max_raters=3))
+    expected = rows_of(neighbors.with_similarity(pairs))
     assert rows_of(tables.similarity_table(spark, service.result).read()) == expected
 
 
