@@ -2,10 +2,12 @@
 
 Two logistic regressions see different things: one only a document's text, the other only its
 metadata. In every round each scores all unlabeled documents and passes those that it is surest of
-to the other as training examples. Each view's scores are calibrated on labels that neither was
-trained on, and the calibrated views are combined into one probability.
+to the other as training examples. Each view's scores are calibrated by cross-validation on the true
+labels, and the calibrated views are combined into one probability.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,8 +30,7 @@ VIEWS = ("content", "metadata")
 
 _WORD_BUCKETS = 48
 _METADATA_BUCKETS = 64
-# One labeled document in this many is kept for calibration.
-_CALIBRATION_SHARE = 4
+_FOLDS = 3
 # Kinds of bytes, whose shares of a text are features. All other bytes are one more kind.
 _BYTE_KINDS = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)),
@@ -66,20 +67,21 @@ class _Linear:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, good: np.ndarray) -> "_Linear":
+    def fit(cls, features: np.ndarray, good: np.ndarray, start: _Linear | None = None) -> _Linear:
         """Ridge logistic regression by Newton's method, with Platt's softened targets."""
         n_good, n_bad = good.sum(), (~good).sum()
         target = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
         mean = features.sum(axis=0) / max(len(good), 1)
         inputs = np.column_stack([features - mean, np.ones(len(good))])
-        ridge = np.append(np.full(features.shape[1], 0.1), 1e-6)
+        ridge = np.append(np.ones(features.shape[1]), 1e-6)
 
         def loss(weights: np.ndarray) -> float:
             odds = inputs @ weights
             return (np.logaddexp(0, odds) - target * odds).sum() + ridge @ weights**2 / 2
 
-        weights, gain = np.zeros(inputs.shape[1]), math.inf
-        while gain > 1e-9:
+        weights = np.append(start.weights, start.odds(mean)) if start else np.zeros(len(ridge))
+        gain = math.inf
+        while gain > 1e-4:
             chance = (1 + np.tanh(inputs @ weights / 2)) / 2
             curvature = (inputs.T * (chance * (1 - chance))) @ inputs + np.diag(ridge)
             step = np.linalg.solve(curvature, inputs.T @ (target - chance) - ridge * weights)
@@ -88,10 +90,15 @@ class _Linear:
             weights = weights + step
         return cls(weights[:-1], weights[-1] - mean @ weights[:-1])
 
-    def calibrated(self, features: np.ndarray, good: np.ndarray) -> "_Linear":
-        """Platt scaling: the function, stretched and shifted to fit other examples."""
-        scale = _Linear.fit(self.odds(features)[:, None], good)
-        return _Linear(self.weights * scale.weights[0], self.bias * scale.weights[0] + scale.bias)
+    @classmethod
+    def calibrated(cls, features: np.ndarray, good: np.ndarray, n_labeled: int) -> _Linear:
+        """``fit``, with Platt's scaling to how the first ``n_labeled`` rows score when left out."""
+        model, held_out = cls.fit(features, good), np.empty((n_labeled, 1))
+        for fold in (slice(first, n_labeled, _FOLDS) for first in range(_FOLDS)):
+            rest = cls.fit(np.delete(features, fold, axis=0), np.delete(good, fold), model)
+            held_out[fold, 0] = rest.odds(features[fold])
+        scale = cls.fit(held_out, good[:n_labeled])
+        return cls(model.weights * scale.weights[0], scale.odds(np.array([model.bias])))
 
     def odds(self, features: np.ndarray) -> np.ndarray:
         """The function's value for each row of a matrix."""
@@ -137,12 +144,10 @@ def classify_quality(
         rows = materialize(lookup(keyed, verdicts, ["doc_id"], "left"))
         labeled = rows.where(F.col("label").isNotNull()).select("key", "label", *VIEWS)
         sample = _least_keys(labeled, plan.max_labeled)
-        calibrating = sample["key"].to_numpy() % _CALIBRATION_SHARE == 0
-        calibration = sample.filter(calibrating)
-        models, taught = _co_train(rows, sample.filter(~calibrating), calibration, plan)
+        models, taught = _co_train(rows, sample, plan)
 
         # Independent views add their evidence. Each holds the prior odds, which must count once.
-        good = _good(calibration)
+        good = _good(sample)
         odds = [models[view].column(view) for view in VIEWS]
         combined = sum(odds) - math.log((good.sum() + 1) / ((~good).sum() + 1))
         return keep(
@@ -164,7 +169,7 @@ def _least_keys(labeled: DataFrame, limit: int) -> pa.Table:
 
 
 def _co_train(
-    rows: DataFrame, training: pa.Table, calibration: pa.Table, plan: CoTraining
+    rows: DataFrame, training: pa.Table, plan: CoTraining
 ) -> tuple[dict[str, _Linear], DataFrame]:
     """Each view's calibrated model, and the at most ``2 * rounds * growth`` rows passed on."""
     spark = rows.sparkSession
@@ -175,8 +180,8 @@ def _co_train(
     def fit(view: str) -> _Linear:
         from_other = lessons.filter(pc.not_equal(lessons["taught_by"], view))
         features = np.vstack([_matrix(training, view), _matrix(from_other, view)])
-        model = _Linear.fit(features, np.append(_good(training), _good(from_other)))
-        return model.calibrated(_matrix(calibration, view), _good(calibration))
+        good = np.append(_good(training), _good(from_other))
+        return _Linear.calibrated(features, good, len(training))
 
     def taught() -> DataFrame:
         names = ["key", "pseudo_label", "taught_by"]
