@@ -35,7 +35,7 @@ class InvertedLists:
         self._entries = np.append(distinct(self.list_ids << 32 | holder), np.iinfo(np.int64).max)
 
     def search(self, lists: np.ndarray, required: np.ndarray) -> np.ndarray:
-        """The sets ``i < len(required)`` that are on ``lists`` of weight ``required[i]`` or more."""
+        """The sets ``i < len(required)`` whose weight on ``lists`` is ``required[i]`` or more."""
         starts = self._entries.searchsorted(lists << 32)
         lengths = self._entries.searchsorted(lists << 32 | len(required)) - starts
         lists = lists[np.argsort(-lengths)[: np.count_nonzero(lengths)]]

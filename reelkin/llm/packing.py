@@ -115,7 +115,7 @@ def _literal(values: np.ndarray) -> Column:
 
 
 def _count_tokens(vocabulary: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No token spans a visible character and a space after it, so each distinct word is cut once."""
+    """No token runs on from a word into the next space, so each distinct word is encoded once."""
     encoding = None
     for rows in text_portions(batches, _BYTES_AT_ONCE):
         encoding = encoding or _encoding(vocabulary)

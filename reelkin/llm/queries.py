@@ -69,8 +69,8 @@ sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id)
     GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle)
-    WHERE a.doc_id <> b.doc_id GROUP BY ALL),
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL),
 links AS (
     SELECT shared.doc_id, other
     FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other

@@ -115,9 +115,9 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each probe with the intervals of its ``pattern`` that hold its time.
 
     A popular pattern with a long history must not pair all its probes with all its intervals. So an
-    interval is filed under the one or two cells that it touches on the finest time scale whose cells
-    are longer than itself, and a probe looks into one cell of each scale that the pattern uses. A
-    list's intervals do not overlap, which leaves it fewer than twenty in a cell.
+    interval is filed under the one or two cells that it touches on the finest time scale whose
+    cells are longer than itself, and a probe looks into one cell of each scale that the pattern
+    uses. A list's intervals do not overlap, which leaves it fewer than twenty in a cell.
     """
     bits = F.length(F.bin(F.col("valid_to") - F.col("valid_from")))
     scale = F.least(F.ceil(bits / _SCALE_BITS) * _SCALE_BITS, F.lit(63)).cast("int")

@@ -74,8 +74,8 @@ def test_markup_and_references(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <h1> </h1> <li> <td> <tr> <article> <nav> <button> <a\thref> </a>"
-            " <!-- --> <title> </title> < > \" = &# word. \n".split(" ")
+            "<p> </p> <div> </div> <h1> </h1> <li> <td> <tr> <article> <nav> <button>"
+            " <a\thref> </a> <!-- --> <title> </title> < > \" = &# word. \n".split(" ")
         )
     )
 )

@@ -21,7 +21,8 @@ def chained(draw: random.Random, n_words: int) -> str:
     """A text in which a word mostly follows from the two before it."""
     words = [draw.randrange(12), draw.randrange(12)]
     while len(words) < n_words:
-        words.append((words[-2] + 5 * words[-1]) % 12 if draw.random() < 0.8 else draw.randrange(30))
+        usual = (words[-2] + 5 * words[-1]) % 12
+        words.append(usual if draw.random() < 0.8 else draw.randrange(30))
     return " ".join(f"w{word}" for word in words)
 
 
