@@ -30,7 +30,12 @@ VIEWS = ("content", "metadata")
 
 _WORD_BUCKETS = 48
 _METADATA_BUCKETS = 64
+# The few measures of shape are scaled up, so that the ridge damps them less than the hashed words.
+_SHAPE_WEIGHT = 4
 _FOLDS = 3
+# A view is confident only where it has moved the prior odds by this factor. Otherwise one that
+# knows nothing would call everything good, just because most documents are.
+_EVIDENCE = 3
 # Kinds of bytes, whose shares of a text are features. All other bytes are one more kind.
 _BYTE_KINDS = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)),
@@ -56,7 +61,7 @@ class CoTraining:
     max_labeled: int = 20_000
     rounds: int = 3
     growth: int = 1000
-    confidence: float = 0.85
+    confidence: float = 0.9
 
 
 @dataclass(frozen=True)
@@ -147,9 +152,8 @@ def classify_quality(
         models, taught = _co_train(rows, sample, plan)
 
         # Independent views add their evidence. Each holds the prior odds, which must count once.
-        good = _good(sample)
         odds = [models[view].column(view) for view in VIEWS]
-        combined = sum(odds) - math.log((good.sum() + 1) / ((~good).sum() + 1))
+        combined = sum(odds) - _prior_odds(sample)
         return keep(
             rows.join(F.broadcast(taught), "key", "left").select(
                 "doc_id",
@@ -173,7 +177,8 @@ def _co_train(
 ) -> tuple[dict[str, _Linear], DataFrame]:
     """Each view's calibrated model, and the at most ``2 * rounds * growth`` rows passed on."""
     spark = rows.sparkSession
-    good_share = (_good(training).sum() + 1) / (len(training) + 2)
+    prior = _prior_odds(training)
+    good_share = 1 / (1 + math.exp(-prior))
     quota = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share) * plan.growth
     lessons = training[:0].append_column("taught_by", pa.array([], pa.string()))
 
@@ -196,6 +201,7 @@ def _co_train(
                 .join(F.broadcast(taught()), "key", "left_anti")
                 .withColumn("odds", models[teacher].column(teacher))
                 .where(_chance(F.abs(odds)) >= plan.confidence)
+                .where((odds - prior) * F.signum(odds) >= math.log(_EVIDENCE))
                 .withColumn("label", (odds > 0).cast("int"))
             )
             ranked = top_per_group(confident, ["label"], [-F.abs(odds), "key"], plan.growth)
@@ -220,6 +226,10 @@ def _good(examples: pa.Table) -> np.ndarray:
     return examples["label"].to_numpy() == 1
 
 
+def _prior_odds(examples: pa.Table) -> float:
+    return math.log((_good(examples).sum() + 1) / ((~_good(examples)).sum() + 1))
+
+
 def _matrix(examples: pa.Table, view: str) -> np.ndarray:
     width = _METADATA_BUCKETS if view == "metadata" else _content(pa.array([b""])).shape[1]
     return pc.list_flatten(examples[view]).to_numpy().astype(float).reshape(-1, width)
@@ -268,10 +278,10 @@ def _content(texts: pa.Array) -> np.ndarray:
         owner = distinct(text << 40 | (values >> 24).astype(np.int64)) >> 40
         return np.bincount(owner, minlength=len(n_words)) * per_word
 
-    return np.column_stack(
+    frequencies = _shares((hashes % _WORD_BUCKETS).astype(np.int64), n_words, _WORD_BUCKETS)
+    shape = np.column_stack(
         [
             _shares(kind[data], np.diff(byte_bounds), len(_BYTE_KINDS) + 1),
-            _shares((hashes % _WORD_BUCKETS).astype(np.int64), n_words, _WORD_BUCKETS),
             variety(hashes),
             variety(3 * previous + hashes),
             sums(hashes == previous, bounds) * per_word,
@@ -279,6 +289,7 @@ def _content(texts: pa.Array) -> np.ndarray:
             np.log1p(n_words) / 10,
         ]
     )
+    return np.column_stack([_SHAPE_WEIGHT * shape, frequencies])
 
 
 def _shares(kinds: np.ndarray, sizes: np.ndarray, n_kinds: int) -> np.ndarray:
