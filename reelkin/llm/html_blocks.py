@@ -44,11 +44,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` are the words of its class, id and role."""
+    """A block element. ``names`` are the words of its class, id and role.
+
+    It holds ``n_blocks`` at any depth, with ``n_chars`` outside links and ``n_linked`` inside.
+    """
 
     tag: str
     names: frozenset[str]
     parent: Element | None
+    first: TextBlock | None = None
+    longest: TextBlock | None = None
+    n_blocks: int = 0
+    n_chars: int = 0
+    n_linked: int = 0
 
 
 @dataclass(eq=False, slots=True)
@@ -128,9 +136,30 @@ def read_page(html: str) -> Page:
             begin(tag, markup["attributes"])
     add(html[position:])
     end_block()
+    _measure(page)
     return page
 
 
+def _measure(page: Page) -> None:
+    for block in page.blocks:
+        element = block.element
+        element.n_blocks += 1
+        element.n_chars += len(block.text) - block.n_linked
+        element.n_linked += block.n_linked
+        element.longest = _longer(element.longest, block)
+        while element and not element.first:
+            element.first, element = block, element.parent
+    for element in page.elements[:0:-1]:
+        element.parent.n_blocks += element.n_blocks
+        element.parent.n_chars += element.n_chars
+        element.parent.n_linked += element.n_linked
+        element.parent.longest = _longer(element.parent.longest, element.longest)
+
+
+def _longer(*blocks: TextBlock | None) -> TextBlock | None:
+    return max(blocks, key=lambda block: len(block.text) if block else 0)
+
+
 def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
     """An element's names, whether it is hidden, and whether it has a link target."""
     if not attributes:

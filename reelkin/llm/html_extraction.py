@@ -10,15 +10,15 @@ spread it over many elements. So for every page:
 3. The two are fused into their geometric mean.
 4. The paths that reach a share of the page's best are selected, and their blocks are the content.
 
-What the markup says about itself is a prior: paths through page furniture count for nothing, and
-paths away from the headline for less.
+What the markup says about itself is a prior: paths through page furniture, lists of links and
+threads of comments count for nothing, and paths away from the headline for less.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -40,14 +40,17 @@ _FURNITURE_NAMES = frozenset(
     " share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar"
     " widget".split()
 )
-# Elements that lay out a page. The others, such as lists and quotes, only structure a text.
-_BOXES = frozenset("article body center div main section td".split())
+# Elements that can lay out a page. The others, such as lists and quotes, only structure a text.
+_BOXES = frozenset("article center div main section td".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？।،؟]")
 
-# The share of its ratios that a box passes to the box around it, and to those inside it.
-_OUTWARD, _INWARD = 0.25, 0.85
-# The weight of paths away from the headline, and of those beside the first text after it.
-_AWAY, _LEAD = 0.2, 2.0
+THRESHOLD = 0.25
+# The share of its ratios that a box passes to the box around it and to those inside it.
+_DAMPING = 0.1
+# The weight of paths away from the headline.
+_AWAY = 0.1
+# The most characters of a line such as a name or a date.
+_LABEL_CHARS = 60
 
 
 @dataclass(eq=False, slots=True)
@@ -63,7 +66,7 @@ class _Path:
     n_marks: int = 0
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its ``n_chars`` for each row of ``html``.
 
     A path is selected if it scores at least ``threshold`` times the page's best. Blocks are joined
@@ -85,7 +88,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, threshold: float = 0.5) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     page = read_page(html)
     headline = _headline(page)
@@ -101,13 +104,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         return ""
 
     boxes = [path for path in dict.fromkeys(path_of.values()) if path.box is path]
-    prior, titled = _priors(page, path_of, boxes, headline, prose)
+    homes, lead = _homes(page, headline, prose)
+    homes, prior = {path_of[element].box for element in homes}, {None: _AWAY}
+    for box in boxes:
+        prior[box] = 1.0 if box in homes else prior[box.outer]
     text_ratio, mark_ratio = Counter(), Counter()
     for path in dict.fromkeys(path_of[block.element] for block in prose):
         weight = prior[path.box] / len(path.holders)
         text_ratio[path.box] += weight * (path.n_chars - path.n_linked)
         mark_ratio[path.box] += weight * (path.n_marks + 1)
-    text_ratio, mark_ratio = _smooth(boxes, text_ratio), _smooth(boxes, mark_ratio)
+    text_ratio, mark_ratio = (_smooth(boxes, homes, ratio) for ratio in (text_ratio, mark_ratio))
 
     def score(block: TextBlock) -> float:
         box = path_of[block.element].box
@@ -115,7 +121,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
     least = threshold * max(map(score, prose))
     content = {block for block in prose if score(block) >= least}
-    if titled in content:
+    if lead and any(prior[path_of[block.element].box] > _AWAY for block in content):
         content.add(headline)
     return "\n".join(block.text for block in page.blocks if block in content)
 
@@ -130,10 +136,6 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_marked(element: Element) -> bool:
-    return element.tag in _FURNITURE_TAGS or not element.names.isdisjoint(_FURNITURE_NAMES)
-
-
 def _headline(page: Page) -> TextBlock | None:
     """The heading that repeats most of the page's title, or else the first h1 that is no link."""
 
@@ -152,32 +154,27 @@ def _headline(page: Page) -> TextBlock | None:
 
 def _tag_paths(page: Page, headline: TextBlock | None) -> dict[Element, _Path]:
     """Each element's path. A step is a tag with its names; a nameless box is a step of its own."""
-    n_chars, n_linked, n_blocks = Counter(), Counter(), Counter()
-    for block in page.blocks:
-        n_chars[block.element] += len(block.text) - block.n_linked
-        n_linked[block.element] += block.n_linked
-        n_blocks[block.element] += 1
-    for element in page.elements[:0:-1]:
-        for counts in (n_chars, n_linked, n_blocks):
-            counts[element.parent] += counts[element]
-    # Whatever it is called, an element with the headline and most of the text wraps the page.
-    root, around = page.elements[0], _lineage(headline.element if headline else None)
-    wrappers = {element for element in around if 2 * n_chars[element] > n_chars[root]}
-
-    path_of, paths, in_article = {root: _Path(None, False)}, {}, set()
+    root, around = page.elements[0], set(_lineage(headline.element if headline else None))
+    alike = defaultdict(list)
+    for element in page.elements[1:]:
+        alike[element.parent, element.tag, element.names, element.n_blocks > 1].append(element)
+    furniture, paragraphs = set(), set()
+    for (*_, several_blocks), siblings in alike.items():
+        if len(siblings) > 1 and not several_blocks:
+            paragraphs.update(siblings)
+        elif len(siblings) > 1 and around.isdisjoint(siblings) and _is_thread(siblings):
+            furniture.update(siblings)
+
+    path_of, paths = {root: _Path(None, False)}, {}
     path_of[root].box = path_of[root]
     for element in page.elements[1:]:
-        tag, outer = element.tag, path_of[element.parent]
-        nested = element.parent in in_article
-        if nested or tag == "article":
-            in_article.add(element)
-        is_menu = tag in ("ul", "ol") and n_linked[element] > 2 * n_chars[element]
-        marked = _is_marked(element) or is_menu or nested and tag == "article"
-        marked = marked and element not in wrappers
-        is_box = tag in _BOXES and not nested
+        outer, tag = path_of[element.parent], element.tag
+        # Whatever it is called, an element with the headline and much of the text wraps the page.
+        wraps = element in around and (tag == "article" or 3 * element.n_chars > root.n_chars)
+        marked = not wraps and (element in furniture or _is_marked(element))
+        is_box = tag in _BOXES and element not in paragraphs
         alone = is_box and not element.names and tag != "section"
-        alone = alone and (tag != "div" or n_blocks[element] > 1)
-        step = (outer, tag, element.names, marked, element if alone else None)
+        step = (outer, tag, element.names, marked, is_box, element if alone else None)
         if step not in paths:
             paths[step] = path = _Path(outer.box, outer.furniture or marked)
             path.box = path if is_box else outer.box
@@ -185,44 +182,52 @@ def _tag_paths(page: Page, headline: TextBlock | None) -> dict[Element, _Path]:
     return path_of
 
 
-def _priors(
-    page: Page,
-    path_of: dict[Element, _Path],
-    boxes: list[_Path],
-    headline: TextBlock | None,
-    prose: list[TextBlock],
-) -> tuple[dict[_Path, float], TextBlock | None]:
-    """Each box's weight, and the block that the headline introduces.
+def _is_marked(element: Element) -> bool:
+    is_menu = element.tag in ("ul", "ol") and element.n_linked > 2 * element.n_chars
+    return is_menu or element.tag in _FURNITURE_TAGS or bool(element.names & _FURNITURE_NAMES)
+
+
+def _is_thread(siblings: list[Element]) -> bool:
+    """Whether elements all start as comments do, with a short line set off from the rest."""
 
-    An article is at home in the box that holds both, or failing that in the ``article`` elements.
+    def is_signed(element: Element) -> bool:
+        label, line, body = element.first.text, element.first.element, element.longest.element
+        set_off = (line.tag, line.names) != (body.tag, body.names)
+        set_off = set_off or len(siblings) > 2 and line.tag != "li" and label[-1] not in ".!?"
+        return set_off and len(label) <= _LABEL_CHARS and line.tag not in HEADINGS
+
+    return siblings[0].tag in ("article", "div", "li") and all(map(is_signed, siblings))
+
+
+def _homes(
+    page: Page, headline: TextBlock | None, prose: list[TextBlock]
+) -> tuple[list[Element], TextBlock | None]:
+    """Where the article is likely to be, and the block that the headline introduces.
+
+    That is the element that holds both, or failing that any ``article`` element.
     """
     readable = set(prose)
     following = page.blocks[page.blocks.index(headline) + 1 :] if headline else []
-    lead = next((block for block in following if block in readable), None)
-    homes = {path_of[element].box for element in page.elements if element.tag == "article"}
-    if lead:
+    if lead := next((block for block in following if block in readable), None):
         around = set(_lineage(headline.element))
         common = next(element for element in _lineage(lead.element) if element in around)
         if common.parent or headline.element.parent is common:
-            homes = {path_of[common].box}
-        else:
-            lead = None
-    prior = {None: _AWAY}
-    for box in boxes:
-        prior[box] = 1.0 if box in homes else prior[box.outer]
-    if lead:
-        prior[path_of[lead.element].box] = _LEAD
-    return prior, lead
+            return [common], lead
+    return [element for element in page.elements if element.tag == "article"], None
+
 
+def _smooth(boxes: list[_Path], homes: set[_Path], ratios: Counter) -> Counter:
+    """For each box, the ratios of all boxes, damped by every step on the way from them.
 
-def _smooth(boxes: list[_Path], ratios: Counter) -> Counter:
-    """For each box, the ratios of all boxes, damped by every step on the way from them."""
+    What stands right in the article's home, between its parts, ranks with the best of those.
+    """
     below = ratios.copy()
     for box in boxes[:0:-1]:
-        below[box.outer] += _OUTWARD * below[box]
+        below[box.outer] += _DAMPING * below[box]
     smoothed = below.copy()
     for box in boxes[1:]:
-        # Text that stands bare on the page says little about the boxes beside it.
-        share = _INWARD if box.outer.outer else _OUTWARD
-        smoothed[box] += share * (smoothed[box.outer] - _OUTWARD * below[box])
+        smoothed[box] += _DAMPING * (smoothed[box.outer] - _DAMPING * below[box])
+    for box in boxes[1:]:
+        if box.outer in homes and box.outer.outer:
+            smoothed[box.outer] = max(smoothed[box.outer], smoothed[box])
     return smoothed

@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages of many layouts, whose articles are known."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from reelkin.llm.html_extraction import extract_main_text, main_text
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, prose
+from tests.llm.pages import random_page
 
 PAGES = "page_id bigint, url string, html string"
 LAYOUTS = {
@@ -53,6 +55,17 @@ def test_the_article_and_nothing_else(layout, seed):
     assert main_text(html) == "\n".join(blocks)
 
 
+def test_accuracy_on_pages_of_mixed_styles():
+    n_right = n_found = n_wanted = n_exact = 0
+    for html, article in map(random_page, range(1000, 1400)):
+        text = main_text(html)
+        found, wanted = Counter(text.split()), Counter(" ".join(article).split())
+        n_right += (found & wanted).total()
+        n_exact += text == "\n".join(article)
+        n_found, n_wanted = n_found + found.total(), n_wanted + wanted.total()
+    assert n_right > 0.98 * max(n_found, n_wanted) and n_exact > 350
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
