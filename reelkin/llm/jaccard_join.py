@@ -1,7 +1,8 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Every shingle's documents are counted. A document with too many shingles of its own can have no
-   link, which settles most of a corpus. Documents with equal sets go on as one.
+   link, which settles most of a corpus. Documents of one size with the same shared shingles, such
+   as copies or the fillings of one template, have the same links and go on as one set.
 2. Two linked sets share one of their rarest few shingles, their *prefixes*. The least set with a
    shingle in its prefix is that shingle's *leader*, and a set visits the leaders of its prefix.
 3. Among each leader's visitors, T-occurrence search finds the sets that reach the required
@@ -33,7 +34,7 @@ from reelkin.sources.workspace import materialize, release, scratch_scope
 
 _SETS = (
     "row long, doc_id long, text_key long, n_shingles long,"
-    " set_key binary, shared array<long>, prefix_size long"
+    " set_key binary, n_shared long, shared array<long>"
 )
 
 
@@ -57,24 +58,25 @@ def similarity_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8)
         seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
         nodes = materialize(
             sets.where(can_link)
-            .groupBy("set_key", "n_shingles")
+            .groupBy("set_key", "n_shingles", "n_shared")
             .agg(
                 F.min("row").alias("node"),
                 F.count("*").alias("copies"),
                 F.min(seniority).alias("senior"),
             )
         )
-        contents = nodes.join(
-            sets.select(F.col("row").alias("node"), "shared", "prefix_size").where(can_link), "node"
-        )
-        links = materialize(_search(materialize(contents.drop("set_key", "senior")), threshold))
+        shingles = sets.where(can_link).select(F.col("row").alias("node"), "shared")
+        contents = materialize(nodes.drop("set_key", "senior").join(shingles, "node"))
+        links = materialize(_search(contents, threshold))
 
         described = ["doc_id", "text_key", "n_shingles"]
-        grouped = lookup(sets.where(can_link), _groups(nodes, links), ["set_key"]).select(
+        senior = F.when(F.col("n_links") > 0, F.col("senior")).otherwise(seniority)
+        groups = _groups(nodes, links, threshold)
+        grouped = lookup(sets.where(can_link), groups, ["set_key"]).select(
             *described,
-            F.col("senior.doc_id").alias("component_id"),
+            senior["doc_id"].alias("component_id"),
             "n_links",
-            (F.col("senior.row") == F.col("row")).alias("representative"),
+            (senior["row"] == F.col("row")).alias("representative"),
         )
         alone = sets.where(~can_link).select(*described, "doc_id", F.lit(0), F.lit(True))
         return keep(grouped.union(alone))
@@ -94,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
 
 
 def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A row for each document. If it can link: its set's hash and ``shared`` shingles."""
+    """A row for each document. If it can link: its ``shared`` shingles, rarest first."""
     rows = text_bytes(docs, text_key())
     blocks = Blocks.store(rows, word_block, n_words=lambda block: len(block["ids"]))
 
@@ -111,7 +113,8 @@ def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 def _search(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node, other, n_links``: per tile, each linked set with the root of its spanning tree."""
     spark = sets.sparkSession
-    prefix = F.slice("shared", 1, F.col("prefix_size").cast("int"))
+    least_overlap = F.ceil(F.col("n_shingles") * threshold.numerator / threshold.denominator)
+    prefix = F.slice("shared", 1, (F.col("n_shared") - least_overlap + 1).cast("int"))
     prefixes = sets.select("node", "n_shingles", F.posexplode(prefix).alias("place", "shingle"))
     leaders = (
         prefixes.groupBy("shingle")
@@ -136,8 +139,11 @@ def _search(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``set_key``, the ``senior`` row of its component and each copy's ``n_links``."""
+    overlap, union = F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared")
+    copies_link = overlap * threshold.denominator >= union * threshold.numerator
+    among_copies = F.when(copies_link, F.col("copies") - 1).otherwise(0)
     components = label_components(links.select("node", "other"))
     seniors = nodes.join(components, "node").groupBy("component").agg(F.min("senior").alias("head"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
@@ -145,7 +151,7 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(linked, "node", "left").select(
         "set_key",
         F.coalesce("head", "senior").alias("senior"),
-        (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("n_others", F.lit(0)) + among_copies).alias("n_links"),
     )
 
 
@@ -180,9 +186,10 @@ def _describe(
 
     shared = np.flatnonzero((frequency > 1) & can_link[document])
     rarest_first = shared[np.lexsort((frequency[shared], document[shared]))]
+    hashes, bounds = hashes[rarest_first].view(np.int64), bounds_of(n_shared * can_link)
     set_keys = [
-        xxhash.xxh3_128_digest(hashes[start : start + size]) if wanted else None
-        for start, size, wanted in zip(bounds_of(sizes), sizes, can_link)
+        xxhash.xxh3_128_digest(hashes[start:end], seed=size) if start < end else None
+        for start, end, size in zip(bounds, bounds[1:], sizes.tolist())
     ]
     return pa.table(
         {
@@ -191,10 +198,8 @@ def _describe(
             "text_key": block["text_key"],
             "n_shingles": sizes,
             "set_key": pa.array(set_keys, pa.binary()),
-            "shared": pa.ListArray.from_arrays(
-                bounds_of(n_shared * can_link), hashes[rarest_first].view(np.int64)
-            ),
-            "prefix_size": n_shared - least_overlap + 1,
+            "n_shared": n_shared,
+            "shared": pa.ListArray.from_arrays(bounds, hashes),
         }
     )
 

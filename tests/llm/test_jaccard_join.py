@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from reelkin.settings import MAX_GROUP_ROWS, session_settings
@@ -62,6 +63,21 @@ def test_groups_and_links_equal_brute_force(spark, width, percent, group_rows):
     assert rows_of(groups, *RESULT) == brute_force(rows, width, percent)
 
 
+def test_the_fillings_of_a_template_are_not_compared_one_by_one(spark):
+    """That would take billions of comparisons."""
+    kind = (F.col("id") % 2).cast("int")
+    template = F.get(F.lit([prose(random.Random(seed), 16) for seed in (0, 1)]), kind)
+    # With one word of their own, two texts share 12 of 14 shingles; with two, 12 of 16.
+    text = F.concat_ws(" ", template, F.array_repeat(F.col("id").cast("string"), 1 + kind))
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    groups = similarity_groups(docs).selectExpr("doc_id % 2", "component_id = doc_id", "n_links")
+    assert rows_of(groups.groupBy(*groups.columns).count()) == [
+        (0, False, 49_999, 49_999),
+        (0, True, 49_999, 1),
+        (1, True, 0, 50_000),
+    ]
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(15)]
     # Ten shingles against eight of them are exactly 0.8; eight of eleven are less.
