@@ -88,7 +88,9 @@ def passing_documents(
     stop_words: Mapping[str, str] = STOP_WORDS,
 ) -> DataFrame:
     """The rows that ``apply_rules`` keeps, with all their columns as they are."""
-    return docs.where(_verdict(docs, rules, stop_words)["kept"])
+    # Behind a generator, the rules are not pushed below a repartitioning that spreads their work.
+    kept = F.explode(F.array(_verdict(docs, rules, stop_words)["kept"])).alias("kept")
+    return docs.select(F.struct("*").alias("document"), kept).where("kept").select("document.*")
 
 
 def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, str]) -> Column:
