@@ -13,12 +13,13 @@ from reelkin.llm.line_dedup import drop_duplicate_lines
 from reelkin.llm.packing import count_tokens, pack_batches
 from reelkin.llm.quality_rules import passing_documents
 from reelkin.llm.tables import read_table, vocabulary_file
+from reelkin.operators.skew import spread
 from reelkin.sources.workspace import release, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
-    return passing_documents(docs)
+    return passing_documents(spread(docs))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
