@@ -1,28 +1,40 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin import settings
 from reelkin.operators.skew import lookup
 from reelkin.sources.workspace import materialize, materialize_counted, release, scratch_scope
 
+_BATCHES_AT_ONCE = 50
+
 
 def label_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for edges ``node, other``, by randomized contraction.
 
-    Each pass renames every node to the least hash among itself and its neighbors and merges equal
-    names. That removes a constant share of the nodes, however long the graph's paths are
-    (Boegeholz, Brand and Todor, ICDE 2020). The hash is one-to-one on 64-bit integers.
+    In each pass every task finds the components of its own share of the edges. A node is renamed to
+    the least hash in any of its components, and equal names are merged. That removes a constant
+    share of the nodes at least, however long the graph's paths are (Boegeholz, Brand and Todor,
+    ICDE 2020). The hash is one-to-one on 64-bit integers.
     """
+    limit = settings.max_group_rows(edges.sparkSession)
     with scratch_scope(edges.sparkSession) as keep:
-        renamings, remaining = [], True
-        edges = materialize(edges.distinct())
-        while remaining:
-            lot = F.least(*(F.xxhash64(F.lit(len(renamings)), end) for end in ("node", "other")))
-            ends = edges.select(F.explode(F.array("node", "other")).alias("node"), lot.alias("lot"))
-            names = materialize(ends.groupBy("node").agg(F.min("lot").alias("name")))
+        renamings = []
+        edges, n_edges = materialize_counted(edges.distinct())
+        while n_edges or not renamings:
+            lots = (F.xxhash64(F.lit(len(renamings)), end) for end in edges.columns)
+            shares = edges.select("*", *lots).coalesce(max(math.ceil(n_edges / limit), 1))
+            offers = shares.mapInArrow(_least_lots, "node long, lot long")
+            names = materialize(offers.groupBy("node").agg(F.min("lot").alias("name")))
             renamings.append(names)
-            merged, remaining = materialize_counted(_contract(edges, names))
+            merged, n_edges = materialize_counted(_contract(edges, names))
             release(edges)
             edges = merged
 
@@ -41,3 +53,17 @@ def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
         edges = lookup(edges, names, ["node"]).select("other", "name").toDF("node", "other")
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+
+
+def _least_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For edges with a lot for either end: each node with the least lot that they connect it to."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        columns = [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+        nodes, lots = np.append(*columns[:2]), np.append(*columns[2:])
+        lots, first, ends = np.unique(lots, return_index=True, return_inverse=True)
+        root, ends = np.arange(len(lots)), ends.reshape(2, -1)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes[first], lots[root]], ["node", "lot"])

@@ -32,7 +32,7 @@ def triples():
     return [t for t in random_triples(4, users=40, movies=30, count=130) if t[0] != "17"] + ISLANDS
 
 
-def test_components_with_a_long_path(spark, triples):
+def test_components_with_a_long_path(spark, triples, any_limits):
     path = [(f"step {i}", 1000 + i + end, 1.0) for i in range(150) for end in (0, 1)]
     groups = []
     for user, movie, _ in triples + path:
