@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from reelkin.functions.measures import Matching
 
+# Sources are matched in batches of about this many pairs, which fit the processor's cache.
+_PAIRS_AT_ONCE = 20_000
+
 
 def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int) -> pa.Table:
     """The matches of the sources in ``links``, given the pieces of the ``lists`` that they need."""
@@ -23,7 +26,11 @@ def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int)
     sources, link_bounds = _runs(links["source"])
     own_codes = pc.index_in(sources, targets).fill_null(-1).to_numpy() if how.peers else None
     x, list_of = links["x"].to_numpy(), links["list"].to_numpy()
-    starts, ends = list_bounds[list_of], list_bounds[list_of + 1]
+    source_of = np.repeat(np.arange(len(sources)), np.diff(link_bounds))
+    starts, lengths = list_bounds[list_of], np.diff(list_bounds)[list_of]
+    nth_longest = np.lexsort((-lengths, source_of)).argsort() - link_bounds[source_of]
+    probed = (nth_longest < how.probed_lists) & (lengths > long_from)
+    walked = np.where(probed, 0, lengths)
 
     @lru_cache(maxsize=8)
     def index_list(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,58 +40,61 @@ def match_block(links: pa.Table, lists: pa.Table, how: Matching, long_from: int)
         place_of_code[codes[best_first]] = np.arange(end - start)
         return best_first, place_of_code
 
-    def pairs_of(own: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The list entries that one source's links lead to, and the x that goes with each."""
-        lengths = ends[own] - starts[own]
-        probed = [i for i in np.argsort(-lengths)[: how.probed_lists] if lengths[i] > long_from]
-        lengths[probed] = 0
-        picks = np.arange(lengths.sum()) + np.repeat(ends[own] - lengths.cumsum(), lengths)
-        xs, reached = np.repeat(x[own], lengths), codes[picks] if probed else None
-        for link in np.add(probed, own.start):
-            best_first, place_of_code = index_list(starts[link], ends[link])
-            places = np.sort(place_of_code[reached])
-            places = places[np.diff(places, prepend=-1) > 0]
-            head = how.keep + len(places) if how.min_common == 1 else 0
-            hits = np.append(best_first[:head], best_first[places[places >= head]])
-            picks, xs = np.append(picks, hits), np.append(xs, np.full(len(hits), x[link]))
-        return picks, xs
-
-    slots = np.empty(len(targets), np.intp)
-    found = [(codes[:0], y[:0], codes[:0])]
-    for index, own in enumerate(map(slice, link_bounds[:-1], link_bounds[1:])):
-        picks, xs = pairs_of(own)
-        if how.one_way:
-            greater = codes[picks] > own_codes[index]
-            picks, xs = picks[greater], xs[greater]
-        reached = codes[picks]
-        # All pairs that reach the same target are added up in the slot of one of them.
-        slots[reached] = np.arange(len(reached))
-        slot, terms = slots[reached], {"n": None, **how.measure.terms(xs, y[picks])}
-        sums = {name: np.bincount(slot, term, len(slot)) for name, term in terms.items()}
-        qualifies = (sums["n"] >= how.min_common) & ~np.isnan(sums["xy"])
-        kept = np.flatnonzero(qualifies & (reached != own_codes[index]) if how.peers else qualifies)
-        found.append(_best(reached[kept], {name: sums[name][kept] for name in sums}, how))
-
-    code, score, n = (np.concatenate(column) for column in zip(*found))
-    offsets = np.cumsum([len(best[0]) for best in found], dtype=np.int32)
-    arrays = [pa.ListArray.from_arrays(offsets, flat) for flat in (targets.take(code), score, n)]
+    def pairs_of(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of some sources, each as often as it leads to a list entry, and the entries."""
+        link, picks = np.repeat(own, walked[own]), _ranges(starts[own], walked[own])
+        walker, probes = source_of[link], own[probed[own]]
+        for start, length in set(zip(starts[probes], lengths[probes])):
+            best_first, place_of_code = index_list(start, start + length)
+            probing = probes[starts[probes] == start]
+            first, end = (walker.searchsorted(source_of[probing] + step) for step in (0, 1))
+            places = place_of_code[codes[picks[_ranges(first, end - first)]]]
+            hits = (np.repeat(probing, end - first) << 32 | places)[places >= 0]
+            if how.min_common == 1:
+                heads = np.minimum(how.keep + end - first, length)
+                hits = np.append(hits, _ranges(probing << 32, heads))
+            hits = np.sort(hits)
+            hits = hits[np.diff(hits, prepend=-1) > 0]
+            link, picks = np.append(link, hits >> 32), np.append(picks, best_first[hits % 2**32])
+        return link, picks
+
+    def matches_of(own: np.ndarray) -> tuple:
+        link, picks = pairs_of(own)
+        if how.peers:
+            meets = np.greater if how.one_way else np.not_equal
+            due = np.flatnonzero(meets(codes[picks], own_codes[source_of[link]]))
+            link, picks = link[due], picks[due]
+        cells, slot = np.unique(source_of[link] << 32 | codes[picks], return_inverse=True)
+        terms = {"n": None, **how.measure.terms(x[link], y[picks])}
+        return _best(cells, {name: np.bincount(slot, term) for name, term in terms.items()}, how)
+
+    work = np.cumsum(walked + probed * (how.keep or 0))[link_bounds[:-1]] // _PAIRS_AT_ONCE
+    batches = np.split(np.arange(len(links)), link_bounds[np.flatnonzero(np.diff(work)) + 1])
+    cells, score, n = map(np.concatenate, zip(*map(matches_of, batches)))
+    offsets = np.searchsorted(cells >> 32, np.arange(len(sources) + 1)).astype(np.int32)
+    flat = targets.take(cells % 2**32), score.astype(float), n
+    arrays = [pa.ListArray.from_arrays(offsets, values) for values in flat]
     table = pa.table([sources, *arrays], ["source", "targets", "scores", "counts"])
     return table.filter(np.diff(offsets) > 0)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
+
+
 def _runs(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """A sorted column's distinct values, and the bounds of their rows."""
     runs = pc.run_end_encode(column.combine_chunks())
     return runs.values, np.append(0, runs.run_ends.to_numpy())
 
 
-def _best(codes: np.ndarray, sums: dict, how: Matching) -> tuple:
-    """One source's kept targets, scores and counts. Codes are in the order of the targets."""
+def _best(cells: np.ndarray, sums: dict, how: Matching) -> tuple:
+    """The kept ones of ascending ``source << 32 | target`` cells, with their scores and counts."""
+    kept = np.flatnonzero((sums["n"] >= how.min_common) & ~np.isnan(sums["xy"]))
     score, n = how.measure.formula(np, **sums), sums["n"]
-    if how.keep is None:
-        return codes, score, n
-    if len(score) > how.keep:
-        close = np.flatnonzero(score >= np.partition(score, -how.keep)[-how.keep])
-        codes, score, n = codes[close], score[close], n[close]
-    order = np.lexsort((codes, -n, -score) if how.peers else (-codes, -score))[: how.keep]
-    return codes[order], score[order], n[order]
+    if how.keep is not None:
+        source = cells[kept] >> 32
+        ties = -n[kept] if how.peers else -kept
+        place = _ranges(0, np.unique(source, return_counts=True)[1])
+        kept = kept[np.lexsort((ties, -score[kept], source))[place < how.keep]]
+    return cells[kept], score[kept], n[kept]
