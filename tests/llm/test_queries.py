@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.llm import queries
+from reelkin.llm.__main__ import main
 from reelkin.llm.co_training import classify_quality
 from reelkin.llm.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
@@ -90,3 +91,10 @@ def test_repeated_passages(spark, sample_dir, texts):
         (*counts, len(spans), hashlib.sha256(kept).hexdigest())
         for *counts, spans, kept in test_suffix_dedup.brute_force(texts, 200)
     ]
+
+
+def test_the_command_line_stores_a_result(spark, sample_dir, texts, tmp_path):
+    main(["training-batches", f"--data-dir={sample_dir}", f"--save-to={tmp_path}/batches"])
+    batches = pq.read_table(tmp_path / "batches").to_pandas()
+    assert sorted(batches.doc_id[batches.piece == 0]) == [doc_id for doc_id, _ in texts]
+    assert batches.n_tokens.sum() > 0.9 * batches.padded_length.sum()
