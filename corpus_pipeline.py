@@ -5,6 +5,8 @@ but the last return the columns of ``docs``, whatever further ones it has. An em
 empty table, and long texts are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from reelkin.llm.packing import count_tokens, pack_batches
 from reelkin.llm.quality_rules import passing_documents
 from reelkin.llm.tables import read_table, vocabulary_file
 from reelkin.operators.skew import spread
+from reelkin.session import build_session
 from reelkin.sources.workspace import release, scratch_scope
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("save_to", help="a new folder for the batches")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.save_to)
