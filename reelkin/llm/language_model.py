@@ -22,7 +22,7 @@ from reelkin.llm.arrays import MIXER, owners, scramble
 from reelkin.llm.blocks import Block, Blocks
 from reelkin.llm.columns import text_bytes
 from reelkin.llm.words import fingerprints, word_block
-from reelkin.sources.workspace import scratch_scope
+from reelkin.sources.workspace import materialize, scratch_scope
 
 MAX_ORDER = 6
 
@@ -111,7 +111,8 @@ def _learn_weights(cells: DataFrame, training: _Training, order: int) -> np.ndar
     weights /= weights.sum(axis=1, keepdims=True)
     histogram = cells.groupBy("cell").agg(F.sum("n").alias("n"))
     buckets = histogram.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
-    for bucket, fitted in buckets.applyInArrow(fit, "bucket long, weights array<double>").collect():
+    learned = materialize(buckets.applyInArrow(fit, "bucket long, weights array<double>"))
+    for bucket, fitted in learned.collect():
         weights[bucket, : len(fitted)] = fitted
     return weights
 
