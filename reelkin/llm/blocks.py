@@ -51,7 +51,7 @@ def text_portions(
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``key`` into tables of about ``rows`` rows and whole keys."""
+    """Recut batches sorted by ``key`` into tables of about ``rows`` rows and whole keys."""
     waiting = []
     for batch in batches:
         for start in range(0, len(batch), rows):
@@ -64,6 +64,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.Table.from_batches(waiting)
 
 
+def columns_of(rows: pa.RecordBatch) -> Block:
+    """A block that holds rows as they are."""
+    return dict(zip(rows.schema.names, rows.columns))
+
+
 @dataclass(frozen=True)
 class Totals:
     """The corpus-wide counts of each block's keys; how many are positive; and the largest."""
@@ -88,7 +93,7 @@ class Blocks:
     def store(
         cls,
         rows: DataFrame,
-        prepare: Callable[[pa.RecordBatch], dict],
+        prepare: Callable[[pa.RecordBatch], dict] = columns_of,
         **figures: Callable[[Block], int],
     ) -> Blocks:
         """Store what ``prepare`` makes of each portion of ``rows``, which have a ``text``."""

@@ -9,18 +9,23 @@ Merging every shard with every other would not scale, so slices are routed by co
 most neighboring ones, which therefore travel together as one excerpt. Only windows whose anchor
 another shard has too are sent at all.
 
-An anchor that is too common for one task is split: each of its windows is routed by its own hash.
-If even that is so common, the window is boilerplate, and its count alone shows that it repeats.
+An anchor that is too common for one task is *crowded*. Its runs are split, and each window is
+routed by its own hash. If even that is so common, the window is boilerplate, and its count alone
+shows that it repeats.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.llm.arrays import (
@@ -40,6 +45,7 @@ from reelkin.llm.arrays import (
 from reelkin.llm.blocks import Block, Blocks, whole_groups
 from reelkin.llm.columns import text_bytes
 from reelkin.llm.suffix_array import MAX_BYTES, common_prefixes, merge_runs, suffix_array
+from reelkin.operators.skew import lookup, spread
 from reelkin.sources.workspace import materialize, release
 
 SHARD_BYTES = 500_000
@@ -48,9 +54,9 @@ _WINDOWS_PER_RUN = 256
 _RUNS_AT_ONCE = 2000
 
 # A run: ``size`` windows from ``start`` of a block, their ``excerpt``, and their ``order`` as
-# suffixes. Windows that are known to repeat have neither of the two.
-_RUNS = "route long, block long, start long, size long, excerpt binary, order binary"
-_REPEATS = "block long, start long, size long"
+# suffixes. A crowded run has no order, and windows that are known to repeat have no excerpt either.
+_FOUND = "block long, start long, size long, excerpt binary"
+_RUNS = f"route long, {_FOUND}, order binary"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long,"
     " spans array<struct<start: long, end: long>>, kept binary"
@@ -72,27 +78,40 @@ def remove_repeats(
     """
     if not 8 <= min_bytes <= MAX_BYTES - shard_bytes or shard_bytes < 1:
         raise ValueError(f"min_bytes must be 8 or more, and with shard_bytes at most {MAX_BYTES}.")
-    spark = docs.sparkSession
     # An anchor covers about a third of a window's length of consecutive windows.
-    crowd = max(2, 3 * settings.max_group_rows(spark) // min_bytes)
+    crowd = max(2, 3 * settings.max_group_rows(docs.sparkSession) // min_bytes)
     shards = _Shards(min_bytes, shard_bytes, crowd)
-    blocks = Blocks.store(
-        text_bytes(docs),
-        shards.anchor,
-        n_anchors=lambda block: len(block["anchors"]),
-        n_windows=lambda block: block["sizes"].to_numpy().sum(),
-    )
-    counts = [blocks.count(_tally_anchors, blocks.figures["n_anchors"])]
-    if counts[0].largest > crowd:
-        counts.append(blocks.count(shards.tally_crowded, blocks.figures["n_windows"], counts))
-    repeats = materialize(
-        blocks.map(shards.runs, _RUNS, counts)
-        .repartition(settings.task_count(spark), "route")
-        .sortWithinPartitions("route")
-        .mapInArrow(partial(_merge, min_bytes), _REPEATS)
+    blocks = Blocks.store(text_bytes(docs), shards.anchor, n=lambda block: len(block["anchors"]))
+    anchors = blocks.count(_tally_anchors, blocks.figures["n"])
+    merged = _merge_all(blocks.map(shards.runs, _RUNS, [anchors]), min_bytes)
+    release(anchors.table)
+
+    repeats = merged.where(F.col("excerpt").isNull())
+    if anchors.largest > crowd:
+        repeats = repeats.unionByName(_split_crowds(merged.dropna(subset="excerpt"), shards))
+    return blocks.meet(repeats.drop("excerpt"), partial(_cut, min_bytes), _RESULT)
+
+
+def _split_crowds(runs: DataFrame, shards: _Shards) -> DataFrame:
+    """The windows of crowded runs that repeat. Runs with equal excerpts are split only once."""
+    first = F.min(F.struct("block", "start", "size")).alias("run")
+    kinds = materialize(runs.groupBy("excerpt").agg(first, F.count("*").alias("copies")))
+    crowded = Blocks.store(
+        spread(kinds.select("run.*", F.col("excerpt").alias("text"))),
+        n=lambda block: block["size"].to_numpy().sum(),
     )
-    release(*(totals.table for totals in counts))
-    return blocks.meet(repeats, partial(_cut, min_bytes), _RESULT)
+    windows = crowded.count(shards.tally_windows, crowded.figures["n"])
+    singly = _merge_all(crowded.map(shards.split, _RUNS, [windows]), shards.width)
+    release(crowded.table, windows.table)
+    copied = kinds.where(F.col("copies") > 1)
+    return singly.unionByName(lookup(runs, copied, ["excerpt"], "left_semi"))
+
+
+def _merge_all(runs: DataFrame, width: int) -> DataFrame:
+    """A table of the windows that repeat, and of the crowded runs, which keep their excerpt."""
+    tasks = settings.task_count(runs.sparkSession)
+    routed = runs.repartition(tasks, "route").sortWithinPartitions("route")
+    return materialize(routed.mapInArrow(partial(_merge, width), _FOUND))
 
 
 @dataclass(frozen=True)
@@ -123,24 +142,16 @@ class _Shards:
             "sizes": sizes,
         }
 
-    def tally_crowded(self, block: Block, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the windows whose anchor is too common, and how often each occurs."""
-        data, _ = flat_bytes(block["text"])
-        anchors, starts, sizes = _stretches(block)
-        crowded = totals[np.unique(anchors, return_inverse=True)[1]] > self.crowd
-        windows = ranges(starts[crowded], sizes[crowded])
-        return np.unique(_window_hashes(data, windows, self.width), return_counts=True)
-
-    def runs(self, block_id: int, block: Block, *totals: np.ndarray) -> pa.Table:
+    def runs(self, block_id: int, block: Block, totals: np.ndarray) -> pa.Table:
         """Each shard's own repeats, and the slices of its suffix array that others may share."""
         data, bounds = flat_bytes(block["text"])
-        routes, starts, sizes, counts = self._routes(block, data, *totals)
-        stretch_of, repeated = np.full(len(data), -1, np.int32), np.zeros(len(data), bool)
-        boilerplate = counts > self.crowd
-        repeated[ranges(starts[boilerplate], sizes[boilerplate])] = True
-        in_shard = routes + (starts // self.shard_bytes).astype(np.uint64)
+        anchors, gaps, sizes = (block[name].to_numpy() for name in ("anchors", "gaps", "sizes"))
+        starts = np.cumsum(gaps) + bounds_of(sizes)[:-1]
+        counts = totals[np.unique(anchors, return_inverse=True)[1]]
+        in_shard = anchors + (starts // self.shard_bytes).astype(np.uint64)
         _, same, own_counts = np.unique(in_shard, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero((counts > own_counts[same]) & ~boilerplate)
+        shared = np.flatnonzero(counts > own_counts[same])
+        stretch_of, repeated = np.full(len(data), -1, np.int32), np.zeros(len(data), bool)
         stretch_of[ranges(starts[shared], sizes[shared])] = np.repeat(shared, sizes[shared])
 
         tables = []
@@ -151,33 +162,36 @@ class _Shards:
             repeated[twice + offset] = True
             stretch = stretch_of[offset : offset + len(whole)]
             stretch[later] = -1
-            start, *contents = _slices(shard, order, stretch, self.width)
-            columns = [routes.view(np.int64)[stretch[start]], start + offset, *contents]
-            tables.append(pa.table(columns, ["route", "start", "size", "excerpt", "order"]))
-
+            start, size, excerpts, offsets = _slices(shard, order, stretch, self.width)
+            offsets = pc.if_else(counts[stretch[start]] > self.crowd, None, offsets)
+            contents = excerpts, offsets, anchors[stretch[start]]
+            tables.append(_run_table(block_id, start + offset, size, *contents))
         start, end = flagged_runs(repeated)
-        anywhere = scramble((start + block_id).astype(np.uint64)).view(np.int64)
-        nothing = pa.nulls(len(start), pa.binary())
-        columns = [anywhere, start, end - start, nothing, nothing]
-        tables.append(pa.table(columns, ["route", "start", "size", "excerpt", "order"]))
-        found = pa.concat_tables(tables)
-        return found.add_column(1, "block", pa.array(np.full(len(found), block_id)))
-
-    def _routes(
-        self, block: Block, data: np.ndarray, anchor_totals: np.ndarray, *window_totals: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The route, start and size of each stretch, and how many the corpus has on that route."""
-        anchors, starts, sizes = _stretches(block)
-        counts = anchor_totals[np.unique(anchors, return_inverse=True)[1]]
-        crowded = counts > self.crowd
-        if not crowded.any():
-            return anchors, starts, sizes, counts
-        windows = ranges(starts[crowded], sizes[crowded])
-        hashes = _window_hashes(data, windows, self.width)
-        window_counts = window_totals[0][np.unique(hashes, return_inverse=True)[1]]
-        whole = anchors, starts, sizes, counts
-        split = hashes, windows, np.ones_like(windows), window_counts
-        return tuple(np.append(first[~crowded], second) for first, second in zip(whole, split))
+        return pa.concat_tables([*tables, _run_table(block_id, start, end - start)])
+
+    def tally_windows(self, crowded: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the windows of crowded runs, and how often each occurs."""
+        return np.unique(_window_hashes(crowded, self.width), return_counts=True)
+
+    def split(self, _: int, crowded: Block, totals: np.ndarray) -> pa.Table:
+        """The boilerplate in crowded runs, and a run for each other window whose hash repeats."""
+        data, bounds = flat_bytes(crowded["text"])
+        block, first, sizes = (crowded[name].to_numpy() for name in ("block", "start", "size"))
+        windows, hashes = ranges(bounds[:-1], sizes), _window_hashes(crowded, self.width)
+        counts = totals[np.unique(hashes, return_inverse=True)[1]]
+
+        def origins(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            run = np.searchsorted(bounds, places, "right") - 1
+            return block[run], first[run] + places - bounds[run]
+
+        boilerplate = np.zeros(len(data), bool)
+        boilerplate[windows[counts > self.crowd]] = True
+        start, end = flagged_runs(boilerplate)
+        doubtful = (counts > 1) & (counts <= self.crowd)
+        windows, ones = windows[doubtful], np.ones(doubtful.sum(), np.int64)
+        excerpts, order = _excerpts(data, windows, ones, self.width), pa.repeat(b"\0", len(ones))
+        singles = _run_table(*origins(windows), ones, excerpts, order, hashes[doubtful])
+        return pa.concat_tables([_run_table(*origins(start), end - start), singles])
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Each shard's offset, its bytes, and which of its windows lie within one text.
@@ -192,9 +206,20 @@ class _Shards:
             yield offset, shard, whole[offset : offset + len(shard) - self.width + 1]
 
 
-def _stretches(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    anchors, gaps, sizes = (block[name].to_numpy() for name in ("anchors", "gaps", "sizes"))
-    return anchors, np.cumsum(gaps) + bounds_of(sizes)[:-1], sizes
+def _run_table(
+    block: np.ndarray | int,
+    start: np.ndarray,
+    size: np.ndarray,
+    excerpt: pa.Array | None = None,
+    order: pa.Array | None = None,
+    route: np.ndarray | int = 0,
+) -> pa.Table:
+    """Rows of runs. Those that have no order to be merged by are routed anywhere."""
+    block, nothing = np.full(len(start), block), pa.nulls(len(start), pa.binary())
+    excerpt, order = (nothing if column is None else column for column in (excerpt, order))
+    route = np.where(order.is_valid(), route, scramble((start + block).astype(np.uint64)))
+    columns = [route.view(np.int64), block, start, size, excerpt, order]
+    return pa.table(columns, ["route", "block", "start", "size", "excerpt", "order"])
 
 
 def _tally_anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -218,13 +243,13 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _window_hashes(data: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+def _window_hashes(runs: Block, width: int) -> np.ndarray:
+    data, bounds = flat_bytes(runs["text"])
+    windows, words = ranges(bounds[:-1], runs["size"].to_numpy()), _eight_bytes(data)
     hashes = np.zeros(len(windows), np.uint64)
-    if len(windows):
-        words = _eight_bytes(data)
-        for offset in [*range(0, width - 8, 8), width - 8]:
-            hashes = scramble(hashes + words[windows + offset])
-            hashes ^= hashes >> 32
+    for offset in [*range(0, width - 8, 8), width - 8]:
+        hashes = scramble(hashes + words[windows + offset])
+        hashes ^= hashes >> 32
     return hashes
 
 
@@ -253,19 +278,22 @@ def _slices(shard: np.ndarray, order: np.ndarray, stretch: np.ndarray, width: in
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     by_suffix = np.sort(owners(size) << 32 | rank[windows] << 8 | offset).astype(np.uint8)
-    text, ends = shard.tobytes(), (start + size + width - 1).tolist()
-    excerpts = pa.array([text[begin:end] for begin, end in zip(start.tolist(), ends)], pa.binary())
-    return start, size, excerpts, binary_array(by_suffix, bounds)
+    return start, size, _excerpts(shard, start, size, width), binary_array(by_suffix, bounds)
+
+
+def _excerpts(data: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> pa.Array:
+    text, ends = data.tobytes(), (start + size + width - 1).tolist()
+    return pa.array([text[begin:end] for begin, end in zip(start.tolist(), ends)], pa.binary())
 
 
 def _merge(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the runs of each route, and report the windows that two of them have."""
     for runs in whole_groups(batches, "route", _RUNS_AT_ONCE):
-        settled = runs["excerpt"].is_null().to_numpy()
-        yield from runs.filter(settled).select(["block", "start", "size"]).to_batches()
-        if settled.all():
+        passing = runs["order"].is_null().to_numpy()
+        yield from runs.filter(passing).drop_columns(["route", "order"]).to_batches()
+        if passing.all():
             continue
-        runs = runs.filter(~settled)
+        runs = runs.filter(~passing)
         # Equal excerpts are merged as one run, all of whose windows repeat.
         kind = runs["excerpt"].combine_chunks().dictionary_encode().indices.to_numpy()
         _, first, copies = np.unique(kind, return_index=True, return_counts=True)
@@ -284,8 +312,9 @@ def _merge(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         n_found = np.diff(of_kind)[kind]
         run, found = owners(n_found), ranges(of_kind[kind], n_found)
         start = runs["start"].to_numpy()[run] + starts[found] - bounds[kind[run]]
-        columns = [runs["block"].to_numpy()[run], start, (ends - starts)[found]]
-        yield pa.record_batch(columns, ["block", "start", "size"])
+        size, nothing = (ends - starts)[found], pa.nulls(len(run), pa.binary())
+        columns = [runs["block"].to_numpy()[run], start, size, nothing]
+        yield pa.record_batch(columns, ["block", "start", "size", "excerpt"])
 
 
 def _cut(width: int, _: int, block: Block, repeats: pa.Table) -> pa.Table:
