@@ -1,8 +1,8 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, COLT 1998).
 
 Two logistic regressions see different things: one only a document's text, the other only its
-metadata. In every round each scores all unlabeled documents and passes those that it is surest of
-to the other as training examples. Each view's scores are calibrated by cross-validation on the true
+metadata. In turn, each scores all unlabeled documents and hands those that it is surest of to
+the other as training examples. Each view's scores are calibrated by cross-validation on the true
 labels, and the calibrated views are combined into one probability.
 """
 
@@ -53,13 +53,13 @@ _BYTE_KINDS = (
 class CoTraining:
     """How much is learned from. Together these bound the examples that the models are fitted on.
 
-    At most ``max_labeled`` labeled documents are used, chosen by a hash. In each of the ``rounds``,
+    At most ``max_labeled`` labeled documents are used, chosen by a hash. In each of its ``turns``,
     a view passes on up to ``growth`` documents, with classes in the proportion of the labels, whose
     calibrated probability is at least ``confidence``.
     """
 
     max_labeled: int = 20_000
-    rounds: int = 3
+    turns: int = 3
     growth: int = 1000
     confidence: float = 0.9
 
@@ -175,7 +175,7 @@ def _least_keys(labeled: DataFrame, limit: int) -> pa.Table:
 def _co_train(
     rows: DataFrame, training: pa.Table, plan: CoTraining
 ) -> tuple[dict[str, _Linear], DataFrame]:
-    """Each view's calibrated model, and the at most ``2 * rounds * growth`` rows passed on."""
+    """Each view's calibrated model, and the at most ``2 * turns * growth`` rows passed on."""
     spark = rows.sparkSession
     prior = _prior_odds(training)
     good_share = 1 / (1 + math.exp(-prior))
@@ -193,7 +193,7 @@ def _co_train(
         return spark.createDataFrame(lessons.drop_columns(list(VIEWS)).rename_columns(names))
 
     models = {view: fit(view) for view in VIEWS}
-    for _ in range(plan.rounds):
+    for _ in range(plan.turns):
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
             odds = F.col("odds")
             confident = (

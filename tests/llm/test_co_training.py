@@ -24,7 +24,7 @@ def test_both_views_teach_and_unlabeled_documents_come_out_right(spark):
     rows += [(*row, None, None, None) for row in [*odd_texts(draw), (2000, prose(draw, 80_000))]]
     labels = [(n, int(n % 3 > 0)) for n in range(300)]
     labels += [(1, 1), (300, 0), (300, 1), (301, None), (None, 1)]
-    plan = CoTraining(max_labeled=250, rounds=2, growth=100)
+    plan = CoTraining(max_labeled=250, turns=2, growth=100)
     docs = documents(spark, rows, DOCUMENTS)
     scores = classify_quality(docs, documents(spark, labels, LABELS), plan=plan).toPandas()
 
@@ -44,7 +44,7 @@ def test_both_views_teach_and_unlabeled_documents_come_out_right(spark):
 
 
 def test_without_labels_or_without_documents(spark):
-    labels, plan = frame(spark, [], LABELS), CoTraining(rounds=1)
+    labels, plan = frame(spark, [], LABELS), CoTraining(turns=1)
     docs = documents(spark, [(1, "Some text.", "news", "en", 10)], DOCUMENTS)
     assert rows_of(classify_quality(docs, labels, plan=plan), "score", "kept") == [(0.5, True)]
     assert classify_quality(documents(spark, [], DOCUMENTS), labels, plan=plan).count() == 0
