@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin import settings
 from reelkin.functions.row_ids import index_of, partition_of
 from reelkin.operators.skew import hot_keys, lookup
-from reelkin.sources.workspace import materialize
+from reelkin.sources.workspace import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
@@ -45,22 +45,22 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def first_rows(rows: DataFrame, key: Column, limit: int, name: str) -> DataFrame:
-    """A table of the ``limit`` rows with the least unique ``key``, numbered from 1, for any limit.
+def first_rows(rows: DataFrame, key: Column, limit: int, name: str) -> tuple[DataFrame, int]:
+    """Up to ``limit`` rows with the least unique ``key``, numbered from 1, and their count.
 
     If one task cannot gather that many, a sample tells up to which key they reach, and only the
     rows before it are sorted.
     """
     if limit <= _SAMPLED_HEAD:
         head = top_overall(rows, [key], limit)
-        return materialize(head.withColumn(name, F.col("rank").cast("bigint")).drop("rank"))
+        return materialize_counted(head.withColumn(name, F.col("rank").cast("bigint")).drop("rank"))
     sample = rows.select(key.alias("key")).sample(_SAMPLED_HEAD / limit, seed=0)
     for depth in count(int(1.2 * _SAMPLED_HEAD), _SAMPLED_HEAD):
         last = materialize(sample.orderBy("key").offset(depth).limit(1))
         reached = F.coalesce(key <= last.scalar(), F.lit(True))
         head, length = number_rows(rows.where(reached), [key], name)
         if length >= limit or last.isEmpty():
-            return head.where(F.col(name) <= limit)
+            return head.where(F.col(name) <= limit), min(length, limit)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:

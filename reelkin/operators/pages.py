@@ -81,11 +81,12 @@ def top_rated_pages(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 def _heads(asked: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
     """Each request's rows with the least ``key``. Only as many are sorted as any request wants."""
     limit = _page_limit()
-    length, wants_all = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0)).first()
+    demand = asked.agg(F.greatest(F.max(limit), F.lit(0)), F.bool_or(limit == 0))
+    longest, wants_all = demand.first()
     if wants_all:
         listing, length = number_rows(rows, [key], "place")
     else:
-        listing = first_rows(rows, key, length, "place")
+        listing, length = first_rows(rows, key, longest, "place")
     slots = _page_slots(asked.withColumn("page_offset", F.lit(0)), F.lit(length), length)
     answers = lookup(slots.drop("user_id"), listing, ["place"])
     return answers.select("request_id", "position", *rows.columns)

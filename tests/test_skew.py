@@ -93,11 +93,12 @@ def test_rows_are_numbered_across_ranges(spark, rows):
     assert rows_of(numbered, "id", "place") == [(i, 600 - i) for i in range(600)]
 
 
-@pytest.mark.parametrize("limit", [0, 7, 5000, 199_999, 300_000])
+@pytest.mark.parametrize("limit", [0, 7, 5000, 199_999, 2**31 - 1])
 def test_the_first_rows_are_found_without_sorting_the_rest(spark, limit):
-    head = first_rows(spark.range(200_000), -F.col("id"), limit, "place")
-    assert head.count() == head.where("id + place = 200000").count() == min(limit, 200_000)
-    assert spark.read.parquet(*head.inputFiles()).count() <= 1.5 * limit
+    head, length = first_rows(spark.range(200_000), -F.col("id"), limit, "place")
+    assert length == min(limit, 200_000)
+    assert head.count() == head.where("id + place = 200000").count() == length
+    assert spark.read.schema("id long").parquet(*head.inputFiles()).count() <= 1.5 * limit
 
 
 def test_ordered_groups_equal_plain_windows(rows, any_limits):
