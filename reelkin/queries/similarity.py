@@ -37,7 +37,7 @@ FROM links GROUP BY movie_id HAVING count(*) > 1
 
 def sample_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's uniform sample of up to 500 raters."""
-    return pairs.describe_sample(current_rating_triples(spark, data_dir))
+    return pairs.describe_sample(materialize(current_rating_triples(spark, data_dir)))
 
 
 SAMPLE_MOVIE_RATERS_SQL = f"""

@@ -56,6 +56,7 @@ class Contents:
         """Paths and reader options that together read the table, or ``only`` some live paths.
 
         Spark finds partitions only among paths that are laid out alike, so each layout is a scan.
+        The name of a load is no column of the table.
         """
         layouts, scans = defaultdict(list), []
         for path in self.live if only is None else only:
@@ -63,10 +64,12 @@ class Contents:
             if path == self.rewrite:
                 scans.append(([path], {}))
             else:
-                layouts[is_partition and column].append(path)
+                layouts[column if is_partition and column != LOAD else None].append(path)
         for column, paths in layouts.items():
-            options = {"basePath": self.path} if column else {"recursiveFileLookup": "true"}
             is_all = only is None and paths == self.entries
+            options = {} if is_all else {"basePath": self.path}
+            if not column:
+                options = {"recursiveFileLookup": "true"}
             scans.append(([self.path] if is_all else paths, options))
         return scans or [([self.path], {})]
 

@@ -60,9 +60,7 @@ class Location:
         def scan(paths: list[str] | None, layout: Mapping[str, str]) -> DataFrame:
             reader = spark.read.format(self.format).options(**{**layout, **self.options})
             rows = reader.load(paths, schema=stored or None)
-            if schema:
-                return rows.select(*stored.names)
-            return rows.drop(LOAD) if "basePath" in layout else rows
+            return rows.select(*stored.names) if schema else rows
 
         scans = scans or (Contents.of(spark, self.path).scans() if self.path else [(None, {})])
         union = partial(DataFrame.unionByName, allowMissingColumns=True)

@@ -60,12 +60,14 @@ def stream_recommendation_conversions(
     progress: Folder,
     interval: str | None = None,
     max_lateness: str | None = None,
+    shards: int = 8,
 ) -> StreamingQuery:
     """Append a row whenever a user rates a listed movie within an hour of asking for their list.
 
     The lists are read when the job starts, and a batch looks up only those of its own users. By
     default nothing is too late, so the join keeps every request and rating. A ``max_lateness`` such
     as ``"7 days"`` lets it forget older ones, at the price of missing those that come later still.
+    A user's ratings are spread over ``shards``, whose number must not change between restarts.
     """
     asked = on_routes(read_feed(spark, requests, schemas.REQUESTS), RECOMMEND_ROUTE)
     requester = F.col("user_id").alias("requester")
@@ -82,8 +84,9 @@ def stream_recommendation_conversions(
         "slot", F.explode(F.array(_slot(requested_at), _slot(requested_at) + 1))
     )
     matches = followed.join(
-        asked,
+        asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
         (F.col("user_id") == F.col("requester"))
+        & (F.pmod(F.hash("partition_id", "message_offset"), F.lit(shards)) == F.col("shard"))
         & (_slot(sent_at) == F.col("slot"))
         & sent_at.between(requested_at, requested_at + F.lit(CONVERSION_WINDOW)),
     ).select("request_id", "partition_id", "message_offset", *PAIR, "rating")

@@ -17,8 +17,9 @@ class LogIndex:
     """A bucketed copy of the log by ``keys``, which follows the log's appends while a stream runs.
 
     The first lookup scans the log itself, which is all that a stream of one batch needs. The second
-    makes the copy. Later appends become further segments, and segments of a similar size are
-    merged, so there are only logarithmically many. A connector's table is always read directly.
+    makes the copy. Files, loads and partitions that are added to the log's folder later become
+    further segments, and segments of a similar size are merged, so there are only
+    logarithmically many. A connector's table is always read directly.
     """
 
     def __init__(self, spark: SparkSession, log: Place, keys: Sequence[str]):
@@ -39,7 +40,7 @@ class LogIndex:
         return restrict(self._log.read(self._spark, schemas.RATINGS), wanted)
 
     def _catch_up(self) -> None:
-        contents = Contents.of(self._spark, self._log.path)
+        contents = Contents.of(self._spark, self._log.path).without_unfinished_loads(self._spark)
         live = set(contents.live or [contents.path])
         if not self._indexed <= live:
             self._replace(len(self._segments), [])
