@@ -94,12 +94,13 @@ class Blocks:
         cls,
         rows: DataFrame,
         prepare: Callable[[pa.RecordBatch], dict] = columns_of,
+        block_bytes: int = BLOCK_BYTES,
         **figures: Callable[[Block], int],
     ) -> Blocks:
         """Store what ``prepare`` makes of each portion of ``rows``, which have a ``text``."""
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in text_portions(batches):
+            for portion in text_portions(batches, block_bytes):
                 arrays = prepare(portion.drop_columns("row"))
                 block = {name: pa.array(values) for name, values in arrays.items()}
                 row = {name: int(figure(block)) for name, figure in figures.items()}

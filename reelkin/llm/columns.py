@@ -51,9 +51,14 @@ def pair_tiles(rows: DataFrame, member: str, bands: Column) -> DataFrame:
 
     Adds the member's own ``band`` and the ``TILE`` columns. A group of one band is one tile.
     """
+    return band_tiles(rows, F.pmod(F.xxhash64(member), bands), bands)
+
+
+def band_tiles(rows: DataFrame, band: Column, partners: Column) -> DataFrame:
+    """Copy each row to the ``TILE`` of its ``band`` with each of the first ``partners`` bands."""
     return (
-        rows.withColumn("band", F.pmod(F.xxhash64(member), bands))
-        .withColumn("other_band", F.explode(F.sequence(F.lit(0), bands - 1)))
+        rows.withColumn("band", band)
+        .withColumn("other_band", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn(TILE[0], F.least("band", "other_band"))
         .withColumn(TILE[1], F.greatest("band", "other_band"))
         .drop("other_band")

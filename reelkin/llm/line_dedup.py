@@ -5,55 +5,54 @@ Deng, Wang and Feng, VLDB 2011): a line is cut into one segment more than the ed
 similar line holds one of them intact, near the same place. Segments are indexed by the line's
 length and their number, and each line probes the indexes of its own and slightly smaller lengths.
 
-Keys are counted before any text moves, so only lines that meet another are shuffled. A crowded key
-is cut into tiles. Candidates are verified inside their tile, and each line leaves it with its
-earliest match alone.
+Keys are counted before any text moves, so only lines that meet another are shuffled. A large key is
+cut into tiles. Candidates are verified inside their tile, and each line leaves it with its earliest
+match alone.
+
+The fillings of a template all share the segments of its fixed part. So the lines of crowded keys
+are joined apart from the rest: they are cut more finely and indexed under their rarest segments,
+which lie where the fillings differ. Both ways find every match.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin import settings
-from reelkin.llm.arrays import (
-    MIXER,
-    bounds_of,
-    changes,
-    flat_bytes,
-    owners,
-    portions,
-    ranges,
-    scramble,
-)
-from reelkin.llm.blocks import Block, Blocks, whole_groups
+from reelkin.llm.arrays import changes, distinct, owners, portions, ranges
+from reelkin.llm.blocks import BLOCK_BYTES, Block, Blocks, Totals, whole_groups
 from reelkin.llm.columns import (
     TILE,
     WORD,
+    band_tiles,
     bind,
     columns_but,
     document_key,
-    pair_tiles,
     whole_text,
 )
 from reelkin.llm.edit_distance import bounded_distance
+from reelkin.llm.line_segments import Segmenter, code_points
 from reelkin.operators.skew import lookup, spread
-from reelkin.sources.workspace import materialize, release, scratch_scope
+from reelkin.sources.workspace import materialize, materialize_counted, release, scratch_scope
 
-_INVERSE_MIXER = np.uint64(pow(int(MIXER), -1, 1 << 64))
+# From this many bands on, copying a key's lines to their tiles costs more than cutting them anew.
+_CROWDED_BANDS = 8
+# The cuts that such lines choose from, as multiples of the least number of segments.
+_FINER_CUTS = (1, 2, 4, 8)
 _CHARACTER_CLASSES = 32
 _LINES_AT_ONCE = 4000
 _PAIRS_AT_ONCE = 500_000
 
 _PLACE = "struct<document: struct<doc_id: long, text_key: long>, line_no: int>"
 _LINES = f"text string, digest binary, place {_PLACE}"
-_POSTINGS = f"{_LINES}, key long, indexed boolean, n_lines long"
+_POSTINGS = f"{_LINES}, key long, indexed boolean, n_lines long, n_indexed long"
 _MATCHES = f"digest binary, original {_PLACE}, distance int"
 
 
@@ -168,94 +167,90 @@ def _rewrite(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 def _earliest_matches(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """For distinct ``lines``: each one's earliest similar line in every tile where it has one."""
-    spark, layout = lines.sparkSession, to_arrow_schema(StructType.fromDDL(_LINES))
-    blocks = Blocks.store(
+    coarse, fine = Segmenter(max_edits, min_chars), Segmenter(max_edits, min_chars, _FINER_CUTS)
+    crowd = _CROWDED_BANDS * settings.tile_side(lines.sparkSession)
+    matches, crowded = _join(_store(lines, BLOCK_BYTES), coarse, crowd)
+    if crowded is None:
+        return matches
+    blocks = _store(spread(crowded), BLOCK_BYTES * len(coarse.probes) // len(fine.probes))
+    n_segments = blocks.figures["n_lines"] * sum(fine.cuts)
+    frequencies = blocks.count(lambda block: fine.own_segments(block["text"]), n_segments)
+    return matches.union(_join(blocks, fine, math.inf, frequencies)[0])
+
+
+def _store(lines: DataFrame, block_bytes: int) -> Blocks:
+    layout = to_arrow_schema(StructType.fromDDL(_LINES))
+    return Blocks.store(
         lines,
         lambda rows: dict(zip(layout.names, rows.cast(layout).columns)),
+        block_bytes,
         n_lines=lambda block: len(block["text"]),
     )
-    probes = _probes(max_edits)
 
-    def tally(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        keys, key, _, indexed = _segment_keys(block["text"], probes, min_chars)
+
+def _join(
+    blocks: Blocks, segmenter: Segmenter, crowd: float, *given: Totals
+) -> tuple[DataFrame, DataFrame | None]:
+    """The matches under keys that index up to ``crowd`` lines, and the lines of any larger ones.
+
+    If the segments' frequencies are ``given``, only each line's rarest are indexed.
+    """
+
+    def tally(block: Block, *frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, key, _, indexed = segmenter.entries(block["text"], *frequencies)
         indexed_lines = np.bincount(key[indexed], minlength=len(keys))
         return keys, np.column_stack([np.bincount(key), indexed_lines])
 
-    def post(_: int, block: Block, totals: np.ndarray) -> pa.Table:
-        keys, key, line, indexed = _segment_keys(block["text"], probes, min_chars)
+    def post(_: int, block: Block, totals: np.ndarray, *frequencies: np.ndarray) -> pa.Table:
+        keys, key, line, indexed = segmenter.entries(block["text"], *frequencies)
         n_lines, n_indexed = totals.reshape(-1, 2)[key].T
-        met = (n_lines > 1) & (n_indexed > 0)
-        found = {"key": keys.view(np.int64)[key], "indexed": indexed, "n_lines": n_lines}
+        met = (n_lines > 1) & (n_indexed > 0) & (n_indexed <= crowd)
+        found = {"key": keys.view(np.int64)[key], "indexed": indexed}
+        found |= {"n_lines": n_lines, "n_indexed": n_indexed}
         own = {name: values.take(line[met]) for name, values in block.items()}
         return pa.table(own | {name: values[met] for name, values in found.items()})
 
-    meetings = blocks.count(tally, blocks.figures["n_lines"] * len(probes))
-    postings = blocks.map(post, _POSTINGS, [meetings])
-    matches = materialize(
-        pair_tiles(postings, "digest", F.ceil(F.col("n_lines") / settings.tile_side(spark)))
-        .withColumn("tile", F.xxhash64("key", *TILE))
-        .withColumn("one_band", F.col(TILE[0]) == F.col(TILE[1]))
-        .drop("key", "n_lines", *TILE)
-        .repartition(settings.task_count(spark), "tile")
-        .sortWithinPartitions("tile", "place")
-        .mapInArrow(partial(_verify, max_edits), _MATCHES)
-    )
-    release(blocks.table, meetings.table)
-    return matches
-
-
-def _probes(max_edits: int) -> np.ndarray:
-    """Rows of how much shorter the other line is, a segment's number, and how far it has moved.
-
-    Some intact segment ``n`` has at most ``n`` edits before it and ``max_edits - n`` after it.
-    """
-    return np.array(
-        [
-            (shorter, n, shift)
-            for shorter in range(max_edits + 1)
-            for n in range(max_edits + 1)
-            for shift in range(-n, n + 1)
-            if abs(shorter - shift) <= max_edits - n
-        ]
-    )
+    def set_aside(_: int, block: Block, totals: np.ndarray) -> pa.Table:
+        entries = segmenter.entries(block["text"])
+        n_indexed = totals.reshape(-1, 2)[entries.key, 1]
+        return pa.table(block).take(distinct(entries.line[n_indexed > crowd]))
 
+    meetings = blocks.count(tally, blocks.figures["n_lines"] * len(segmenter.probes), given)
+    tiles = _tiles(blocks.map(post, _POSTINGS, [meetings, *given]))
+    matches = materialize(tiles.mapInArrow(partial(_verify, segmenter.max_edits), _MATCHES))
+    crowded, n_crowded = None, 0
+    if meetings.largest > crowd:
+        crowded, n_crowded = materialize_counted(blocks.map(set_aside, _LINES, [meetings]))
+    release(blocks.table, meetings.table, *(totals.table for totals in given))
+    return matches, crowded if n_crowded else None
 
-def _code_points(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    wide = flat_bytes(lines)[0].tobytes().decode().encode("utf-32-le")
-    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(lines).to_numpy())
 
+def _tiles(postings: DataFrame) -> DataFrame:
+    """Deal the lines of each key into sorted tiles, in which every indexed one meets all others.
 
-def _segment_keys(lines: pa.Array, probes: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
-    """The distinct keys; and each pair of a key and a line, with whether it is a segment of it."""
-    codes, bounds = _code_points(lines)
-    shorter, number, shift = probes.T
-    line, probe = np.nonzero(np.diff(bounds)[:, None] - shorter >= min_chars)
-    length, n_segments = np.diff(bounds)[line] - shorter[probe], number.max() + 1
-    start, end = (
-        bounds[line] + shift[probe] + length * edge[probe] // n_segments
-        for edge in (number, number + 1)
+    Beyond one tile, the lines that only probe get bands of their own, which need not meet.
+    """
+    spark = postings.sparkSession
+    side, lot = settings.tile_side(spark), F.xxhash64("digest")
+    few = F.col("n_lines") <= side
+    meets_all = few | F.col("indexed")
+    indexed_bands = F.ceil(F.col("n_indexed") / side)
+    probing_bands = F.when(few, 0).otherwise(F.ceil((F.col("n_lines") - F.col("n_indexed")) / side))
+    probing_band = indexed_bands + F.pmod(lot, probing_bands)
+    band = F.when(meets_all, F.pmod(lot, indexed_bands)).otherwise(probing_band)
+    return (
+        band_tiles(postings, band, indexed_bands + F.when(meets_all, probing_bands).otherwise(0))
+        .withColumn("tile", F.xxhash64("key", *TILE))
+        .withColumn("one_band", F.col(TILE[0]) == F.col(TILE[1]))
+        .drop("key", "n_lines", "n_indexed", *TILE)
+        .repartition(settings.task_count(spark), "tile")
+        .sortWithinPartitions("tile", "place")
     )
-    # A polynomial hash, by which that of any substring follows from two running sums.
-    running = np.zeros(len(codes) + 1, np.uint64)
-    running[1:] = MIXER
-    np.cumprod(running[1:], out=running[1:])
-    running[1:] *= codes
-    np.cumsum(running, out=running)
-    substring = running[end] - running[start]
-    running[:] = _INVERSE_MIXER
-    substring *= np.cumprod(running, out=running)[start]
-
-    index_name = (length * n_segments + number[probe]).astype(np.uint64)
-    keys, key = np.unique(scramble(substring + scramble(index_name)), return_inverse=True)
-    probing = (shorter != 0) | (shift != 0)
-    pairs = np.sort(key << 32 | line << 1 | probing[probe])
-    pairs = pairs[changes(pairs >> 1)]
-    return keys, pairs >> 32, (pairs & 0xFFFFFFFF) >> 1, pairs & 1 == 0
 
 
 def _verify(max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile", _LINES_AT_ONCE):
-        codes, bounds = _code_points(tiles["text"])
+        codes, bounds = code_points(tiles["text"])
         lines, matches = np.split(codes, bounds[1:-1]), {}
         for later, earlier in _candidates(tiles, codes, np.diff(bounds), max_edits):
             if later not in matches:

@@ -4,15 +4,20 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelkin.llm import line_dedup
 from reelkin.llm.edit_distance import bounded_distance
 from reelkin.llm.line_dedup import dedup_lines, drop_duplicate_lines, duplicate_lines
+from reelkin.llm.line_segments import Segmenter
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, in_order, odd_texts, prose
 
+TEMPLATE = "This page was last changed in revision {} of the archive"
+
 
 def levenshtein(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
@@ -40,19 +45,14 @@ def test_the_banded_distance_is_exact_within_its_limit(line, n_edits, limit, see
     assert found == (distance if distance <= limit else None)
 
 
-@pytest.mark.parametrize("max_edits", [1, 3])
-def test_duplicates_equal_brute_force(spark, any_limits, max_edits):
-    draw = random.Random(max_edits)
-    originals = ["".join(draw.choices("abcé ", k=draw.randrange(8, 40))) for _ in range(25)]
-    lines = [
-        (doc_id, line_no, mistyped(draw, draw.choice(originals), draw.randrange(6)))
-        for doc_id in range(60)
-        for line_no in range(5)
-    ]
-    rows = [(n, "\n".join(line for doc_id, _, line in lines if doc_id == n)) for n in range(60)]
+def assert_equals_brute_force(spark, texts: list[str], max_edits: int) -> None:
+    """Deals the lines into documents of five, and compares every two of ten or more characters."""
+    lines = [(*divmod(number, 5), line) for number, line in enumerate(texts)]
+    rows = [(at // 5, "\n".join(texts[at : at + 5])) for at in range(0, len(texts), 5)]
     with duckdb.connect() as connection:
         connection.execute("CREATE TABLE lines(doc_id int, line_no int, line text)")
-        long_enough = [(*at, line.replace("é", "e")) for *at, line in lines if len(line) >= 10]
+        # DuckDB counts edits of bytes, so a byte that no line has stands in for the wide letter.
+        long_enough = [(*at, line.replace("é", "~")) for *at, line in lines if len(line) >= 10]
         connection.executemany("INSERT INTO lines VALUES (?, ?, ?)", long_enough)
         expected = connection.sql(
             """SELECT a.doc_id, a.line_no, b.doc_id, b.line_no, levenshtein(a.line, b.line) AS n
@@ -65,6 +65,54 @@ def test_duplicates_equal_brute_force(spark, any_limits, max_edits):
     assert rows_of(found.drop("text_key")) == sorted(expected)
 
 
+def fillings(draw: random.Random, template: str, count: int) -> list[str]:
+    return [template.format(draw.randbytes(8).hex()) for _ in range(count)]
+
+
+@pytest.mark.parametrize("max_edits", [1, 3])
+def test_duplicates_equal_brute_force(spark, any_limits, max_edits):
+    draw = random.Random(max_edits)
+    originals = ["".join(draw.choices("abcé ", k=draw.randrange(8, 40))) for _ in range(25)]
+    lines = [mistyped(draw, draw.choice(originals), draw.randrange(6)) for _ in range(300)]
+    assert_equals_brute_force(spark, lines, max_edits)
+
+
+def test_crowds_of_fillings_and_near_copies_equal_brute_force(spark, tight_limits):
+    draw = random.Random(4)
+    lines = fillings(draw, TEMPLATE, 150) + fillings(draw, "{} was here", 60)
+    lines += [mistyped(draw, draw.choice(lines), draw.randrange(6)) for _ in range(200)]
+    lines += [mistyped(draw, "Read more about it", draw.randrange(4)) for _ in range(100)]
+    draw.shuffle(lines)
+    assert_equals_brute_force(spark, lines, 3)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.integers(5, 90), st.integers(0, 4), st.integers(0, 2**32))
+def test_similar_lines_meet_whichever_segments_are_rarest(length, max_edits, seed):
+    draw = random.Random(seed)
+    line = "".join(draw.choices("abcdefghé文", k=length + max_edits))
+    lines = pa.array(sorted([line, mistyped(draw, line, max_edits)], key=len))
+    segmenter = Segmenter(max_edits, 5, (1, 2, 4, 8))
+    frequencies = np.array(draw.choices(range(99), k=len(segmenter.own_segments(lines)[0])))
+    _, key, owner, indexed = segmenter.entries(lines, frequencies)
+    assert np.bincount(owner[indexed]).tolist() == [max_edits + 1] * 2
+    assert set(key[indexed & (owner == 0)]) & set(key[owner == 1])
+
+
+def test_the_fillings_of_a_template_are_not_all_compared(spark, monkeypatch):
+    make_tiles, n_copies = line_dedup._tiles, []
+
+    def counted_tiles(postings):
+        n_copies.append(make_tiles(postings).count())
+        return make_tiles(postings)
+
+    monkeypatch.setattr(line_dedup, "_tiles", counted_tiles)
+    lines = fillings(random.Random(8), TEMPLATE, 6000)
+    docs = documents(spark, [*enumerate(lines), (6000, f"{lines[17]}!")])
+    assert rows_of(duplicate_lines(docs), "doc_id", "original_doc_id") == [(6000, 17)]
+    assert sum(n_copies) <= 5 * len(lines)
+
+
 def test_odd_rows_and_very_long_lines(spark):
     draw = random.Random(6)
     long, rows = prose(draw, 40_000), odd_texts(draw)
