@@ -24,7 +24,8 @@ def sample_raters(
 
 def describe_sample(current: DataFrame, max_raters: int = MAX_RATERS) -> DataFrame:
     """The sample with each rater's ``slot`` by user id, and the size of the whole audience."""
-    audiences = current.groupBy("movie_id").agg(F.count("*").alias("n_raters"))
+    # Counting ratings, not rows, makes both uses need the same columns and so share one scan.
+    audiences = current.groupBy("movie_id").agg(F.count("rating").alias("n_raters"))
     slot = F.row_number().over(Window.partitionBy("movie_id").orderBy("user_id"))
     return (
         sample_raters(current, max_raters)

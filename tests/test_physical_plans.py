@@ -22,6 +22,10 @@ def test_samples_are_cut_and_repeats_merged_before_their_shuffles(spark, sample_
     assert re.search(r"WindowGroupLimit .*, 500, Partial", plan) and "partial_max" in plan
 
 
+def test_a_sample_and_the_size_of_its_audience_share_one_scan(spark, sample_dir):
+    assert executed_plan(similarity.sample_movie_raters(spark, sample_dir)).count("FileScan") == 1
+
+
 def test_the_log_is_not_shuffled_to_serve_a_few_users(spark, sample_dir):
     assert "hashpartitioning" not in executed_plan(serving.ratings_by_user(spark, sample_dir))
 
