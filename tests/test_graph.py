@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelkin.operators import communities, consensus, structure
+from reelkin.operators.buckets import BucketedTable
 from reelkin.queries import graph
 from reelkin.sources.workspace import new_work_folder, scratch_scope
 from tests.helpers import TRIPLES, current_ratings_of, frame, random_triples, rows_of
@@ -60,6 +61,20 @@ def test_the_core_is_what_remains_after_peeling(spark, any_limits):
     assert rows_of(structure.dense_core(frame(spark, triples, TRIPLES))) == sorted(core)
 
 
+def test_peeling_follows_only_the_links_of_the_nodes_that_went(spark, monkeypatch):
+    rows_for, n_followed = BucketedTable.rows_for, []
+
+    def counted_rows_for(table, keys):
+        n_followed.append(rows_for(table, keys).count())
+        return rows_for(table, keys)
+
+    monkeypatch.setattr(BucketedTable, "rows_for", counted_rows_for)
+    core = [(f"core{user}", movie, 4.0) for user in range(20) for movie in range(20)]
+    chain = [(f"chain{n}", 19 + n + step, 3.0) for n in range(4) for step in (0, 1)]
+    assert rows_of(structure.dense_core(frame(spark, core + chain, TRIPLES), 2, 2)) == sorted(core)
+    assert len(n_followed) >= len(chain) - 1 and sum(n_followed) <= 2 * len(chain)
+
+
 def test_pagerank_is_the_walkers_long_run_share(spark, triples, any_limits):
     users, movies, links, _, adjacency = matrices(triples)
     walk = np.eye(len(adjacency)) - 0.85 * adjacency / adjacency.sum(axis=0)
