@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "category-social" tell what an element has, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)(?:[-_]|(?=[A-Z]))\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -166,6 +168,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
         return frozenset(), False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    labels = _QUALIFIER.sub("", labels)
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden = hidden or bool(_INVISIBLE.search(values.get("style", "")))
     return frozenset(map(str.lower, _NAME_PART.findall(labels))), hidden, "href" in values

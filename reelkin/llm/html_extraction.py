@@ -152,9 +152,21 @@ def _headline(page: Page) -> TextBlock | None:
     return best if best and any(likeness(best)) else None
 
 
+def _core(page: Page) -> Element | None:
+    """What stands in for a missing headline: a main or article element with most of the text."""
+    declared = (element for element in page.elements if element.tag in ("article", "main"))
+    n_chars = page.elements[0].n_chars
+    cores = (element for element in declared if 2 * element.n_chars > n_chars)
+    return next((core for core in cores if not any(map(_is_comment, _lineage(core)))), None)
+
+
+def _is_comment(element: Element) -> bool:
+    return bool(element.names & {"comment", "comments", "replies", "reply"})
+
+
 def _tag_paths(page: Page, headline: TextBlock | None) -> dict[Element, _Path]:
     """Each element's path. A step is a tag with its names; a nameless box is a step of its own."""
-    root, around = page.elements[0], set(_lineage(headline.element if headline else None))
+    root, around = page.elements[0], set(_lineage(headline.element if headline else _core(page)))
     alike = defaultdict(list)
     for element in page.elements[1:]:
         alike[element.parent, element.tag, element.names, element.n_blocks > 1].append(element)

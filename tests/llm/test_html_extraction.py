@@ -76,6 +76,10 @@ def test_accuracy_on_pages_of_mixed_styles():
         ("1 < 2, and no markup", "1 < 2, and no markup"),
         ("<nav>Home, news.</nav><article></article><footer>Ours.</footer>", ""),
         ("<div class=ad>Buy, buy, buy it now!</div><article><h1>A</h1><p>B</article>", "A\nB"),
+        ("<h1>A</h1><div class='text with-ads'><p>B.</div><div class=ads>No.</div>", "A\nB."),
+        ("<div class='post hasComments category-social'><p>Ours.</div>", "Ours."),
+        ("<form><nav>Home</nav><main><p>Text without a title.</form>", "Text without a title."),
+        ("<div><p>Ours.</div><div id=comments><article>A reader's long reply.</div>", "Ours."),
         ("<div><p>Same.<p>Size.</div><div><p>Also.<p>Ties.</div>", "Same.\nSize.\nAlso.\nTies."),
     ],
 )
