@@ -4,15 +4,18 @@ An edit spoils one segment at most. So of any ``max_edits + 1`` segments of a li
 holds one intact and near the same place, however finely the line was cut.
 """
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelkin.llm.arrays import MIXER, bounds_of, changes, flat_bytes, scramble
+from reelkin.llm.arrays import MIXER, bounds_of, changes, flat_bytes, portions, scramble
 
 _INVERSE_MIXER = np.uint64(pow(int(MIXER), -1, 1 << 64))
+# Lines are hashed in portions whose running sums fit the processor's cache.
+_CHARS_AT_ONCE = 1 << 16
 
 
 class Entries(NamedTuple):
@@ -84,29 +87,40 @@ class Segmenter:
 
     def _hashes(self, lines: pa.Array, probes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The key, the line and the probe's number for all ``probes`` that fit into a line."""
-        codes, bounds = code_points(lines)
+        sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+        own_lengths, kind = np.unique(sizes, return_inverse=True)
         cut, shorter, number, shift = probes.T
-        own_length = np.diff(bounds)[:, None]
-        length = own_length - shorter
+        length = own_lengths[:, None] - shorter
         start, end = (shift + length * edge // cut for edge in (number, number + 1))
-        fits = (length >= self._min_chars) & (start >= 0) & (end <= own_length)
-        line, probe = np.nonzero(fits)
-        start, end = start[fits] + bounds[line], end[fits] + bounds[line]
-        # A polynomial hash, by which that of any substring follows from two running sums.
-        running = np.zeros(len(codes) + 1, np.uint64)
-        running[1:] = MIXER
-        np.cumprod(running[1:], out=running[1:])
-        running[1:] *= codes
-        np.cumsum(running, out=running)
-        substring = running[end] - running[start]
-        running[:] = _INVERSE_MIXER
-        substring *= np.cumprod(running, out=running)[start]
-
-        index_name = (length << 32 | cut << 16 | number)[fits].view(np.uint64)
-        return scramble(substring + scramble(index_name)), line, probe
+        fits = (length >= self._min_chars) & (start >= 0) & (end <= own_lengths[:, None])
+        start, end = start * fits, end * fits
+
+        keys = scramble((length << 32 | cut << 16 | number).view(np.uint64))[kind]
+        for part in portions(sizes, _CHARS_AT_ONCE):
+            offset, own = bounds_of(sizes[part])[:-1, None], kind[part]
+            codes = _characters(lines[part])
+            keys[part] += _substring_hashes(codes, offset + start[own], offset + end[own])
+        return scramble(keys[fits[kind]]), *np.nonzero(fits[kind])
 
 
 def code_points(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all lines end to end, and their bounds."""
-    wide = flat_bytes(lines)[0].tobytes().decode().encode("utf-32-le")
-    return np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(lines).to_numpy())
+    return _characters(lines), bounds_of(pc.utf8_length(lines).to_numpy())
+
+
+def _characters(lines: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(flat_bytes(lines)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
+def _substring_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A polynomial hash, by which that of any substring follows from two running sums."""
+    powers, inverses = _powers(max(len(codes) + 1, 2 * _CHARS_AT_ONCE))
+    running = np.zeros(len(codes) + 1, np.uint64)
+    np.multiply(codes, powers[: len(codes)], out=running[1:])
+    np.cumsum(running, out=running)
+    return (running[end] - running[start]) * inverses[start]
+
+
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, ...]:
+    return tuple(np.cumprod(np.full(count, base)) for base in (MIXER, _INVERSE_MIXER))
