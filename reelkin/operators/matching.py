@@ -163,8 +163,9 @@ def _match_in_blocks(left: DataFrame, right: DataFrame, load: _Load, how: Matchi
         " scores array<double>, counts array<bigint>"
     )
     tasks = min(load.blocks, settings.task_count(left.sparkSession))
+    # Spark wraps the ids around itself. Any expression but the bare key would be shuffled again.
     links, lists = (
-        side.repartitionById(tasks, F.col("block") % tasks).groupBy("block")
+        side.repartitionById(tasks, "block").groupBy("block")
         for side in (left.withColumn("block", block), deliveries)
     )
     long_from = load.long_from
