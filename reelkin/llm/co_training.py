@@ -6,11 +6,10 @@ the other as training examples. Each view's scores are calibrated by cross-valid
 labels, and the calibrated views are combined into one probability.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from reelkin.llm.arrays import distinct, flat_bytes, owners, sums
 from reelkin.llm.blocks import text_portions
 from reelkin.llm.columns import text_bytes, text_key
+from reelkin.llm.logistic import Logistic
+from reelkin.llm.telling_words import TellingWords, learn_telling_words
 from reelkin.llm.words import fingerprints, split_words
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import lookup
@@ -28,11 +29,11 @@ from reelkin.sources.workspace import materialize, scratch_scope
 
 VIEWS = ("content", "metadata")
 
+_FEATURES = "doc_id long, text_key long, content array<float>, metadata array<float>"
 _WORD_BUCKETS = 48
 _METADATA_BUCKETS = 64
-# The few measures of shape are scaled up, so that the ridge damps them less than the hashed words.
+# Measures of shape and telling words are scaled up, so the ridge damps them less than hashed words.
 _SHAPE_WEIGHT = 4
-_FOLDS = 3
 # A view is confident only where it has moved the prior odds by this factor. Otherwise one that
 # knows nothing would call everything good, just because most documents are.
 _EVIDENCE = 3
@@ -55,64 +56,15 @@ class CoTraining:
 
     At most ``max_labeled`` labeled documents are used, chosen by a hash. In each of its ``turns``,
     a view passes on up to ``growth`` documents, with classes in the proportion of the labels, whose
-    calibrated probability is at least ``confidence``.
+    calibrated probability is at least ``confidence``. The text view also knows up to ``max_words``
+    telling words, which are learned from at most ``max_labeled`` documents too.
     """
 
     max_labeled: int = 20_000
     turns: int = 3
     growth: int = 1000
     confidence: float = 0.9
-
-
-@dataclass(frozen=True)
-class _Linear:
-    """A linear function of a feature vector, whose value is the log-odds of a good document."""
-
-    weights: np.ndarray
-    bias: float
-
-    @classmethod
-    def fit(cls, features: np.ndarray, good: np.ndarray, start: _Linear | None = None) -> _Linear:
-        """Ridge logistic regression by Newton's method, with Platt's softened targets."""
-        n_good, n_bad = good.sum(), (~good).sum()
-        target = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-        mean = features.sum(axis=0) / max(len(good), 1)
-        inputs = np.column_stack([features - mean, np.ones(len(good))])
-        ridge = np.append(np.ones(features.shape[1]), 1e-6)
-
-        def loss(weights: np.ndarray) -> float:
-            odds = inputs @ weights
-            return (np.logaddexp(0, odds) - target * odds).sum() + ridge @ weights**2 / 2
-
-        weights = np.append(start.weights, start.odds(mean)) if start else np.zeros(len(ridge))
-        gain = math.inf
-        while gain > 1e-4:
-            chance = (1 + np.tanh(inputs @ weights / 2)) / 2
-            curvature = (inputs.T * (chance * (1 - chance))) @ inputs + np.diag(ridge)
-            step = np.linalg.solve(curvature, inputs.T @ (target - chance) - ridge * weights)
-            while (gain := loss(weights) - loss(weights + step)) < 0:
-                step /= 2
-            weights = weights + step
-        return cls(weights[:-1], weights[-1] - mean @ weights[:-1])
-
-    @classmethod
-    def calibrated(cls, features: np.ndarray, good: np.ndarray, n_labeled: int) -> _Linear:
-        """``fit``, with Platt's scaling to how the first ``n_labeled`` rows score when left out."""
-        model, held_out = cls.fit(features, good), np.empty((n_labeled, 1))
-        for fold in (slice(first, n_labeled, _FOLDS) for first in range(_FOLDS)):
-            rest = cls.fit(np.delete(features, fold, axis=0), np.delete(good, fold), model)
-            held_out[fold, 0] = rest.odds(features[fold])
-        scale = cls.fit(held_out, good[:n_labeled])
-        return cls(model.weights * scale.weights[0], scale.odds(np.array([model.bias])))
-
-    def odds(self, features: np.ndarray) -> np.ndarray:
-        """The function's value for each row of a matrix."""
-        return features @ self.weights + self.bias
-
-    def column(self, features: Column | str) -> Column:
-        """The function's value for an array column."""
-        terms = F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(float(self.bias)), lambda total, term: total + term)
+    max_words: int = 10_000
 
 
 def classify_quality(
@@ -124,20 +76,19 @@ def classify_quality(
 ) -> DataFrame:
     """Score all ``docs`` from ``labels`` (``doc_id``, and ``label`` as 1 or 0) of some of them.
 
-    The text view sees the shape of the whole text and its hashed word frequencies. The other view
-    sees the ``metadata`` columns, numbers by their order of magnitude. Returns for each row
-    ``doc_id``, the probability of a 1 by each view (``content_score``, ``metadata_score``) and by
-    both (``score``), whether it is ``kept`` (a score of a half or more), and its given ``label``.
-    If a view passed the row on, ``pseudo_label`` and ``taught_by`` say as what and which.
+    The text view sees the shape of the whole text, its hashed word frequencies, and how many
+    ``TellingWords`` of each label it has. The other view sees the ``metadata`` columns, numbers by
+    their order of magnitude. Returns for each row ``doc_id``, ``text_key``, the probability of a 1
+    by each view (``content_score``, ``metadata_score``) and by both (``score``), whether it is
+    ``kept`` (a score of a half or more), and its given ``label``. If a view passed the row on,
+    ``pseudo_label`` and ``taught_by`` say as what and which.
 
     A null text is empty, and null metadata is a value like any other. Labels that are null, have no
     id or contradict each other are ignored. Repeated rows are learned from once and each scored.
     Without labels, every score is a half.
     """
     described = F.array(*(_describe(docs, name) for name in metadata)).cast("array<long>")
-    features = text_bytes(docs, text_key(), described.alias("described")).mapInArrow(
-        _features, "doc_id long, text_key long, content array<float>, metadata array<float>"
-    )
+    texts = text_bytes(docs, text_key(), described.alias("described"))
     given = F.col(label).try_cast("int")
     verdicts = (
         labels.where(given.isin(0, 1))
@@ -145,18 +96,21 @@ def classify_quality(
         .agg(F.when(F.min(given) == F.max(given), F.min(given)).alias("label"))
     )
     with scratch_scope(docs.sparkSession) as keep:
+        words = learn_telling_words(docs, verdicts, plan.max_labeled, plan.max_words)
+        features = texts.mapInArrow(partial(_features, words), _FEATURES)
         keyed = features.withColumn("key", F.xxhash64("doc_id", "text_key"))
         rows = materialize(lookup(keyed, verdicts, ["doc_id"], "left"))
         labeled = rows.where(F.col("label").isNotNull()).select("key", "label", *VIEWS)
         sample = _least_keys(labeled, plan.max_labeled)
-        models, taught = _co_train(rows, sample, plan)
+        widths = _content(pa.array([b""]), words).shape[1], _METADATA_BUCKETS
+        models, taught = _co_train(rows, sample, dict(zip(VIEWS, widths)), plan)
 
         # Independent views add their evidence. Each holds the prior odds, which must count once.
         odds = [models[view].column(view) for view in VIEWS]
         combined = sum(odds) - _prior_odds(sample)
         return keep(
             rows.join(F.broadcast(taught), "key", "left").select(
-                "doc_id",
+                *("doc_id", "text_key"),
                 *(_chance(value).alias(f"{view}_score") for view, value in zip(VIEWS, odds)),
                 _chance(combined).alias("score"),
                 (combined >= 0).alias("kept"),
@@ -173,8 +127,8 @@ def _least_keys(labeled: DataFrame, limit: int) -> pa.Table:
 
 
 def _co_train(
-    rows: DataFrame, training: pa.Table, plan: CoTraining
-) -> tuple[dict[str, _Linear], DataFrame]:
+    rows: DataFrame, training: pa.Table, widths: dict[str, int], plan: CoTraining
+) -> tuple[dict[str, Logistic], DataFrame]:
     """Each view's calibrated model, and the at most ``2 * turns * growth`` rows passed on."""
     spark = rows.sparkSession
     prior = _prior_odds(training)
@@ -182,11 +136,11 @@ def _co_train(
     quota = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share) * plan.growth
     lessons = training[:0].append_column("taught_by", pa.array([], pa.string()))
 
-    def fit(view: str) -> _Linear:
+    def fit(view: str) -> Logistic:
         from_other = lessons.filter(pc.not_equal(lessons["taught_by"], view))
-        features = np.vstack([_matrix(training, view), _matrix(from_other, view)])
+        features = np.vstack([_matrix(part[view], widths[view]) for part in (training, from_other)])
         good = np.append(_good(training), _good(from_other))
-        return _Linear.calibrated(features, good, len(training))
+        return Logistic.calibrated(features, good, len(training))
 
     def taught() -> DataFrame:
         names = ["key", "pseudo_label", "taught_by"]
@@ -230,9 +184,8 @@ def _prior_odds(examples: pa.Table) -> float:
     return math.log((_good(examples).sum() + 1) / ((~_good(examples)).sum() + 1))
 
 
-def _matrix(examples: pa.Table, view: str) -> np.ndarray:
-    width = _METADATA_BUCKETS if view == "metadata" else _content(pa.array([b""])).shape[1]
-    return pc.list_flatten(examples[view]).to_numpy().astype(float).reshape(-1, width)
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(-1, width)
 
 
 def _describe(docs: DataFrame, name: str) -> Column:
@@ -243,7 +196,7 @@ def _describe(docs: DataFrame, name: str) -> Column:
     return F.xxhash64(F.lit(name), value)
 
 
-def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(words: TellingWords, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_portions(batches):
         described = rows["described"].flatten().to_numpy().reshape(len(rows), -1)
         metadata = np.zeros((len(rows), _METADATA_BUCKETS))
@@ -254,15 +207,15 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(
                 np.arange(len(rows) + 1) * view.shape[1], view.astype(np.float32).ravel()
             )
-            for view in (_content(rows["text"]), metadata)
+            for view in (_content(rows["text"], words), metadata)
         ]
         yield pa.record_batch(
             [rows["doc_id"], rows["text_key"], *vectors], ["doc_id", "text_key", *VIEWS]
         )
 
 
-def _content(texts: pa.Array) -> np.ndarray:
-    """For each text: its kinds of bytes, its word frequencies, and how much it repeats itself."""
+def _content(texts: pa.Array, words: TellingWords) -> np.ndarray:
+    """For each text: its kinds of bytes, its repetition, word frequencies and telling words."""
     data, byte_bounds = flat_bytes(texts)
     kind = np.full(256, len(_BYTE_KINDS), np.uint8)
     for number, members in enumerate(_BYTE_KINDS):
@@ -287,6 +240,7 @@ def _content(texts: pa.Array) -> np.ndarray:
             sums(hashes == previous, bounds) * per_word,
             np.log1p(np.diff(byte_bounds) * per_word),
             np.log1p(n_words) / 10,
+            words.evidence(texts),
         ]
     )
     return np.column_stack([_SHAPE_WEIGHT * shape, frequencies])

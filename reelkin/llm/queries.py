@@ -16,7 +16,7 @@ from reelkin.llm.packing import count_tokens, pack_batches
 from reelkin.llm.quality_rules import apply_rules
 from reelkin.llm.suffix_dedup import remove_repeats
 from reelkin.llm.tables import read_table, vocabulary_file
-from reelkin.operators.skew import spread
+from reelkin.operators.skew import lookup, spread
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +85,21 @@ FROM sizes"""
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, learned from the labeled ones."""
+    """Each document's probabilities of being good and of being toxic, learned from labeled ones.
+
+    The two are judged apart, as they are labeled: a well-written insult is ``kept`` and ``toxic``.
+    """
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scores = classify_quality(documents, labels)
-    return scores.select("doc_id", "kept", "score", "content_score", "metadata_score", "taught_by")
+    quality, toxicity = (
+        classify_quality(documents, labels, label).withColumn("key", F.struct("doc_id", "text_key"))
+        for label in ("quality", "toxic")
+    )
+    toxic_scores = toxicity.groupBy("key").agg(F.max("score").alias("toxic_score"))
+    return lookup(quality, toxic_scores, ["key"]).select(
+        *("doc_id", "kept", "score", "content_score", "metadata_score", "taught_by"),
+        (F.col("toxic_score") > 0.5).alias("toxic"),
+        "toxic_score",
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,20 @@ def test_quality_is_predicted_for_labels_that_were_held_back(spark, sample_dir):
     assert sum(kept == quality for kept, quality in unseen) > 0.97 * len(unseen)
 
 
+def test_toxic_documents_are_flagged_although_their_labels_were_held_back(
+    spark, sample_dir, tmp_path
+):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_table(spark, larger, name) for name in ("documents", "labels"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = queries.quality_scores(spark, str(tmp_path)).withColumnRenamed("toxic", "flagged")
+    assert scores.count() == docs.count()
+    unseen = scores.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    assert unseen.flagged[unseen.toxic == 1].mean() > 0.9
+    assert unseen.flagged[unseen.toxic == 0].mean() < 0.01
+
+
 def test_benchmark_overlap(spark, sample_dir, texts):
     windows = {}
     for item_id, text in table(sample_dir, "benchmark", "item_id", "text"):
