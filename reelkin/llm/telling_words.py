@@ -4,21 +4,20 @@ Hashed word frequencies dilute a rare word among all others of its bucket, and a
 would need many examples of each. So the words that clearly lean one way are counted together.
 """
 
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import distinct, owners
-from reelkin.llm.blocks import text_portions
+from reelkin.llm.blocks import Block, Blocks
 from reelkin.llm.columns import whole_text
-from reelkin.llm.words import AT_PUNCTUATION, Words, split_words
-from reelkin.sources.workspace import materialize_with, scratch_scope
+from reelkin.llm.words import AT_PUNCTUATION, Words, fingerprints, split_words
+from reelkin.sources.workspace import scratch_scope
 
 # A word is telling if chance reaches its likelihood ratio less than once in a thousand times, and
 # it moves the log-odds of the label by this much.
@@ -65,39 +64,52 @@ def learn_telling_words(
         .distinct()
     )
     with scratch_scope(docs.sparkSession):
-        examples, found = materialize_with(examples, share=F.avg("label"))
-        if found["share"] in (None, 0, 1):
+        blocks = Blocks.store(
+            examples,
+            _count_words,
+            n_words=lambda block: len(block["words"]),
+            n_texts=lambda block: len(block["label"]),
+            n_ones=lambda block: block["label"].to_numpy().sum(),
+        )
+        n_words, n_texts, n_ones = map(blocks.figures.get, ("n_words", "n_texts", "n_ones"))
+        if not 0 < n_ones < n_texts:
             return TellingWords(pa.array([], pa.binary()), np.empty(0, np.int32))
-        best = _ranked_words(examples, found["share"]).limit(max_words).toArrow()
+        telling = blocks.map(
+            partial(_test_words, n_ones / n_texts),
+            "word binary, ratio double, speaks_for int",
+            [blocks.count(_tally, n_words)],
+        )
+        best = telling.distinct().orderBy(F.desc("ratio"), "word").limit(max_words).toArrow()
     return TellingWords(best["word"].combine_chunks(), best["speaks_for"].to_numpy())
 
 
-def _ranked_words(examples: DataFrame, share: float) -> DataFrame:
-    """The telling words, by a G-test of their labels against the ``share`` of ones among all."""
-    ones, zeros = F.sum("ones"), F.sum("zeros")
-
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.coalesce(2 * count * F.log(count / (ones + zeros) / expected_share), F.lit(0.0))
-
-    ratio = surprise(ones, share) + surprise(zeros, 1 - share)
-    lean = F.log((ones + share) / (zeros + 1 - share)) - math.log(share / (1 - share))
-    return (
-        examples.mapInArrow(_count_words, "word binary, zeros long, ones long")
-        .groupBy("word")
-        .agg(ratio.alias("ratio"), lean.alias("lean"))
-        .where((F.col("ratio") > _SIGNIFICANT) & (F.abs("lean") > _LEAST_LEAN))
-        .orderBy(F.desc("ratio"), "word")
-        .select("word", (F.col("lean") > 0).cast("int").alias("speaks_for"))
-    )
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_portions(batches):
-        split = split_words(rows["text"], AT_PUNCTUATION)
-        text, word = _distinct_words(split)
-        label = rows["label"].to_numpy()[text]
-        counts = [np.bincount(word[label == n], minlength=len(split.vocabulary)) for n in (0, 1)]
-        yield pa.record_batch([split.vocabulary, *counts], ["word", "zeros", "ones"])
+def _count_words(rows: pa.RecordBatch) -> dict:
+    """A block's words in the order of their hashes, with their number of texts of each label."""
+    split = split_words(rows["text"], AT_PUNCTUATION)
+    text, word = _distinct_words(split)
+    hashes, label = fingerprints(split.vocabulary), rows["label"].to_numpy()
+    counts = np.bincount(2 * word + label[text], minlength=2 * len(hashes)).reshape(-1, 2)
+    order = np.argsort(hashes)
+    return {
+        "words": split.vocabulary.take(order),
+        "hashes": hashes[order],
+        "counts": counts[order].ravel(),
+        "label": label,
+    }
+
+
+def _tally(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    return block["hashes"].to_numpy(), block["counts"].to_numpy().reshape(-1, 2)
+
+
+def _test_words(share: float, _: int, block: Block, totals: np.ndarray) -> pa.Table:
+    """A block's telling words, by a G-test of their labels against the ``share`` of ones."""
+    counts, shares = totals.reshape(-1, 2), np.array([1 - share, share])
+    expected = counts.sum(axis=1, keepdims=True) * shares
+    ratio = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    lean = np.diff(np.log1p(counts / shares))[:, 0]
+    found = {"word": block["words"], "ratio": ratio, "speaks_for": (lean > 0).astype(np.int32)}
+    return pa.table(found).filter((ratio > _SIGNIFICANT) & (np.abs(lean) > _LEAST_LEAN))
 
 
 def _distinct_words(split: Words) -> tuple[np.ndarray, np.ndarray]:
