@@ -60,8 +60,9 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 3, min_chars: int = 20) ->
     """The lines that are within ``max_edits`` character edits of an earlier line.
 
     Lines end at ``\\n`` and are ordered by ``doc_id``, null first, then by their ``line_no`` from
-    0. Lines of fewer than ``min_chars`` characters, where a few edits can change everything, take
-    no part. Returns ``doc_id``, ``text_key`` and ``line_no``, and of the earliest similar line its
+    0. Lines of fewer than ``min_chars`` characters, where a few edits can change everything, match
+    only equal lines; the blank ones among them part paragraphs and match nothing. Returns
+    ``doc_id``, ``text_key`` and ``line_no``, and of the earliest similar line its
     ``original_doc_id``, ``original_line_no`` and ``distance``.
 
     Rows that agree in id and text are one document. Different texts with the same id are ordered by
@@ -69,16 +70,17 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 3, min_chars: int = 20) ->
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
-    split = F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("line_no", "line")
+    split = F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("line_no", "text")
+    long_enough = F.length("text") >= min_chars
     lines = (
         spread(docs.select(document_key().alias("document"), whole_text().alias("text")))
         .select("document", split)
-        .where(F.length("line") >= min_chars)
-        .select(F.col("line").alias("text"), F.struct("document", "line_no").alias("place"))
+        .where(long_enough | F.col("text").rlike(WORD))
+        .select("text", F.struct("document", "line_no").alias("place"))
     )
     digest = F.unhex(F.md5("text")).alias("digest")
     with scratch_scope(docs.sparkSession) as keep:
-        firsts = lines.groupBy("text").agg(F.min("place").alias("place"))
+        firsts = lines.where(long_enough).groupBy("text").agg(F.min("place").alias("place"))
         near = _earliest_matches(firsts.select("text", digest, "place"), max_edits, min_chars)
         places = materialize(lines.select(digest, "place"))
         equal = (

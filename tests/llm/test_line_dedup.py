@@ -46,17 +46,19 @@ def test_the_banded_distance_is_exact_within_its_limit(line, n_edits, limit, see
 
 
 def assert_equals_brute_force(spark, texts: list[str], max_edits: int) -> None:
-    """Deals the lines into documents of five, and compares every two of ten or more characters."""
+    """Deals the lines into documents of five, and compares every two. Short ones must be equal."""
     lines = [(*divmod(number, 5), line) for number, line in enumerate(texts)]
     rows = [(at // 5, "\n".join(texts[at : at + 5])) for at in range(0, len(texts), 5)]
     with duckdb.connect() as connection:
         connection.execute("CREATE TABLE lines(doc_id int, line_no int, line text)")
         # DuckDB counts edits of bytes, so a byte that no line has stands in for the wide letter.
-        long_enough = [(*at, line.replace("é", "~")) for *at, line in lines if len(line) >= 10]
-        connection.executemany("INSERT INTO lines VALUES (?, ?, ?)", long_enough)
+        narrow = [(*at, line.replace("é", "~")) for *at, line in lines]
+        connection.executemany("INSERT INTO lines VALUES (?, ?, ?)", narrow)
         expected = connection.sql(
             """SELECT a.doc_id, a.line_no, b.doc_id, b.line_no, levenshtein(a.line, b.line) AS n
-            FROM lines a JOIN lines b ON (b.doc_id, b.line_no) < (a.doc_id, a.line_no) WHERE n <= ?
+            FROM lines a JOIN lines b ON (b.doc_id, b.line_no) < (a.doc_id, a.line_no)
+            WHERE (n = 0 AND trim(a.line) <> '')
+                OR (n <= ? AND least(length(a.line), length(b.line)) >= 10)
             QUALIFY row_number() OVER (
                 PARTITION BY a.doc_id, a.line_no ORDER BY b.doc_id, b.line_no) = 1""",
             params=[max_edits],
@@ -77,6 +79,21 @@ def test_duplicates_equal_brute_force(spark, any_limits, max_edits):
     assert_equals_brute_force(spark, lines, max_edits)
 
 
+def test_short_repeated_lines_equal_brute_force(spark, any_limits):
+    short = ["Home", "Hone", "Home ", "é", "-", "", " ", "Read more", "Read more!", "Read more!!"]
+    assert_equals_brute_force(spark, random.Random(7).choices(short, k=200), 3)
+
+
+def test_short_lines_go_if_equal_and_paragraph_breaks_stay(spark):
+    first = "All rights reserved\n\nYes\n \t\nNo"
+    rows = [(1, first), (2, "Yet\n\nAll rights reserved\n \t\nNo"), (3, "\n".join(["Buy"] * 200))]
+    assert rows_of(dedup_lines(documents(spark, rows))) == [
+        (1, first, 5, 0, 0),
+        (2, "Yet\n\n \t", 5, 2, 0),
+        (3, "Buy", 200, 199, 0),
+    ]
+
+
 def test_crowds_of_fillings_and_near_copies_equal_brute_force(spark, tight_limits):
     draw = random.Random(4)
     lines = fillings(draw, TEMPLATE, 150) + fillings(draw, "{} was here", 60)
@@ -119,7 +136,8 @@ def test_odd_rows_and_very_long_lines(spark):
     more = [(1, f"{long}\nshort\nshort"), (2, f"start\nX{long}Y\n\n{long}\n")]
     result = rows_of(dedup_lines(documents(spark, rows + more)))
     unchanged = [(*row, 0 if row[1] is None else row[1].count("\n") + 1, 0, 0) for row in rows]
-    assert result == in_order([*unchanged, (*more[0], 3, 0, 0), (2, "start\n\n", 5, 2, 1)])
+    changed = [(1, f"{long}\nshort", 3, 1, 0), (2, "start\n\n", 5, 2, 1)]
+    assert result == in_order(unchanged + changed)
 
 
 def test_documents_keep_their_columns_unless_they_lose_every_word(spark):
