@@ -30,7 +30,7 @@ from reelkin.llm.arrays import (
     portions,
     run_bounds,
 )
-from reelkin.sources.workspace import materialize_with
+from reelkin.sources.workspace import materialize, materialize_with
 
 BLOCK_BYTES = 4 << 20
 _KEYS_PER_RANGE = 1_000_000
@@ -112,6 +112,18 @@ class Blocks:
         table, found = materialize_with(packed, **{name: F.sum(name) for name in figures})
         return cls(table, {name: total or 0 for name, total in found.items()})
 
+    @classmethod
+    def gather(cls, rows: DataFrame, key: str) -> Blocks:
+        """Store the ``rows`` of each ``key`` as one block, which has the key as its id."""
+
+        def pack(group: pa.Table) -> pa.Table:
+            names = (name for name in group.column_names if name != key)
+            block = {name: group[name].combine_chunks() for name in names}
+            return pa.table({"block": group[key][:1], "payload": [_serialize(block)]})
+
+        groups = rows.repartition(settings.task_count(rows.sparkSession), key).groupBy(key)
+        return cls(materialize(groups.applyInArrow(pack, "block long, payload binary")), {})
+
     def count(
         self, tally: Callable[..., tuple], n_keys: int, given: Sequence[Totals] = ()
     ) -> Totals:
@@ -183,6 +195,19 @@ class Blocks:
         )
         return stored.cogroup(own).applyInArrow(run, schema)
 
+    def cross(
+        self, others: Blocks, work: Callable[[Block, Block], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows of ``work(block, other)`` for every block and every one of the ``others``."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for pair in zip(batch["payload"], batch["other"]):
+                    yield from work(*map(_deserialize, pair)).to_batches()
+
+        partners = others.table.select(F.col("payload").alias("other"))
+        return self.table.select("payload").crossJoin(partners).mapInArrow(run, schema)
+
 
 def _add_up(sent: pa.Table) -> pa.Table:
     """Answer each block's row for one key range with the totals of its keys."""

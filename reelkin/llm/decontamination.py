@@ -4,6 +4,9 @@ The index is sharded by document: each shard holds, for every term, its position
 a few megabytes of text. So no list outgrows a task, however common its term. A phrase is looked up
 by shifting each term's positions by the term's offset in the phrase and intersecting them, starting
 from the term that is rarest in the shard.
+
+The benchmark's windows are stored as blocks of bounded size. The index is read once for the terms
+of all blocks, and a join then brings every block to every shard.
 """
 
 from __future__ import annotations
@@ -12,8 +15,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,14 @@ from reelkin.llm.arrays import (
     portions,
     ranges,
 )
-from reelkin.llm.blocks import text_portions
+from reelkin.llm.blocks import Block, Blocks, text_portions
 from reelkin.llm.columns import document_key, text_bytes, text_key, whole_text
 from reelkin.llm.words import AT_PUNCTUATION, split_words
+from reelkin.operators.skew import key_set, restrict
 from reelkin.sources.location import Folder
-from reelkin.sources.workspace import materialize, scratch_scope
+from reelkin.sources.workspace import materialize, materialize_with, scratch_scope
 
-# How much of the benchmark is sent to all shards at a time.
+# How much of the benchmark a shard is searched for at a time.
 ITEM_BYTES_PER_SEARCH = 1 << 20
 _CANDIDATES_AT_ONCE = 500_000
 _POSITION = 0xFFFFFFFF
@@ -49,14 +52,6 @@ _INDEX = (
 _MATCHES = "row long, doc_id long, item_id string, exact boolean, start long, end long"
 
 
-class _Phrases(NamedTuple):
-    """Windows of benchmark items: a row of ``terms`` each, padded with -1, and its ``item``."""
-
-    terms: np.ndarray
-    item: np.ndarray
-    item_ids: pa.Array
-
-
 @dataclass(frozen=True)
 class PositionalIndex:
     """Where every word of a corpus stands. Build it once and search it for any benchmark.
@@ -95,19 +90,23 @@ class PositionalIndex:
         A window is ``window`` consecutive words, or the whole of a shorter item. It matches as an
         ``exact`` phrase, or in order with up to ``slop`` other words in between. Overlapping
         matches of one kind and item are one passage, from word ``start`` to before word ``end``.
-        A large benchmark is searched in parts of about ``item_bytes``.
+        A large benchmark is searched in blocks of about ``item_bytes``.
         """
         if window < 1 or slop < 0:
             raise ValueError("The window must be positive, and the slop must not be negative.")
         text = whole_text().cast("binary").alias("text")
         items = benchmark.select(F.col("item_id").cast("string"), text).distinct()
-        n_parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / item_bytes)
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-        found = [
-            materialize(self._search(items.where(part == n).toArrow(), window, slop))
-            for n in range(n_parts)
-        ]
-        return reduce(DataFrame.union, found)
+        with scratch_scope(self.table.sparkSession) as keep:
+            items, found = materialize_with(items, n_bytes=F.sum(F.length("text")))
+            parts = items.repartition(math.ceil((found["n_bytes"] or 1) / item_bytes))
+            phrases = Blocks.store(
+                parts,
+                partial(_phrase_block, window),
+                item_bytes,
+                n_windows=lambda block: len(block["item"]),
+            )
+            search = partial(_search_shard, window, slop)
+            return keep(self._shards(phrases).cross(phrases, search, _MATCHES))
 
     def contamination(self, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
         """How much of each indexed row comes from the ``benchmark``.
@@ -147,23 +146,12 @@ class PositionalIndex:
     def _documents(self) -> DataFrame:
         return self.table.where(F.col("row").isNotNull()).drop("term", "positions")
 
-    def _search(self, items: pa.Table, window: int, slop: int) -> DataFrame:
-        vocabulary, ids, bounds = split_words(items["text"], AT_PUNCTUATION)
-        sizes = np.diff(bounds)
-        n_windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
-        item, offsets = owners(n_windows), np.arange(window)
-        places = ranges(bounds[:-1], n_windows)[:, None] + offsets
-        terms = np.append(ids, np.int32(-1))[np.where(offsets < sizes[item, None], places, -1)]
-        phrases = _Phrases(terms, item, items["item_id"].combine_chunks())
-
-        numbered = pa.table({"term": vocabulary, "term_id": np.arange(len(vocabulary))})
-        wanted = F.broadcast(self.table.sparkSession.createDataFrame(numbered))
-        postings = self.table.join(wanted, "term").select("shard", "term_id", "positions")
-        return (
-            postings.unionByName(self._documents, allowMissingColumns=True)
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _search_shard(shard, phrases, slop), _MATCHES)
-        )
+    def _shards(self, phrases: Blocks) -> Blocks:
+        """Each shard's documents, and its positions of the terms that the ``phrases`` have."""
+        terms = phrases.map(lambda _, block: pa.table({"term": block["vocabulary"]}), "term binary")
+        postings = restrict(self.table.select("shard", "term", "positions"), key_set(terms, "term"))
+        rows = postings.unionByName(self._documents.drop("text_key"), allowMissingColumns=True)
+        return Blocks.gather(rows, "shard")
 
 
 def contamination(
@@ -199,7 +187,21 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from entries.add_column(0, "shard", shard).to_batches()
 
 
-def _search_shard(shard: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
+def _phrase_block(window: int, items: pa.RecordBatch) -> dict:
+    """The items' windows: each one's ``item``, and their ``terms`` end to end, padded with -1."""
+    vocabulary, ids, bounds = split_words(items["text"], AT_PUNCTUATION)
+    sizes = np.diff(bounds)
+    n_windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+    item, offsets = owners(n_windows), np.arange(window)
+    places = ranges(bounds[:-1], n_windows)[:, None] + offsets
+    terms = np.append(ids, np.int32(-1))[np.where(offsets < sizes[item, None], places, -1)].ravel()
+    return {"vocabulary": vocabulary, "terms": terms, "item": item, "item_ids": items["item_id"]}
+
+
+def _search_shard(window: int, slop: int, stored: Block, phrases: Block) -> pa.Table:
+    windows, item = phrases["terms"].to_numpy().reshape(-1, window), phrases["item"].to_numpy()
+    term_id = pc.index_in(stored["term"], phrases["vocabulary"]).cast(pa.int64())
+    shard = pa.table(stored | {"term_id": term_id})
     documents = shard.filter(pc.is_valid(shard["row"])).sort_by("row")
     bounds = bounds_of(documents["n_words"].to_numpy())
     postings = shard.filter(pc.is_valid(shard["term_id"])).sort_by("term_id")
@@ -209,18 +211,18 @@ def _search_shard(shard: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
     entries = running[1:] + np.repeat((term_ids << 32) - running[lists[:-1]], np.diff(lists))
     entries = np.append(entries, 1 << 62)
     # Padding, the term -1, comes last in every order of rarity.
-    frequency = np.zeros(phrases.terms.max(initial=0) + 2, np.int32)
+    frequency = np.zeros(windows.max(initial=0) + 2, np.int32)
     frequency[term_ids], frequency[-1] = np.diff(lists), len(entries)
 
-    rarest = frequency[phrases.terms].min(axis=1)
+    rarest = frequency[windows].min(axis=1)
     possible = np.flatnonzero(rarest)
     starts = ends = np.empty(0, np.int64)
     for portion in portions(rarest[possible] * (slop + 1), _CANDIDATES_AT_ONCE):
-        terms = phrases.terms[possible[portion]].astype(np.int64)
+        terms = windows[possible[portion]].astype(np.int64)
         phrase, start = _intersect(entries, terms, frequency[terms], slop)
         phrase, start, end, exact = _align(entries, terms, phrase, start, slop)
         whole = end <= bounds[np.searchsorted(bounds, start, "right")]
-        kind = (2 * phrases.item[possible[portion]][phrase] + exact) << 32
+        kind = (2 * item[possible[portion]][phrase] + exact) << 32
         starts, ends = merge_spans(
             np.append(starts, (kind | start)[whole]), np.append(ends, (kind | end)[whole])
         )
@@ -231,7 +233,7 @@ def _search_shard(shard: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
         {
             "row": documents["row"].take(document),
             "doc_id": documents["doc_id"].take(document),
-            "item_id": phrases.item_ids.take(kind // 2),
+            "item_id": phrases["item_ids"].take(kind // 2),
             "exact": kind % 2 == 1,
             "start": starts - bounds[document],
             "end": ends - bounds[document],

@@ -65,6 +65,21 @@ def test_a_stored_index_finds_passages_part_by_part(spark, tmp_path):
     ]
 
 
+def test_a_benchmark_of_many_blocks_is_never_collected(spark, any_limits, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Rows were collected.")
+
+    questions = [" ".join(f"q{item}w{n}" for n in range(11)) for item in range(60)]
+    docs = documents(spark, [(n, f"intro {questions[n]}") for n in range(0, 60, 2)])
+    benchmark = frame(spark, [*enumerate(questions), (60, None), (61, "?!" * 400)], ITEMS)
+    index = PositionalIndex.build(docs)
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(benchmark), name, refuse)
+        matches = index.matches(benchmark, item_bytes=300)
+    assert rows_of(matches.drop("row")) == [(n, str(n), True, 1, 12) for n in range(0, 60, 2)]
+
+
 def test_no_phrase_crosses_from_one_text_to_the_next(spark):
     docs = documents(spark, [(n, "end start") for n in range(40)] + [(None, "start end")] * 2)
     kept = drop_contaminated(docs, frame(spark, [(1, "start end")], ITEMS))
