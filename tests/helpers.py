@@ -120,6 +120,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bytes_shuffled(result: DataFrame) -> int:
+    """How many bytes the shuffles of a plan write in one run."""
+    result.collect()
+    pending, total = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        pending.extend(node.children().apply(index) for index in range(node.children().size()))
+    return total
+
+
 def files_read(result: DataFrame) -> int:
     """How many files the scans of a plan open, once partitions have been pruned."""
     leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
