@@ -19,7 +19,8 @@ from reelkin.functions.numbers import binary_unit, clipped
 from reelkin.operators.factors import Factors, best_unseen_movies, factorize
 from reelkin.operators.log import PAIR
 from reelkin.operators.skew import lookup
-from reelkin.operators.vector_search import as_matrix, fit_cells
+from reelkin.operators.vector_search import fit_cells
+from reelkin.operators.vector_tiles import as_matrix
 from reelkin.sources.workspace import materialize
 
 RANK = 8

@@ -170,3 +170,12 @@ def test_folding_in_solves_the_users_ridge_regression(spark):
     expected = np.linalg.solve(inputs.T @ inputs + ridge, inputs.T @ (stars - 3 - [*biases, 0]))
     [(_, bias, vector, n_ratings)] = model.fold_in(ratings, "user_id").collect()
     assert [bias, *vector, n_ratings] == pytest.approx([*expected, 21])
+
+
+def test_a_query_is_answered_once_and_not_by_every_cell(spark):
+    vectors = np.random.default_rng(3).normal(size=(4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    items = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    found = best_candidates(items.where("id < 300").selectExpr("*", "10"), items)
+    best = np.sort((vectors[:300] @ vectors.T).argsort()[:, -10:])
+    assert rows_of(found, "query", "item") == [(i, item) for i in range(300) for item in best[i]]
