@@ -7,7 +7,16 @@ import pytest
 from reelkin.operators import neighbors, pairs
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
-from tests.helpers import TRIPLES, WORKED_EXAMPLE, WORKED_LISTS, frame, random_triples, rows_of
+from reelkin.settings import MAX_GROUP_ROWS, session_settings
+from tests.helpers import (
+    TRIPLES,
+    WORKED_EXAMPLE,
+    WORKED_LISTS,
+    executed_plan,
+    frame,
+    random_triples,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -66,3 +75,23 @@ def test_samples_are_full_uniform_repeatable_and_independent_between_movies(spar
     assert Counter(movie for _, movie, _ in sample) == {1: 500, 2: 500, 3: 1}
     assert 450 < sum(user < "1000" for user, _, _ in sample) < 550
     assert 830 < len({user for user, _, _ in sample}) < 920
+
+
+def test_explanations_do_not_join_every_pick_to_every_neighbor(worked):
+    assert "Join" not in executed_plan(UserBasedRecommender(worked).explanations())
+
+
+@pytest.mark.parametrize("limit", [250_000, 400, 16], ids=["in blocks", "probing", "by join"])
+def test_explanations_agree_with_the_neighbors_ratings(spark, limit):
+    ratings = frame(spark, random_triples(4, users=30, movies=40, count=200), TRIPLES)
+    recommender = UserBasedRecommender(ratings)
+    evidence = {}
+    for row in recommender.neighbor_ratings(recommender.recommendations(3)).collect():
+        vote = (-row.weight * row.neighbor_rating, row.neighbor_id, row.weight)
+        evidence.setdefault((row.user_id, row.rank, row.movie_id, row.score), []).append(vote)
+    expected = sorted(
+        (*pick, len(votes), min(votes)[1], min(votes)[2] / sum(vote[2] for vote in votes))
+        for pick, votes in evidence.items()
+    )
+    with session_settings(spark, {MAX_GROUP_ROWS: str(limit)}):
+        assert rows_of(recommender.explanations(3)) == expected != []
