@@ -179,3 +179,18 @@ def test_a_query_is_answered_once_and_not_by_every_cell(spark):
     found = best_candidates(items.where("id < 300").selectExpr("*", "10"), items)
     best = np.sort((vectors[:300] @ vectors.T).argsort()[:, -10:])
     assert rows_of(found, "query", "item") == [(i, item) for i in range(300) for item in best[i]]
+
+
+def test_training_copies_vectors_to_no_more_blocks_than_the_ratings_need(spark, monkeypatch):
+    cores, blocks, als = spark.sparkContext.defaultParallelism, [], factors.ALS
+
+    def recording_als(**params):
+        blocks.extend([params["numUserBlocks"], params["numItemBlocks"]])
+        return als(**params)
+
+    monkeypatch.setattr(factors, "ALS", recording_als)
+    ratings = spark.range(300 * cores).selectExpr("string(id div 5)", "id % 997", "1d")
+    limits = {MAX_GROUP_ROWS: "100", "spark.sql.shuffle.partitions": str(3 * cores)}
+    with session_settings(spark, limits):
+        learned = factors.factorize(ratings.toDF(*PAIR, "rating"), 2, maxIter=1)
+    assert blocks == [cores, cores] and learned.users.count() == 60 * cores
