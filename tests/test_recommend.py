@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from reelkin.operators import neighbors, pairs
+from reelkin.operators.lists import list_changes
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
 from reelkin.settings import MAX_GROUP_ROWS, session_settings
@@ -95,3 +96,12 @@ def test_explanations_agree_with_the_neighbors_ratings(spark, limit):
     )
     with session_settings(spark, {MAX_GROUP_ROWS: str(limit)}):
         assert rows_of(recommender.explanations(3)) == expected != []
+
+
+def test_fresh_ids_are_compared_with_stored_entries_as_text(spark):
+    old = [("a", ["1", "02", None, "1", "x"]), ("b", [None]), ("c", ["7"])]
+    changes = list_changes(
+        spark.createDataFrame(old, "user_id string, recommendation array<string>"),
+        spark.createDataFrame([("a", [1, 2]), ("d", [3])], ["user_id", "recommendation"]),
+    )
+    assert rows_of(changes) == [("a", 1, 1, 2), ("c", 0, 0, 1), ("d", 0, 1, 0)]
