@@ -1,10 +1,11 @@
 """The recommenders on an example worked by hand, and their properties on random ratings."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from reelkin.operators import neighbors, pairs
+from reelkin.operators import evaluation, neighbors, pairs
 from reelkin.operators.lists import list_changes
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
@@ -105,3 +106,19 @@ def test_fresh_ids_are_compared_with_stored_entries_as_text(spark):
         spark.createDataFrame([("a", [1, 2]), ("d", [3])], ["user_id", "recommendation"]),
     )
     assert rows_of(changes) == [("a", 1, 1, 2), ("c", 0, 0, 1), ("d", 0, 1, 0)]
+
+
+@pytest.fixture
+def club(spark):
+    """101 users who share movie 0 and have five more of their own, and no broadcast joins."""
+    own = [(str(movie % 101), movie, 4.0) for movie in range(1, 506)]
+    training = frame(spark, own + [(str(user), 0, 4.0) for user in range(101)], TRIPLES)
+    held_out = frame(spark, [(str(user), 505, 4.0) for user in range(1, 101)], TRIPLES)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield evaluation.Holdout(training, held_out, 100)
+
+
+def test_held_out_movies_are_looked_up_in_whole_lists(club):
+    quality = evaluation.ranking_quality(club, [500])
+    assert rows_of(quality) == [(500, 100, 100, 1.0)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+, movie_id", executed_plan(quality))
