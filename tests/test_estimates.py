@@ -14,8 +14,17 @@ from reelkin.operators.sketches import heavy_movies
 from reelkin.operators.twins import twin_accounts
 from reelkin.plans import audiences
 from reelkin.queries import estimates
+from reelkin.settings import MAX_GROUP_ROWS, session_settings
 from tests.comparison import run_sql
-from tests.helpers import TRIPLES, current_ratings_of, frame, rows_of, stored, write_file
+from tests.helpers import (
+    TRIPLES,
+    current_ratings_of,
+    executed_plan,
+    frame,
+    rows_of,
+    stored,
+    write_file,
+)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -158,3 +167,18 @@ def test_the_search_for_neighbors_widens_on_a_dense_log(spark):
     best = np.sort(stars @ stars.T)[:, -11:-1].sum()
     found = approximate_neighbors(frame(spark, triples, TRIPLES))
     assert 0.9 * best <= found.groupBy().sum("similarity").first()[0] <= 1.0001 * best
+
+
+@pytest.mark.parametrize(("limit", "some_are_long"), [(250_000, False), (500, True)])
+def test_only_long_histories_are_joined_movie_by_movie(spark, limit, some_are_long):
+    draw = np.random.default_rng(1)
+    stars = draw.uniform(1, 5, (25, 30)) * (draw.random((25, 30)) < 0.3)
+    triples = [(str(user), movie, stars[user, movie]) for user, movie in np.argwhere(stars)]
+    stars /= np.linalg.norm(stars, axis=1, keepdims=True)
+    cosines = stars @ stars.T - np.eye(25)
+    with session_settings(spark, {MAX_GROUP_ROWS: str(limit)}):
+        nearest = approximate_neighbors(frame(spark, triples, TRIPLES))
+        assert ("Join" in executed_plan(nearest)) == some_are_long
+        found = {(int(a), int(b)): similarity for a, b, _, similarity in nearest.collect()}
+    best = {(a, b): cosines[a, b] for a in range(25) for b in cosines[a].argsort()[-10:]}
+    assert found == pytest.approx({pair: best[pair] for pair in best if best[pair] > 1e-9})
