@@ -14,6 +14,7 @@ from tests.helpers import (
     TRIPLES,
     WORKED_EXAMPLE,
     WORKED_LISTS,
+    bytes_shuffled,
     executed_plan,
     frame,
     random_triples,
@@ -122,3 +123,9 @@ def test_held_out_movies_are_looked_up_in_whole_lists(club):
     quality = evaluation.ranking_quality(club, [500])
     assert rows_of(quality) == [(500, 100, 100, 1.0)]
     assert not re.search(r"hashpartitioning\(user_id#\d+, movie_id", executed_plan(quality))
+
+
+def test_neighbors_meet_the_wanted_movies_as_one_row_per_user(club):
+    evidence = UserBasedRecommender(club.training).neighbor_ratings(club.held_out.limit(1))
+    assert rows_of(evidence, "neighbor_id", "neighbor_rank", "weight") == [("0", 1, 10**9)]
+    assert bytes_shuffled(evidence) < 6 * 101 * 100
