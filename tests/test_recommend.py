@@ -129,3 +129,8 @@ def test_neighbors_meet_the_wanted_movies_as_one_row_per_user(club):
     evidence = UserBasedRecommender(club.training).neighbor_ratings(club.held_out.limit(1))
     assert rows_of(evidence, "neighbor_id", "neighbor_rank", "weight") == [("0", 1, 10**9)]
     assert bytes_shuffled(evidence) < 6 * 101 * 100
+
+
+def test_a_users_weights_are_not_rebuilt_for_each_neighbor(worked):
+    plan = executed_plan(UserBasedRecommender(worked).lists())
+    assert not re.search(r"Project .*array_(append|insert)\(scores", plan)
