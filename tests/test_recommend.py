@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from reelkin.operators import evaluation, neighbors, pairs
-from reelkin.operators.lists import list_changes
+from reelkin.operators.lists import detailed_answers, list_changes
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
 from reelkin.settings import MAX_GROUP_ROWS, session_settings
@@ -134,3 +134,32 @@ def test_neighbors_meet_the_wanted_movies_as_one_row_per_user(club):
 def test_a_users_weights_are_not_rebuilt_for_each_neighbor(worked):
     plan = executed_plan(UserBasedRecommender(worked).lists())
     assert not re.search(r"Project .*array_(append|insert)\(scores", plan)
+
+
+def test_answers_do_not_shuffle_a_title_for_every_list_entry(spark):
+    entries = "transform(sequence(1, 500), n -> string(pmod(xxhash64(id, n), 1000)))"
+    lists = spark.range(2000).selectExpr("string(id) AS user_id", f"{entries} AS recommendation")
+    requests = spark.range(400).selectExpr(
+        "id AS request_id", "string(id) AS user_id", "'/user/recommend' AS route"
+    )
+    movies = spark.range(1000).selectExpr(
+        "string(id) AS doc_id", "id AS movie_id", "md5(string(id)) AS title", "'Drama' AS genres"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answers = detailed_answers(requests, lists, movies)
+        assert bytes_shuffled(answers) < 15 * 400 * 500
+        assert rows_of(answers, "request_id", "total") == [(n, 500) for n in range(400)]
+
+
+def test_answers_keep_order_repeats_and_null_details(spark, any_limits):
+    lists = [("a", ["2", "02", None, "9", "1", "2"]), ("b", None), ("", ["1"])]
+    movies = [("x", 1, None, "Drama"), ("z", 2, "Later", None), ("y", 2, "First", None)]
+    users = ["b", "", None, "unknown", *["a"] * 500]
+    asked = [(n, user, "/user/recommend") for n, user in enumerate(users)]
+    answers = detailed_answers(
+        frame(spark, asked, "request_id bigint, user_id string, route string"),
+        frame(spark, lists, "user_id string, recommendation array<string>"),
+        frame(spark, movies, "doc_id string, movie_id bigint, title string, genres string"),
+    )
+    full = ([2, 1, 2], ["First", None, "First"], [None, "Drama", None], 3)
+    assert rows_of(answers) == [(n, *(full if n > 3 else ([], [], [], 0))) for n in range(504)]
