@@ -9,6 +9,7 @@ from reelkin.operators import evaluation, neighbors, pairs
 from reelkin.operators.lists import detailed_answers, list_changes
 from reelkin.operators.neighbors import Neighborhood
 from reelkin.operators.recommend import UserBasedRecommender
+from reelkin.plans.recommendations import read_lists, replace_lists
 from reelkin.settings import MAX_GROUP_ROWS, session_settings
 from tests.helpers import (
     TRIPLES,
@@ -163,3 +164,11 @@ def test_answers_keep_order_repeats_and_null_details(spark, any_limits):
     )
     full = ([2, 1, 2], ["First", None, "First"], [None, "Drama", None], 3)
     assert rows_of(answers) == [(n, *(full if n > 3 else ([], [], [], 0))) for n in range(504)]
+
+
+def test_a_stored_list_entry_takes_few_bytes(spark, tmp_path):
+    entries = "transform(sequence(1, 500), n -> string(pmod(xxhash64(id, n), 9000000)))"
+    lists = spark.range(400).selectExpr("string(id) AS user_id", f"{entries} AS recommendation")
+    replace_lists(lists, tmp_path / "lists")
+    assert rows_of(read_lists(spark, tmp_path / "lists")) == rows_of(lists)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * 200_000
