@@ -172,3 +172,19 @@ def test_a_stored_list_entry_takes_few_bytes(spark, tmp_path):
     replace_lists(lists, tmp_path / "lists")
     assert rows_of(read_lists(spark, tmp_path / "lists")) == rows_of(lists)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * 200_000
+
+
+def test_only_changed_neighbors_of_the_given_users_are_reported(spark, worked, any_limits):
+    rows = [("1", "2", 997054486, 2), ("1", "3", 672672794, 1), ("1", "5", 7, 1), ("2", "1", 7, 1)]
+    schema = "user_id string, neighbor_id string, weight bigint, n_common bigint"
+    stored = frame(spark, [*rows, ("5", "1", 7, 1)], schema)
+    users = frame(spark, [("1",), ("4",), ("5",)], "user_id string")
+    changes = neighbors.changed_neighbors(stored, worked, Neighborhood(), users)
+    assert rows_of(changes) == [
+        ("1", "3", 672672794, 1, 672672794, 2),
+        ("1", "4", None, None, 10**9, 1),
+        ("1", "5", 7, 1, None, None),
+        ("4", "1", None, None, 10**9, 1),
+        ("5", "1", 7, 1, None, None),
+    ]
+    assert not re.search(r"hashpartitioning\(user_id#\d+, neighbor_id", executed_plan(changes))
