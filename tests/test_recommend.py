@@ -188,3 +188,13 @@ def test_only_changed_neighbors_of_the_given_users_are_reported(spark, worked, a
         ("5", "1", 7, 1, None, None),
     ]
     assert not re.search(r"hashpartitioning\(user_id#\d+, neighbor_id", executed_plan(changes))
+
+
+def test_titles_reach_whole_lists_and_unlisted_movies_leave_gaps(spark, worked):
+    schema = "doc_id string, movie_id bigint, title string"
+    movies = frame(spark, [("b", 40, "Later"), ("a", 40, "First"), ("c", 20, None)], schema)
+    recommender = UserBasedRecommender(worked)
+    titled = recommender.titled_recommendations(movies)
+    expected = [("1", 1, 40, 4.0, "First"), ("2", 2, 40, 4.0, "First"), ("4", 2, 20, 3.0, None)]
+    assert rows_of(titled) == expected and "Join" not in executed_plan(titled)
+    assert recommender.titled_recommendations(movies.limit(0)).isEmpty()
