@@ -1,5 +1,6 @@
 """The recommenders on an example worked by hand, and their properties on random ratings."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -198,3 +199,12 @@ def test_titles_reach_whole_lists_and_unlisted_movies_leave_gaps(spark, worked):
     expected = [("1", 1, 40, 4.0, "First"), ("2", 2, 40, 4.0, "First"), ("4", 2, 20, 3.0, None)]
     assert rows_of(titled) == expected and "Join" not in executed_plan(titled)
     assert recommender.titled_recommendations(movies.limit(0)).isEmpty()
+
+
+def test_lots_are_shuffled_as_bytes_and_drawn_in_the_order_of_their_digits(spark):
+    ratings = spark.range(50_000).selectExpr("string(id) user_id", "id % 200 movie_id", "3d rating")
+    assert bytes_shuffled(pairs.sample_raters(ratings)) < 40 * 50_000
+    raters = map(str, range(0, 50_000, 200))
+    by_lot = sorted(raters, key=lambda user: hashlib.md5(f"42:0:{user}".encode()).hexdigest())
+    drawn = pairs.sample_raters(ratings.where("movie_id = 0"), 150)
+    assert rows_of(drawn, "user_id") == [(user,) for user in sorted(by_lot[:150])]
