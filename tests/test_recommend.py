@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.operators import evaluation, neighbors, pairs
 from reelkin.operators.lists import detailed_answers, list_changes
 from reelkin.operators.neighbors import Neighborhood
+from reelkin.operators.ordering import top_per_group
 from reelkin.operators.recommend import UserBasedRecommender
 from reelkin.plans.recommendations import read_lists, replace_lists
 from reelkin.settings import MAX_GROUP_ROWS, session_settings
@@ -204,6 +206,9 @@ def test_titles_reach_whole_lists_and_unlisted_movies_leave_gaps(spark, worked):
 def test_lots_are_shuffled_as_bytes_and_drawn_in_the_order_of_their_digits(spark):
     ratings = spark.range(50_000).selectExpr("string(id) user_id", "id % 200 movie_id", "3d rating")
     assert bytes_shuffled(pairs.sample_raters(ratings)) < 40 * 50_000
+    digits = F.md5(F.concat_ws(":", F.lit(42), "movie_id", "user_id"))
+    by_digits = top_per_group(ratings, ["movie_id"], [digits, "user_id"], 500)
+    assert bytes_shuffled(pairs.sample_raters(ratings)) < 0.9 * bytes_shuffled(by_digits)
     raters = map(str, range(0, 50_000, 200))
     by_lot = sorted(raters, key=lambda user: hashlib.md5(f"42:0:{user}".encode()).hexdigest())
     drawn = pairs.sample_raters(ratings.where("movie_id = 0"), 150)
