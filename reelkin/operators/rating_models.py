@@ -49,16 +49,10 @@ class TasteModel:
     @classmethod
     def train(cls, ratings: DataFrame, passes: int = 6) -> TasteModel:
         """Fit the biases to current ratings, then the vectors to what those leave unexplained."""
-        rating = F.col("rating")
         mean, scale = _mean_and_scale(ratings)
-        residuals, biases = ratings.withColumn("rating", _standardized(mean, scale)), {}
-        for key in ("movie_id", "user_id"):
-            bias = F.sum(rating) / (F.count("*") + _BIAS_RIDGE)
-            biases[key] = materialize(residuals.groupBy(key).agg(bias.alias("bias")))
-            residuals = lookup(residuals, biases[key], [key])
-            residuals = residuals.select(*PAIR, (rating - F.col("bias")).alias("rating"))
-        factors = factorize(materialize(residuals), RANK, regParam=_VECTOR_RIDGE, maxIter=passes)
-        return cls(mean, *(biases[key].join(side, key) for key, side in zip(PAIR, factors)), scale)
+        standardized = ratings.withColumn("rating", _standardized(mean, scale))
+        factors = factorize(standardized, RANK, _BIAS_RIDGE, regParam=_VECTOR_RIDGE, maxIter=passes)
+        return cls(mean, *factors, scale)
 
     def with_cells(self) -> TasteModel:
         """The model with ``centers``, so that recommending does not cluster the movies again."""
