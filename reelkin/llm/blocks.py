Language model scoring: join blocks and counts in buckets

Symptom: Language model scoring (op2) shuffled 7.3 times its input.
Evidence: On 0.51 GB, the weight pass and the scoring pass each shuffled all stored blocks (511 MB) and all their counts (228 MB), together 1,479 of 3,741 MB.
Fix: Store blocks and counts in the same buckets, so blocks never move and counts move once. A bucketed table is entered in the session's catalog while it is written, and its writer sorts its own split (34 MB at most here).
Effect: at 0.6 GB of input CPU 733 -> 807 s, shuffle 5.05 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 3899 -> 3863 s, shuffle 42.07 -> 27.42 GB, spill 0.00 -> 0.00 GB, read 41.15 -> 41.47 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 378 -> 555 s, shuffle 1.45 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.25 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -30,7 +30,7 @@ from reelkin.llm.arrays import (
     portions,
     run_bounds,
 )
-from reelkin.sources.workspace import materialize, materialize_with
+from reelkin.sources.workspace import materialize, materialize_bucketed, materialize_with
 
 BLOCK_BYTES = 4 << 20
 _KEYS_PER_RANGE = 1_000_000
@@ -84,10 +84,14 @@ class Blocks:
 
     A block's id is that of its first row. Its further rows count on from there, so ``id + index``
     tells rows apart even where ``doc_id`` is null or repeated.
+
+    If ``bucketed``, the blocks and their totals are stored in the same buckets. A block is then
+    never shuffled and its totals only once, however often they meet.
     """
 
     table: DataFrame
     figures: dict[str, int]
+    bucketed: bool = False
 
     @classmethod
     def store(
@@ -95,6 +99,7 @@ class Blocks:
         rows: DataFrame,
         prepare: Callable[[pa.RecordBatch], dict] = columns_of,
         block_bytes: int = BLOCK_BYTES,
+        bucketed: bool = False,
         **figures: Callable[[Block], int],
     ) -> Blocks:
         """Store what ``prepare`` makes of each portion of ``rows``, which have a ``text``."""
@@ -109,8 +114,12 @@ class Blocks:
 
         schema = "".join(f"{name} long, " for name in figures) + "block long, payload binary"
         packed = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(pack, schema)
-        table, found = materialize_with(packed, **{name: F.sum(name) for name in figures})
-        return cls(table, {name: total or 0 for name, total in found.items()})
+        sums = {name: F.sum(name) for name in figures}
+        if bucketed:
+            table, found = materialize_bucketed(packed, "block", **sums)
+        else:
+            table, found = materialize_with(packed, **sums)
+        return cls(table, {name: total or 0 for name, total in found.items()}, bucketed)
 
     @classmethod
     def gather(cls, rows: DataFrame, key: str) -> Blocks:
@@ -152,7 +161,12 @@ class Blocks:
         replies = sent.groupBy("key_range").applyInArrow(
             _add_up, "block long, key_range long, totals binary, n_positive long, largest long"
         )
-        table, found = materialize_with(replies, n=F.sum("n_positive"), largest=F.max("largest"))
+        figures = {"n": F.sum("n_positive"), "largest": F.max("largest")}
+        if self.bucketed:
+            replies = replies.repartition(tasks, "block")
+            table, found = materialize_bucketed(replies, "block", **figures)
+        else:
+            table, found = materialize_with(replies, **figures)
         return Totals(table, found["n"] or 0, found["largest"] or 0)
 
     def map(
@@ -190,7 +204,7 @@ class Blocks:
         # Blocks are compressed and costly, so adaptive execution must not pack tasks by bytes.
         tasks = settings.task_count(self.table.sparkSession)
         stored, own = (
-            side.repartition(tasks, "block").groupBy("block")
+            (side if self.bucketed else side.repartition(tasks, "block")).groupBy("block")
             for side in (self.table.select("block", "payload"), rows)
         )
         return stored.cogroup(own).applyInArrow(run, schema)

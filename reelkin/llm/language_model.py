@@ -66,6 +66,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
         blocks = Blocks.store(
             rows,
             word_block,
+            bucketed=True,
             n_tokens=lambda block: _sizes(block).sum(),
             train_tokens=lambda block: _sizes(block)[_trains(block)].sum(),
             train_documents=lambda block: _trains(block).sum(),

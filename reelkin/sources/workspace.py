@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.settings import session_settings
+from reelkin.settings import session_settings, task_count
 from reelkin.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -114,3 +114,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
         return table, found["count"]
     release(table)
     return table.limit(0), 0
+
+
+def materialize_bucketed(
+    rows: DataFrame, key: str, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize_with`` in ``task_count`` buckets: joins and groups on ``key`` need no shuffle.
+
+    A task writes a file for each bucket that it has rows for, so many small rows should be
+    repartitioned by the key first.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    if aggregates:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    folder, entry = new_work_folder(spark, "table"), f"reelkin_{uuid.uuid4().hex}"
+    writer = rows.write.options(**_WRITE_OPTIONS).bucketBy(task_count(spark), key)
+    try:
+        with session_settings(spark, _WRITE_SETTINGS):
+            writer.saveAsTable(entry, "parquet", path=folder)
+        # A union of such tables stays bucketed only if their columns lose the table's name.
+        table = spark.table(entry).toDF(*rows.columns)
+    finally:
+        # Spark learns of buckets only through its catalog. The files outlive the entry.
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+    _table_folders[table] = folder
+    return table, observation.get if aggregates else {}

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.llm.blocks import Blocks
 from reelkin.llm.language_model import fit_mixture, score_documents
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.llm.corpora import documents, in_order, lowered, odd_texts, words_of
 
 
@@ -100,3 +101,19 @@ def test_without_training_rows_or_without_any(spark):
     scores = score_documents(documents(spark, [(2, "all new")]), held_out(), 2)
     assert rows_of(scores) == [(2, True, 3, 0, 0, 0.0, 0.0, 1.0)]
     assert score_documents(documents(spark, []), held_out(), 1).count() == 0
+
+
+def test_both_passes_join_blocks_and_counts_without_a_shuffle(spark, monkeypatch):
+    plans, meet = [], Blocks.meet
+
+    def watched(*arguments):
+        result = meet(*arguments)
+        plans.append(executed_plan(result))
+        return result
+
+    monkeypatch.setattr(Blocks, "meet", watched)
+    rows, tables = odd_texts(random.Random(5)), spark.catalog.listTables()
+    found = rows_of(score_documents(documents(spark, rows), held_out()))
+    assert [row[:5] for row in found] == [row[:5] for row in brute_force(rows)]
+    assert len(plans) >= 2 and not any("Exchange" in plan for plan in plans)
+    assert spark.catalog.listTables() == tables
